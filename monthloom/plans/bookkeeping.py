@@ -1,0 +1,96 @@
+"""What the trip and incident jobs record about their runs: loads, outcomes and check results."""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from monthloom.errors import QualityError
+from monthloom.operators.checks import ERROR, Check, Tables, run_checks
+from monthloom.operators.counts import unreconciled_periods
+from monthloom.operators.ranking import first_per_group
+from monthloom.sources.table import Table
+
+logger = logging.getLogger(__name__)
+
+LOADED = "LOADED"
+
+
+@dataclass(frozen=True)
+class LoadStamp:
+    """The run id and load time shared by the raw rows and audit rows of one load."""
+
+    ingestion_id: Column
+    loaded_at: Column
+
+    @classmethod
+    def now(cls, earliest_micros: int = 0) -> LoadStamp:
+        """Stamp a new load."""
+        micros = max(time.time_ns() // 1000, earliest_micros)
+        return cls(F.lit(str(uuid4())), F.timestamp_micros(F.lit(micros)))
+
+    @classmethod
+    def after(cls, audit: DataFrame) -> LoadStamp:
+        """Stamp a new load, later than every logged one even if this machine's clock is behind."""
+        (latest,) = audit.selectExpr("coalesce(unix_micros(max(loaded_at)), 0)").first()
+        return cls.now(latest + 1)
+
+    def on_raw(self, rows: DataFrame) -> DataFrame:
+        """Add the stamp's lineage columns to raw rows."""
+        return rows.withColumns({"_loaded_at": self.loaded_at, "_ingestion_id": self.ingestion_id})
+
+    def on_audit(self, loads: DataFrame) -> DataFrame:
+        """Complete descriptions of loaded files into audit rows."""
+        return loads.withColumns(
+            {"ingestion_id": self.ingestion_id, "loaded_at": self.loaded_at, "status": F.lit(LOADED)}
+        )
+
+
+def latest_loads(audit: DataFrame, keys: Sequence[str], tie_breaker: str) -> DataFrame:
+    """The latest successful audit row per key; equal times go to the greatest ``tie_breaker``."""
+    loads = audit.where(f"status = '{LOADED}'")
+    return first_per_group(loads, keys, [F.desc("loaded_at"), F.desc(tie_breaker)])
+
+
+def report_outcomes(table: Table, report: DataFrame) -> Counter[str]:
+    """Store a load's report, and log and return how many of its rows have each ``outcome``."""
+    table.overwrite(report)
+    outcomes = Counter(dict(table.read().groupBy("outcome").count().collect()))
+    logger.info("load outcomes %s; details in %s", dict(outcomes), table.folder)
+    return outcomes
+
+
+def require_reconciled(raw: DataFrame, silver: DataFrame, quarantine: DataFrame) -> None:
+    """Raise unless every period's raw rows are all in silver or in quarantine."""
+    periods = unreconciled_periods(raw, silver, quarantine).collect()
+    if periods:
+        raise QualityError(f"raw rows differ from silver plus quarantine: {periods}")
+
+
+def check_and_log(checks: Sequence[Check], tables: Tables, log: Table) -> list[Check]:
+    """Run all checks, append their results to ``log``, and return the failed errors."""
+    results = log.stage(
+        run_checks(log.spark, checks, tables).withColumn("run_at", F.current_timestamp())
+    )
+    log.append(results)
+    violated = log.read_draft(results).where("NOT passed").select("test_order", "violations")
+    failed = []
+    for order, violations in sorted(violated.collect()):
+        check = checks[order - 1]
+        logger.warning("%s check %s has %d violations", check.severity, check, violations)
+        if check.severity == ERROR:
+            failed.append(check)
+    return failed
+
+
+def require_passed(failed: Sequence[Check]) -> None:
+    """Raise if any check failed."""
+    if failed:
+        raise QualityError(f"failed checks: {', '.join(map(str, failed))}")
