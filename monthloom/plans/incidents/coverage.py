@@ -52,7 +52,7 @@ def monthly_coverage(
 ) -> DataFrame:
     """Flag each month whose total, or any sizeable service, falls well below its median.
 
-    The flag is null, not false, if the total is fine but no service is large enough to judge.
+    The flag is null, not false, if the total is fine but no service is large enough to tell.
     """
     judged = f"mediana_servicio >= {limits.min_service_median}"
     collapsed = f"{judged} AND ratio_servicio < {limits.min_service_ratio}"

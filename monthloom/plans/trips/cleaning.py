@@ -90,7 +90,8 @@ class TripCleaner:
     def catalogue(self) -> DataFrame:
         """All known codes, zones included, as ``code_type`` and ``code_id``."""
         zones = self.zones.selectExpr(f"'{ZONES.code_type}'", "locationid")
-        return self.codes.select("code_type", "code_id").union(zones)
+        others = self.codes.where(f"code_type != '{ZONES.code_type}'")
+        return others.select("code_type", "code_id").union(zones)
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """The attributes and lineage of every raw row, with consistent names, types and codes."""

@@ -10,14 +10,14 @@ from monthloom.sources.filesystem import Location
 from monthloom.sources.schemas import INPUT_SCHEMAS
 
 # RFC 4180 with a header, written and read without altering any value.
-CSV_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
 }
+# With a null marker that never occurs, an empty field is null but a quoted one is empty text.
+CSV_READ_OPTIONS = CSV_WRITE_OPTIONS | {"multiLine": "true", "mode": "FAILFAST", "nullValue": "\0"}
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Inputs:
         reader = self.spark.read.schema(INPUT_SCHEMAS[name])
         seed = f"{self.folder}/{name}.csv"
         if not self.has(name) and Location(self.spark, seed).exists():
-            return reader.options(**CSV_OPTIONS).csv(seed)
+            return reader.options(**CSV_READ_OPTIONS).csv(seed)
         return reader.parquet(self.path(name))
 
 

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,6 +37,14 @@ _READ_AS = {
 _UNREADABLE = (pa.ArrowException, OSError, ValueError)
 
 
+class _StoredColumn(NamedTuple):
+    """A column of a landed file, the declared column it feeds, and the type to read it as."""
+
+    feeds: str
+    name: str
+    kind: str
+
+
 @dataclass(frozen=True)
 class LandedParquet:
     """Parquet files in a shared folder.
@@ -60,8 +69,8 @@ class LandedParquet:
         return traced.selectExpr(*lineage, *rows.drop("landed_as").columns)
 
     def _read_layout(self, layout: str) -> DataFrame:
-        stored = json.loads(layout)
-        reader = self.files.sparkSession.read.schema(ddl(stored))
+        stored = [_StoredColumn(*column) for column in json.loads(layout)]
+        reader = self.files.sparkSession.read.schema(ddl({c.name: c.kind for c in stored}))
         return reader.parquet(f"{self.folder}/{safe_name(layout)}").selectExpr(
             "_metadata.file_name AS landed_as",
             "_metadata.row_index + 1 AS source_row_number",
@@ -80,13 +89,13 @@ def land_parquet(files: DataFrame, declared: Mapping[str, str], folder: str) ->
     def land(name: str, content: pa.Buffer) -> Iterator[dict]:
         try:
             file = _open_verified(content)
-            if not _spark_can_read(file.schema_arrow, declared):
-                content = _rewrite_plainly(file, declared)
-                file = _open_verified(content)
+            stored = _directly_readable(file.schema_arrow, declared)
+            if stored is None:
+                content, stored = _rewrite_plainly(file, declared)
         except _UNREADABLE:
             yield {"readable": False}
             return
-        layout, landed_as = _layout(file.schema_arrow, declared), f"{safe_name(name)}.parquet"
+        layout, landed_as = _layout(stored, declared), f"{safe_name(name)}.parquet"
         write_file(f"{folder}/{safe_name(layout)}", landed_as, content)
         n_rows = file.metadata.num_rows
         yield {"readable": True, "n_rows": n_rows, "layout": layout, "landed_as": landed_as}
@@ -120,35 +129,37 @@ def _open_verified(content: pa.Buffer) -> pq.ParquetFile:
     return file
 
 
-def _target(stored_name: str) -> str:
-    """The declared column that a stored one feeds; rewritten files add ``#`` and a number."""
-    name, _, number = stored_name.rpartition("#")
-    return (name if name and number.isdigit() else stored_name).lower()
-
-
-def _declared_fields(schema: pa.Schema, declared: Mapping[str, str]) -> list[int]:
+def _declared_positions(schema: pa.Schema, declared: Mapping[str, str]) -> list[int]:
     """Positions of the file's columns that bear a declared name, in code point order of name."""
     wanted = {name.lower() for name in declared}
     named = sorted((name, position) for position, name in enumerate(schema.names))
-    return [position for name, position in named if _target(name) in wanted]
-
-
-def _spark_can_read(schema: pa.Schema, declared: Mapping[str, str]) -> bool:
-    fields = [schema.field(position) for position in _declared_fields(schema, declared)]
-    unambiguous = len({field.name.lower() for field in fields}) == len(fields)
-    return unambiguous and all(str(field.type) in _READ_AS for field in fields)
-
-
-def _rewrite_plainly(file: pq.ParquetFile, declared: Mapping[str, str]) -> pa.Buffer:
-    """Number columns whose names differ only in case, and convert unusual storage types."""
-    table = file.read()
-    columns = {
-        f"{table.field(position).name.lower()}#{number:04d}": _plain(table.column(position))
-        for number, position in enumerate(_declared_fields(table.schema, declared))
-    }
+    return [position for name, position in named if name.lower() in wanted]
+
+
+def _directly_readable(
+    schema: pa.Schema, declared: Mapping[str, str]
+) -> list[_StoredColumn] | None:
+    """The file's declared columns, unless Spark can't tell them apart or read their types."""
+    fields = [schema.field(position) for position in _declared_positions(schema, declared)]
+    ambiguous = len({field.name.lower() for field in fields}) < len(fields)
+    if ambiguous or any(str(field.type) not in _READ_AS for field in fields):
+        return None
+    return [_StoredColumn(f.name.lower(), f.name, _READ_AS[str(f.type)]) for f in fields]
+
+
+def _rewrite_plainly(
+    file: pq.ParquetFile, declared: Mapping[str, str]
+) -> tuple[pa.Buffer, list[_StoredColumn]]:
+    """A copy of the file with its declared columns numbered and in ordinary storage types."""
+    table, stored, columns = file.read(), [], []
+    for position in _declared_positions(table.schema, declared):
+        feeds, values = table.field(position).name.lower(), _plain(table.column(position))
+        number = sum(column.feeds == feeds for column in stored)
+        stored.append(_StoredColumn(feeds, f"{feeds}_{number:04d}", _READ_AS[str(values.type)]))
+        columns.append(values)
     rewritten = pa.BufferOutputStream()
-    pq.write_table(pa.table(columns), rewritten)
-    return rewritten.getvalue()
+    pq.write_table(pa.table(columns, names=[column.name for column in stored]), rewritten)
+    return rewritten.getvalue(), stored
 
 
 def _plain(values: pa.ChunkedArray) -> pa.ChunkedArray:
@@ -163,24 +174,28 @@ def _plain(values: pa.ChunkedArray) -> pa.ChunkedArray:
     return text.cast(pa.float64()) if pa.types.is_decimal(kind) else text
 
 
-def _layout(schema: pa.Schema, declared: Mapping[str, str]) -> str:
-    """The schema to read a file with, as JSON.
+def _layout(stored: Sequence[_StoredColumn], declared: Mapping[str, str]) -> str:
+    """The columns to read a file with, as JSON.
 
     A missing column is listed as declared, since Spark reads it as nulls. Files that merely lack
     or add columns therefore share the layout of conforming ones.
     """
-    fields = [schema.field(position) for position in _declared_fields(schema, declared)]
-    stored = {field.name: _READ_AS[str(field.type)] for field in fields}
-    present = set(map(_target, stored))
-    missing = {name: kind for name, kind in declared.items() if name.lower() not in present}
-    return json.dumps(stored | missing, sort_keys=True)
-
-
-def _conformed(name: str, kind: str, stored: Mapping[str, str]) -> str:
-    """SQL for a declared column: the first non-null of the stored columns that feed it."""
-    values = [
-        f"round(`{column}`)" if (stored_kind, kind) == ("double", "bigint") else f"`{column}`"
-        for column, stored_kind in stored.items()
-        if _target(column) == name
-    ]
-    return f"coalesce({', '.join(f'try_cast({value} AS {kind})' for value in values)}) AS {name}"
+    present = {column.feeds for column in stored}
+    expected = (_StoredColumn(name.lower(), name, kind) for name, kind in declared.items())
+    missing = [column for column in expected if column.feeds not in present]
+    return json.dumps(sorted([*stored, *missing]))
+
+
+def _conformed(name: str, kind: str, stored: Sequence[_StoredColumn]) -> str:
+    """SQL for a declared column: the first non-null value of the stored columns that feed it."""
+
+    def converted(column: _StoredColumn) -> str:
+        is_fraction = (column.kind, kind) == ("double", "bigint")
+        value = f"round({column.name})" if is_fraction else column.name
+        return f"try_cast({value} AS {kind})"
+
+    *preferred, last = (column for column in stored if column.feeds == name)
+    value = converted(last)
+    for column in reversed(preferred):
+        value = f"IF({column.name} IS NULL, {value}, {converted(column)})"
+    return f"{value} AS {name}"

@@ -23,12 +23,12 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthloom.sources.filesystem import Location
-from monthloom.sources.inputs import CSV_OPTIONS
+from monthloom.sources.inputs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 
 def in_periods(column: str, periods: Collection[date | str]) -> Column:
@@ -89,7 +89,6 @@ class Table:
         self.folder = folder
         self.period_column = period_column
         self._format = file_format
-        self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._last_read: tuple[Any, DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -169,19 +168,19 @@ class Table:
     def _write(self, rows: DataFrame, *outer_partitions: str) -> str:
         path = Location(self.spark, f"{self.folder}/data/{uuid4().hex}").uri
         partitions = [*outer_partitions, *filter(None, [self.period_column])]
-        rows.write.options(**self._options).save(path, self._format, partitionBy=partitions or None)
+        options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
+        rows.write.save(path, self._format, partitionBy=partitions or None, **options)
         return path
 
-    def _reader(self, schema: StructType) -> DataFrameReader:
-        # The option lets one scan span several partitioned folders.
-        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
-        return reader.format(self._format).options(**self._options).schema(schema)
-
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self._reader(schema).load(paths).selectExpr(*(f"`{n}`" for n in schema.names))
+        # Without this option, one scan could not span several partitioned folders.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
+        options = CSV_READ_OPTIONS if self._format == "csv" else {}
+        rows = reader.load(paths, self._format, schema, **options)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _scan(self, version: _Version) -> DataFrame:
         """Read with one scan for all parts that have the same layout and need the same filter."""

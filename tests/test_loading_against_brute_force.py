@@ -1,0 +1,179 @@
+"""The queries that open files, compared with plain Python that does the same one file at a time."""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from datetime import date
+
+from monthloom.plans.incidents import queries as incidents
+from monthloom.plans.incidents import sql as incident_sql
+from monthloom.plans.trips import queries as trips
+from monthloom.plans.trips import sql as trip_sql
+from monthloom.sources.schemas import (
+    INCIDENT_SOURCE_COLUMNS,
+    INPUT_SCHEMAS,
+    TRIP_FILE_COLUMNS,
+    TRIP_SOURCE_COLUMNS,
+)
+from monthloom.streaming import queries as streams
+from tests import brute_force
+from tests.brute_force import NEW_LOAD, stored
+from tests.builders import write_inputs
+from tests.support import assert_matches_sql, assert_rows, run_sql, tuples
+
+
+def _name(row: dict) -> str:
+    return row["_source_file"].split("/")[-1]
+
+
+def _is_new(row: dict) -> bool:
+    return row["_ingestion_id"] == NEW_LOAD["_ingestion_id"]
+
+
+def _copy_with(data_dir, folder, **changed) -> str:
+    return write_inputs(folder, **{name: stored(data_dir, name) for name in INPUT_SCHEMAS} | changed)
+
+
+def test_trip_files_read(spark, data_dir):
+    expected = [
+        (file["source_file"], file["source_period"], number, *row.values())
+        for file in stored(data_dir, "trip_files")
+        for number, row in enumerate(brute_force.read_trip_file(file["file_bytes"]) or [], 1)
+    ]
+    assert_rows(trips.trip_files_read(spark, data_dir), expected)
+
+
+def test_trip_files_schema_drift(spark, data_dir):
+    expected = []
+    for file in stored(data_dir, "trip_files"):
+        table = brute_force.open_parquet(file["file_bytes"])
+        findings = [] if file["file_bytes"] is None else [("unreadable", "")]
+        if table is not None:
+            present = {name.lower() for name in table.column_names}
+            findings = [("missing", name) for name in TRIP_FILE_COLUMNS if name.lower() not in present]
+            findings += [
+                ("respelled" if name.lower() in TRIP_SOURCE_COLUMNS else "undeclared", name)
+                for name in set(table.column_names) - set(TRIP_FILE_COLUMNS)
+            ]
+        expected += [(file["source_file"], file["source_period"], *found) for found in findings]
+    assert_rows(trips.trip_files_schema_drift(spark, data_dir), expected)
+
+
+def test_trips_ingest(spark, data_dir):
+    raw, _ = brute_force.load_trips(data_dir)
+    expected = [
+        (*map(row.get, TRIP_SOURCE_COLUMNS), _name(row), row["_source_period"], _is_new(row))
+        for row in raw
+    ]
+    assert_rows(trips.trips_ingest(spark, data_dir), expected)
+
+
+def test_trips_ingest_restart(spark, data_dir):
+    raw, versions = brute_force.load_trips(data_dir)
+    before, after = Counter(map(_name, stored(data_dir, "trips_raw"))), Counter(map(_name, raw))
+    expected = []
+    for file in stored(data_dir, "trip_files"):
+        name = file["source_file"]
+        logged = (1, versions[name], after[name]) if name in versions else (0, None, None)
+        expected.append((name, file["source_period"], before[name], after[name], *logged))
+    assert_rows(trips.trips_ingest_restart(spark, data_dir), expected)
+
+
+def test_trips_elt_run(spark, data_dir, tmp_path):
+    loaded_dir = _copy_with(data_dir, tmp_path, trips_raw=brute_force.load_trips(data_dir)[0])
+    summary = f"""
+        WITH {trip_sql.LAYERS}
+        SELECT source_period, count(DISTINCT source_file) AS n_files, count(*) AS raw_rows,
+            count(*) - count(rejection_reason) AS silver_rows,
+            count(rejection_reason) AS rejected_rows, silver_rows AS fact_rows,
+            ifnull(sum(total_amount) FILTER (rejection_reason IS NULL), 0) AS total_amount
+        FROM classified GROUP BY 1"""
+    assert_matches_sql(trips.trips_elt_run(spark, data_dir), summary, loaded_dir)
+
+
+def test_incident_files_inspect_and_read(spark, data_dir):
+    listing = {row["resource_id"]: row for row in stored(data_dir, "incident_files")}
+    inspected, records = [], []
+    for key, file in brute_force.csv_files(data_dir).items():
+        dataset, size = listing[key]["dataset_id"], len(listing[key]["file_bytes"])
+        counts = (file.data_lines, len(file.records), file.complete)
+        inspected.append((key, dataset, size, file.encoding, *counts))
+        records += [(key, dataset, n, file.encoding, *row) for n, row in enumerate(file.records, 1)]
+    assert_rows(incidents.incident_files_inspect(spark, data_dir), inspected)
+    assert_rows(incidents.incident_files_read(spark, data_dir), records)
+
+
+def test_incidents_backfill(spark, data_dir):
+    columns = [
+        *INCIDENT_SOURCE_COLUMNS, "_dataset_id", "_source_period", "_source_row_number",
+        "_source_file", "_source_url", "_source_encoding",
+    ]
+    raw, _ = brute_force.load_incidents(data_dir)
+    expected = [(*map(row.get, columns), _is_new(row)) for row in raw]
+    assert_rows(incidents.incidents_backfill(spark, data_dir), expected)
+
+
+def test_incidents_month_ingest(spark, data_dir):
+    month, files = date(2026, 3, 1), brute_force.csv_files(data_dir)
+    raw = stored(data_dir, "incidents_raw")
+    before = Counter(row["_dataset_id"] for row in raw if row["_source_period"] == month)
+    choices = f"""
+        SELECT dataset_id, resource_id FROM ({incident_sql.INCIDENT_RESOURCES_RESOLVE})
+        WHERE source_period = '{month}'"""
+    expected = []
+    for dataset, key in tuples(run_sql(choices, data_dir)):
+        file = files.get(key)
+        described = (file.encoding, file.data_lines) if file else (None, None)
+        if file and file.complete:
+            outcome, counts = "loaded", (before[dataset], len(file.records))
+        else:
+            outcome, counts = "failed" if key else "not_published", (0, before[dataset])
+        expected.append((dataset, month, key, outcome, *described, *counts))
+    assert_rows(incidents.incidents_month_ingest(spark, data_dir), expected)
+
+
+def test_incidents_incremental_refresh(spark, data_dir, tmp_path):
+    raw, loaded = brute_force.load_incidents(data_dir)
+    counts = f"""
+        WITH {incident_sql.LAYERS}
+        SELECT source_period, [count(*) - count(rejection_reason), count(rejection_reason)]
+        FROM classified GROUP BY 1"""
+    before = dict(tuples(run_sql(counts, data_dir)))
+    after = dict(tuples(run_sql(counts, _copy_with(data_dir, tmp_path, incidents_raw=raw))))
+    reprocessed = {period for _, period in loaded}
+    expected = []
+    for period in reprocessed.union(before):
+        old, new = before.get(period, [0, 0]), after.get(period, [0, 0])
+        expected.append((period, period in reprocessed, *old, *new, new[0]))
+    assert_rows(incidents.incidents_incremental_refresh(spark, data_dir), expected)
+
+
+def test_incidents_elt_run(spark, data_dir, tmp_path):
+    loaded_dir = _copy_with(data_dir, tmp_path, incidents_raw=brute_force.load_incidents(data_dir)[0])
+    in_month = "FROM panel WHERE date_trunc('month', panel.fecha) = source_period"
+    summary = f"""
+        WITH {incident_sql.PANEL_LAYERS}
+        SELECT source_period, count(*) AS raw_rows, count(*) - count(rejection_reason) AS silver_rows,
+            count(rejection_reason) AS rejected_rows, silver_rows AS fact_rows,
+            (SELECT count(*) {in_month}) AS panel_rows,
+            (SELECT ifnull(sum(n_emergencias), 0) {in_month}) AS panel_incidents,
+            cobertura_sospechosa
+        FROM classified LEFT JOIN coverage USING (source_period)
+        GROUP BY source_period, cobertura_sospechosa"""
+    assert_matches_sql(incidents.incidents_elt_run(spark, data_dir), summary, loaded_dir)
+
+
+def test_incident_files_stream_load(spark, data_dir):
+    files = brute_force.csv_files(data_dir)
+    listing = sorted(stored(data_dir, "incident_files"), key=lambda r: r["resource_id"], reverse=True)
+    listing.sort(key=lambda row: row["last_modified"] or row["created"] or "")
+    months = [date(2023 + n // 12, n % 12 + 1, 1) for n in range(39)]
+    held = {}
+    for row in listing:
+        key, file = row["resource_id"], files.get(row["resource_id"])
+        for month in months if file and file.complete else []:
+            if re.search(f"_{month:%Y%m}(?![0-9])", row["resource_name"] or ""):
+                held[row["dataset_id"], month] = (key, file.encoding, len(file.records))
+    expected = [(*month, *version) for month, version in held.items()]
+    assert_rows(streams.incident_files_stream_load(spark, data_dir), expected)
