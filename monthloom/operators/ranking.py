@@ -28,14 +28,13 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "place").drop("place")
 
 
-def most_frequent(counted: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """For each key, the value with the greatest summed ``weight``.
+def most_frequent(counted: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """From one row per key and value, pick each key's value with the greatest ``count``.
 
     Null competes as a value. Ties go to the smallest value, with null last.
     """
-    totals = counted.groupBy(key, value).agg(F.expr(f"sum({weight}) AS total"))
-    order = [F.desc("total"), F.asc_nulls_last(value)]
-    return first_per_group(totals, [key], order).drop("total")
+    winner = f"min_by({value}, (-{count}, isnull({value}), {value})) AS {value}"
+    return counted.groupBy(key).agg(F.expr(winner))
 
 
 def with_ordered_ids(rows: DataFrame, order: Sequence[Column | str], id_column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,19 +17,19 @@ class Rule:
     broken_when: str
 
 
-def first_broken(rules: Sequence[Rule]) -> Column:
-    """The name of the first rule that the row breaks; null for a valid row."""
-    return F.coalesce(*(F.when(F.expr(rule.broken_when), rule.name) for rule in rules))
-
-
 def classify(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``rejection_reason``, so that every row is either valid or explained."""
-    return rows.withColumn("rejection_reason", first_broken(rules))
+    """Add ``rejection_reason``: the name of the first rule that the row breaks, or null.
+
+    The reason comes out of a generator, past which Catalyst doesn't push a filter on it. Pushed
+    down, that filter would repeat the parsing behind a column once for every mention in a rule.
+    """
+    cases = " ".join(f"WHEN {rule.broken_when} THEN '{rule.name}'" for rule in rules)
+    return rows.withColumn("rejection_reason", F.expr(f"explode(array(CASE {cases} END))"))
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break no rule."""
-    return rows.where(F.isnull(first_broken(rules)))
+    return classify(rows, rules).where("rejection_reason IS NULL").drop("rejection_reason")
 
 
 def rejected_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

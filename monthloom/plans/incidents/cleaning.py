@@ -98,6 +98,12 @@ def counts_from_silver(incidents: DataFrame) -> CountBy:
     return lambda *columns: dated.groupBy(*columns).agg(F.expr("count(*) AS n_emergencias"))
 
 
+def counts_from_totals(totals: DataFrame, amount: str = "n_emergencias") -> CountBy:
+    """Add up finer counts, so that one scan of the incidents can serve several groupings."""
+    total = F.expr(f"sum({amount}) AS n_emergencias")
+    return lambda *columns: totals.groupBy(*columns).agg(total)
+
+
 def counts_from_raw(raw: DataFrame, services: DataFrame) -> CountBy:
     """Count valid incidents straight from raw rows.
 
@@ -111,8 +117,7 @@ def counts_from_raw(raw: DataFrame, services: DataFrame) -> CountBy:
         counted = counts_from_silver(valid)(*as_written)
         if _TEXT_SOURCES.keys().isdisjoint(columns):
             return counted
-        cleaned = _with_clean_texts(counted, services)
-        return cleaned.groupBy(*columns).agg(F.expr("sum(n_emergencias) AS n_emergencias"))
+        return counts_from_totals(_with_clean_texts(counted, services))(*columns)
 
     return count_by
 

@@ -43,7 +43,7 @@ def run(
     the service catalogue changes. With ``stop_on_failure``, a failed check raises ``QualityError``
     before the panel is built; the panel's own checks guard its publication either way.
     """
-    warehouse.start_from(inputs, "incidents_raw", "incident_load_audit")
+    warehouse.start_from(inputs)
     if not transform_only:
         backfill(inputs["incident_files"], warehouse, months)
     refresh_star(inputs, warehouse, full_refresh, limits)
@@ -81,8 +81,9 @@ def refresh_star(
         dimensions["dim_fecha"].overwrite(days)
 
     def rebuild_places() -> None:
-        dimensions["dim_canton"].overwrite(star.dim_canton(count_by, inputs["canton_population"]))
-        parishes = star.dim_parroquia(count_by, dimensions["dim_canton"].read())
+        places = star.place_counts(count_by, *star.PARISH)
+        dimensions["dim_canton"].overwrite(star.dim_canton(places, inputs["canton_population"]))
+        parishes = star.dim_parroquia(places, dimensions["dim_canton"].read())
         dimensions["dim_parroquia"].overwrite(parishes)
 
     def rebuild_types() -> None:

@@ -86,7 +86,7 @@ def build_panel(tables: Tables) -> Panel:
     volumes = daily_volumes(tables["fact"], cantons, tables["dim_servicio"])
     counts = [f"`{c}`" for c in volumes.rows.columns if c not in (*cantons.columns, "fecha")]
     described = (
-        volumes.rows.join(tables["dim_fecha"], "fecha")
+        volumes.rows.join(tables["dim_fecha"], "fecha", "left")
         .withColumn("poblacion", star.population_in("anio"))
         .withColumn("tasa_100k", rate_per_100k("n_emergencias", "poblacion"))
         .selectExpr(

@@ -46,7 +46,7 @@ def incidents_month_ingest(
 ) -> DataFrame:
     """Load the month before ``run_date``; return each dataset's outcome and row counts."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _warehouse_with_raw(inputs)
+    warehouse = IncidentWarehouse(spark).start_from(inputs)
     report = ingest.ingest_month(inputs["incident_files"], warehouse, run_date=run_date, strict=False)
     keys = [f"_{name} AS {name}" for name in DATASET_MONTH]
     in_month = f"_source_period = add_months(trunc(DATE'{run_date}', 'month'), -1)"
@@ -65,7 +65,7 @@ def incidents_month_ingest(
 def incidents_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every published month; return the raw table with the new rows marked."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _warehouse_with_raw(inputs)
+    warehouse = IncidentWarehouse(spark).start_from(inputs)
     report = ingest.backfill(inputs["incident_files"], warehouse)
     lineage = [*DATASET_MONTH, "source_row_number", "source_file", "source_url", "source_encoding"]
     raw = warehouse.raw.read().withColumnsRenamed({f"_{name}": name for name in lineage})
@@ -117,7 +117,7 @@ def incidents_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, load the republished months, refresh again; return each period's counts."""
     inputs = Inputs(spark, data_dir)
-    services, warehouse = inputs["incident_services"], _warehouse_with_raw(inputs)
+    services, warehouse = inputs["incident_services"], IncidentWarehouse(spark).start_from(inputs)
     job.refresh(services, warehouse)
     silver_before, quarantine_before = warehouse.silver.read(), warehouse.quarantine.read()
     ingest.backfill(inputs["incident_files"], warehouse)
@@ -160,8 +160,8 @@ def dim_canton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_parroquia(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parish dimension."""
-    views = _views(spark, data_dir)
-    return star.dim_parroquia(views.count_by, views.dim_canton())
+    count_by, cantons = _views(spark, data_dir).places(*star.PARISH)
+    return star.dim_parroquia(count_by, cantons)
 
 
 def dim_tipo_emergencia(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,10 +209,9 @@ def incidents_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cantons_missing_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cantons that have incidents but no population figure, with their incident count."""
-    views = _views(spark, data_dir)
-    lacking = profile.cantons_without_population(views.dim_canton())
-    counts = views.count_by("canton_codigo")
-    return lacking.select("canton_codigo", "canton_nombre").join(counts, "canton_codigo")
+    count_by, cantons = _views(spark, data_dir).places()
+    lacking = profile.cantons_without_population(cantons).select(*star.CANTON)
+    return lacking.join(count_by("canton_codigo"), "canton_codigo")
 
 
 def incidents_layer_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,8 +275,8 @@ def incidents_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_service_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly incidents per 100,000 inhabitants by province and service."""
-    views = _views(spark, data_dir)
-    return reports.province_service_rates(views.count_by, views.dim_canton())
+    count_by, cantons = _views(spark, data_dir).places("source_period", "servicio_id")
+    return reports.province_service_rates(count_by, cantons)
 
 
 def incidents_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,19 +323,13 @@ def _land_all_files(spark: SparkSession, data_dir: str) -> LandedCsv:
     return land_csv(files, new_folder(spark, "landing"))
 
 
-def _warehouse_with_raw(inputs: Inputs) -> IncidentWarehouse:
-    warehouse = IncidentWarehouse(inputs.spark)
-    warehouse.start_from(inputs, "incidents_raw", "incident_load_audit")
-    return warehouse
-
-
 def _cleaned(inputs: Inputs) -> IncidentWarehouse:
-    warehouse = _warehouse_with_raw(inputs)
+    warehouse = IncidentWarehouse(inputs.spark).start_from(inputs)
     job.refresh_silver(inputs["incident_services"], warehouse)
     return warehouse
 
 
 def _with_star(inputs: Inputs) -> IncidentWarehouse:
-    warehouse = _warehouse_with_raw(inputs)
+    warehouse = IncidentWarehouse(inputs.spark).start_from(inputs)
     job.refresh_star(inputs, warehouse)
     return warehouse

@@ -16,8 +16,9 @@ from monthloom.functions.keys import md5_key
 from monthloom.functions.text import join_sorted, normalize_name
 from monthloom.operators.calendar import DaySpan, calendar
 from monthloom.operators.ranking import most_frequent
-from monthloom.plans.incidents.cleaning import CountBy
+from monthloom.plans.incidents.cleaning import CountBy, counts_from_totals
 from monthloom.plans.population.sheets import POPULATION_YEARS
+from monthloom.sources.scratch import materialize
 
 CALENDAR = DaySpan(date(2023, 1, 1), date(2026, 12, 31))
 
@@ -25,6 +26,9 @@ CALENDAR = DaySpan(date(2023, 1, 1), date(2026, 12, 31))
 UNDELIMITED_PROVINCE = "90"
 CANTON_SEAT = "CABECERA CANTONAL"
 
+PROVINCE = ("provincia_codigo", "provincia_nombre")
+CANTON = ("canton_codigo", "canton_nombre")
+PARISH = ("parroquia_codigo", "parroquia_nombre")
 POPULATION_COLUMNS = {year: f"poblacion_{year}" for year in POPULATION_YEARS}
 FACT_COLUMNS = (
     "emergencia_key", "fecha_key", "parroquia_codigo", "canton_codigo", "servicio_id",
@@ -100,14 +104,18 @@ def dim_fecha(holidays: DataFrame, coverage: DataFrame, span: DaySpan = CALENDAR
     )
 
 
+def place_counts(count_by: CountBy, *also: str) -> CountBy:
+    """Count incidents once by all that ``dim_canton`` needs, and by the columns in ``also``."""
+    return counts_from_totals(materialize(count_by(*dict.fromkeys([*CANTON, *PROVINCE, *also]))))
+
+
 def dim_canton(count_by: CountBy, population: DataFrame) -> DataFrame:
     """Every canton with incidents or official figures: usual names, flags and yearly population.
 
     Codes are trusted and names are not, so each code takes the spelling most incidents use.
     """
-    spellings = count_by("canton_codigo", "canton_nombre", "provincia_codigo", "provincia_nombre")
-    cantons = most_frequent(spellings, "canton_codigo", "canton_nombre", "n_emergencias")
-    provinces = most_frequent(spellings, "provincia_codigo", "provincia_nombre", "n_emergencias")
+    cantons = most_frequent(count_by(*CANTON), *CANTON, "n_emergencias")
+    provinces = most_frequent(count_by(*PROVINCE), *PROVINCE, "n_emergencias")
     official = population.groupBy("canton_codigo").agg(
         F.expr("max(canton_nombre_oficial) AS canton_nombre_oficial"),
         *(
@@ -144,9 +152,8 @@ def population_in(year: str) -> Column:
 
 def dim_parroquia(count_by: CountBy, cantons: DataFrame) -> DataFrame:
     """Every parish with incidents: its usual name, and its canton's names from ``cantons``."""
-    spellings = count_by("parroquia_codigo", "parroquia_nombre")
     return (
-        most_frequent(spellings, "parroquia_codigo", "parroquia_nombre", "n_emergencias")
+        most_frequent(count_by(*PARISH), *PARISH, "n_emergencias")
         .withColumn("canton_codigo", F.expr("left(parroquia_codigo, 4)"))
         .join(cantons, "canton_codigo", "left")
         .selectExpr(

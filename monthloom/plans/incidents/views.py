@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthloom.operators.checks import Tables
 from monthloom.plans.incidents import cleaning, star
+from monthloom.plans.incidents.cleaning import CountBy
 from monthloom.plans.incidents.coverage import monthly_coverage
 from monthloom.plans.incidents.panel import daily_volumes
 from monthloom.session import run_together
@@ -34,19 +35,22 @@ class IncidentViews:
     @cached_property
     def coverage(self) -> DataFrame:
         """The monthly coverage, from the daily fact rather than another scan of the raw rows."""
-
-        def count_by(*columns: str) -> DataFrame:
-            return self.daily_fact.groupBy(*columns).agg(F.expr("sum(cantidad) AS n_emergencias"))
-
+        count_by = cleaning.counts_from_totals(self.daily_fact, "cantidad")
         return materialize(monthly_coverage(count_by, self.services))
 
     def dim_fecha(self) -> DataFrame:
         """The date dimension."""
         return star.dim_fecha(self.inputs["public_holidays"], self.coverage)
 
+    def places(self, *also: str) -> tuple[CountBy, DataFrame]:
+        """From one scan: counts by place and the columns in ``also``, and the canton dimension."""
+        count_by = star.place_counts(self.count_by, *also)
+        return count_by, star.dim_canton(count_by, self.inputs["canton_population"])
+
     def dim_canton(self) -> DataFrame:
         """The canton dimension."""
-        return star.dim_canton(self.count_by, self.inputs["canton_population"])
+        _, cantons = self.places()
+        return cantons
 
     def volumes(self) -> DataFrame:
         """The panel's keys and counts alone, which need no names, calendar or coverage."""
@@ -70,21 +74,23 @@ class IncidentViews:
     def layers(self) -> Tables:
         """The tables that the checks look at, as a stored warehouse would have them."""
         silver = cleaning.silver(self.raw, self.services)
-        cantons = self.dim_canton()
-        small = {
-            "coverage": monthly_coverage(self.count_by, self.services),
-            "dim_canton": cantons,
-            "dim_parroquia": star.dim_parroquia(self.count_by, cantons),
-            "dim_tipo_emergencia": star.dim_tipo_emergencia(self.count_by, self.services),
-        }
-        written = run_together(self.inputs.spark, *(partial(materialize, t) for t in small.values()))
-        tables = dict(zip(small, written))
-        return tables | {
+        (place_counts, cantons), type_counts = run_together(
+            self.inputs.spark,
+            lambda: self.places(*star.PARISH),
+            lambda: materialize(self.count_by("source_period", "servicio_id", "subtipo")),
+        )
+        count_by = cleaning.counts_from_totals(type_counts)
+        coverage = monthly_coverage(count_by, self.services)
+        return {
             "raw": self.raw,
             "audit": self.inputs["incident_load_audit"],
             "silver": silver,
             "quarantine": cleaning.quarantine(self.raw, self.services),
+            "coverage": coverage,
             "fact": star.incident_fact(silver),
-            "dim_fecha": star.dim_fecha(self.inputs["public_holidays"], tables["coverage"]),
+            "dim_fecha": star.dim_fecha(self.inputs["public_holidays"], coverage),
+            "dim_canton": cantons,
+            "dim_parroquia": star.dim_parroquia(place_counts, cantons),
             "dim_servicio": star.dim_servicio(self.services),
+            "dim_tipo_emergencia": star.dim_tipo_emergencia(count_by, self.services),
         }

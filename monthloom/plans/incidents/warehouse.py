@@ -12,6 +12,8 @@ DIMENSIONS = ("dim_fecha", "dim_canton", "dim_parroquia", "dim_servicio", "dim_t
 class IncidentWarehouse(Warehouse):
     """Raw incidents and their load log, the cleaned layers, the star, the panel and check logs."""
 
+    CONTINUED = ("incidents_raw", "incident_load_audit")
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         self.raw = self.declare("incidents_raw", "_source_period")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthloom.plans.population import sheets
 from monthloom.sources.inputs import Inputs
-from monthloom.sources.warehouse import Warehouse
 
 
 def population_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the yearly canton population as CSV, publish it if its sheets are sound, and return it."""
-    return sheets.build(Inputs(spark, data_dir)["population_sheets"], Warehouse(spark), strict=False)
+    warehouse = sheets.PopulationWarehouse(spark)
+    return sheets.build(Inputs(spark, data_dir)["population_sheets"], warehouse, strict=False)
 
 
 def population_sheet_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthloom.errors import QualityError
@@ -21,6 +21,15 @@ MIN_WORD_LENGTH = 3
 _CANTON = ["canton_codigo", "canton_nombre_oficial"]
 
 
+class PopulationWarehouse(Warehouse):
+    """The published population CSV, and what the last build found wrong with its sheets."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.population = self.declare("canton_population", file_format="csv")
+        self.findings = self.declare("population_findings")
+
+
 def population_table(sheets: DataFrame) -> DataFrame:
     """Inhabitants of both sexes per canton and year. Sheet titles are unreliable and unused."""
     return (
@@ -60,14 +69,13 @@ def missing_sheets(sheets: DataFrame) -> DataFrame:
     )
 
 
-def build(sheets: DataFrame, warehouse: Warehouse, strict: bool = True) -> DataFrame:
+def build(sheets: DataFrame, warehouse: PopulationWarehouse, strict: bool = True) -> DataFrame:
     """Write the population table as CSV and return it as read back with its declared types.
 
     All findings go to the table ``population_findings``. If one is an error, the CSV is not
     published as ``canton_population``, and with ``strict`` a ``QualityError`` is raised.
     """
-    table = warehouse.declare("canton_population", file_format="csv")
-    findings = warehouse.declare("population_findings")
+    table, findings = warehouse.population, warehouse.findings
     found = label_mismatches(sheets).unionByName(missing_sheets(sheets), allowMissingColumns=True)
     draft, _ = run_together(
         warehouse.spark,

@@ -52,7 +52,7 @@ def run(
     after the catalogues or ``limits`` change. Check results are always logged; with
     ``stop_on_failure``, a failed check then raises ``QualityError``.
     """
-    warehouse.start_from(inputs, "trips_raw", "trip_load_audit")
+    warehouse.start_from(inputs)
     ingest(inputs["trip_files"], warehouse, months, force, batches)
     cleaner = TripCleaner.from_inputs(inputs, limits)
     refresh_star(warehouse.raw.read(), cleaner, warehouse, full_refresh)

@@ -31,7 +31,7 @@ def trips_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new and republished files; return the raw table with the new rows marked."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _warehouse_with_raw(inputs)
+    warehouse = TripWarehouse(spark).start_from(inputs)
     report = ingest.ingest(inputs["trip_files"], warehouse)
     raw = warehouse.raw.read().withColumn("source_file", file_name("_source_file"))
     return raw.join(report.select("source_file", "outcome"), "source_file", "left").selectExpr(
@@ -48,7 +48,7 @@ def trips_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     At the stop, the first batch is stored and logged, while the last is stored but not logged.
     """
     inputs = Inputs(spark, data_dir)
-    listing, stopped = inputs["trip_files"], _warehouse_with_raw(inputs)
+    listing, stopped = inputs["trip_files"], TripWarehouse(spark).start_from(inputs)
     with closing(ingest.ingest_stepwise(listing, stopped, batches=2)) as steps:
         for progress in steps:
             if progress == ingest.Progress("rows", batches_left=0):
@@ -232,12 +232,6 @@ def _valid_trips(inputs: Inputs) -> DataFrame:
     return TripCleaner.from_inputs(inputs).valid_trips(inputs["trips_raw"])
 
 
-def _warehouse_with_raw(inputs: Inputs) -> TripWarehouse:
-    warehouse = TripWarehouse(inputs.spark)
-    warehouse.start_from(inputs, "trips_raw", "trip_load_audit")
-    return warehouse
-
-
 def _cleaned(inputs: Inputs) -> TripWarehouse:
     warehouse = TripWarehouse(inputs.spark)
     job.refresh_silver(inputs["trips_raw"], TripCleaner.from_inputs(inputs), warehouse)
@@ -245,6 +239,6 @@ def _cleaned(inputs: Inputs) -> TripWarehouse:
 
 
 def _with_star(inputs: Inputs) -> TripWarehouse:
-    warehouse = _warehouse_with_raw(inputs)
+    warehouse = TripWarehouse(inputs.spark).start_from(inputs)
     job.refresh_star(warehouse.raw.read(), TripCleaner.from_inputs(inputs), warehouse)
     return warehouse

@@ -14,6 +14,8 @@ DIMENSIONS = (
 class TripWarehouse(Warehouse):
     """Raw trips and their load log, silver and quarantine, the star, and the check log."""
 
+    CONTINUED = ("trips_raw", "trip_load_audit")
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         self.raw = self.declare("trips_raw", "_source_period")

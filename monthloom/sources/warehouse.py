@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,9 @@ class Warehouse:
     Each job subclasses this to declare its tables in one place.
     """
 
+    # The tables that carry on a history which the inputs may already hold.
+    CONTINUED: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = folder or new_folder(spark, "warehouse")
@@ -31,9 +35,9 @@ class Warehouse:
         self.tables[name] = Table(self.spark, f"{self.folder}/{name}", period_column, file_format)
         return self.tables[name]
 
-    def start_from(self, inputs: Inputs, *names: str) -> None:
-        """Create tables that don't exist yet: as copies of the same-named inputs, or else empty."""
-        for name in names:
+    def start_from(self, inputs: Inputs) -> Self:
+        """Create missing ``CONTINUED`` tables as copies of the same-named inputs, or else empty."""
+        for name in self.CONTINUED:
             table = self.tables[name]
             if table.exists():
                 continue
@@ -41,6 +45,7 @@ class Warehouse:
                 table.start_from(inputs.path(name), StructType.fromDDL(INPUT_SCHEMAS[name]))
             else:
                 table.overwrite(literal_rows(self.spark, [], INPUT_SCHEMAS[name]))
+        return self
 
     def read_all(self, tables: Mapping[str, Table]) -> dict[str, DataFrame]:
         """Open several tables, listing their files side by side."""
