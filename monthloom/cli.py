@@ -56,6 +56,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         if args.start > args.end:
             parser.error("--start must not be after --end")
         args.months = MonthRange(args.start, args.end)
+    if "batches" in args and args.batches < 1:
+        parser.error("--batches must be at least 1")
     if "limits" in args:
         args.limits = args.limits(**{f.name: getattr(args, f.name) for f in fields(args.limits)})
     return args

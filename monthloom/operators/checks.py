@@ -33,7 +33,7 @@ class Probe(NamedTuple):
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A named expectation about a column of a table."""
+    """A named expectation about a column of a table, or about the whole table (``*``)."""
 
     table: str
     name: str
@@ -41,7 +41,7 @@ class Check(ABC):
     severity: str = field(default=ERROR, kw_only=True)
 
     def __str__(self) -> str:
-        return f"{self.table}.{self.column}.{self.name}"
+        return ".".join(part for part in (self.table, self.column, self.name) if part != "*")
 
     @abstractmethod
     def violating_rows(self, tables: Tables) -> DataFrame:

@@ -6,18 +6,14 @@ computed from whole months.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthloom.plans.demand.labels import (
-    CANTON_WEEKDAY,
-    horizon_rows,
-    thresholds,
-    training_days,
-    with_label,
-)
+from monthloom.plans.demand.labels import horizon_rows, weekday_statistics, with_label
 from monthloom.plans.incidents.star import holiday_flags
 
 # How many days of the fitted level a trailing mean is blended with, to calm it in quiet cantons.
@@ -38,7 +34,7 @@ def _tail_score(mean: str) -> str:
     This is the Wilson-Hilferty approximation, which holds even for means far below 1. It puts
     cantons of all sizes on one scale, so that they can share a model.
     """
-    needed = "double(floor(p90) + 1)"
+    needed = "double(floor(coalesce(double(p90), 0)) + 1)"
     return f"3 * sqrt({needed}) * (cbrt(({mean}) / {needed}) - 1 + 1 / (9 * {needed}))"
 
 
@@ -69,20 +65,40 @@ VOLUME_FEATURES = {
 def fit_profiles(panel: DataFrame, train_end: date) -> DataFrame:
     """Per canton and weekday, from training days: threshold, mean level and weekday factor.
 
-    The factor is the whole country's, since most cantons are too quiet to show their own.
+    The factor is the whole country's, since most cantons are too quiet to show their own. The
+    windows hold seven rows per canton code.
     """
-    sums = training_days(panel, train_end).groupBy(*CANTON_WEEKDAY).agg(
-        F.expr("sum(n_emergencias) AS incidents"), F.expr("count(*) AS days")
-    )
-    mean = F.expr("sum(incidents) / sum(days) AS level")
-    factors = sums.groupBy("dia_semana").agg(mean).selectExpr(
-        "dia_semana", "coalesce(try_divide(level, avg(level) OVER ()), 1) AS weekday_factor"
-    )
-    levels = sums.groupBy("canton_codigo").agg(mean)
-    return thresholds(panel, train_end).join(factors, "dia_semana").join(levels, "canton_codigo")
+
+    def daily_mean(window: str) -> str:
+        return f"sum(incidents) OVER ({window}) / sum(n_days) OVER ({window})"
+
+    factor = f"try_divide({daily_mean('PARTITION BY dia_semana')}, {daily_mean('')})"
+    return weekday_statistics(panel, train_end).withColumns({
+        "level": F.expr(daily_mean("PARTITION BY canton_codigo")),
+        "weekday_factor": F.expr(f"coalesce({factor}, 1)"),
+    })
 
 
-def examples(panel: DataFrame, profiles: DataFrame, holidays: DataFrame, train_end: date) -> DataFrame:
-    """Every canton, day and horizon with its split, targets and all that the features need."""
-    calendar = holiday_flags(holidays).drop("nombre_feriado").withColumnRenamed("fecha", "target_date")
-    return with_label(horizon_rows(panel, train_end), profiles).join(calendar, "target_date", "left")
+def examples(
+    panel: DataFrame,
+    profiles: DataFrame,
+    holidays: DataFrame,
+    train_end: date,
+    features: Mapping[str, str],
+) -> DataFrame:
+    """Every canton, day and horizon with its split, its targets and its vector of ``features``.
+
+    A canton or weekday that training never saw is treated as silent.
+    """
+    calendar = holiday_flags(holidays).withColumnRenamed("fecha", "target_date")
+    values = ", ".join(f"double({value})" for value in features.values())
+    return (
+        with_label(horizon_rows(panel, train_end), profiles)
+        .join(calendar, "target_date", "left")
+        .fillna({"level": 0, "weekday_factor": 1})
+        .select(
+            "canton_codigo", "fecha", "horizon", "target_date", "split", "n_today", "n_media_28d",
+            "n_target", "p90", "label",
+            array_to_vector(F.expr(f"array({values})")).alias("features"),
+        )
+    )

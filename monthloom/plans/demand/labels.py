@@ -20,23 +20,25 @@ HORIZONS = HISTORY.leads
 CANTON_WEEKDAY = ["canton_codigo", "dia_semana"]
 
 
-def training_days(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
-    """The panel rows that anything may be fitted on, with their weekday."""
-    return panel.where(f"fecha <= DATE'{train_end}'").withColumn("dia_semana", iso_weekday("fecha"))
-
-
-def thresholds(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
-    """The exact 90th percentile of daily incidents per canton and weekday, in training only.
+def weekday_statistics(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
+    """Days, incidents and their exact 90th percentile per canton and weekday, in training only.
 
     A group has one value per week. Interpolating between whole numbers at nine tenths of a whole
     number gives a multiple of 0.1, so the decimal is exact.
     """
-    return training_days(panel, train_end).groupBy(*CANTON_WEEKDAY).agg(
+    training = panel.where(f"fecha <= DATE'{train_end}'")
+    return training.groupBy("canton_codigo", iso_weekday("fecha").alias("dia_semana")).agg(
         F.expr("count(*) AS n_days"),
+        F.expr("sum(n_emergencias) AS incidents"),
         F.expr("CAST(percentile(n_emergencias, 0.9) AS decimal(20,1)) AS p90"),
     )
 
 
+def thresholds(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
+    """The count ``p90`` above which a canton's demand on a weekday is unusually high."""
+    return weekday_statistics(panel, train_end).drop("incidents")
+
+
 def horizon_rows(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
     """One row per canton, day and horizon: what is known that day, and what follows.
 

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +58,12 @@ class HighDemandModel:
     @classmethod
     def fit(cls, rows: DataFrame, profiles: DataFrame, train_end: date) -> HighDemandModel:
         """Learn from the training split of ``rows``, the examples built with ``profiles``."""
-        train = _with_features(rows.where("split = 'train' AND label IS NOT NULL"), HIGH_DEMAND_FEATURES)
+        train = rows.where("split = 'train' AND label IS NOT NULL")
         seen = dict(train.groupBy("horizon").avg("label").collect())
         learnable = [horizon for horizon, rate in seen.items() if 0 < rate < 1]
 
         def fit_one(horizon: int) -> LogisticRegressionModel:
-            learner = LogisticRegression(regParam=1e-4, tol=1e-5, probabilityCol="odds")
+            learner = LogisticRegression(regParam=1e-3, tol=1e-4, probabilityCol="chances")
             return learner.fit(train.where(f"horizon = {horizon}"))
 
         fitted = run_together(rows.sparkSession, *(partial(fit_one, h) for h in learnable))
@@ -107,8 +107,8 @@ class HighDemandModel:
         rows = rows.where(f"horizon = {horizon}").withColumn("base_rate", F.lit(self.base_rates[horizon]))
         if horizon not in self.regressions:
             return rows.selectExpr("*", "base_rate AS probability")
-        scored = self.regressions[horizon].transform(_with_features(rows, HIGH_DEMAND_FEATURES))
-        return scored.select(*rows.columns, vector_to_array("odds")[1].alias("probability"))
+        scored = self.regressions[horizon].transform(rows)
+        return scored.select(*rows.columns, vector_to_array("chances")[1].alias("probability"))
 
 
 def train_classifier(
@@ -116,7 +116,7 @@ def train_classifier(
 ) -> DataFrame:
     """Fit and save thresholds and models, log their test quality, and return the scored test rows."""
     profiles = materialize(fit_profiles(panel, train_end))
-    rows = checkpoint(examples(panel, profiles, holidays, train_end))
+    rows = checkpoint(examples(panel, profiles, holidays, train_end, HIGH_DEMAND_FEATURES))
     model = HighDemandModel.fit(rows, profiles, train_end)
     scored = model.predict(rows.where("split = 'test' AND label IS NOT NULL"))
     run_together(
@@ -138,8 +138,8 @@ def score_latest(panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehou
     model = HighDemandModel.load(warehouse)
     today = DaySpan.of(panel, "fecha").last
     recent = panel.where(f"fecha >= date_sub(DATE'{today}', {max(HISTORY.means)})")
-    rows = examples(recent, model.profiles, holidays, model.train_end).where(f"fecha = DATE'{today}'")
-    scores = model.predict(checkpoint(rows)).selectExpr(
+    rows = examples(recent, model.profiles, holidays, model.train_end, HIGH_DEMAND_FEATURES)
+    scores = model.predict(checkpoint(rows.where(f"fecha = DATE'{today}'"))).selectExpr(
         "canton_codigo", "horizon", "fecha", "target_date", "p90", "probability",
         "row_number() OVER (PARTITION BY horizon ORDER BY probability DESC, canton_codigo) AS risk_rank",
     )
@@ -155,11 +155,11 @@ def forecast_volumes(
     A horizon without training rows is answered with the last four weeks' mean.
     """
     profiles = materialize(fit_profiles(panel, train_end))
-    rows = checkpoint(examples(panel, profiles, holidays, train_end).where("n_target IS NOT NULL"))
+    rows = checkpoint(examples(panel, profiles, holidays, train_end, VOLUME_FEATURES))
 
     def forecast(horizon: int) -> DataFrame:
-        featured = _with_features(rows.where(f"horizon = {horizon}"), VOLUME_FEATURES)
-        train, test = featured.where("split = 'train'"), featured.where("split = 'test'")
+        known = rows.where(f"horizon = {horizon} AND n_target IS NOT NULL")
+        train, test = known.where("split = 'train'"), known.where("split = 'test'")
         if train.isEmpty():
             test = test.withColumn("prediction", F.expr("coalesce(n_media_28d, n_today)"))
         else:
@@ -177,18 +177,6 @@ def forecast_volumes(
     return forecasts
 
 
-def _with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """Add the feature vector. A canton that training never saw is treated as a silent one."""
-    silent = {"p90": 0, "level": 0, "weekday_factor": 1}
-    values = ", ".join(f"double({value})" for value in features.values())
-    return (
-        rows.withColumn("fitted_p90", F.expr("p90"))
-        .fillna(silent)
-        .withColumns({"features": array_to_vector(F.expr(f"array({values})")), "p90": F.expr("fitted_p90")})
-        .drop("fitted_p90")
-    )
-
-
 def _log(measures: DataFrame, table: Table) -> None:
     draft = table.stage(measures.withColumn("run_at", F.current_timestamp()))
     table.append(draft)

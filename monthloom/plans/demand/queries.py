@@ -8,12 +8,11 @@ from monthloom.plans.demand import labels, models
 from monthloom.plans.demand.models import DemandWarehouse
 from monthloom.plans.incidents.views import IncidentViews
 from monthloom.sources.inputs import Inputs
-from monthloom.sources.scratch import checkpoint
 
 
 def high_demand_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each canton's 90th percentile of daily incidents per weekday, from training days only."""
-    return labels.thresholds(IncidentViews(Inputs(spark, data_dir)).volumes())
+    return labels.thresholds(_panel(spark, data_dir))
 
 
 def high_demand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +44,4 @@ def canton_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense daily counts, computed once for the several passes that follow."""
-    return checkpoint(IncidentViews(Inputs(spark, data_dir)).volumes())
+    return IncidentViews(Inputs(spark, data_dir)).volumes()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from monthloom.operators.checks import Tables
 from monthloom.plans.incidents import cleaning, star
@@ -13,12 +12,12 @@ from monthloom.plans.incidents.cleaning import CountBy
 from monthloom.plans.incidents.coverage import monthly_coverage
 from monthloom.plans.incidents.panel import daily_volumes
 from monthloom.session import run_together
-from monthloom.sources.inputs import Inputs
+from monthloom.sources.inputs import Inputs, spread
 from monthloom.sources.scratch import materialize
 
 
 class IncidentViews:
-    """Row-level layers stay lazy. Small aggregates that feed several others are computed once."""
+    """Each layer is derived when asked for; one that feeds several others is computed once."""
 
     def __init__(self, inputs: Inputs) -> None:
         self.inputs = inputs
@@ -72,14 +71,15 @@ class IncidentViews:
         }
 
     def layers(self) -> Tables:
-        """The tables that the checks look at, as a stored warehouse would have them."""
-        silver = cleaning.silver(self.raw, self.services)
-        (place_counts, cantons), type_counts = run_together(
+        """The tables that the checks look at. Of silver, only what the fact needs is computed."""
+        valid = cleaning.silver(spread(self.raw, "_source_row_number"), self.services)
+        needed = [column for column in valid.columns if column in (*star.FACT_COLUMNS, "subtipo")]
+        (place_counts, cantons), silver = run_together(
             self.inputs.spark,
             lambda: self.places(*star.PARISH),
-            lambda: materialize(self.count_by("source_period", "servicio_id", "subtipo")),
+            lambda: materialize(valid.select(*needed)),
         )
-        count_by = cleaning.counts_from_totals(type_counts)
+        count_by = cleaning.counts_from_silver(silver)
         coverage = monthly_coverage(count_by, self.services)
         return {
             "raw": self.raw,

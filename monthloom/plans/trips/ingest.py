@@ -20,10 +20,10 @@ from monthloom.months import MonthRange
 from monthloom.operators.incremental import distinct_periods, replace_groups
 from monthloom.plans.bookkeeping import LoadStamp, latest_loads, report_outcomes
 from monthloom.plans.trips.warehouse import TripWarehouse
-from monthloom.sources.parquet_files import column_names, land_parquet
+from monthloom.sources.parquet_files import LandedParquet, column_names, land_parquet
 from monthloom.sources.schemas import TRIP_FILE_COLUMNS, TRIP_SOURCE_COLUMNS
 from monthloom.sources.scratch import materialize, temporary_folder
-from monthloom.sources.table import in_periods
+from monthloom.sources.table import Table, in_periods
 
 DEFAULT_MONTHS = MonthRange.parse("2025-01", "2026-08")
 
@@ -120,11 +120,13 @@ def ingest_stepwise(
         loaded = due.selectExpr("source_file", "0L AS rows_loaded").limit(0)
 
         while pending:
-            in_batch = in_periods("source_period", pending.pop(0))
+            batch = listing.where(in_periods("source_period", pending.pop(0)))
+            fetched = batch.select("source_file", "file_bytes").join(due, "source_file")
+            landed = land_parquet(fetched, TRIP_FILE_COLUMNS, f"{folder}/landed-{len(pending)}")
+            if not landed.layouts:
+                continue
             stamp = LoadStamp.after(warehouse.audit.read())
-            loads = _store_rows(
-                listing.where(in_batch), due, warehouse, stamp, f"{folder}/{len(pending)}"
-            )
+            loads = _store_rows(landed, warehouse.raw, stamp)
             yield Progress("rows", len(pending))
             warehouse.audit.append(stamp.on_audit(loads))
             loaded = loaded.union(loads.select("source_file", "rows_loaded"))
@@ -139,22 +141,18 @@ def ingest_stepwise(
         raise NotPublishedError(f"no trip file of {months} is published")
 
 
-def _store_rows(
-    listing: DataFrame, due: DataFrame, warehouse: TripWarehouse, stamp: LoadStamp, folder: str
-) -> DataFrame:
-    """Replace the raw rows of the due and readable files; return what to log for each."""
-    fetched = listing.select("source_file", "file_bytes").join(due, "source_file")
-    landed = land_parquet(fetched, TRIP_FILE_COLUMNS, f"{folder}/landed")
+def _store_rows(landed: LandedParquet, raw: Table, stamp: LoadStamp) -> DataFrame:
+    """Replace the raw rows of the readable files; return what to log for each."""
     loads = landed.files.where("readable").selectExpr(
         "source_file", "source_period", "version AS etag", "n_rows AS rows_loaded"
     )
 
     # Earlier loads may have stored a file under some folder, or even under another period.
     lineage = ["source_file AS _source_file", "source_period AS _source_period"]
-    stored = warehouse.raw.read().select("_source_file", "_source_period").distinct()
+    stored = raw.read().select("_source_file", "_source_period").distinct()
     earlier = stored.join(loads, file_name("_source_file") == loads.source_file, "left_semi")
-    replaced = materialize(earlier.union(loads.selectExpr(*lineage)), f"{folder}/replaced")
+    replaced = materialize(earlier.union(loads.selectExpr(*lineage)), f"{landed.folder}/replaced")
 
     rows = landed.rows("source_file", "source_period").selectExpr(*TRIP_SOURCE_COLUMNS, *lineage)
-    replace_groups(warehouse.raw, stamp.on_raw(rows), replaced)
+    replace_groups(raw, stamp.on_raw(rows), replaced)
     return loads

@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has several hundred generated classes; evicted ones are compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the INT96 default, this encoding keeps statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -39,10 +39,11 @@ def in_periods(column: str, periods: Collection[date | str]) -> Column:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of their table."""
+    """Rows that are written but not yet part of their table, and the periods they fall in."""
 
     path: str
     schema: StructType
+    periods: list[str] | None
 
 
 @dataclass(frozen=True)
@@ -117,29 +118,30 @@ class Table:
 
     def overwrite(self, rows: DataFrame | Draft, **properties: Any) -> None:
         """Replace all rows."""
-        self._commit(rows, self._current(), [], properties)
+        self._commit(self._current(), [], self.stage(rows), properties)
 
     def append(self, rows: DataFrame | Draft, **properties: Any) -> None:
         """Add rows."""
-        version = self._current()
-        self._commit(rows, version, version.parts, properties)
+        base = self._current()
+        self._commit(base, base.parts, self.stage(rows), properties)
 
     def replace_periods(
         self, rows: DataFrame | Draft, periods: Collection[date], **properties: Any
     ) -> None:
         """Replace the named periods whole. One for which ``rows`` has nothing becomes empty."""
-        version = self._current()
-        names = {str(period) for period in periods}
-        self._commit(rows, version, [part.without(names) for part in version.parts], properties)
+        base, draft, named = self._current(), self.stage(rows), set(map(str, periods))
+        if not named.issuperset(draft.periods):
+            raise ValueError(f"rows of {draft.periods} can't replace the periods {sorted(named)}")
+        self._commit(base, [part.without(named) for part in base.parts], draft, properties)
 
     def start_from(self, path: str, schema: StructType) -> None:
         """Make the table a copy of existing files without copying, or ever changing, them."""
         source = _Part(Location(self.spark, path).uri)
         self._store(_Version(self._current().number + 1, schema.jsonValue(), [source]))
 
-    def stage(self, rows: DataFrame) -> Draft:
+    def stage(self, rows: DataFrame | Draft) -> Draft:
         """Write rows without making them visible, so that they can be checked first."""
-        return Draft(self._write(rows), rows.schema)
+        return rows if isinstance(rows, Draft) else self._draft(self._write(rows), rows.schema)
 
     def stage_where(
         self, rows: DataFrame, condition: str, columns: Sequence[str]
@@ -150,13 +152,12 @@ class Table:
         """
         flagged = rows.withColumn("meets", F.expr(f"coalesce({condition}, false)"))
         path = self._write(flagged, "meets")
-        others = self.read_draft(Draft(f"{path}/meets=false", rows.schema))
-        return Draft(f"{path}/meets=true", StructType([rows.schema[c] for c in columns])), others
+        staged = self._draft(f"{path}/meets=true", StructType([rows.schema[c] for c in columns]))
+        return staged, self.read_draft(self._draft(f"{path}/meets=false", rows.schema))
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The staged rows."""
-        paths = [draft.path] if Location(self.spark, draft.path).exists() else []
-        return self._load(paths, draft.schema)
+        return self._load([] if draft.periods == [] else [draft.path], draft.schema)
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and abandoned drafts, which the current version doesn't read."""
@@ -194,25 +195,20 @@ class Table:
             scans.append(rows.where(~in_periods(self.period_column, replaced)) if replaced else rows)
         return reduce(DataFrame.union, scans) if scans else self._load([], schema)
 
+    def _draft(self, path: str, schema: StructType) -> Draft:
+        if self.period_column is None:
+            return Draft(path, schema, None)
+        prefix = f"{self.period_column}="
+        names = sorted(Location(self.spark, path).names())
+        return Draft(path, schema, [n.removeprefix(prefix) for n in names if n.startswith(prefix)])
+
     def _commit(
-        self,
-        rows: DataFrame | Draft,
-        base: _Version,
-        kept: Sequence[_Part],
-        properties: dict[str, Any],
+        self, base: _Version, kept: Sequence[_Part], draft: Draft, properties: dict[str, Any]
     ) -> None:
-        draft = rows if isinstance(rows, Draft) else self.stage(rows)
-        parts = [part for part in [*kept, self._describe(draft)] if part.is_used()]
+        parts = [part for part in [*kept, _Part(draft.path, draft.periods)] if part.is_used()]
         schema = draft.schema.jsonValue()
         self._store(_Version(base.number + 1, schema, parts, base.properties | properties))
 
-    def _describe(self, draft: Draft) -> _Part:
-        if self.period_column is None:
-            return _Part(draft.path)
-        prefix = f"{self.period_column}="
-        names = sorted(Location(self.spark, draft.path).names())
-        return _Part(draft.path, [n.removeprefix(prefix) for n in names if n.startswith(prefix)])
-
     def _versions(self) -> Location:
         return Location(self.spark, f"{self.folder}/versions")
 

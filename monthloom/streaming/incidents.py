@@ -44,10 +44,8 @@ def load_files(
         if has_batch(log, batch_id):
             return
         with temporary_folder(warehouse.spark, "incident-stream") as folder:
-            offered = materialize(ingest.candidates(batch, months), f"{folder}/offered")
-            fetched = ingest.fetched_csv_files(batch).join(offered, "resource_id", "left_semi")
-            landed = land_csv(fetched, f"{folder}/landed")
-            inspected = offered.join(landed.files, "resource_id", "left")
+            landed = land_csv(ingest.fetched_csv_files(batch), f"{folder}/landed")
+            inspected = ingest.candidates(batch, months).join(landed.files, "resource_id", "left")
 
             contenders = inspected.where("complete").select(*version)
             if log.exists():

@@ -1,14 +1,17 @@
-"""The Spark session and the input folders that the tests share."""
+"""The Spark session, the input folders and the query results that the tests share."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from monthloom.commands import QUERIES
 from monthloom.session import build_session
 from monthloom.sources.inputs import Inputs
 from tests.awkward import write_awkward_inputs
@@ -18,36 +21,61 @@ from tests.builders import write_inputs
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a time zone with daylight saving, on which no result may depend."""
-    session = build_session("local[4]", {
+    settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-    })
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """Realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Tables made of edge cases, and realistic ones."""
+    return {
+        "awkward": write_awkward_inputs(tmp_path_factory.mktemp("awkward")),
+        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
+    }
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Tables made of edge cases."""
-    return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture(params=["awkward", "sample"])
+def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
+    """Each of the two input folders in turn."""
+    return data_dirs[request.param]
 
 
-@pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the two input folders in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the queries of all selected tests ahead of them; one alone leaves most cores idle."""
+
+    def run(query: str, data_dir: str) -> pa.Table:
+        return QUERIES[query](spark, data_dir).toArrow()
+
+    wanted = dict.fromkeys(
+        (test.callspec.params["query"], data_dirs[test.callspec.params["data_dir"]])
+        for test in request.session.items
+        if "result" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(3)
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries: dict[tuple[str, str], Future], query: str, data_dir: str) -> pa.Table:
+    """The rows of the query that ``runs`` names."""
+    return started_queries[query, data_dir].result()
 
 
 @pytest.fixture
-def make_inputs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Inputs]:
+def make_inputs(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Inputs]:
     """Builds an input folder from rows given by table name."""
     return lambda **tables: Inputs(spark, write_inputs(tmp_path_factory.mktemp("inputs"), **tables))

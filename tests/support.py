@@ -1,17 +1,35 @@
-"""Helpers for comparing results."""
+"""Helpers for running, interrupting and comparing."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from monthloom.sources.schemas import INPUT_SCHEMAS
+from monthloom.sources.table import Table
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+def interrupted_before(table: Table) -> AbstractContextManager:
+    """Let a job write files for ``table`` but stop it before they become visible."""
+    return patch.object(table, "_store", side_effect=Interrupted)
+
+
+def runs(*queries: str) -> pytest.MarkDecorator:
+    """Give a test each named query's ``result`` on each ``data_dir``."""
+    return pytest.mark.parametrize("query", queries)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -6,9 +6,7 @@ import re
 from collections import Counter
 from datetime import date
 
-from monthloom.plans.incidents import queries as incidents
 from monthloom.plans.incidents import sql as incident_sql
-from monthloom.plans.trips import queries as trips
 from monthloom.plans.trips import sql as trip_sql
 from monthloom.sources.schemas import (
     INCIDENT_SOURCE_COLUMNS,
@@ -16,11 +14,10 @@ from monthloom.sources.schemas import (
     TRIP_FILE_COLUMNS,
     TRIP_SOURCE_COLUMNS,
 )
-from monthloom.streaming import queries as streams
 from tests import brute_force
 from tests.brute_force import NEW_LOAD, stored
 from tests.builders import write_inputs
-from tests.support import assert_matches_sql, assert_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_rows, run_sql, runs, tuples
 
 
 def _name(row: dict) -> str:
@@ -35,16 +32,18 @@ def _copy_with(data_dir, folder, **changed) -> str:
     return write_inputs(folder, **{name: stored(data_dir, name) for name in INPUT_SCHEMAS} | changed)
 
 
-def test_trip_files_read(spark, data_dir):
+@runs("trip_files_read")
+def test_trip_files_read(result, data_dir):
     expected = [
         (file["source_file"], file["source_period"], number, *row.values())
         for file in stored(data_dir, "trip_files")
         for number, row in enumerate(brute_force.read_trip_file(file["file_bytes"]) or [], 1)
     ]
-    assert_rows(trips.trip_files_read(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_trip_files_schema_drift(spark, data_dir):
+@runs("trip_files_schema_drift")
+def test_trip_files_schema_drift(result, data_dir):
     expected = []
     for file in stored(data_dir, "trip_files"):
         table = brute_force.open_parquet(file["file_bytes"])
@@ -57,19 +56,21 @@ def test_trip_files_schema_drift(spark, data_dir):
                 for name in set(table.column_names) - set(TRIP_FILE_COLUMNS)
             ]
         expected += [(file["source_file"], file["source_period"], *found) for found in findings]
-    assert_rows(trips.trip_files_schema_drift(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_trips_ingest(spark, data_dir):
+@runs("trips_ingest")
+def test_trips_ingest(result, data_dir):
     raw, _ = brute_force.load_trips(data_dir)
     expected = [
         (*map(row.get, TRIP_SOURCE_COLUMNS), _name(row), row["_source_period"], _is_new(row))
         for row in raw
     ]
-    assert_rows(trips.trips_ingest(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_trips_ingest_restart(spark, data_dir):
+@runs("trips_ingest_restart")
+def test_trips_ingest_restart(result, data_dir):
     raw, versions = brute_force.load_trips(data_dir)
     before, after = Counter(map(_name, stored(data_dir, "trips_raw"))), Counter(map(_name, raw))
     expected = []
@@ -77,10 +78,11 @@ def test_trips_ingest_restart(spark, data_dir):
         name = file["source_file"]
         logged = (1, versions[name], after[name]) if name in versions else (0, None, None)
         expected.append((name, file["source_period"], before[name], after[name], *logged))
-    assert_rows(trips.trips_ingest_restart(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_trips_elt_run(spark, data_dir, tmp_path):
+@runs("trips_elt_run")
+def test_trips_elt_run(result, data_dir, tmp_path):
     loaded_dir = _copy_with(data_dir, tmp_path, trips_raw=brute_force.load_trips(data_dir)[0])
     summary = f"""
         WITH {trip_sql.LAYERS}
@@ -89,32 +91,43 @@ def test_trips_elt_run(spark, data_dir, tmp_path):
             count(rejection_reason) AS rejected_rows, silver_rows AS fact_rows,
             ifnull(sum(total_amount) FILTER (rejection_reason IS NULL), 0) AS total_amount
         FROM classified GROUP BY 1"""
-    assert_matches_sql(trips.trips_elt_run(spark, data_dir), summary, loaded_dir)
+    assert_matches_sql(result, summary, loaded_dir)
 
 
-def test_incident_files_inspect_and_read(spark, data_dir):
+@runs("incident_files_inspect")
+def test_incident_files_inspect(result, data_dir):
     listing = {row["resource_id"]: row for row in stored(data_dir, "incident_files")}
-    inspected, records = [], []
+    expected = []
     for key, file in brute_force.csv_files(data_dir).items():
-        dataset, size = listing[key]["dataset_id"], len(listing[key]["file_bytes"])
-        counts = (file.data_lines, len(file.records), file.complete)
-        inspected.append((key, dataset, size, file.encoding, *counts))
-        records += [(key, dataset, n, file.encoding, *row) for n, row in enumerate(file.records, 1)]
-    assert_rows(incidents.incident_files_inspect(spark, data_dir), inspected)
-    assert_rows(incidents.incident_files_read(spark, data_dir), records)
+        described = (listing[key]["dataset_id"], len(listing[key]["file_bytes"]), file.encoding)
+        expected.append((key, *described, file.data_lines, len(file.records), file.complete))
+    assert_rows(result, expected)
+
+
+@runs("incident_files_read")
+def test_incident_files_read(result, data_dir):
+    datasets = {row["resource_id"]: row["dataset_id"] for row in stored(data_dir, "incident_files")}
+    expected = [
+        (key, datasets[key], number, file.encoding, *record)
+        for key, file in brute_force.csv_files(data_dir).items()
+        for number, record in enumerate(file.records, 1)
+    ]
+    assert_rows(result, expected)
 
 
-def test_incidents_backfill(spark, data_dir):
+@runs("incidents_backfill")
+def test_incidents_backfill(result, data_dir):
     columns = [
         *INCIDENT_SOURCE_COLUMNS, "_dataset_id", "_source_period", "_source_row_number",
         "_source_file", "_source_url", "_source_encoding",
     ]
     raw, _ = brute_force.load_incidents(data_dir)
     expected = [(*map(row.get, columns), _is_new(row)) for row in raw]
-    assert_rows(incidents.incidents_backfill(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_incidents_month_ingest(spark, data_dir):
+@runs("incidents_month_ingest")
+def test_incidents_month_ingest(result, data_dir):
     month, files = date(2026, 3, 1), brute_force.csv_files(data_dir)
     raw = stored(data_dir, "incidents_raw")
     before = Counter(row["_dataset_id"] for row in raw if row["_source_period"] == month)
@@ -130,10 +143,11 @@ def test_incidents_month_ingest(spark, data_dir):
         else:
             outcome, counts = "failed" if key else "not_published", (0, before[dataset])
         expected.append((dataset, month, key, outcome, *described, *counts))
-    assert_rows(incidents.incidents_month_ingest(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_incidents_incremental_refresh(spark, data_dir, tmp_path):
+@runs("incidents_incremental_refresh")
+def test_incidents_incremental_refresh(result, data_dir, tmp_path):
     raw, loaded = brute_force.load_incidents(data_dir)
     counts = f"""
         WITH {incident_sql.LAYERS}
@@ -146,10 +160,11 @@ def test_incidents_incremental_refresh(spark, data_dir, tmp_path):
     for period in reprocessed.union(before):
         old, new = before.get(period, [0, 0]), after.get(period, [0, 0])
         expected.append((period, period in reprocessed, *old, *new, new[0]))
-    assert_rows(incidents.incidents_incremental_refresh(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_incidents_elt_run(spark, data_dir, tmp_path):
+@runs("incidents_elt_run")
+def test_incidents_elt_run(result, data_dir, tmp_path):
     loaded_dir = _copy_with(data_dir, tmp_path, incidents_raw=brute_force.load_incidents(data_dir)[0])
     in_month = "FROM panel WHERE date_trunc('month', panel.fecha) = source_period"
     summary = f"""
@@ -161,10 +176,11 @@ def test_incidents_elt_run(spark, data_dir, tmp_path):
             cobertura_sospechosa
         FROM classified LEFT JOIN coverage USING (source_period)
         GROUP BY source_period, cobertura_sospechosa"""
-    assert_matches_sql(incidents.incidents_elt_run(spark, data_dir), summary, loaded_dir)
+    assert_matches_sql(result, summary, loaded_dir)
 
 
-def test_incident_files_stream_load(spark, data_dir):
+@runs("incident_files_stream_load")
+def test_incident_files_stream_load(result, data_dir):
     files = brute_force.csv_files(data_dir)
     listing = sorted(stored(data_dir, "incident_files"), key=lambda r: r["resource_id"], reverse=True)
     listing.sort(key=lambda row: row["last_modified"] or row["created"] or "")
@@ -176,4 +192,4 @@ def test_incident_files_stream_load(spark, data_dir):
             if re.search(f"_{month:%Y%m}(?![0-9])", row["resource_name"] or ""):
                 held[row["dataset_id"], month] = (key, file.encoding, len(file.records))
     expected = [(*month, *version) for month, version in held.items()]
-    assert_rows(streams.incident_files_stream_load(spark, data_dir), expected)
+    assert_rows(result, expected)
