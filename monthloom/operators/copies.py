@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_COPIES_PER_ROW = 10_000
+MAX_COPIES_IN_PLACE = 4
+COPIES_PER_SHARE = 10_000
 
 
 def mark_first_copies(
@@ -34,22 +35,23 @@ def mark_first_copies(
     return deliveries.selectExpr(*rows.columns, first_and_rest).where("copies > 0")
 
 
-def repeat_rows(rows: DataFrame, max_per_row: int = MAX_COPIES_PER_ROW) -> DataFrame:
+def repeat_rows(rows: DataFrame, share: int = COPIES_PER_SHARE) -> DataFrame:
     """Turn each row into ``copies`` rows, and drop that column.
 
-    A row with more than ``max_per_row`` copies is first dealt out in shares of that size, so that
-    all cores take part in writing it. ``rows`` is scanned twice and should be stored data.
+    A row with a few copies is repeated where it lies. Any other is first dealt out to all cores
+    in shares, so that no task's output dwarfs its input. ``rows`` is scanned twice and should be
+    stored data.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shares = (
-        rows.where(f"copies > {max_per_row}")
-        .withColumn("dealt", F.expr(f"explode(sequence(0L, copies - 1, {max_per_row}L))"))
-        .withColumn("copies", F.expr(f"least(copies - dealt, {max_per_row})"))
+        rows.where(f"copies > {MAX_COPIES_IN_PLACE}")
+        .withColumn("dealt", F.expr(f"explode(sequence(0L, copies - 1, {share}L))"))
+        .withColumn("copies", F.expr(f"least(copies - dealt, {share})"))
         .drop("dealt")
         .repartition(cores)
     )
     return (
-        rows.where(f"copies <= {max_per_row}")
+        rows.where(f"copies <= {MAX_COPIES_IN_PLACE}")
         .unionByName(shares)
         .withColumn("copies", F.expr("explode(array_repeat(true, int(copies)))"))
         .drop("copies")

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -86,6 +87,6 @@ def replace_groups(
     periods = distinct_periods(groups, table.period_column)
     if table.exists():
         stored = table.read(periods)
-        others = stored.join(groups, groups.columns, "left_anti")
+        others = stored.join(broadcast_if_small(groups), groups.columns, "left_anti")
         rows = rows.unionByName(others, allowMissingColumns=True)
     table.replace_periods(rows.repartitionByRange(cluster_by) if cluster_by else rows, periods)

@@ -41,6 +41,10 @@ class DemandWarehouse(Warehouse):
         self.classifier_log = self.declare("high_demand_quality_log")
         self.forecast_log = self.declare("volume_forecast_error_log")
 
+    def model_path(self, model_id: str, horizon: int) -> str:
+        """Where one training run's regression for one horizon lies."""
+        return f"{self.folder}/high_demand_models/{model_id}/{horizon}_days"
+
 
 @dataclass(frozen=True)
 class HighDemandModel:
@@ -72,16 +76,19 @@ class HighDemandModel:
 
     def save(self, warehouse: DemandWarehouse) -> None:
         """Write the regressions to a new folder, then switch to them together with the thresholds."""
-        folder = f"{warehouse.folder}/high_demand_models/{uuid4().hex}"
-        paths = {horizon: f"{folder}/{horizon}_days" for horizon in self.regressions}
-        saves = (partial(self.regressions[horizon].save, path) for horizon, path in paths.items())
+        model_id = uuid4().hex
+        saves = (
+            partial(regression.save, warehouse.model_path(model_id, horizon))
+            for horizon, regression in self.regressions.items()
+        )
         run_together(warehouse.spark, *saves)
         warehouse.thresholds.overwrite(
             self.profiles,
             train_end=str(self.train_end),
             features=list(HIGH_DEMAND_FEATURES),
             base_rates=self.base_rates,
-            regressions=paths,
+            model_id=model_id,
+            horizons=list(self.regressions),
         )
 
     @classmethod
@@ -90,13 +97,13 @@ class HighDemandModel:
         saved = warehouse.thresholds.properties()
         if saved.get("features") != list(HIGH_DEMAND_FEATURES):
             raise ValueError(f"{warehouse.folder} has no model for the present features; train one")
-        paths = saved["regressions"]
-        loads = (partial(LogisticRegressionModel.load, path) for path in paths.values())
+        paths = [warehouse.model_path(saved["model_id"], horizon) for horizon in saved["horizons"]]
+        loads = (partial(LogisticRegressionModel.load, path) for path in paths)
         return cls(
             date.fromisoformat(saved["train_end"]),
             warehouse.thresholds.read(),
             {int(horizon): rate for horizon, rate in saved["base_rates"].items()},
-            dict(zip(map(int, paths), run_together(warehouse.spark, *loads))),
+            dict(zip(saved["horizons"], run_together(warehouse.spark, *loads))),
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:

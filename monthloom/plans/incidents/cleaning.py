@@ -15,6 +15,7 @@ from monthloom.functions.dates import parse_day
 from monthloom.functions.keys import md5_key
 from monthloom.functions.text import digits_only, normalize_name
 from monthloom.operators.rules import Rule, rejected_rows, valid_rows
+from monthloom.sizing import broadcast_if_small
 
 # What stands in for a service that the catalogue doesn't list, and for a missing subtype.
 UNSPECIFIED_SERVICE = 0
@@ -135,7 +136,7 @@ def _with_clean_texts(rows: DataFrame, services: DataFrame) -> DataFrame:
         # One id per name, so that a name listed twice can't double an incident.
         ids = services.groupBy("servicio_clave").agg(F.expr("min(servicio_id) AS servicio_id"))
         keyed = rows.withColumn("servicio_clave", normalize_name("servicio"))
-        rows = keyed.join(ids, "servicio_clave", "left")
+        rows = keyed.join(broadcast_if_small(ids), "servicio_clave", "left")
         cleaned["servicio_id"] = F.coalesce("servicio_id", F.lit(UNSPECIFIED_SERVICE))
         cleaned["servicio_original"] = F.trim("servicio")
     return rows.withColumns(cleaned)

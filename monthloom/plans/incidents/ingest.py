@@ -14,6 +14,7 @@ from monthloom.operators.incremental import replace_groups
 from monthloom.operators.ranking import first_per_group
 from monthloom.plans.bookkeeping import LoadStamp, report_outcomes
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.csv_files import LandedCsv, land_csv
 from monthloom.sources.schemas import INCIDENT_SOURCE_COLUMNS
 from monthloom.sources.scratch import materialize, temporary_folder
@@ -95,7 +96,8 @@ def backfill(
     """
     with temporary_folder(warehouse.spark, "incident-load") as folder:
         chosen = materialize(resolve_resources(listing, months), f"{folder}/chosen")
-        fetched = fetched_csv_files(listing).join(chosen, "resource_id", "left_semi")
+        wanted = broadcast_if_small(chosen.select("resource_id"))
+        fetched = fetched_csv_files(listing).join(wanted, "resource_id", "left_semi")
         landed = land_csv(fetched, f"{folder}/landed")
         outcome = """
             CASE WHEN resource_id IS NULL THEN 'not_published' WHEN complete THEN 'loaded'

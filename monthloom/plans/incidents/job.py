@@ -23,8 +23,8 @@ from monthloom.plans.incidents.panel import build_panel, publish
 from monthloom.plans.incidents.quality import ALL_CHECKS, BUILD_CHECKS
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
 from monthloom.session import run_together
-from monthloom.sources.inputs import Inputs, spread
-from monthloom.sources.table import in_periods
+from monthloom.sizing import spread
+from monthloom.sources.inputs import Inputs
 
 
 def run(
@@ -102,19 +102,17 @@ def refresh_silver(
 
     Validity depends on the row alone, so both tables are written straight from a scan.
     """
-    raw, silver, quarantine = warehouse.raw.read(), warehouse.silver, warehouse.quarantine
-    states = period_states(raw, warehouse.audit.read())
+    raw, silver, quarantine = warehouse.raw, warehouse.silver, warehouse.quarantine
+    states = period_states(raw.read(), warehouse.audit.read())
     if full_refresh:
         invalidate(silver, quarantine, warehouse.fact)
 
-    def changed(periods: set[date]) -> DataFrame:
-        return spread(raw.where(in_periods("_source_period", periods)), "_source_period")
-
     def valid(periods: set[date]) -> DataFrame:
-        return _stamped(cleaning.silver(changed(periods), services), "silver_processed_at")
+        rows = spread(raw.read(periods), "_source_period", "_dataset_id", "_source_row_number")
+        return _stamped(cleaning.silver(rows, services), "silver_processed_at")
 
     def rejected(periods: set[date]) -> DataFrame:
-        return _stamped(cleaning.quarantine(changed(periods), services), "silver_processed_at")
+        return _stamped(cleaning.quarantine(raw.read(periods), services), "silver_processed_at")
 
     replaced = set.union(*run_together(
         warehouse.spark,
@@ -122,7 +120,7 @@ def refresh_silver(
         lambda: refresh_table(quarantine, states, rejected),
     ))
     if replaced:
-        require_reconciled(warehouse.raw.read(replaced), silver.read(replaced), quarantine.read(replaced))
+        require_reconciled(raw.read(replaced), silver.read(replaced), quarantine.read(replaced))
     return replaced
 
 

@@ -30,11 +30,15 @@ from monthloom.plans.incidents.ingest import DATASET_MONTH
 from monthloom.plans.incidents.views import IncidentViews
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
 from monthloom.session import literal_rows
+from monthloom.sizing import broadcast_if_small, spread
 from monthloom.sources.csv_files import LandedCsv, land_csv
-from monthloom.sources.inputs import Inputs, spread
+from monthloom.sources.inputs import Inputs
 from monthloom.sources.schemas import INCIDENT_SOURCE_COLUMNS
 from monthloom.sources.scratch import new_folder
 
+# The day of the monthly run that loads the last month of the default range.
+LAST_SCHEDULED_RUN = date(2026, 4, 20)
+
 
 def incidents_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole incident job, logging failed checks without stopping; summarise each period."""
@@ -42,7 +46,7 @@ def incidents_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incidents_month_ingest(
-    spark: SparkSession, data_dir: str, run_date: date = date(2026, 4, 20)
+    spark: SparkSession, data_dir: str, run_date: date = LAST_SCHEDULED_RUN
 ) -> DataFrame:
     """Load the month before ``run_date``; return each dataset's outcome and row counts."""
     inputs = Inputs(spark, data_dir)
@@ -69,7 +73,8 @@ def incidents_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ingest.backfill(inputs["incident_files"], warehouse)
     lineage = [*DATASET_MONTH, "source_row_number", "source_file", "source_url", "source_encoding"]
     raw = warehouse.raw.read().withColumnsRenamed({f"_{name}": name for name in lineage})
-    return raw.join(report.select(*DATASET_MONTH, "outcome"), DATASET_MONTH, "left").selectExpr(
+    outcomes = broadcast_if_small(report.select(*DATASET_MONTH, "outcome"))
+    return raw.join(outcomes, DATASET_MONTH, "left").selectExpr(
         *INCIDENT_SOURCE_COLUMNS, *lineage, "outcome <=> 'loaded' AS loaded_now"
     )
 
@@ -93,8 +98,7 @@ def incident_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw incident with a parsed date, repaired codes, normalised names and its key."""
     inputs = Inputs(spark, data_dir)
-    raw = spread(inputs["incidents_raw"], "_source_row_number")
-    return cleaning.standardize(raw, inputs["incident_services"])
+    return cleaning.standardize(spread(inputs["incidents_raw"]), inputs["incident_services"])
 
 
 def incidents_silver(spark: SparkSession, data_dir: str) -> DataFrame:

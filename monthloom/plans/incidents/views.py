@@ -12,7 +12,8 @@ from monthloom.plans.incidents.cleaning import CountBy
 from monthloom.plans.incidents.coverage import monthly_coverage
 from monthloom.plans.incidents.panel import daily_volumes
 from monthloom.session import run_together
-from monthloom.sources.inputs import Inputs, spread
+from monthloom.sizing import spread
+from monthloom.sources.inputs import Inputs
 from monthloom.sources.scratch import materialize
 
 
@@ -72,7 +73,7 @@ class IncidentViews:
 
     def layers(self) -> Tables:
         """The tables that the checks look at. Of silver, only what the fact needs is computed."""
-        valid = cleaning.silver(spread(self.raw, "_source_row_number"), self.services)
+        valid = cleaning.silver(spread(self.raw), self.services)
         needed = [column for column in valid.columns if column in (*star.FACT_COLUMNS, "subtipo")]
         (place_counts, cantons), silver = run_together(
             self.inputs.spark,

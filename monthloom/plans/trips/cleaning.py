@@ -15,7 +15,8 @@ from monthloom.operators.copies import mark_first_copies
 from monthloom.operators.counts import add_up
 from monthloom.operators.lookup import CodeList, replace_unknown_codes
 from monthloom.operators.rules import Rule, classify, valid_rows
-from monthloom.sources.inputs import Inputs, spread
+from monthloom.sizing import spread
+from monthloom.sources.inputs import Inputs
 
 # Each code list with its member for null and unlisted codes.
 VENDORS = CodeList("vendor", -1)
@@ -95,7 +96,7 @@ class TripCleaner:
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """The attributes and lineage of every raw row, with consistent names, types and codes."""
-        coded = replace_unknown_codes(spread(raw, "tpep_pickup_datetime"), self.catalogue(), CODE_COLUMNS)
+        coded = replace_unknown_codes(spread(raw), self.catalogue(), CODE_COLUMNS)
         plausible = f"passenger_count BETWEEN 1 AND {self.limits.max_passengers}"
         cleaned = coded.withColumns({
             "passenger_count": F.expr(f"int(IF({plausible}, passenger_count, NULL))"),

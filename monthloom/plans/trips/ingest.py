@@ -20,6 +20,7 @@ from monthloom.months import MonthRange
 from monthloom.operators.incremental import distinct_periods, replace_groups
 from monthloom.plans.bookkeeping import LoadStamp, latest_loads, report_outcomes
 from monthloom.plans.trips.warehouse import TripWarehouse
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.parquet_files import LandedParquet, column_names, land_parquet
 from monthloom.sources.schemas import TRIP_FILE_COLUMNS, TRIP_SOURCE_COLUMNS
 from monthloom.sources.scratch import materialize, temporary_folder
@@ -120,8 +121,9 @@ def ingest_stepwise(
         loaded = due.selectExpr("source_file", "0L AS rows_loaded").limit(0)
 
         while pending:
-            batch = listing.where(in_periods("source_period", pending.pop(0)))
-            fetched = batch.select("source_file", "file_bytes").join(due, "source_file")
+            in_batch = in_periods("source_period", pending.pop(0))
+            contents = listing.where(in_batch).select("source_file", "file_bytes")
+            fetched = contents.join(broadcast_if_small(due), "source_file")
             landed = land_parquet(fetched, TRIP_FILE_COLUMNS, f"{folder}/landed-{len(pending)}")
             if not landed.layouts:
                 continue

@@ -17,6 +17,7 @@ from monthloom.plans.bookkeeping import check_and_log
 from monthloom.plans.trips import ingest, job, profile, quality, reports, star
 from monthloom.plans.trips.cleaning import TripCleaner
 from monthloom.plans.trips.warehouse import TripWarehouse
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.inputs import Inputs
 from monthloom.sources.parquet_files import land_parquet
 from monthloom.sources.schemas import TRIP_FILE_COLUMNS, TRIP_SOURCE_COLUMNS
@@ -34,7 +35,8 @@ def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = TripWarehouse(spark).start_from(inputs)
     report = ingest.ingest(inputs["trip_files"], warehouse)
     raw = warehouse.raw.read().withColumn("source_file", file_name("_source_file"))
-    return raw.join(report.select("source_file", "outcome"), "source_file", "left").selectExpr(
+    outcomes = broadcast_if_small(report.select("source_file", "outcome"))
+    return raw.join(outcomes, "source_file", "left").selectExpr(
         *TRIP_SOURCE_COLUMNS,
         "source_file",
         "_source_period AS source_period",

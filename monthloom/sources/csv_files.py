@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.filesystem import Location
 from monthloom.sources.landing import for_each_file, safe_name, write_file
 from monthloom.sources.scratch import materialize
@@ -120,7 +121,8 @@ def cut_between_records(content: bytes, piece_bytes: int) -> Iterator[memoryview
 def _read_pieces(pieces: DataFrame, folder: str) -> DataFrame:
     """Add each piece's bytes as ``content``."""
     stored = pieces.sparkSession.read.format("binaryFile").load(folder)
-    return stored.selectExpr("_metadata.file_name AS landed_as", "content").join(pieces, "landed_as")
+    named = stored.selectExpr("_metadata.file_name AS landed_as", "content")
+    return named.join(broadcast_if_small(pieces), "landed_as")
 
 
 def _measure(pieces: DataFrame, key: str) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from monthloom.sources.filesystem import Location
 from monthloom.sources.schemas import INPUT_SCHEMAS
 
-SPREAD_BELOW_BYTES = 24 * 1024 * 1024
-
 # RFC 4180 with a header, written and read without altering any value.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -48,19 +46,3 @@ class Inputs:
         if not self.has(name) and Location(self.spark, seed).exists():
             return reader.options(**CSV_READ_OPTIONS).csv(seed)
         return reader.parquet(self.path(name))
-
-
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Give every core a share of a scan that is too small for Spark to split among them.
-
-    Well-compressed data pack hundreds of thousands of rows into one split, and cleaning them
-    costs far more than moving them. Larger scans are returned as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) >= SPREAD_BELOW_BYTES:
-        return rows
-    return rows.repartition(cores, *columns)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

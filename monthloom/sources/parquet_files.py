@@ -20,6 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.filesystem import Location
 from monthloom.sources.landing import for_each_file, safe_name, write_file
 from monthloom.sources.schemas import ddl
@@ -65,7 +66,7 @@ class LandedParquet:
             nulls = [f"CAST(NULL AS {kind}) AS {name.lower()}" for name, kind in columns.items()]
             return readable.selectExpr(*lineage, *nulls)
         rows = reduce(DataFrame.union, map(self._read_layout, self.layouts))
-        traced = rows.join(readable.select("landed_as", *lineage), "landed_as")
+        traced = rows.join(broadcast_if_small(readable.select("landed_as", *lineage)), "landed_as")
         return traced.selectExpr(*lineage, *rows.drop("landed_as").columns)
 
     def _read_layout(self, layout: str) -> DataFrame:

@@ -58,6 +58,9 @@ class _Part:
         held = periods if self.periods is None else periods.intersection(self.periods)
         return replace(self, replaced=sorted(held.union(self.replaced)))
 
+    def under(self, root: str) -> _Part:
+        return replace(self, path=f"{root}/{self.path}") if self.path.startswith("data/") else self
+
     def is_used(self) -> bool:
         return self.periods is None or len(self.replaced) < len(self.periods)
 
@@ -209,17 +212,18 @@ class Table:
         schema = draft.schema.jsonValue()
         self._store(_Version(base.number + 1, schema, parts, base.properties | properties))
 
-    def _versions(self) -> Location:
-        return Location(self.spark, f"{self.folder}/versions")
-
     def _store(self, version: _Version) -> None:
-        text = json.dumps(asdict(version), indent=1)
-        self._versions().create_file(f"{version.number:08d}.json", text)
+        """Write a version, with the table's own folders relative so that it can be copied."""
+        root = Location(self.spark, self.folder)
+        parts = [replace(p, path=p.path.removeprefix(f"{root.uri}/")) for p in version.parts]
+        text = json.dumps(asdict(replace(version, parts=parts)), indent=1)
+        (root / "versions").create_file(f"{version.number:08d}.json", text)
 
     def _current(self) -> _Version:
-        versions = self._versions()
-        latest = max((name for name in versions.names() if name.endswith(".json")), default=None)
-        if latest is None:
+        root = Location(self.spark, self.folder)
+        names = [name for name in (root / "versions").names() if name.endswith(".json")]
+        if not names:
             return _Version()
-        stored = json.loads((versions / latest).read_text())
-        return _Version(**stored | {"parts": [_Part(**part) for part in stored["parts"]]})
+        stored = json.loads((root / f"versions/{max(names)}").read_text())
+        parts = [_Part(**part).under(root.uri) for part in stored["parts"]]
+        return _Version(**stored | {"parts": parts})

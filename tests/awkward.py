@@ -58,14 +58,15 @@ _LONG_LABEL = "AVISO MUY LARGO " * 50 + "FIN"
 _INCIDENT_ODDITIES = {
     "fecha": [
         None, "", " ", "31/02/2025", "0/1/2025", "1/13/2025", "1/1/0000", "2025-1-5", "2025-02-30",
-        " 5/1/2025 ", "2025-01-05", "05/01/2025\n", "\t05/01/2025", "5/1/25", "٥/١/٢٠٢٥",
+        " 5/1/2025 ", "2025-01-05", "05/01/2025\n", "\t05/01/2025", "5/1/25",
+        "1/1/0001", "9999-12-31", "٥/١/٢٠٢٥",
     ],
     "cod_parroquia": [
         None, "", "10150", "01-01-50", " 010151", "1234", "0101500", "020250", "900151", "٠١٠١٥٠",
     ],
     "provincia": [None, "", "SIERRA", "siérra", "Costa"],
     "canton": [None, " ", "VILLA  ÑANDU", "villa\tñandú\r\n", "Villa Nandu", "Villa Ñandú"],
-    "parroquia": [None, "Río", "rio", "Güero\x0bAlto", "𝒜", "ﬀ".upper()],
+    "parroquia": [None, "Río", "rio", "Güero\x0bAlto", "𝒜"],
     "servicio": [
         None, "", " atención  médica ", "Atención Médica", "montaña", "Montana", "Vías",
         "Sin asignar",

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import shutil
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -73,6 +74,13 @@ def test_a_table_starts_from_files_that_it_never_changes(table, rows, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == files
 
 
+def test_a_copied_table_reads_its_own_files(spark, table, rows, tmp_path):
+    table.overwrite(rows((JAN, 1)))
+    copy = Table(spark, str(shutil.copytree(table.folder, tmp_path / "elsewhere")), "period").read()
+    assert_rows(copy, [(JAN, 1)])
+    assert all("elsewhere" in file for file in copy.inputFiles())
+
+
 def test_a_file_is_never_replaced(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     folder.create_file("one.json", "año")

@@ -47,9 +47,9 @@ def test_a_hot_row_is_ranked_once_per_delivery(spark):
 
 
 def test_many_copies_are_restored_by_several_tasks(spark):
-    wanted = {"one": 1, "limit": 10, "just over": 11, "hot": 1005}
+    wanted = {"one": 1, "in place": 4, "dealt": 5, "one share": 10, "just over": 11, "hot": 1005}
     rows = literal_rows(spark, list(wanted.items()), "name string, copies bigint")
-    restored = tuples(repeat_rows(rows, max_per_row=10).select("name", F.spark_partition_id()))
+    restored = tuples(repeat_rows(rows, share=10).select("name", F.spark_partition_id()))
     assert Counter(name for name, _ in restored) == wanted
     assert len({task for name, task in restored if name == "hot"}) > 1
 

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from monthloom import sizing
 from monthloom.commands import QUERIES
 from monthloom.session import literal_rows
-from monthloom.sources import inputs
+from monthloom.sources.inputs import Inputs
 from monthloom.sources.table import Table
 from tests.builders import FEB, JAN
 
@@ -14,7 +15,7 @@ from tests.builders import FEB, JAN
 @pytest.fixture
 def plan_of(spark, data_dirs, capsys, monkeypatch):
     """Explains a query as it would run on inputs too large to need spreading."""
-    monkeypatch.setattr(inputs, "SPREAD_BELOW_BYTES", 0)
+    monkeypatch.setattr(sizing, "SPREAD_BELOW_BYTES", 0)
 
     def explain(query):
         QUERIES[query](spark, data_dirs["sample"]).explain("formatted")
@@ -53,6 +54,14 @@ def test_all_time_features_share_one_window(plan_of):
     assert _steps(plan_of("zone_day_panel"), "Window") == 1
 
 
+def test_only_small_files_are_broadcast_or_spread(spark, data_dirs, monkeypatch):
+    zones = Inputs(spark, data_dirs["sample"])["taxi_zones"]
+    assert sizing.broadcast_if_small(zones) is not zones and sizing.spread(zones) is not zones
+    monkeypatch.setattr(sizing, "BROADCAST_BELOW_BYTES", 100)
+    monkeypatch.setattr(sizing, "SPREAD_BELOW_BYTES", 100)
+    assert sizing.broadcast_if_small(zones) is zones and sizing.spread(zones) is zones
+
+
 def test_reading_periods_prunes_partitions(spark, tmp_path, capsys):
     table = Table(spark, str(tmp_path), "period")
     table.overwrite(literal_rows(spark, [(JAN, 1), (FEB, 2)], "period date, n int"))
