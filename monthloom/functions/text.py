@@ -50,8 +50,7 @@ def digits_only(text: Column | str) -> Column:
 
 def yes_no_flag(column: str) -> Column:
     """Read Y and N, in any case and padded or not, as a boolean; anything else is null."""
-    return F.expr(f"CASE WHEN trim({column}) IN ('Y', 'y') THEN true "
-                  f"WHEN trim({column}) IN ('N', 'n') THEN false END")
+    return F.expr(f"try_element_at(map('Y', true, 'N', false), upper(trim({column})))")
 
 
 def file_name(path: Column | str) -> Column:

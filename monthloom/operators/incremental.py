@@ -33,8 +33,8 @@ def period_states(raw: DataFrame, audit: DataFrame | None = None) -> PeriodState
         loads = audit.where("status = 'LOADED'")
         events = events.union(loads.selectExpr("source_period", "loaded_at", "false"))
     state = "concat_ws('/', count_if(is_row), unix_micros(max(at)), count_if(NOT is_row))"
-    return dict(events.groupBy("period").agg(F.expr(f"{state} AS state"))
-                .selectExpr("string(period)", "state").collect())
+    states = events.groupBy("period").agg(F.expr(state)).collect()
+    return {str(period): state for period, state in states}
 
 
 def built_from(table: Table) -> PeriodStates:

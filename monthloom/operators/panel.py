@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from monthloom.operators.calendar import DaySpan
 
 
-def densify(daily: DataFrame, entities: DataFrame, entity: str, day: str, span: DaySpan) -> DataFrame:
+def densify(
+    daily: DataFrame, entities: DataFrame, entity: str, day: str, span: DaySpan
+) -> DataFrame:
     """Give every entity a row for every day, with 0 in the measures of ``daily`` it lacks.
 
     ``daily`` has one row per entity and day with activity, so the work depends on the number of
@@ -36,7 +38,9 @@ class History:
     lead_name: str = "n_lead_{}"
 
 
-def with_history(panel: DataFrame, entity: str, day: str, value: str, history: History) -> DataFrame:
+def with_history(
+    panel: DataFrame, entity: str, day: str, value: str, history: History
+) -> DataFrame:
     """Add earlier values, trailing means and later values of ``value`` to a dense panel.
 
     Means cover the days before today, to three decimals. Whatever reaches outside the panel is
@@ -51,6 +55,9 @@ def with_history(panel: DataFrame, entity: str, day: str, value: str, history: H
     features = {
         **{history.lag_name.format(k): f"lag({value}, {k}) OVER ({series})" for k in history.lags},
         **{history.mean_name.format(k): mean(k) for k in history.means},
-        **{history.lead_name.format(k): f"lead({value}, {k}) OVER ({series})" for k in history.leads},
+        **{
+            history.lead_name.format(k): f"lead({value}, {k}) OVER ({series})"
+            for k in history.leads
+        },
     }
     return panel.selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))

@@ -13,6 +13,7 @@ texts than there are characters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from monthloom.functions.keys import content_key
 
@@ -42,9 +43,8 @@ def one_edit_links(texts: DataFrame, group: str, text: str, block: int = BLOCK_L
     positions = f"explode(sequence(0, least({block}, n_positions - start) - 1)) AS wildcard"
     patterns = (
         blocks.selectExpr("id", "surroundings", "inside", "inserted", positions)
-        .selectExpr(
-            "*", "left(inside, wildcard) AS head", "substring(inside, wildcard + 2 - inserted) AS tail"
-        )
+        .withColumn("head", F.expr("left(inside, wildcard)"))
+        .withColumn("tail", F.expr("substring(inside, wildcard + 2 - inserted)"))
         .withColumn("pattern", content_key(["surroundings", "head", "tail"]))
     )
     linked = patterns.selectExpr("id", "min(id) OVER (PARTITION BY pattern) AS other_id")

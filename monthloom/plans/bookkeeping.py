@@ -48,9 +48,8 @@ class LoadStamp:
 
     def on_audit(self, loads: DataFrame) -> DataFrame:
         """Complete descriptions of loaded files into audit rows."""
-        return loads.withColumns(
-            {"ingestion_id": self.ingestion_id, "loaded_at": self.loaded_at, "status": F.lit(LOADED)}
-        )
+        stamp = {"ingestion_id": self.ingestion_id, "loaded_at": self.loaded_at}
+        return loads.withColumns(stamp).withColumn("status", F.lit(LOADED))
 
 
 def latest_loads(audit: DataFrame, keys: Sequence[str], tie_breaker: str) -> DataFrame:

@@ -62,8 +62,9 @@ def horizon_rows(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
 
 
 def with_label(rows: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add the target weekday's row of ``limits`` and the ``label``, null without target or ``p90``."""
-    return rows.join(limits, CANTON_WEEKDAY, "left").withColumn("label", F.expr("int(n_target > p90)"))
+    """Add the target weekday's ``limits`` and the ``label``, null without target or ``p90``."""
+    limited = rows.join(limits, CANTON_WEEKDAY, "left")
+    return limited.withColumn("label", F.expr("int(n_target > p90)"))
 
 
 def labels(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:

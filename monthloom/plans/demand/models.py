@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from monthloom.operators.calendar import DaySpan
 from monthloom.plans.demand import metrics
-from monthloom.plans.demand.features import HIGH_DEMAND_FEATURES, VOLUME_FEATURES, examples, fit_profiles
+from monthloom.plans.demand.features import (
+    HIGH_DEMAND_FEATURES,
+    VOLUME_FEATURES,
+    examples,
+    fit_profiles,
+)
 from monthloom.plans.demand.labels import HORIZONS, TRAIN_END
 from monthloom.plans.incidents.panel import HISTORY
 from monthloom.session import run_together
@@ -75,7 +80,7 @@ class HighDemandModel:
         return cls(train_end, profiles, base_rates, dict(zip(learnable, fitted)))
 
     def save(self, warehouse: DemandWarehouse) -> None:
-        """Write the regressions to a new folder, then switch to them together with the thresholds."""
+        """Write the regressions to a new folder, then switch to them with the thresholds."""
         model_id = uuid4().hex
         saves = (
             partial(regression.save, warehouse.model_path(model_id, horizon))
@@ -111,7 +116,8 @@ class HighDemandModel:
         return reduce(DataFrame.union, (self._predict(rows, horizon) for horizon in HORIZONS))
 
     def _predict(self, rows: DataFrame, horizon: int) -> DataFrame:
-        rows = rows.where(f"horizon = {horizon}").withColumn("base_rate", F.lit(self.base_rates[horizon]))
+        base_rate = F.lit(self.base_rates[horizon])
+        rows = rows.where(f"horizon = {horizon}").withColumn("base_rate", base_rate)
         if horizon not in self.regressions:
             return rows.selectExpr("*", "base_rate AS probability")
         scored = self.regressions[horizon].transform(rows)
@@ -121,7 +127,7 @@ class HighDemandModel:
 def train_classifier(
     panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehouse, train_end: date = TRAIN_END
 ) -> DataFrame:
-    """Fit and save thresholds and models, log their test quality, and return the scored test rows."""
+    """Fit and save thresholds and models, log their quality, and return the scored test rows."""
     profiles = materialize(fit_profiles(panel, train_end))
     rows = checkpoint(examples(panel, profiles, holidays, train_end, HIGH_DEMAND_FEATURES))
     model = HighDemandModel.fit(rows, profiles, train_end)
@@ -146,9 +152,10 @@ def score_latest(panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehou
     today = DaySpan.of(panel, "fecha").last
     recent = panel.where(f"fecha >= date_sub(DATE'{today}', {max(HISTORY.means)})")
     rows = examples(recent, model.profiles, holidays, model.train_end, HIGH_DEMAND_FEATURES)
+    riskiest_first = "PARTITION BY horizon ORDER BY probability DESC, canton_codigo"
     scores = model.predict(checkpoint(rows.where(f"fecha = DATE'{today}'"))).selectExpr(
         "canton_codigo", "horizon", "fecha", "target_date", "p90", "probability",
-        "row_number() OVER (PARTITION BY horizon ORDER BY probability DESC, canton_codigo) AS risk_rank",
+        f"row_number() OVER ({riskiest_first}) AS risk_rank",
     )
     warehouse.scores.replace_periods(scores, [today])
     return warehouse.scores.read([today])

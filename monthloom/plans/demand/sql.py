@@ -15,7 +15,8 @@ _LAYERS = f"""
                 WHEN today.fecha > '2025-06-30' THEN 'test' ELSE 'gap' END AS split
         FROM (SELECT canton_codigo, fecha, unnest([3, 7]) AS horizon FROM panel) today
             JOIN panel target
-                ON target.canton_codigo = today.canton_codigo AND target.fecha = today.fecha + horizon
+                ON target.canton_codigo = today.canton_codigo
+                    AND target.fecha = today.fecha + horizon
             JOIN thresholds t
                 ON t.canton_codigo = today.canton_codigo AND t.dia_semana = target.dia_semana)"""
 
@@ -35,4 +36,5 @@ HIGH_DEMAND_BASELINE_BACKTEST = f"""
         count(*) FILTER (predicted + label = 0) AS true_negatives,
         true_positives / nullif(sum(predicted), 0) AS "precision",
         true_positives / nullif(sum(label), 0) AS recall
-    FROM labelled JOIN predictions USING (canton_codigo, fecha) WHERE split = 'test' GROUP BY 1, 2"""
+    FROM labelled JOIN predictions USING (canton_codigo, fecha) WHERE split = 'test'
+    GROUP BY 1, 2"""

@@ -69,8 +69,8 @@ def locate(raw: DataFrame) -> DataFrame:
         "digits": digits_only("cod_parroquia"),
     })
     # A code that passed through a spreadsheet as a number has lost its leading zero.
-    coded = parsed.selectExpr("*", "IF(length(digits) = 5, '0' || digits, digits) AS parroquia_codigo")
-    return coded.selectExpr(
+    restored = F.expr("IF(length(digits) = 5, '0' || digits, digits)")
+    return parsed.withColumn("parroquia_codigo", restored).selectExpr(
         "*",
         "left(parroquia_codigo, 4) AS canton_codigo",
         "left(parroquia_codigo, 2) AS provincia_codigo",

@@ -33,6 +33,7 @@ def service_month_grid(count_by: CountBy, services: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list((servicio_id, n_emergencias))) AS counts")
     )
     listed = services.selectExpr("collect_list((servicio_id, servicio_nombre))").scalar()
+    median = F.expr("median(n_emergencias) OVER (PARTITION BY servicio_id)")
     return (
         months.withColumn("listed", listed)
         .selectExpr("source_period", "counts", "inline(listed)")
@@ -42,8 +43,8 @@ def service_month_grid(count_by: CountBy, services: DataFrame) -> DataFrame:
             "servicio_nombre",
             "coalesce(counts[servicio_id], 0) AS n_emergencias",
         )
-        .selectExpr("*", "median(n_emergencias) OVER (PARTITION BY servicio_id) AS mediana_servicio")
-        .selectExpr("*", "try_divide(n_emergencias, mediana_servicio) AS ratio_servicio")
+        .withColumn("mediana_servicio", median)
+        .withColumn("ratio_servicio", F.try_divide("n_emergencias", "mediana_servicio"))
     )
 
 

@@ -42,7 +42,7 @@ def candidates(listing: DataFrame, months: MonthRange = DEFAULT_MONTHS) -> DataF
         .withColumn("resource_name", strip_white_space("resource_name"))
         .selectExpr(
             "dataset_id",
-            "try_cast(concat(left(month, 4), '-', right(month, 2), '-01') AS date) AS source_period",
+            "try_cast(left(month, 4) || '-' || right(month, 2) AS date) AS source_period",
             "resource_id",
             "resource_name",
             "resource_url",
@@ -77,7 +77,7 @@ def ingest_month(
     run_date: date | None = None,
     strict: bool = True,
 ) -> DataFrame:
-    """The scheduled load: the month ``period`` (YYYY-MM), by default the one before the run date."""
+    """The scheduled load: ``period`` (YYYY-MM), or else the month before the run date."""
     month = add_months(run_date or date.today(), -1) if period is None else parse_month(period)
     return backfill(listing, warehouse, MonthRange(month, month), strict)
 

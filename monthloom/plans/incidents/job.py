@@ -58,7 +58,9 @@ def run(
     return layer_summary(layers, publication.rows)
 
 
-def refresh(services: DataFrame, warehouse: IncidentWarehouse, full_refresh: bool = False) -> set[date]:
+def refresh(
+    services: DataFrame, warehouse: IncidentWarehouse, full_refresh: bool = False
+) -> set[date]:
     """Bring silver, quarantine and fact in line with the raw table; return the periods replaced."""
     return refresh_silver(services, warehouse, full_refresh) | refresh_fact(warehouse)
 
@@ -91,7 +93,11 @@ def refresh_star(
         dimensions["dim_tipo_emergencia"].overwrite(star.dim_tipo_emergencia(count_by, services))
 
     run_together(
-        warehouse.spark, rebuild_days, rebuild_places, rebuild_types, lambda: refresh_fact(warehouse)
+        warehouse.spark,
+        rebuild_days,
+        rebuild_places,
+        rebuild_types,
+        lambda: refresh_fact(warehouse),
     )
 
 
@@ -129,7 +135,8 @@ def refresh_fact(warehouse: IncidentWarehouse) -> set[date]:
 
     def fact(periods: set[date]) -> DataFrame:
         rows = star.incident_fact(warehouse.silver.read(periods), "silver_processed_at")
-        return _stamped(rows, "gold_processed_at").sortWithinPartitions("source_period", "fecha_key")
+        clustered = rows.sortWithinPartitions("source_period", "fecha_key")
+        return _stamped(clustered, "gold_processed_at")
 
     return refresh_table(warehouse.fact, built_from(warehouse.silver), fact)
 
@@ -138,7 +145,9 @@ def _stamped(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.current_timestamp())
 
 
-def publish_if_sound(layers: Tables, warehouse: IncidentWarehouse, strict: bool = True) -> DataFrame:
+def publish_if_sound(
+    layers: Tables, warehouse: IncidentWarehouse, strict: bool = True
+) -> DataFrame:
     """Run the build checks in order, and build and publish the panel only if none fails.
 
     Checks after the first failed error are skipped; warnings stop nothing. Returns each check's
@@ -156,7 +165,7 @@ def publish_if_sound(layers: Tables, warehouse: IncidentWarehouse, strict: bool
 
 
 def layer_summary(layers: Tables, panel: DataFrame) -> DataFrame:
-    """Per raw period: the rows of each layer, the panel's rows and incidents, and the coverage flag."""
+    """Per raw period: each layer's rows, the panel's rows and incidents, and the coverage flag."""
     counts = add_up(
         ["source_period"],
         layers["raw"].selectExpr("_source_period AS source_period", "1L AS raw_rows"),

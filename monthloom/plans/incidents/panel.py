@@ -70,10 +70,10 @@ def daily_volumes(
         cantons.count,
     )
     span = DaySpan.between(first, last).within(calendar)
-    columns = {f"n_{slug}": ids for slug, ids in slugs.items()}
-    columns["n_emergencias"] = [service for ids in slugs.values() for service in ids]
+    columns = {f"n_{slug}": ", ".join(ids) for slug, ids in slugs.items()}
+    columns["n_emergencias"] = ", ".join(columns.values()) or "NULL"
     daily = fact.groupBy("canton_codigo", "fecha").agg(*(
-        F.expr(f"sum(cantidad) FILTER (WHERE servicio_id IN ({', '.join(ids) or 'NULL'})) AS `{name}`")
+        F.expr(f"sum(cantidad) FILTER (WHERE servicio_id IN ({ids})) AS `{name}`")
         for name, ids in columns.items()
     ))
     rows = densify(daily, cantons, "canton_codigo", "fecha", span)
@@ -117,14 +117,15 @@ def publish(panel: Panel, warehouse: IncidentWarehouse) -> Publication:
         "suma n_emergencias = filas de fct_emergencias": (panel.expected_incidents, n_incidents),
         "llaves sin nulos": (0, n_null_keys),
     }
+    passed = {name: expected == found for name, (expected, found) in measured.items()}
     checks = literal_rows(
         warehouse.spark,
-        [(name, expected, found, expected == found) for name, (expected, found) in measured.items()],
+        [(name, *values, passed[name]) for name, values in measured.items()],
         "check_name string, esperado bigint, obtenido bigint, ok boolean",
     )
     warehouse.panel_log.append(checks.coalesce(1).withColumn("run_at", F.current_timestamp()))
 
-    published = n_rows > 0 and all(expected == found for expected, found in measured.values())
+    published = n_rows > 0 and all(passed.values())
     if published:
         warehouse.panel.overwrite(draft)
     else:
@@ -133,7 +134,7 @@ def publish(panel: Panel, warehouse: IncidentWarehouse) -> Publication:
 
 
 def _service_ids_by_slug(services: DataFrame) -> dict[str, list[str]]:
-    listed = services.select("servicio_id", "servicio_slug").limit(MAX_SERVICE_COLUMNS + 1).collect()
+    listed = services.select("servicio_id", "servicio_slug").take(MAX_SERVICE_COLUMNS + 1)
     if len(listed) > MAX_SERVICE_COLUMNS:
         raise ValueError(f"a panel can have columns for {MAX_SERVICE_COLUMNS} services at most")
     ids = defaultdict(list)

@@ -43,7 +43,8 @@ def audit_reconcile(raw: DataFrame, audit: DataFrame) -> DataFrame:
 
 def rejection_breakdown(raw: DataFrame) -> DataFrame:
     """How many rows each rule rejects, and their percentage of all raw rows."""
-    outcomes = classify(locate(raw), RULES).groupBy("rejection_reason").agg(F.expr("count(*) AS filas"))
+    classified = classify(locate(raw), RULES)
+    outcomes = classified.groupBy("rejection_reason").agg(F.expr("count(*) AS filas"))
     shares = outcomes.withColumn("pct_bronze", percent("filas", "sum(filas) OVER ()", 3))
     return shares.where("rejection_reason IS NOT NULL")
 
@@ -66,7 +67,9 @@ def repeat_rate(raw: DataFrame) -> DataFrame:
     filled = " AND ".join(f"{column} IS NOT NULL" for column in INCIDENT_SOURCE_COLUMNS)
     combinations = raw.groupBy(*INCIDENT_SOURCE_COLUMNS, "_source_period").count()
     totals = combinations.selectExpr(
-        "coalesce(sum(`count`), 0) AS filas", f"count_if({filled}) AS filled", "count(*) AS different"
+        "coalesce(sum(`count`), 0) AS filas",
+        f"count_if({filled}) AS filled",
+        "count(*) AS different",
     )
     return totals.select(
         "filas",
@@ -84,12 +87,12 @@ def approx_distinct(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     texts = [*INCIDENT_SOURCE_COLUMNS, *(f"isnull({column})" for column in INCIDENT_SOURCE_COLUMNS)]
     subtype = "IF(subtipo IS NULL, NULL, xxhash64(subtipo))"
-    months = raw.groupBy("_source_period").agg(
+    months = raw.groupBy(F.expr("_source_period AS month")).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"hll_sketch_agg(xxhash64({', '.join(texts)}), {sketch_bits}) AS rows_seen"),
         F.expr(f"hll_sketch_agg({subtype}, {sketch_bits}) AS subtypes_seen"),
     )
-    spans = "explode(array(left(string(_source_period), 7), left(string(_source_period), 4), 'all'))"
+    spans = "explode(array(left(string(month), 7), left(string(month), 4), 'all'))"
     return months.withColumn("span", F.expr(spans)).groupBy("span").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("hll_sketch_estimate(hll_union_agg(rows_seen)) AS distinct_rows"),
@@ -132,9 +135,10 @@ def canton_spelling_variants(count_by: CountBy) -> DataFrame:
 
 def off_catalogue_services(count_by: CountBy) -> DataFrame:
     """The service texts that ended as unspecified, ranked by their number of incidents."""
-    texts = count_by("servicio_id", "servicio_original").where(f"servicio_id = {UNSPECIFIED_SERVICE}")
+    texts = count_by("servicio_id", "servicio_original")
+    unspecified = texts.where(f"servicio_id = {UNSPECIFIED_SERVICE}")
     order = [F.desc("n_emergencias"), F.asc_nulls_last("servicio_original")]
-    return with_global_rank(texts, order, "place").selectExpr(
+    return with_global_rank(unspecified, order, "place").selectExpr(
         "int(place) AS frequency_rank", "servicio_original", "n_emergencias AS filas"
     )
 

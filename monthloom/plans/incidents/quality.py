@@ -62,7 +62,8 @@ def _months_at_odds_with_log(tables: Tables) -> DataFrame:
 
 _FACT_KEY_UNIQUE = UniqueCheck("fact", "fact_key_unique", "emergencia_key")
 _FACT_MATCHES_SILVER = same_row_count("fact", "silver", "fact_matches_silver")
-_PARISH_IN_CANTON = r"parroquia_codigo RLIKE r'\A[0-9]{6}\z' AND left(parroquia_codigo, 4) = canton_codigo"
+_PARISH_IN_CANTON = r"""
+    parroquia_codigo RLIKE r'\A[0-9]{6}\z' AND left(parroquia_codigo, 4) = canton_codigo"""
 
 # What must hold before a panel is built, from the raw table onwards.
 BUILD_CHECKS = [
@@ -74,10 +75,14 @@ BUILD_CHECKS = [
     RowCheck("fact", "date_in_period", "fecha", "trunc(fecha, 'month') != source_period"),
     RowCheck("fact", "parish_in_canton", "parroquia_codigo", f"({_PARISH_IN_CANTON}) IS NOT TRUE"),
     RowCheck("dim_canton", "canton_name_not_null", "canton_nombre", "canton_nombre IS NULL"),
-    QueryCheck("dim_canton", "cantons_have_population", "*", _cantons_without_population, severity=WARN),
+    QueryCheck(
+        "dim_canton", "cantons_have_population", "*", _cantons_without_population, severity=WARN
+    ),
     QueryCheck("silver", "no_missing_months", "source_period", _missing_months),
     QueryCheck("raw", "raw_matches_audit", "*", _months_at_odds_with_log),
-    RowCheck("coverage", "coverage_flag_not_null", "cobertura_sospechosa", "cobertura_sospechosa IS NULL"),
+    RowCheck(
+        "coverage", "coverage_flag_not_null", "cobertura_sospechosa", "cobertura_sospechosa IS NULL"
+    ),
 ]
 
 STAR_CHECKS = [

@@ -51,7 +51,9 @@ def incidents_month_ingest(
     """Load the month before ``run_date``; return each dataset's outcome and row counts."""
     inputs = Inputs(spark, data_dir)
     warehouse = IncidentWarehouse(spark).start_from(inputs)
-    report = ingest.ingest_month(inputs["incident_files"], warehouse, run_date=run_date, strict=False)
+    report = ingest.ingest_month(
+        inputs["incident_files"], warehouse, run_date=run_date, strict=False
+    )
     keys = [f"_{name} AS {name}" for name in DATASET_MONTH]
     in_month = f"_source_period = add_months(trunc(DATE'{run_date}', 'month'), -1)"
     counts = count_side_by_side(
@@ -188,7 +190,7 @@ def incidents_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incidents_build_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the build checks up to the first error, publish the panel if there is none, and report."""
+    """Report the build checks up to the first error; publish the panel if there is none."""
     layers = _views(spark, data_dir).layers()
     results = job.publish_if_sound(layers, IncidentWarehouse(spark), strict=False)
     return results.select("test_order", "test_name", "status", "violations", "panel_allowed")

@@ -49,7 +49,8 @@ def top_subtypes_per_canton(count_by: CountBy, n: int = 5) -> DataFrame:
     types = count_by(*canton_year, "servicio_id", "subtipo")
     totals = types.groupBy(*canton_year).agg(F.expr("sum(n_emergencias) AS total"))
     order = [F.desc("n_emergencias"), "servicio_id", "subtipo"]
-    return top_per_group(types, canton_year, order, n, "type_rank").join(totals, canton_year).selectExpr(
+    top = top_per_group(types, canton_year, order, n, "type_rank")
+    return top.join(totals, canton_year).selectExpr(
         *canton_year, "type_rank", "servicio_id", "subtipo", "n_emergencias",
         "n_emergencias / total AS canton_share",
     )

@@ -4,7 +4,9 @@ from monthloom.functions.dates import DAY_NAMES, MONTH_NAMES
 from monthloom.plans.sql import half_up, stripped, time_features
 
 # SQL can't name columns after data, so the panel's statement assumes this service catalogue.
-SERVICE_SLUGS = ("sin_asignar", "patrullaje", "medica", "vias", "fuegos", "rescate", "clima", "obras")
+SERVICE_SLUGS = (
+    "sin_asignar", "patrullaje", "medica", "vias", "fuegos", "rescate", "clima", "obras"
+)
 
 
 def _normalized(text: str) -> str:
@@ -15,7 +17,8 @@ def _normalized(text: str) -> str:
 def _usual_name(level: str) -> str:
     return f"""
         SELECT {level}_codigo, first(name ORDER BY n DESC, name NULLS LAST) AS {level}_nombre
-        FROM (SELECT {level}_codigo, {level}_nombre AS name, count(*) AS n FROM silver GROUP BY 1, 2)
+        FROM (SELECT {level}_codigo, {level}_nombre AS name, count(*) AS n FROM silver
+            GROUP BY 1, 2)
         GROUP BY 1"""
 
 
@@ -30,12 +33,13 @@ _DAY = """
 LAYERS = f"""
     parsed AS (
         SELECT *, {_DAY} AS parsed_day,
-            regexp_replace(regexp_replace(ifnull(cod_parroquia, ''), '\\D', '', 'g'), '^.{{5}}$', '0\\0')
-                AS code,
+            regexp_replace(ifnull(cod_parroquia, ''), '[^0-9]', '', 'g') AS digits,
+            if(digits LIKE '_____', '0', '') || digits AS code,
             {_normalized("servicio")} AS service_key
         FROM incidents_raw),
     standardized AS (
-        SELECT md5(concat_ws('|', _source_period, _dataset_id, _source_row_number)) AS emergencia_key,
+        SELECT md5(concat_ws('|', _source_period, _dataset_id, _source_row_number))
+            AS emergencia_key,
             parsed_day AS fecha,
             code[:2] AS provincia_codigo, {_normalized("provincia")} AS provincia_nombre,
             code[:4] AS canton_codigo, {_normalized("canton")} AS canton_nombre,
@@ -51,11 +55,13 @@ LAYERS = f"""
     classified AS (
         SELECT *, CASE
             WHEN fecha IS NULL THEN 'fecha_invalida'
-            WHEN make_date(year(fecha), month(fecha), 1) <> source_period THEN 'fecha_fuera_de_periodo'
+            WHEN make_date(year(fecha), month(fecha), 1) <> source_period
+                THEN 'fecha_fuera_de_periodo'
             WHEN parroquia_codigo NOT LIKE '______' THEN 'ubicacion_faltante'
         END AS rejection_reason
         FROM standardized),
-    silver AS (SELECT * EXCLUDE (rejection_reason) FROM classified WHERE rejection_reason IS NULL)"""
+    silver AS (
+        SELECT * EXCLUDE (rejection_reason) FROM classified WHERE rejection_reason IS NULL)"""
 
 _COVERAGE = f"""
     service_months AS (
@@ -65,7 +71,8 @@ _COVERAGE = f"""
             FROM incident_services) g LEFT JOIN silver USING (source_period, servicio_id)
         GROUP BY 1, 2, 3),
     service_grid AS (
-        SELECT *, n_emergencias / nullif(mediana_servicio, 0) AS ratio_servicio FROM service_months),
+        SELECT *, n_emergencias / nullif(mediana_servicio, 0) AS ratio_servicio
+        FROM service_months),
     month_totals AS (
         SELECT source_period, sum(n_emergencias)::BIGINT AS n,
             median(sum(n_emergencias)::BIGINT) OVER () AS usual,
@@ -132,13 +139,15 @@ PANEL_LAYERS = f"""
             LEFT JOIN incident_services USING (servicio_id)
         GROUP BY 1, 2),
     figures AS (
-        SELECT canton_codigo, anio, max(poblacion) AS poblacion FROM canton_population GROUP BY 1, 2),
+        SELECT canton_codigo, anio, max(poblacion) AS poblacion FROM canton_population
+        GROUP BY 1, 2),
     panel AS (
         SELECT canton_codigo, fecha, fecha_key, canton_nombre, provincia_codigo, provincia_nombre,
             volumes.* EXCLUDE (canton_codigo, fecha), anio, mes, dia_semana, nombre_dia, semana_iso,
             es_fin_de_semana, es_feriado, nombre_feriado, es_vispera_feriado, es_post_feriado,
             mes_cobertura_sospechosa, es_zona_no_delimitada, poblacion,
-            if(poblacion > 0, {half_up("100000 * n_emergencias", "poblacion", 3)}, NULL) AS tasa_100k,
+            if(poblacion > 0, {half_up("100000 * n_emergencias", "poblacion", 3)}, NULL)
+                AS tasa_100k,
             {time_features("n_emergencias", "n_media_{}d", "n_t_mas_{}")}
         FROM volumes JOIN cantons USING (canton_codigo) JOIN days USING (fecha)
             LEFT JOIN figures USING (canton_codigo, anio)
@@ -158,7 +167,8 @@ INCIDENTS_QUARANTINE = f"""
 INCIDENTS_STAR_BUILD = f"""
     WITH {LAYERS}
     SELECT emergencia_key, strftime(fecha, '%Y%m%d')::INT AS fecha_key, parroquia_codigo,
-        canton_codigo, servicio_id, md5(concat_ws('|', servicio_id, subtipo)) AS tipo_emergencia_key,
+        canton_codigo, servicio_id,
+        md5(concat_ws('|', servicio_id, subtipo)) AS tipo_emergencia_key,
         fecha, dataset_id, source_period, source_row_number, 1 AS cantidad
     FROM silver"""
 
@@ -283,7 +293,8 @@ def _null_share(column: str) -> str:
 
 INCIDENTS_NULL_PROFILE = f"""
     SELECT count(*) AS filas, {_null_share("fecha")} AS pct_fecha_nula,
-        {_null_share("provincia")} AS pct_provincia_nula, {_null_share("canton")} AS pct_canton_nulo,
+        {_null_share("provincia")} AS pct_provincia_nula,
+        {_null_share("canton")} AS pct_canton_nulo,
         {_null_share("cod_parroquia")} AS pct_parroquia_nula,
         {_null_share("servicio")} AS pct_servicio_nulo, {_null_share("subtipo")} AS pct_subtipo_nulo
     FROM incidents_raw"""
@@ -332,9 +343,11 @@ OFF_CATALOGUE_SERVICES = f"""
 INCIDENTS_GEO_ROLLUP = f"""
     WITH {LAYERS},
     areas AS (
-        SELECT year(fecha)::INT AS anio, width, left(parroquia_codigo, width) AS codigo, count(*) AS n
+        SELECT year(fecha)::INT AS anio, width, left(parroquia_codigo, width) AS codigo,
+            count(*) AS n
         FROM (SELECT *, unnest([0, 2, 4, 6]) AS width FROM silver) GROUP BY 1, 2, 3)
-    SELECT a.anio, ['pais', 'provincia', 'canton', 'parroquia'][a.width // 2 + 1] AS nivel, a.codigo,
+    SELECT a.anio, ['pais', 'provincia', 'canton', 'parroquia'][a.width // 2 + 1] AS nivel,
+        a.codigo,
         parent.codigo AS codigo_padre, a.n AS n_emergencias, a.n / parent.n AS parent_share
     FROM areas a LEFT JOIN areas parent
         ON parent.anio = a.anio AND parent.width = a.width - 2
@@ -344,7 +357,8 @@ PROVINCE_SERVICE_RATES = f"""
     WITH {LAYERS},
     figures AS (
         SELECT canton_codigo[:2] AS provincia_codigo, anio, sum(figure)::BIGINT AS poblacion
-        FROM (SELECT canton_codigo, anio, max(poblacion) AS figure FROM canton_population GROUP BY 1, 2)
+        FROM (SELECT canton_codigo, anio, max(poblacion) AS figure FROM canton_population
+            GROUP BY 1, 2)
         WHERE anio BETWEEN 2022 AND 2026 GROUP BY 1, 2),
     months AS (
         SELECT source_period, year(source_period) AS anio, provincia_codigo, servicio_id,
@@ -370,7 +384,8 @@ INCIDENTS_HOLIDAY_EFFECT = f"""
         GROUP BY 1, 2)
     SELECT k.*, k.daily_mean / nullif(usual.daily_mean, 0) AS uplift
     FROM kinds k
-        LEFT JOIN kinds usual ON usual.canton_codigo = k.canton_codigo AND usual.day_kind = 'ordinary'"""
+        LEFT JOIN kinds usual ON usual.canton_codigo = k.canton_codigo
+            AND usual.day_kind = 'ordinary'"""
 
 TOP_SUBTYPES_PER_CANTON = f"""
     WITH {LAYERS},
@@ -384,7 +399,8 @@ TOP_SUBTYPES_PER_CANTON = f"""
 
 SUBTYPE_DRIFT_BY_MONTH = f"""
     WITH {LAYERS},
-    lives AS (SELECT min(source_period) AS born, max(source_period) AS ended FROM silver GROUP BY subtipo),
+    lives AS (SELECT min(source_period) AS born, max(source_period) AS ended FROM silver
+        GROUP BY subtipo),
     months AS (
         SELECT source_period, list(DISTINCT subtipo) AS used,
             lag(list(DISTINCT subtipo)) OVER (ORDER BY source_period) AS used_before

@@ -41,7 +41,9 @@ def incident_fact(silver: DataFrame, *also: str) -> DataFrame:
 
     Keys are computed rather than looked up, so no dimension can drop or double an incident.
     """
-    added = {"fecha_key": date_key("fecha"), "tipo_emergencia_key": _type_key(), "cantidad": F.lit(1)}
+    added = {
+        "fecha_key": date_key("fecha"), "tipo_emergencia_key": _type_key(), "cantidad": F.lit(1)
+    }
     return silver.withColumns(added).selectExpr(*FACT_COLUMNS, *also)
 
 
@@ -63,11 +65,12 @@ def _type_key() -> Column:
 
 
 def holiday_flags(holidays: DataFrame) -> DataFrame:
-    """The days on or next to a holiday: its names, and whether it is today, tomorrow or yesterday."""
-    nearby = holidays.selectExpr("fecha", "nombre_feriado", "explode(array(-1, 0, 1)) AS days_after")
+    """Each holiday with its names, each eve of one and each day after one, flagged as such."""
+    nearby = holidays.selectExpr("*", "explode(array(-1, 0, 1)) AS days_after")
+    own_name = F.expr("IF(days_after = 0, nombre_feriado, NULL)")
     return nearby.groupBy(F.expr("date_add(fecha, days_after) AS fecha")).agg(
         F.expr("bool_or(days_after = 0) AS es_feriado"),
-        join_sorted(F.expr("IF(days_after = 0, nombre_feriado, NULL)"), " / ").alias("nombre_feriado"),
+        join_sorted(own_name, " / ").alias("nombre_feriado"),
         F.expr("bool_or(days_after = -1) AS es_vispera_feriado"),
         F.expr("bool_or(days_after = 1) AS es_post_feriado"),
     )

@@ -23,7 +23,7 @@ MAX_VOLUME_FACTOR = 2
 
 
 def drift_by_month(count_by: CountBy) -> DataFrame:
-    """Per month: its subtypes, those seen first or last in it, and the change on the month before."""
+    """Per month: its subtypes, those seen first or last in it, and those added or dropped."""
     history = "OVER (PARTITION BY subtipo ORDER BY source_period)"
     sightings = count_by("source_period", "subtipo").selectExpr(
         "source_period",
@@ -174,7 +174,7 @@ def _handovers_by_wording(labels: DataFrame) -> DataFrame:
     pairs = cuts.join(whole, ["servicio_id", "kept"]).selectExpr(
         "servicio_id",
         f"{_evidence('shorter', 'longer')} AS evidence",
-        "stack(2, shorter, longer, change, longer, shorter, 'undo ' || change) AS (old, new, change)",
+        "stack(2, shorter, longer, change, longer, shorter, '-' || change) AS (old, new, change)",
     )
     follows = "old.until < new.since"
     changes = pairs.groupBy("change").agg(
@@ -182,15 +182,20 @@ def _handovers_by_wording(labels: DataFrame) -> DataFrame:
         F.expr(f"sum(evidence) FILTER (WHERE {follows}) AS pooled"),
     )
     return pairs.where(follows).join(changes, "change").selectExpr(
-        "servicio_id", "old", "new", "'wording' AS basis", "IF(is_renaming, pooled, evidence) AS evidence"
+        "servicio_id",
+        "old",
+        "new",
+        "'wording' AS basis",
+        "IF(is_renaming, pooled, evidence) AS evidence",
     )
 
 
 def _handovers_by_timing(
     labels: DataFrame, explained: DataFrame, months: DataFrame, needed: float
 ) -> DataFrame:
-    """Pair the only sizeable label that ends in a month with the only one that starts in the next."""
-    ends = "stack(2, {0}, 'exit', {0}.until, {1}, 'entry', {1}.since) AS (label, move, source_period)"
+    """Pair the only sizeable label ending in a month with the only one starting in the next."""
+    ends = """
+        stack(2, {0}, 'exit', {0}.until, {1}, 'entry', {1}.since) AS (label, move, source_period)"""
     known = explained.selectExpr(ends.format("old", "new")).select("label", "move")
     numbered = months.select("source_period").distinct().selectExpr(
         "source_period", "row_number() OVER (ORDER BY source_period) AS month"

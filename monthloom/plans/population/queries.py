@@ -9,7 +9,7 @@ from monthloom.sources.inputs import Inputs
 
 
 def population_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the yearly canton population as CSV, publish it if its sheets are sound, and return it."""
+    """The yearly canton population, written as CSV and published if its sheets are sound."""
     warehouse = sheets.PopulationWarehouse(spark)
     return sheets.build(Inputs(spark, data_dir)["population_sheets"], warehouse, strict=False)
 

@@ -48,11 +48,13 @@ def label_mismatches(sheets: DataFrame) -> DataFrame:
             'sheet_title', nullif(sheet_title, ''), 'warn'
         ) AS (field, label, severity)"""
     checked = _cleaned(sheets).selectExpr(*_CANTON, "sheet_name", labels).dropna().distinct()
+    folded = {"word": fold_to_ascii("word"), "name": fold_to_ascii("canton_nombre_oficial")}
+    shared_word = f"length(word) >= {MIN_WORD_LENGTH} AND contains(name, word)"
     return (
         checked.withColumn("word", F.explode(F.split("label", f"[_{WHITE_SPACE}]")))
-        .withColumns({"word": fold_to_ascii("word"), "name": fold_to_ascii("canton_nombre_oficial")})
+        .withColumns(folded)
         .groupBy(*checked.columns)
-        .agg(F.expr(f"bool_or(length(word) >= {MIN_WORD_LENGTH} AND contains(name, word)) AS matches"))
+        .agg(F.expr(f"bool_or({shared_word}) AS matches"))
         .where("NOT matches")
         .drop("matches")
     )

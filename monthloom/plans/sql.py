@@ -24,9 +24,10 @@ def stripped(text: str) -> str:
 def time_features(value: str, mean_name: str, lead_name: str) -> str:
     """A panel's lags, trailing means and later values, over a window named ``series``."""
     lags = [f"lag({value}, {k}) OVER series AS n_lag_{k}" for k in (1, 7, 14, 28)]
+    trailing = f"sum({value}) OVER (series ROWS BETWEEN {{}} PRECEDING AND 1 PRECEDING)"
     means = [
         f"""CASE WHEN lag({value}, {k}) OVER series IS NOT NULL THEN
-            {half_up(f"sum({value}) OVER (series ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING)", str(k), 3)}
+            {half_up(trailing.format(k), str(k), 3)}
             END AS {mean_name.format(k)}"""
         for k in (7, 28)
     ]

@@ -50,6 +50,9 @@ QUARANTINE_COLUMNS = (
     "trip_distance_miles", "fare_amount", "total_amount", *LINEAGE,
 )
 
+# Rules see nothing but these columns, so copies in one period break the same rule or none.
+_IDENTITY = (*ATTRIBUTES, "source_period")
+
 DUPLICATE = Rule("duplicate", "NOT is_first_copy")
 
 
@@ -69,7 +72,10 @@ class TripLimits:
             Rule("pickup_outside_file_period", "trunc(pickup_datetime, 'month') != source_period"),
             Rule("negative_duration", "dropoff_datetime < pickup_datetime"),
             Rule("duration_too_long", f"duration_seconds > {self.max_hours * 3600}"),
-            Rule("invalid_distance", f"trip_distance_miles NOT BETWEEN 0 AND {self.max_distance_miles}"),
+            Rule(
+                "invalid_distance",
+                f"trip_distance_miles NOT BETWEEN 0 AND {self.max_distance_miles}",
+            ),
             Rule("negative_amount", "least(fare_amount, total_amount) < 0"),
             Rule("amount_outlier", f"total_amount > {self.max_total_amount}"),
         ]
@@ -142,7 +148,7 @@ class TripCleaner:
         """
         marked = mark_first_copies(
             self.typed(raw),
-            identity=[*ATTRIBUTES, "source_period"],
+            identity=_IDENTITY,
             preference=[F.desc("bronze_loaded_at"), F.asc("source_file")],
         )
         classified = classify(_with_duration(marked), [*self.limits.rules(), DUPLICATE])
@@ -150,10 +156,12 @@ class TripCleaner:
 
     def outcomes(self, raw: DataFrame) -> DataFrame:
         """The number of raw rows, ``n_rows``, for each ``rejection_reason``; null is for valid."""
-        trips = self.typed(raw).groupBy(*ATTRIBUTES, "source_period").agg(F.expr("count(*) AS copies"))
+        trips = self.typed(raw).groupBy(*_IDENTITY).agg(F.expr("count(*) AS copies"))
         first_and_rest = f"""
-            stack(2, rejection_reason, 1L, coalesce(rejection_reason, '{DUPLICATE.name}'), copies - 1)
-            AS (rejection_reason, n_rows)"""
+            stack(2,
+                rejection_reason, 1L,
+                coalesce(rejection_reason, '{DUPLICATE.name}'), copies - 1
+            ) AS (rejection_reason, n_rows)"""
         counted = classify(_with_duration(trips), self.limits.rules()).selectExpr(first_and_rest)
         return add_up(["rejection_reason"], counted.where("n_rows > 0"))
 
@@ -163,7 +171,7 @@ class TripCleaner:
         As it doesn't matter which copy is kept, one combining aggregation does the whole job.
         """
         trips = _with_duration(self.typed(raw))
-        distinct = valid_rows(trips, self.limits.rules()).selectExpr(*ATTRIBUTES, "source_period").distinct()
+        distinct = valid_rows(trips, self.limits.rules()).selectExpr(*_IDENTITY).distinct()
         return with_trip_key(_with_duration(distinct))
 
 
@@ -173,5 +181,7 @@ def with_trip_key(trips: DataFrame) -> DataFrame:
 
 
 def _with_duration(trips: DataFrame) -> DataFrame:
-    timed = trips.withColumn("duration_seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
+    timed = trips.withColumn(
+        "duration_seconds", seconds_between("pickup_datetime", "dropoff_datetime")
+    )
     return timed.withColumn("trip_duration_minutes", two_decimals("duration_seconds / 60"))

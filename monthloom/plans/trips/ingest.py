@@ -63,22 +63,23 @@ def plan_files(
 
 
 def schema_drift(listing: DataFrame) -> DataFrame:
-    """List each fetched file's missing, respelled and undeclared columns, or that it is unreadable."""
-    expected = F.lit(list(TRIP_FILE_COLUMNS))
-    findings = """
-        CASE WHEN column_names IS NULL THEN array(('unreadable', '')) ELSE array_union(
-            transform(
-                filter(expected, e -> NOT exists(column_names, c -> lower(c) = lower(e))),
-                e -> ('missing' AS col1, e AS col2)),
-            transform(
-                array_except(column_names, expected),
-                c -> (IF(exists(expected, e -> lower(e) = lower(c)), 'respelled', 'undeclared') AS col1,
-                      c AS col2)))
-        END"""
+    """Each fetched file's missing, respelled and undeclared columns, or that it is unreadable."""
+    missing = "filter(expected, e -> NOT exists(column_names, c -> lower(c) = lower(e)))"
+    unexpected = "array_except(column_names, expected)"
+    is_declared = "exists(expected, e -> lower(e) = lower(c))"
+    findings = f"""
+        stack(4,
+            'unreadable', IF(column_names IS NULL, array(''), NULL),
+            'missing', {missing},
+            'respelled', filter({unexpected}, c -> {is_declared}),
+            'undeclared', filter({unexpected}, c -> NOT {is_declared})
+        ) AS (finding, names)"""
+    file = ("source_file", "source_period")
     return (
-        column_names(listing.select("source_file", "source_period", "file_bytes"))
-        .withColumn("expected", expected)
-        .selectExpr("source_file", "source_period", f"inline({findings}) AS (finding, column_name)")
+        column_names(listing.select(*file, "file_bytes"))
+        .withColumn("expected", F.lit(list(TRIP_FILE_COLUMNS)))
+        .selectExpr(*file, findings)
+        .selectExpr(*file, "finding", "explode(names) AS column_name")
     )
 
 

@@ -24,7 +24,12 @@ from monthloom.operators.incremental import (
 )
 from monthloom.plans.bookkeeping import check_and_log, require_passed, require_reconciled
 from monthloom.plans.trips import star
-from monthloom.plans.trips.cleaning import QUARANTINE_COLUMNS, SILVER_COLUMNS, TripCleaner, TripLimits
+from monthloom.plans.trips.cleaning import (
+    QUARANTINE_COLUMNS,
+    SILVER_COLUMNS,
+    TripCleaner,
+    TripLimits,
+)
 from monthloom.plans.trips.ingest import DEFAULT_MONTHS, ingest
 from monthloom.plans.trips.quality import all_checks
 from monthloom.plans.trips.warehouse import TripWarehouse

@@ -40,7 +40,9 @@ def null_profile(raw: DataFrame) -> DataFrame:
     """Per period and source column: its nulls, and how many come from the sparse payment type."""
     is_null = {column: f"{column} IS NULL" for column in TRIP_SOURCE_COLUMNS}
     flagged = raw.withColumn("is_sparse", F.expr(f"payment_type <=> {SPARSE_PAYMENT_TYPE}"))
-    counts = count_matches(flagged, ["_source_period", "is_sparse"], is_null, "column_name", "nulls")
+    counts = count_matches(
+        flagged, ["_source_period", "is_sparse"], is_null, "column_name", "nulls"
+    )
     return counts.groupBy(F.expr("_source_period AS source_period"), "column_name").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(nulls) AS null_rows"),
@@ -50,7 +52,7 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 
 def source_checks(raw: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
-    """Per period, count the raw rows that violate each test. Unlike rules, tests are independent."""
+    """Per period, count the raw rows that violate each test; a row may violate several."""
     violated_when = {
         "times_present": "tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL",
         "pickup_in_period": "trunc(tpep_pickup_datetime, 'month') != source_period",
@@ -103,7 +105,13 @@ def duplicate_groups(typed: DataFrame) -> DataFrame:
 
 def reversal_matching(typed: DataFrame) -> DataFrame:
     """Match negative totals to equal charges for the same ride by counting, never by pairing."""
-    ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
+    ride = [
+        "vendor_id",
+        "pickup_datetime",
+        "dropoff_datetime",
+        "pickup_location_id",
+        "dropoff_location_id",
+    ]
     return (
         typed.where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
         .groupBy(*ride, F.expr("abs(total_amount) AS amount"))
@@ -118,7 +126,7 @@ def reversal_matching(typed: DataFrame) -> DataFrame:
 
 
 def rejection_breakdown(outcomes: DataFrame) -> DataFrame:
-    """Each reason's share of the rejected and of all raw rows; ``outcomes`` has nine rows at most."""
+    """Each reason's share of the rejected and of all raw rows, from one row per outcome."""
     rejected = "sum(IF(rejection_reason IS NULL, 0, n_rows)) OVER ()"
     return outcomes.withColumns({
         "pct_rejected": percent("n_rows", rejected, 2),
@@ -136,7 +144,8 @@ def approx_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     def summary(measure: str) -> str:
         finite = f"IF(abs({measure}) < double('inf'), double({measure}), NULL)"
-        return f"'{measure}', count({finite}), percentile_approx({finite}, array({shares}), {accuracy})"
+        estimates = f"percentile_approx({finite}, array({shares}), {accuracy})"
+        return f"'{measure}', count({finite}), {estimates}"
 
     timed = raw.withColumn(
         "duration_seconds", seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
@@ -148,6 +157,10 @@ def approx_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .selectExpr("source_period", "inline(summaries) AS (measure, n_values, estimates)")
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
         .selectExpr(
-            "source_period", "measure", f"array{PERMILLES}[place] AS permille", "n_values", "estimate"
+            "source_period",
+            "measure",
+            f"array{PERMILLES}[place] AS permille",
+            "n_values",
+            "estimate",
         )
     )

@@ -63,7 +63,9 @@ def content_checks(limits: TripLimits = TripLimits()) -> list[Check]:
         accepted_range("silver", "fare_amount", 0),
         accepted_range("silver", "total_amount", 0, limits.max_total_amount),
         *FOREIGN_KEYS,
-        RowCheck("fact", "not_before_pickup", "dropoff_datetime", "dropoff_datetime < pickup_datetime"),
+        RowCheck(
+            "fact", "not_before_pickup", "dropoff_datetime", "dropoff_datetime < pickup_datetime"
+        ),
         QueryCheck("raw", "loaded_once", "_source_file", _files_loaded_repeatedly),
     ]
 

@@ -181,7 +181,9 @@ def trips_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw trips each cleaning rule rejects."""
     inputs = Inputs(spark, data_dir)
-    return profile.rejection_breakdown(TripCleaner.from_inputs(inputs).outcomes(inputs["trips_raw"]))
+    return profile.rejection_breakdown(
+        TripCleaner.from_inputs(inputs).outcomes(inputs["trips_raw"])
+    )
 
 
 def trips_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

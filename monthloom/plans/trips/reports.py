@@ -6,7 +6,7 @@ combined inside the scan and never weighs on a join or a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthloom.functions.dates import iso_weekday
@@ -29,7 +29,7 @@ def revenue_by_borough_month(trips: DataFrame, codes: DataFrame, zones: DataFram
         "fees_amount": " + ".join(f"coalesce({fee}, 0.00)" for fee in fees),
         "total_amount": "total_amount",
     }
-    by_zone = trips.groupBy("source_period", F.expr("pickup_location_id AS location_id"), "vendor_id").agg(
+    by_zone = trips.groupBy("source_period", _pickup_zone(), "vendor_id").agg(
         F.expr("count(*) AS n_trips"),
         F.expr("sum(passenger_count) AS passengers"),
         *(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()),
@@ -75,20 +75,22 @@ def route_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     histogram = trips.groupBy(*route, "trip_duration_minutes").agg(
         F.expr("count(*) AS n_trips"), F.expr("sum(total_amount) AS total_amount")
     )
+    median = "percentile(double(trip_duration_minutes), 0.5, n_trips)"
     routes = histogram.groupBy(*route).agg(
         F.expr("sum(n_trips) AS n_trips"),
         sum_or_zero("total_amount").cast(_TOTAL).alias("total_amount"),
-        F.expr("round(percentile(double(trip_duration_minutes), 0.5, n_trips), 3) AS median_minutes"),
+        F.expr(f"round({median}, 3) AS median_minutes"),
     )
     names = star.dim_location(zones).select("location_id", "zone_name")
     origin = "PARTITION BY pickup_location_id"
+    busiest_first = "ORDER BY n_trips DESC, dropoff_location_id"
     return (
         routes.join(names.toDF("pickup_location_id", "pickup_zone"), "pickup_location_id", "left")
         .join(names.toDF("dropoff_location_id", "dropoff_zone"), "dropoff_location_id", "left")
         .selectExpr(
             *route, "pickup_zone", "dropoff_zone", "n_trips", "total_amount", "median_minutes",
             f"n_trips / sum(n_trips) OVER ({origin}) AS origin_share",
-            f"row_number() OVER ({origin} ORDER BY n_trips DESC, dropoff_location_id) AS origin_rank",
+            f"row_number() OVER ({origin} {busiest_first}) AS origin_rank",
         )
     )
 
@@ -136,7 +138,7 @@ def payment_mix(trips: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def approx_travel_times(trips: DataFrame, accuracy: int = 500) -> DataFrame:
-    """Median and 90th-percentile duration by pickup zone and hour, off by ``1 / accuracy`` in rank."""
+    """Median and 90th percentile of minutes by zone and hour, to ``1 / accuracy`` in rank."""
     quantiles = f"percentile_approx(double(trip_duration_minutes), array(0.5D, 0.9D), {accuracy})"
     return (
         trips.groupBy("pickup_location_id", F.expr("hour(pickup_datetime) AS pickup_hour_key"))
@@ -152,10 +154,16 @@ def approx_travel_times(trips: DataFrame, accuracy: int = 500) -> DataFrame:
 def zone_day_panel(trips: DataFrame, zones: DataFrame, history: History = History()) -> DataFrame:
     """Pickups and takings for every zone and day, with lags, trailing means and later volumes."""
     daily = checkpoint(
-        trips.groupBy(
-            F.expr("pickup_location_id AS location_id"), F.expr("date(pickup_datetime) AS pickup_date")
-        ).agg(F.expr("count(*) AS n_trips"), F.expr("sum(total_amount) AS total_amount"))
+        trips.groupBy(_pickup_zone(), F.expr("date(pickup_datetime) AS pickup_date")).agg(
+            F.expr("count(*) AS n_trips"), F.expr("sum(total_amount) AS total_amount")
+        )
     )
     all_zones = zones.selectExpr("locationid AS location_id")
-    panel = densify(daily, all_zones, "location_id", "pickup_date", DaySpan.of(daily, "pickup_date"))
+    panel = densify(
+        daily, all_zones, "location_id", "pickup_date", DaySpan.of(daily, "pickup_date")
+    )
     return with_history(panel, "location_id", "pickup_date", "n_trips", history)
+
+
+def _pickup_zone() -> Column:
+    return F.expr("pickup_location_id AS location_id")

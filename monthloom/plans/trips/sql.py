@@ -272,7 +272,8 @@ TRIPS_REVENUE_BY_BOROUGH_MONTH = f"""
 
 TRIPS_DEMAND_BY_WEEKDAY_HOUR = f"""
     WITH {LAYERS},
-    week AS (SELECT (h // 24 + 1)::INT AS day_of_week, (h % 24)::INT AS hour_key FROM range(168) t(h)),
+    week AS (SELECT (h // 24 + 1)::INT AS day_of_week, (h % 24)::INT AS hour_key
+        FROM range(168) t(h)),
     trips AS (SELECT *, trip_distance_miles > 0 AND trip_duration_minutes > 0 AS moved FROM silver)
     SELECT day_of_week, hour_key,
         ['Madrugada', 'Mañana', 'Tarde', 'Noche'][hour_key // 6 + 1] AS day_part,
@@ -281,7 +282,8 @@ TRIPS_DEMAND_BY_WEEKDAY_HOUR = f"""
         (60 * sum(trip_distance_miles) FILTER (moved))::DOUBLE
             / sum(trip_duration_minutes) FILTER (moved) AS miles_per_hour
     FROM week
-        LEFT JOIN trips ON isodow(pickup_datetime) = day_of_week AND hour(pickup_datetime) = hour_key
+        LEFT JOIN trips ON isodow(pickup_datetime) = day_of_week
+            AND hour(pickup_datetime) = hour_key
     GROUP BY 1, 2"""
 
 TRIPS_ROUTE_MATRIX = f"""
@@ -328,14 +330,16 @@ TRIPS_PAYMENT_MIX = f"""
 ZONE_DAY_PANEL = f"""
     WITH {LAYERS},
     days AS (
-        SELECT generate_series(min(pickup_datetime)::DATE, max(pickup_datetime)::DATE, INTERVAL 1 DAY)
+        SELECT generate_series(min(pickup_datetime)::DATE, max(pickup_datetime)::DATE,
+            INTERVAL 1 DAY)
         FROM silver),
     grid AS (SELECT location_id, unnest((FROM days))::DATE AS pickup_date FROM zones),
     dense AS (
         SELECT location_id, pickup_date, count(pickup_datetime) AS n_trips,
             {total("total_amount")} AS total_amount
         FROM grid
-            LEFT JOIN silver ON pickup_location_id = location_id AND pickup_datetime::DATE = pickup_date
+            LEFT JOIN silver ON pickup_location_id = location_id
+                AND pickup_datetime::DATE = pickup_date
         GROUP BY 1, 2)
     SELECT *, {time_features("n_trips", "mean_{}d", "n_lead_{}")}
     FROM dense WINDOW series AS (PARTITION BY location_id ORDER BY pickup_date)"""

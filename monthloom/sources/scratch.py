@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _local_folder(context.master))
+            named = spark.conf.get(_SETTING, None)
+            context.setCheckpointDir(named or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

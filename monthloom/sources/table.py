@@ -195,7 +195,9 @@ class Table:
         scans = []
         for (_, replaced), paths in alike.items():
             rows = self._load(paths, schema)
-            scans.append(rows.where(~in_periods(self.period_column, replaced)) if replaced else rows)
+            if replaced:
+                rows = rows.where(~in_periods(self.period_column, replaced))
+            scans.append(rows)
         return reduce(DataFrame.union, scans) if scans else self._load([], schema)
 
     def _draft(self, path: str, schema: StructType) -> Draft:

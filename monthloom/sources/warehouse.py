@@ -30,7 +30,9 @@ class Warehouse:
         self.folder = folder or new_folder(spark, "warehouse")
         self.tables: dict[str, Table] = {}
 
-    def declare(self, name: str, period_column: str | None = None, file_format: str = "parquet") -> Table:
+    def declare(
+        self, name: str, period_column: str | None = None, file_format: str = "parquet"
+    ) -> Table:
         """Add a table to the warehouse. Nothing is stored until a job writes it."""
         self.tables[name] = Table(self.spark, f"{self.folder}/{name}", period_column, file_format)
         return self.tables[name]

@@ -22,7 +22,7 @@ BASELINE_DAYS = 28
 
 @dataclass(frozen=True)
 class SpikeRule:
-    """A day is a spike with at least ``min_count`` incidents and over ``factor`` times the usual."""
+    """A spike has at least ``min_count`` incidents and over ``factor`` times the usual number."""
 
     min_count: int = 5
     factor: float = 3
@@ -52,7 +52,9 @@ def load_files(
                 contenders = contenders.union(held_versions(warehouse).select(*version))
             winners = ingest.newest(contenders).withColumn("wins", F.lit(True))
             outcome = "IF(complete, IF(wins, 'loaded', 'superseded'), 'refused') AS outcome"
-            judged = inspected.join(winners, version, "left").selectExpr(*inspected.columns, outcome)
+            judged = inspected.join(winners, version, "left").selectExpr(
+                *inspected.columns, outcome
+            )
             judged = materialize(judged, f"{folder}/judged")
 
             ingest.store_files(
@@ -68,14 +70,18 @@ def held_versions(warehouse: StreamWarehouse) -> DataFrame:
     return ingest.newest(warehouse.incident_file_log.read().where("outcome = 'loaded'"))
 
 
-def count_daily(raw: DataFrame, services: DataFrame, warehouse: StreamWarehouse) -> DataStreamWriter:
+def count_daily(
+    raw: DataFrame, services: DataFrame, warehouse: StreamWarehouse
+) -> DataStreamWriter:
     """Keep the valid incidents per canton, day and service."""
     table, keys = warehouse.daily_counts, ["canton_codigo", "fecha", "servicio_id"]
     counts = cleaning.counts_from_silver(cleaning.silver(raw, services))(*keys)
     return to_table(counts, table, lambda changed, _: upsert(table, changed, keys, "fecha"))
 
 
-def quarantine_incidents(raw: DataFrame, services: DataFrame, warehouse: StreamWarehouse) -> DataStreamWriter:
+def quarantine_incidents(
+    raw: DataFrame, services: DataFrame, warehouse: StreamWarehouse
+) -> DataStreamWriter:
     """Append each rejected row, with its reason, to the quarantine table."""
     table = warehouse.incidents_quarantine
 

@@ -17,7 +17,8 @@ from monthloom.streaming.warehouse import StreamWarehouse
 def trips_stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips as they arrive; return rows and takings per period and outcome."""
     inputs, warehouse = Inputs(spark, data_dir), StreamWarehouse(spark)
-    drain(trips.clean_trips(replay(inputs, "trips_raw"), TripCleaner.from_inputs(inputs), warehouse))
+    cleaner = TripCleaner.from_inputs(inputs)
+    drain(trips.clean_trips(replay(inputs, "trips_raw"), cleaner, warehouse))
     measured = ["source_period", "1L AS n_rows", "total_amount"]
     return add_up(
         ["source_period", "outcome"],
@@ -38,8 +39,12 @@ def incident_files_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), StreamWarehouse(spark)
     drain(incidents.load_files(replay(inputs, "incident_files"), warehouse))
     stored = warehouse.incidents_raw.read().groupBy("_dataset_id", "_source_period").count()
-    held = incidents.held_versions(warehouse).select(*DATASET_MONTH, "resource_id", "source_encoding")
-    return held.join(stored.toDF(*DATASET_MONTH, "n_rows"), DATASET_MONTH, "left").fillna({"n_rows": 0})
+    return (
+        incidents.held_versions(warehouse)
+        .select(*DATASET_MONTH, "resource_id", "source_encoding")
+        .join(stored.toDF(*DATASET_MONTH, "n_rows"), DATASET_MONTH, "left")
+        .fillna({"n_rows": 0})
+    )
 
 
 def incidents_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

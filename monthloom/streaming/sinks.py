@@ -16,7 +16,9 @@ from monthloom.operators.incremental import replace_groups
 from monthloom.sources.table import Draft, Table
 
 
-def to_table(stream: DataFrame, table: Table, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def to_table(
+    stream: DataFrame, table: Table, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that hands each batch's new or changed rows to ``write``.
 
     Its checkpoint lies in the folder of ``table``, so the two can only be moved or lost together.

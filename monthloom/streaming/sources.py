@@ -11,7 +11,9 @@ from monthloom.sources.schemas import INPUT_SCHEMAS
 from monthloom.sources.scratch import new_folder
 
 
-def watch(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch(
+    spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, with the schema of input ``name``."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:

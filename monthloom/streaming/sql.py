@@ -15,7 +15,8 @@ TRIPS_STREAM_ZONE_WINDOWS = """
         time_bucket(INTERVAL 30 MINUTE, tpep_pickup_datetime) - to_minutes(earlier) AS window_start,
         window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_trips
     FROM (SELECT *, unnest([0, 30]) AS earlier FROM trips_raw)
-    WHERE date_trunc('month', tpep_pickup_datetime) = _source_period AND ifnull(total_amount, 0) >= 0
+    WHERE date_trunc('month', tpep_pickup_datetime) = _source_period
+        AND ifnull(total_amount, 0) >= 0
     GROUP BY 1, 2"""
 
 INCIDENTS_STREAM_DAILY_COUNTS = f"""

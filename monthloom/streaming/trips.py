@@ -13,7 +13,9 @@ from monthloom.streaming.sinks import append_once, has_batch, to_table, upsert
 from monthloom.streaming.warehouse import StreamWarehouse
 
 
-def clean_trips(raw: DataFrame, cleaner: TripCleaner, warehouse: StreamWarehouse) -> DataStreamWriter:
+def clean_trips(
+    raw: DataFrame, cleaner: TripCleaner, warehouse: StreamWarehouse
+) -> DataStreamWriter:
     """Append each arriving trip to silver or, with its reason, to quarantine.
 
     Silver itself remembers which trips have been seen: a batch is checked against the keys of the
@@ -26,11 +28,9 @@ def clean_trips(raw: DataFrame, cleaner: TripCleaner, warehouse: StreamWarehouse
             return
         classified = cleaner.classify(batch)
         if silver.exists():
-            seen = silver.read(distinct_periods(batch, "_source_period"))
-            seen = seen.selectExpr("trip_key", f"'{DUPLICATE.name}' AS if_seen")
-            reason = F.coalesce("rejection_reason", "if_seen")
-            classified = classified.join(seen, "trip_key", "left").withColumn("rejection_reason", reason)
-        valid, rejected = split_classified(classified.drop("if_seen"), silver)
+            earlier = silver.read(distinct_periods(batch, "_source_period"))
+            classified = _reject_seen(classified, earlier)
+        valid, rejected = split_classified(classified, silver)
         # Silver goes last, so that a repeated batch never finds its own trips there.
         append_once(quarantine, rejected, batch_id)
         append_once(silver, valid, batch_id)
@@ -38,12 +38,25 @@ def clean_trips(raw: DataFrame, cleaner: TripCleaner, warehouse: StreamWarehouse
     return to_table(raw, silver, write)
 
 
+def _reject_seen(classified: DataFrame, earlier: DataFrame) -> DataFrame:
+    seen = earlier.selectExpr("trip_key", f"'{DUPLICATE.name}' AS reason_if_seen")
+    return (
+        classified.join(seen, "trip_key", "left")
+        .withColumn("rejection_reason", F.coalesce("rejection_reason", "reason_if_seen"))
+        .drop("reason_if_seen")
+    )
+
+
 def count_zone_windows(
-    raw: DataFrame, warehouse: StreamWarehouse, length: str = "60 minutes", slide: str = "30 minutes"
+    raw: DataFrame,
+    warehouse: StreamWarehouse,
+    length: str = "60 minutes",
+    slide: str = "30 minutes",
 ) -> DataStreamWriter:
-    """Keep the pickups per zone in sliding windows of local time; reversals and misdated rows don't count.
+    """Keep the pickups per zone in sliding windows of local time.
 
-    The state is one number per zone and window, whatever the number of trips.
+    Reversals and misdated rows don't count. The state is one number per zone and window,
+    whatever the number of trips.
     """
     counts = (
         raw.where("trunc(tpep_pickup_datetime, 'month') = _source_period")
@@ -53,7 +66,9 @@ def count_zone_windows(
             F.window("tpep_pickup_datetime", length, slide),
         )
         .agg(F.expr("count(*) AS n_trips"))
-        .selectExpr("location_id", "window.start AS window_start", "window.end AS window_end", "n_trips")
+        .selectExpr(
+            "location_id", "window.start AS window_start", "window.end AS window_end", "n_trips"
+        )
     )
     table, keys = warehouse.zone_windows, ["location_id", "window_start"]
     return to_table(counts, table, lambda changed, _: upsert(table, changed, keys, "window_start"))

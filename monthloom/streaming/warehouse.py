@@ -8,7 +8,7 @@ from monthloom.sources.warehouse import Warehouse
 
 
 class StreamWarehouse(Warehouse):
-    """Named apart from the batch jobs' tables, so that both can share a folder but never a table."""
+    """Named apart from the batch jobs' tables, so that both can share a folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)

@@ -98,7 +98,9 @@ def write_awkward_inputs(folder: Path) -> str:
             ("2025-03.parquet", MAR, "v1", 5, "a", EARLY, "LOADED"),
             ("2025-11.parquet", NOV, "v0", 5, "c", FAR_FUTURE, "LOADED"),
         ],
-        trip_codes=[("rate", 7, "Undocumented"), ("zone", 5, "Stray"), *CATALOGUES["trip_codes"][1:]],
+        trip_codes=[
+            ("rate", 7, "Undocumented"), ("zone", 5, "Stray"), *CATALOGUES["trip_codes"][1:]
+        ],
         taxi_zones=CATALOGUES["taxi_zones"][:3],
         incidents_raw=_incidents(random),
         incident_files=_incident_files(),
@@ -206,7 +208,9 @@ def _incidents(random: Random) -> list[dict]:
     rows += [
         _spoiled(random, incident(random.choice(days)), _INCIDENT_ODDITIES, 0.3) for _ in range(900)
     ]
-    tied_names = [("030350", None), ("030350", "B"), ("040450", "Ñ"), ("040450", "Z"), ("050550", None)]
+    tied_names = [
+        ("030350", None), ("030350", "B"), ("040450", "Ñ"), ("040450", "Z"), ("050550", None)
+    ]
     rows += [incident(cod_parroquia=code, canton=name, parroquia=name) for code, name in tied_names]
     return [*rows, incident(NOV, cod_parroquia=None)]
 

@@ -133,7 +133,8 @@ def load_incidents(data_dir: str) -> tuple[list[dict], set[tuple]]:
     """The raw incidents after a backfill, and the datasets and months it loaded."""
     files, raw, loaded = csv_files(data_dir), stored(data_dir, "incidents_raw"), set()
     for choice in run_sql(INCIDENT_RESOURCES_RESOLVE, data_dir).to_pylist():
-        file, month = files.get(choice["resource_id"]), (choice["dataset_id"], choice["source_period"])
+        file = files.get(choice["resource_id"])
+        month = (choice["dataset_id"], choice["source_period"])
         if file is None or not file.complete:
             continue
         lineage = NEW_LOAD | {

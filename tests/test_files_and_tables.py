@@ -99,7 +99,9 @@ def test_a_temporary_folder_goes_and_its_parent_stays(spark):
 def _cluster_session(settings):
     chosen = []
     context = SimpleNamespace(
-        master="yarn", setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+        master="yarn",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
@@ -112,7 +114,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_csv_catalogue_keeps_leading_zeros(spark, tmp_path):
-    Path(tmp_path, "canton_population.csv").write_text('a,b,c,d\n0101,"Río, ""Alto""",2025,\n', "utf-8")
+    Path(tmp_path, "canton_population.csv").write_text(
+        'a,b,c,d\n0101,"Río, ""Alto""",2025,\n', "utf-8"
+    )
     catalogue = Inputs(spark, str(tmp_path))["canton_population"]
     assert_rows(catalogue, [("0101", 'Río, "Alto"', 2025, None)])
 
@@ -178,4 +182,6 @@ def test_parquet_rows_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     landed = land_parquet(offered, {"n": "bigint"}, str(tmp_path / "landed"))
     assert len(landed.layouts) == 1
     assert landed.rows().rdd.getNumPartitions() > 2
-    assert_rows(landed.rows("name"), [("wider", 1, 1), *(("large", n, n) for n in range(1, 10_001))])
+    assert_rows(
+        landed.rows("name"), [("wider", 1, 1), *(("large", n, n) for n in range(1, 10_001))]
+    )

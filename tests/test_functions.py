@@ -28,7 +28,9 @@ def check(spark):
 
 def test_days_are_read_in_three_shapes_and_never_shifted(check):
     readable = ["1/2/2023", "01/02/2023", "2023-02-01", " 1/2/2023 "]
-    unreadable = ["31/02/2023", "29/2/2023", "1-2-2023", "2023-2-1", "1/2/23", "1/2/2023\n", "", None]
+    unreadable = [
+        "31/02/2023", "29/2/2023", "1-2-2023", "2023-2-1", "1/2/23", "1/2/2023\n", "", None
+    ]
     cases = dict.fromkeys(readable, date(2023, 2, 1)) | dict.fromkeys(unreadable)
     check(parse_day("x"), "x string", cases)
 

@@ -5,7 +5,12 @@ from datetime import date
 import pytest
 
 from monthloom.plans.demand import metrics, models
-from monthloom.plans.demand.features import HIGH_DEMAND_FEATURES, VOLUME_FEATURES, examples, fit_profiles
+from monthloom.plans.demand.features import (
+    HIGH_DEMAND_FEATURES,
+    VOLUME_FEATURES,
+    examples,
+    fit_profiles,
+)
 from monthloom.plans.demand.labels import TRAIN_END
 from monthloom.plans.demand.models import DemandWarehouse
 from monthloom.session import literal_rows
@@ -59,5 +64,7 @@ def test_without_training_days_the_models_fall_back(spark, panel, holidays):
 
 def test_classifier_quality_counts_ties_half(spark):
     scored = [(3, 0.9, 1, 0.5), (3, 0.5, 1, 0.5), (3, 0.5, 0, 0.5), (3, 0.1, 0, 0.5)]
-    rows = literal_rows(spark, scored, "horizon int, probability double, label int, base_rate double")
+    rows = literal_rows(
+        spark, scored, "horizon int, probability double, label int, base_rate double"
+    )
     assert_rows(metrics.classifier_quality(rows), [(3, 4, 2, 0.875, 0.13, 0.25)])

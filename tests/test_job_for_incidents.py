@@ -61,7 +61,10 @@ def test_coverage_flags_low_totals_and_collapsed_services(spark, make_inputs):
     volumes = [usual] * 4 + [(20_000, 300, 1000, 0), (20_000, 299, 0, 10), (15_597, 1000, 1000, 10)]
     totals = literal_rows(
         spark,
-        [(m, service, n) for m, row in zip(months, volumes) for service, n in enumerate(row, 1) if n],
+        [
+            (m, service, n)
+            for m, row in zip(months, volumes) for service, n in enumerate(row, 1) if n
+        ],
         "source_period date, servicio_id bigint, n_emergencias bigint",
     )
     count_by, services = counts_from_totals(totals), make_inputs()["incident_services"]
@@ -78,7 +81,11 @@ def test_coverage_flags_low_totals_and_collapsed_services(spark, make_inputs):
 def test_incidents_outside_the_calendar_or_catalogue_make_the_panel_fall_short(spark, make_inputs):
     fact = literal_rows(
         spark,
-        [("1", date(2026, 12, 30), 1, 2), ("1", date(2026, 12, 31), 99, 3), ("1", date(2027, 1, 5), 1, 4)],
+        [
+            ("1", date(2026, 12, 30), 1, 2),
+            ("1", date(2026, 12, 31), 99, 3),
+            ("1", date(2027, 1, 5), 1, 4),
+        ],
         "canton_codigo string, fecha date, servicio_id bigint, cantidad int",
     )
     cantons = fact.select("canton_codigo").distinct()
@@ -88,7 +95,8 @@ def test_incidents_outside_the_calendar_or_catalogue_make_the_panel_fall_short(s
 
 
 def test_a_faulty_or_empty_panel_leaves_the_published_one(spark):
-    warehouse, columns = IncidentWarehouse(spark), "canton_codigo string, fecha date, n_emergencias long"
+    warehouse = IncidentWarehouse(spark)
+    columns = "canton_codigo string, fecha date, n_emergencias long"
     sound = Panel(literal_rows(spark, [("a", JAN, 1), ("b", JAN, 2)], columns), 2, 3)
     assert publish(sound, warehouse).published
 

@@ -22,7 +22,8 @@ def _fold(text):
 def test_mismatches_equal_brute_force(spark, data_dir):
     expected = set()
     for row in stored(data_dir, "population_sheets"):
-        code, name = row["canton_codigo"].strip().rjust(4, "0"), row["canton_nombre_oficial"].strip()
+        code = row["canton_codigo"].strip().rjust(4, "0")
+        name = row["canton_nombre_oficial"].strip()
         labels = [("sheet_name", row["sheet_name"][:-2], "error")]
         labels += [("sheet_title", row["sheet_title"], "warn")] if row["sheet_title"] else []
         for field, label, severity in labels:

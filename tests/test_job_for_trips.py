@@ -61,7 +61,11 @@ def test_date_and_time_dimensions(spark):
     )
     assert_rows(
         star.dim_time(spark).where("hour_key IN (5, 9, 18)").drop("hour_of_day"),
-        [(5, "05:00", "Madrugada", False), (9, "09:00", "Mañana", True), (18, "18:00", "Noche", True)],
+        [
+            (5, "05:00", "Madrugada", False),
+            (9, "09:00", "Mañana", True),
+            (18, "18:00", "Noche", True),
+        ],
     )
 
 
@@ -87,7 +91,9 @@ def test_refresh_replaces_only_changed_periods_and_survives_a_stop(spark, make_i
 
 
 def test_a_rerun_does_nothing_and_a_failed_check_stops_the_job(spark, make_inputs):
-    files = [trip_file(JAN, [trip(), trip(), trip(fare_amount=None)]), trip_file(FEB, file_bytes=b"?")]
+    files = [
+        trip_file(JAN, [trip(), trip(), trip(fare_amount=None)]), trip_file(FEB, file_bytes=b"?")
+    ]
     inputs, warehouse = make_inputs(trip_files=files), TripWarehouse(spark)
     summary = job.run(inputs, warehouse, stop_on_failure=False)
     assert_rows(summary, [(JAN, 1, 3, 2, 1, 2, Decimal("24.00"))])

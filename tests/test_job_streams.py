@@ -69,7 +69,9 @@ def test_only_a_newer_complete_file_replaces_a_month(arrive, warehouse):
 
     first = arrive("incident_files", version("held", JAN, "2"), version("replaced", FEB, "2"))
     drain(incidents.load_files(first, warehouse))
-    others = [version("stale", JAN, "1"), version("torn", JAN, "3", '"a\nb"'), version("new", FEB, "3")]
+    others = [
+        version("stale", JAN, "1"), version("torn", JAN, "3", '"a\nb"'), version("new", FEB, "3")
+    ]
     second = incidents.load_files(arrive("incident_files", *others), warehouse)
     _drain_with_a_stop(second, warehouse.incident_file_log)
 
@@ -88,7 +90,9 @@ def test_late_rows_raise_and_withdraw_alerts(arrive, warehouse, make_inputs):
 
     def alerts_after(day, n_incidents):
         raw = arrive("incidents_raw", *(incident(day) for _ in range(n_incidents)))
-        drain(incidents.alert_on_spikes(raw, services, warehouse, SpikeRule(min_count=3, factor=28)))
+        drain(
+            incidents.alert_on_spikes(raw, services, warehouse, SpikeRule(min_count=3, factor=28))
+        )
         return warehouse.spike_alerts.read().drop("canton_codigo")
 
     assert_rows(alerts_after(spike, 3), [])

@@ -84,7 +84,9 @@ def test_missing_months_over_a_long_span(spark):
 
 def test_time_features_count_silent_days(spark):
     days = [date(2025, 1, n) for n in (1, 2, 3, 4)]
-    daily = literal_rows(spark, [("a", days[0], 1), ("a", days[2], 4)], "e string, d date, n bigint")
+    daily = literal_rows(
+        spark, [("a", days[0], 1), ("a", days[2], 4)], "e string, d date, n bigint"
+    )
     entities = literal_rows(spark, [["a"], ["silent"]], "e string")
     panel = densify(daily, entities, "e", "d", DaySpan(days[0], days[3]))
     featured = with_history(panel, "e", "d", "n", History(lags=(1,), means=(2,), leads=(2,)))
@@ -132,7 +134,9 @@ def test_spelling_links_connect_exactly_what_all_pairs_would(spark, block):
     random = Random(block)
     words = ("".join(random.choices("abñ𝒜", k=random.randint(0, 7))) for _ in range(500))
     texts = sorted({(random.randint(1, 2), word) for word in words})
-    rows = literal_rows(spark, [(n, *text) for n, text in enumerate(texts)], "id long, g int, t string")
+    rows = literal_rows(
+        spark, [(n, *text) for n, text in enumerate(texts)], "id long, g int, t string"
+    )
     close = {
         (b, a)
         for a, b in combinations(range(len(texts)), 2)
@@ -164,7 +168,9 @@ def test_counted_violations_are_the_listed_ones(spark, tables):
         checks.foreign_key("child", "id", "parent", "key"): 3,
     }
     found = checks.run_checks(spark, list(expected), tables).orderBy("test_order").collect()
-    assert [(row.violations, row.passed) for row in found] == [(n, not n) for n in expected.values()]
+    assert [(row.violations, row.passed) for row in found] == [
+        (n, not n) for n in expected.values()
+    ]
     assert {check: check.violating_rows(tables).count() for check in expected} == expected
 
 
@@ -175,5 +181,7 @@ def test_checks_stop_at_an_error_but_not_at_a_warning(spark, tables):
         checks.same_row_count("child", "parent", "as_many"),
         checks.QueryCheck("child", "never_run", "id", lambda _: pytest.fail("a skipped check ran")),
     ]
-    found = checks.run_until_error(spark, suite, tables).select("test_order", "status", "violations")
+    found = checks.run_until_error(spark, suite, tables).select(
+        "test_order", "status", "violations"
+    )
     assert_rows(found, [(1, "pass", 0), (2, "warn", 2), (3, "fail", 5), (4, "skipped", None)])

@@ -76,7 +76,8 @@ def test_classifier_scores_every_test_row_and_beats_the_base_rate(result, data_d
         SELECT canton_codigo, fecha, horizon, target_date, label
         FROM ({HIGH_DEMAND_LABELS}) WHERE split = 'test'"""
     assert_matches_sql(result.drop_columns("probability"), test_rows, data_dir)
-    rates = f"SELECT horizon, avg(label) FROM ({HIGH_DEMAND_LABELS}) WHERE split = 'train' GROUP BY 1"
+    rates = f"""
+        SELECT horizon, avg(label) FROM ({HIGH_DEMAND_LABELS}) WHERE split = 'train' GROUP BY 1"""
     base_rates = dict(tuples(run_sql(rates, data_dir)))
 
     for horizon, rows in result.to_pandas().groupby("horizon"):
@@ -118,7 +119,8 @@ def test_forecast_covers_every_test_row_and_beats_todays_count(result, data_dir)
     assert_matches_sql(result.drop_columns("forecast"), test_rows, data_dir)
     rows = result.to_pandas()
     assert rows.forecast.between(0, math.inf, inclusive="left").all()
-    assert np.mean((rows.forecast - rows.n_target) ** 2) < np.mean((rows.n_today - rows.n_target) ** 2)
+    squared_error = np.mean((rows.forecast - rows.n_target) ** 2)
+    assert squared_error < np.mean((rows.n_today - rows.n_target) ** 2)
 
 
 @runs("subtype_recategorization_map")

@@ -29,7 +29,9 @@ def _is_new(row: dict) -> bool:
 
 
 def _copy_with(data_dir, folder, **changed) -> str:
-    return write_inputs(folder, **{name: stored(data_dir, name) for name in INPUT_SCHEMAS} | changed)
+    return write_inputs(
+        folder, **{name: stored(data_dir, name) for name in INPUT_SCHEMAS} | changed
+    )
 
 
 @runs("trip_files_read")
@@ -50,7 +52,9 @@ def test_trip_files_schema_drift(result, data_dir):
         findings = [] if file["file_bytes"] is None else [("unreadable", "")]
         if table is not None:
             present = {name.lower() for name in table.column_names}
-            findings = [("missing", name) for name in TRIP_FILE_COLUMNS if name.lower() not in present]
+            findings = [
+                ("missing", name) for name in TRIP_FILE_COLUMNS if name.lower() not in present
+            ]
             findings += [
                 ("respelled" if name.lower() in TRIP_SOURCE_COLUMNS else "undeclared", name)
                 for name in set(table.column_names) - set(TRIP_FILE_COLUMNS)
@@ -165,11 +169,14 @@ def test_incidents_incremental_refresh(result, data_dir, tmp_path):
 
 @runs("incidents_elt_run")
 def test_incidents_elt_run(result, data_dir, tmp_path):
-    loaded_dir = _copy_with(data_dir, tmp_path, incidents_raw=brute_force.load_incidents(data_dir)[0])
+    loaded_dir = _copy_with(
+        data_dir, tmp_path, incidents_raw=brute_force.load_incidents(data_dir)[0]
+    )
     in_month = "FROM panel WHERE date_trunc('month', panel.fecha) = source_period"
     summary = f"""
         WITH {incident_sql.PANEL_LAYERS}
-        SELECT source_period, count(*) AS raw_rows, count(*) - count(rejection_reason) AS silver_rows,
+        SELECT source_period, count(*) AS raw_rows,
+            count(*) - count(rejection_reason) AS silver_rows,
             count(rejection_reason) AS rejected_rows, silver_rows AS fact_rows,
             (SELECT count(*) {in_month}) AS panel_rows,
             (SELECT ifnull(sum(n_emergencias), 0) {in_month}) AS panel_incidents,
@@ -182,7 +189,9 @@ def test_incidents_elt_run(result, data_dir, tmp_path):
 @runs("incident_files_stream_load")
 def test_incident_files_stream_load(result, data_dir):
     files = brute_force.csv_files(data_dir)
-    listing = sorted(stored(data_dir, "incident_files"), key=lambda r: r["resource_id"], reverse=True)
+    listing = sorted(
+        stored(data_dir, "incident_files"), key=lambda r: r["resource_id"], reverse=True
+    )
     listing.sort(key=lambda row: row["last_modified"] or row["created"] or "")
     months = [date(2023 + n // 12, n % 12 + 1, 1) for n in range(39)]
     held = {}
