@@ -67,7 +67,7 @@ def trips_run(spark: SparkSession, args: Namespace) -> DataFrame:
         full_refresh=args.full_refresh,
         stop_on_failure=args.stop_on_failure,
         limits=args.limits,
-    )
+    ).orderBy("source_period")
 
 
 def trips_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,7 +88,7 @@ def incidents_run(spark: SparkSession, args: Namespace) -> DataFrame:
         full_refresh=args.full_refresh,
         stop_on_failure=args.stop_on_failure,
         limits=args.limits,
-    )
+    ).orderBy("source_period")
 
 
 def incidents_backfill(spark: SparkSession, args: Namespace) -> DataFrame:

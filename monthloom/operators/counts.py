@@ -26,6 +26,19 @@ def count_side_by_side(keys: Sequence[str], **frames: DataFrame) -> DataFrame:
     return add_up(keys, *ones)
 
 
+def compare_versions(keys: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per group, count the rows that a new version keeps, adds and removes.
+
+    Rows have no ids, so they are matched by their whole content and with their repeats: of three
+    equal rows that become two, two are kept and one is removed.
+    """
+    contents = count_side_by_side(before.columns, rows_before=before, rows_after=after)
+    kept = "least(rows_before, rows_after) AS rows_kept"
+    return add_up(keys, contents.selectExpr(*keys, "rows_before", "rows_after", kept)).selectExpr(
+        "*", "rows_after - rows_kept AS rows_added", "rows_before - rows_kept AS rows_removed"
+    )
+
+
 def unreconciled_periods(raw: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
     """The periods in which silver and quarantine don't add up to the raw rows."""
     counts = count_side_by_side(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +23,18 @@ logger = logging.getLogger(__name__)
 PeriodStates = Mapping[str, str]
 
 
-def period_states(raw: DataFrame, audit: DataFrame | None = None) -> PeriodStates:
+def period_states(raw: DataFrame, loads: DataFrame | None = None) -> PeriodStates:
     """Summarise each raw period in a short text that changes whenever the period is loaded.
 
-    The text holds the row count, the latest load time and the number of logged loads; the last
-    reveals a loaded file without rows. Only two columns are read and one row per month returns.
+    The text counts the rows and digests their load times. Audit rows in ``loads`` count too,
+    which reveals a loaded file without rows. Two columns are read and one row per month returns.
     """
-    events = raw.selectExpr("_source_period AS period", "_loaded_at AS at", "true AS is_row")
-    if audit is not None:
-        loads = audit.where("status = 'LOADED'")
-        events = events.union(loads.selectExpr("source_period", "loaded_at", "false"))
-    state = "concat_ws('/', count_if(is_row), unix_micros(max(at)), count_if(NOT is_row))"
-    states = events.groupBy("period").agg(F.expr(state)).collect()
-    return {str(period): state for period, state in states}
+    events = raw.selectExpr("_source_period AS period", "_loaded_at AS loaded_at")
+    if loads is not None:
+        events = events.union(loads.select("source_period", "loaded_at"))
+    digest = "sum(pmod(xxhash64(loaded_at), 1000003))"
+    state = F.expr(f"concat_ws('/', count(*), unix_micros(max(loaded_at)), {digest})")
+    return {str(period): text for period, text in events.groupBy("period").agg(state).collect()}
 
 
 def built_from(table: Table) -> PeriodStates:
@@ -76,7 +76,11 @@ def distinct_periods(rows: DataFrame, column: str) -> set[date]:
 
 
 def replace_groups(
-    table: Table, rows: DataFrame, groups: DataFrame, cluster_by: str | None = None
+    table: Table,
+    rows: DataFrame,
+    groups: DataFrame,
+    cluster_by: str | None = None,
+    **properties: Any,
 ) -> None:
     """In one step, remove the stored rows that match a row of ``groups`` and add ``rows``.
 
@@ -89,4 +93,6 @@ def replace_groups(
         stored = table.read(periods)
         others = stored.join(broadcast_if_small(groups), groups.columns, "left_anti")
         rows = rows.unionByName(others, allowMissingColumns=True)
-    table.replace_periods(rows.repartitionByRange(cluster_by) if cluster_by else rows, periods)
+    if cluster_by:
+        rows = rows.repartitionByRange(cluster_by)
+    table.replace_periods(rows, periods, **properties)

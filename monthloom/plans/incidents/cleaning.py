@@ -21,10 +21,11 @@ from monthloom.sizing import broadcast_if_small
 UNSPECIFIED_SERVICE = 0
 UNSPECIFIED_SUBTYPE = "NO ESPECIFICADO"
 
+MISSING_LOCATION = Rule("ubicacion_faltante", "length(parroquia_codigo) != 6")
 RULES = (
     Rule("fecha_invalida", "fecha IS NULL"),
     Rule("fecha_fuera_de_periodo", "trunc(fecha, 'month') != source_period"),
-    Rule("ubicacion_faltante", "length(parroquia_codigo) != 6"),
+    MISSING_LOCATION,
 )
 
 SILVER_COLUMNS = (

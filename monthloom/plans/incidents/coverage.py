@@ -19,7 +19,7 @@ from monthloom.plans.incidents.cleaning import CountBy
 class CoverageLimits:
     """The shares of the median below which a month's total or one of its services is suspicious.
 
-    A service whose median is below ``min_service_median`` is too noisy to be judged.
+    A service whose median is below ``min_service_median`` is too noisy to count.
     """
 
     min_total_ratio: float = 0.8
@@ -55,15 +55,16 @@ def monthly_coverage(
 
     The flag is null, not false, if the total is fine but no service is large enough to tell.
     """
-    judged = f"mediana_servicio >= {limits.min_service_median}"
-    collapsed = f"{judged} AND ratio_servicio < {limits.min_service_ratio}"
+    sizeable = f"mediana_servicio >= {limits.min_service_median}"
+    collapsed = f"{sizeable} AND ratio_servicio < {limits.min_service_ratio}"
     months = service_month_grid(count_by, services).groupBy("source_period").agg(
         F.expr("sum(n_emergencias) AS total"),
-        F.expr(f"min(IF({judged}, ratio_servicio, NULL)) AS lowest"),
+        F.expr(f"min(IF({sizeable}, ratio_servicio, NULL)) AS lowest"),
         join_sorted(F.expr(f"IF({collapsed}, servicio_nombre, NULL)"), ", ").alias("collapsed"),
     )
     suspicious = f"ratio < {limits.min_total_ratio} OR lowest < {limits.min_service_ratio}"
-    return months.selectExpr("*", "try_divide(total, median(total) OVER ()) AS ratio").selectExpr(
+    compared = months.selectExpr("*", "try_divide(total, median(total) OVER ()) AS ratio")
+    return compared.orderBy("source_period").selectExpr(
         "source_period",
         "total AS total_emergencias",
         "round(ratio, 3) AS ratio_total",

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from monthloom.errors import LoadError, NotPublishedError
 from monthloom.functions.text import strip_white_space
 from monthloom.months import MonthRange, add_months, parse_month
-from monthloom.operators.incremental import replace_groups
+from monthloom.operators.counts import compare_versions
 from monthloom.operators.ranking import first_per_group
-from monthloom.plans.bookkeeping import LoadStamp, report_outcomes
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
+from monthloom.plans.loads import Load, log_stored_load, report_outcomes
 from monthloom.sizing import broadcast_if_small
 from monthloom.sources.csv_files import LandedCsv, land_csv
 from monthloom.sources.schemas import INCIDENT_SOURCE_COLUMNS
-from monthloom.sources.scratch import materialize, temporary_folder
-from monthloom.sources.table import Table
+from monthloom.sources.scratch import materialize, new_folder, temporary_folder
 
 DEFAULT_MONTHS = MonthRange.parse("2023-01", "2026-03")
 DATASET_MONTH = ["dataset_id", "source_period"]
@@ -94,18 +93,13 @@ def backfill(
     fewer records than lines. Such months keep their rows and don't hold up the others. With
     ``strict``, they raise ``NotPublishedError`` or ``LoadError`` once the others are stored.
     """
+    raw, audit = warehouse.raw, warehouse.audit
+    log_stored_load(raw, audit)
     with temporary_folder(warehouse.spark, "incident-load") as folder:
-        chosen = materialize(resolve_resources(listing, months), f"{folder}/chosen")
-        wanted = broadcast_if_small(chosen.select("resource_id"))
-        fetched = fetched_csv_files(listing).join(wanted, "resource_id", "left_semi")
-        landed = land_csv(fetched, f"{folder}/landed")
-        outcome = """
-            CASE WHEN resource_id IS NULL THEN 'not_published' WHEN complete THEN 'loaded'
-            ELSE 'failed' END AS outcome"""
-        judged = chosen.join(landed.files, "resource_id", "left").selectExpr("*", outcome)
-        stamp = LoadStamp.after(warehouse.audit.read())
-        warehouse.audit.append(store_files(landed, judged.where("complete"), warehouse.raw, stamp))
-        report = judged.select(
+        landed, offered = _land_newest(listing, months, folder)
+        load_of(landed, offered.where("complete")).store(raw, audit)
+        log_stored_load(raw, audit)
+        report = offered.select(
             *DATASET_MONTH, "resource_id", "outcome", "source_encoding", "rows_in_file"
         )
         outcomes = report_outcomes(warehouse.load_report, report)
@@ -117,8 +111,37 @@ def backfill(
     return warehouse.load_report.read()
 
 
-def store_files(landed: LandedCsv, choices: DataFrame, raw: Table, stamp: LoadStamp) -> DataFrame:
-    """Replace each dataset's month in ``choices`` by its resource's records; return audit rows."""
+def preview(listing: DataFrame, raw: DataFrame, months: MonthRange = DEFAULT_MONTHS) -> DataFrame:
+    """For each month that ``backfill`` would load: how many raw rows it would keep, add and remove.
+
+    A republished month gets new row numbers and keys, so only content shows what it changes.
+    """
+    folder = new_folder(listing.sparkSession, "incident-preview")
+    landed, offered = _land_newest(listing, months, folder)
+    load = load_of(landed, offered.where("complete"))
+    keys = load.replace.columns
+    before = raw.join(broadcast_if_small(load.replace), keys, "left_semi")
+    changes = compare_versions(keys, before.select(*keys, *INCIDENT_SOURCE_COLUMNS), load.rows)
+    every_month = load.replace.join(changes, keys, "left").fillna(0)
+    return every_month.withColumnsRenamed(dict(zip(keys, DATASET_MONTH)))
+
+
+def _land_newest(
+    listing: DataFrame, months: MonthRange, folder: str
+) -> tuple[LandedCsv, DataFrame]:
+    """Land each month's newest file; also return every month with its file and ``outcome``."""
+    chosen = materialize(resolve_resources(listing, months), f"{folder}/chosen")
+    wanted = broadcast_if_small(chosen.select("resource_id"))
+    fetched = fetched_csv_files(listing).join(wanted, "resource_id", "left_semi")
+    landed = land_csv(fetched, f"{folder}/landed")
+    outcome = """
+        CASE WHEN resource_id IS NULL THEN 'not_published' WHEN complete THEN 'loaded'
+        ELSE 'failed' END AS outcome"""
+    return landed, chosen.join(landed.files, "resource_id", "left").selectExpr("*", outcome)
+
+
+def load_of(landed: LandedCsv, choices: DataFrame) -> Load:
+    """The records of the resources in ``choices``, each replacing its dataset's month."""
     loads = landed.only(choices.selectExpr(
         *DATASET_MONTH, "resource_id", "resource_name AS source_file", "resource_url AS source_url"
     ))
@@ -128,9 +151,8 @@ def store_files(landed: LandedCsv, choices: DataFrame, raw: Table, stamp: LoadSt
         *(f"{name} AS _{name}" for name in (*lineage, "source_row_number", "source_encoding")),
     )
     replaced = loads.files.selectExpr(*(f"{name} AS _{name}" for name in DATASET_MONTH))
-    replace_groups(raw, stamp.on_raw(rows), replaced)
     logged = loads.files.selectExpr(
         "source_period", "dataset_id", "source_file", "source_url", "source_encoding",
         "rows_in_file", "rows_parsed AS rows_loaded",
     )
-    return stamp.on_audit(logged)
+    return Load(rows, replaced, logged)

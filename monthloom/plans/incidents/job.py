@@ -15,13 +15,14 @@ from monthloom.months import MonthRange
 from monthloom.operators.checks import Tables, run_until_error
 from monthloom.operators.counts import add_up
 from monthloom.operators.incremental import built_from, invalidate, period_states, refresh_table
-from monthloom.plans.bookkeeping import check_and_log, require_passed, require_reconciled
+from monthloom.plans.gates import check_and_log, require_passed, require_reconciled
 from monthloom.plans.incidents import cleaning, star
 from monthloom.plans.incidents.coverage import CoverageLimits, monthly_coverage
 from monthloom.plans.incidents.ingest import DEFAULT_MONTHS, backfill
 from monthloom.plans.incidents.panel import build_panel, publish
 from monthloom.plans.incidents.quality import ALL_CHECKS, BUILD_CHECKS
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
+from monthloom.plans.loads import successful_loads
 from monthloom.session import run_together
 from monthloom.sizing import spread
 from monthloom.sources.inputs import Inputs
@@ -109,7 +110,7 @@ def refresh_silver(
     Validity depends on the row alone, so both tables are written straight from a scan.
     """
     raw, silver, quarantine = warehouse.raw, warehouse.silver, warehouse.quarantine
-    states = period_states(raw.read(), warehouse.audit.read())
+    states = period_states(raw.read(), successful_loads(warehouse.audit.read()))
     if full_refresh:
         invalidate(silver, quarantine, warehouse.fact)
 

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from monthloom.functions.dates import day_shape, parse_day
 from monthloom.functions.numbers import percent
-from monthloom.functions.text import join_sorted
+from monthloom.functions.text import join_sorted, normalize_name
+from monthloom.operators.counts import add_up
 from monthloom.operators.ranking import with_global_rank
 from monthloom.operators.rules import classify
-from monthloom.plans.bookkeeping import latest_loads
-from monthloom.plans.incidents.cleaning import RULES, UNSPECIFIED_SERVICE, CountBy, locate
+from monthloom.plans.incidents.cleaning import (
+    MISSING_LOCATION,
+    RULES,
+    UNSPECIFIED_SERVICE,
+    CountBy,
+    locate,
+)
 from monthloom.plans.incidents.ingest import DATASET_MONTH
 from monthloom.plans.incidents.star import POPULATION_COLUMNS
+from monthloom.plans.loads import latest_loads
 from monthloom.sources.schemas import INCIDENT_SOURCE_COLUMNS
 
 # The raw columns whose nulls are profiled, and the name of each one's percentage.
@@ -46,7 +53,32 @@ def rejection_breakdown(raw: DataFrame) -> DataFrame:
     classified = classify(locate(raw), RULES)
     outcomes = classified.groupBy("rejection_reason").agg(F.expr("count(*) AS filas"))
     shares = outcomes.withColumn("pct_bronze", percent("filas", "sum(filas) OVER ()", 3))
-    return shares.where("rejection_reason IS NOT NULL")
+    return shares.where("rejection_reason IS NOT NULL").orderBy(F.desc("filas"))
+
+
+def recoverable_locations(raw: DataFrame) -> DataFrame:
+    """Suggest a parish code for rows that lack only that, from valid rows with the same names.
+
+    One row per normalised province, canton and parish name among the rows rejected for their
+    location. The suggestion is the code that most valid incidents with those three names have,
+    and ``agreement`` is its share of them; both are null if a name is missing or unknown.
+    """
+    levels = ("provincia", "canton", "parroquia")
+    names = [f"{level}_nombre" for level in levels]
+    as_written = classify(locate(raw), RULES).groupBy(*levels, "parroquia_codigo").agg(
+        F.expr("count_if(rejection_reason IS NULL) AS valid_rows"),
+        F.expr(f"count_if(rejection_reason = '{MISSING_LOCATION.name}') AS rejected_rows"),
+    )
+    normalized = as_written.withColumns(dict(zip(names, map(normalize_name, levels))))
+    places = add_up([*names, "parroquia_codigo"], normalized.drop(*levels))
+    usable = " AND ".join(["valid_rows > 0", *(f"{name} IS NOT NULL" for name in names)])
+    commonest = "min_by(parroquia_codigo, (-valid_rows, parroquia_codigo))"
+    suggestions = places.groupBy(*names).agg(
+        F.expr("sum(rejected_rows) AS rejected_rows"),
+        F.expr(f"{commonest} FILTER (WHERE {usable}) AS suggested_codigo"),
+        F.expr(f"max(valid_rows) / sum(valid_rows) FILTER (WHERE {usable}) AS agreement"),
+    )
+    return suggestions.where("rejected_rows > 0")
 
 
 def null_profile(raw: DataFrame) -> DataFrame:
@@ -113,8 +145,8 @@ def encoding_months(raw: DataFrame) -> DataFrame:
 def date_formats(raw: DataFrame) -> DataFrame:
     """Per month and way of writing the day: the rows, and how many give no date."""
     texts = raw.groupBy(F.expr("_source_period AS source_period"), "fecha").count()
-    judged = texts.withColumns({"date_shape": day_shape("fecha"), "day": parse_day("fecha")})
-    return judged.groupBy("source_period", "date_shape").agg(
+    read = texts.withColumns({"date_shape": day_shape("fecha"), "day": parse_day("fecha")})
+    return read.groupBy("source_period", "date_shape").agg(
         F.expr("sum(`count`) AS n_rows"),
         F.expr("sum(IF(day IS NULL, `count`, 0)) AS unreadable_rows"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from monthloom.operators.calendar import missing_months
 from monthloom.operators.checks import run_checks
 from monthloom.operators.counts import count_side_by_side
-from monthloom.plans.bookkeeping import check_and_log
+from monthloom.plans.gates import check_and_log
 from monthloom.plans.incidents import (
     cleaning,
     coverage,
@@ -81,6 +81,12 @@ def incidents_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incidents_backfill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that each published month would keep, add and remove, without loading it."""
+    inputs = Inputs(spark, data_dir)
+    return ingest.preview(inputs["incident_files"], inputs["incidents_raw"])
+
+
 def incident_resources_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest CSV of each dataset and month, and the months that have none."""
     return ingest.resolve_resources(Inputs(spark, data_dir)["incident_files"])
@@ -239,6 +245,11 @@ def incidents_rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFra
     return profile.rejection_breakdown(_raw(spark, data_dir))
 
 
+def incidents_recoverable_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place names of rows rejected for their code, and the code those names usually have."""
+    return profile.recoverable_locations(_raw(spark, data_dir))
+
+
 def incidents_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values in the raw columns."""
     return profile.null_profile(_raw(spark, data_dir))

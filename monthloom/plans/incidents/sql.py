@@ -286,6 +286,19 @@ INCIDENTS_REJECTION_BREAKDOWN = f"""
         {half_up("100 * count(*)", "SELECT count(*) FROM incidents_raw", 3)} AS pct_bronze
     FROM classified WHERE rejection_reason IS NOT NULL GROUP BY 1"""
 
+INCIDENTS_RECOVERABLE_LOCATIONS = f"""
+    WITH {LAYERS},
+    lost AS (
+        SELECT provincia_nombre, canton_nombre, parroquia_nombre, count(*) AS rejected_rows
+        FROM classified WHERE rejection_reason = 'ubicacion_faltante' GROUP BY ALL),
+    usual AS (
+        SELECT provincia_nombre, canton_nombre, parroquia_nombre,
+            parroquia_codigo AS suggested_codigo, count(*) / sum(count(*)) OVER place AS agreement
+        FROM silver GROUP BY 1, 2, 3, 4
+        WINDOW place AS (PARTITION BY provincia_nombre, canton_nombre, parroquia_nombre)
+        QUALIFY row_number() OVER (place ORDER BY count(*) DESC, parroquia_codigo) = 1)
+    SELECT * FROM lost LEFT JOIN usual USING (provincia_nombre, canton_nombre, parroquia_nombre)"""
+
 
 def _null_share(column: str) -> str:
     return half_up(f"100 * (count(*) - count({column}))", "count(*)", 3)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +16,19 @@ from pyspark.sql import functions as F
 from monthloom.errors import NotPublishedError
 from monthloom.functions.text import file_name
 from monthloom.months import MonthRange
-from monthloom.operators.incremental import distinct_periods, replace_groups
-from monthloom.plans.bookkeeping import LoadStamp, latest_loads, report_outcomes
+from monthloom.operators.counts import compare_versions
+from monthloom.operators.incremental import distinct_periods
+from monthloom.plans.loads import Load, log_stored_load, latest_loads, report_outcomes
 from monthloom.plans.trips.warehouse import TripWarehouse
 from monthloom.sizing import broadcast_if_small
 from monthloom.sources.parquet_files import LandedParquet, column_names, land_parquet
 from monthloom.sources.schemas import TRIP_FILE_COLUMNS, TRIP_SOURCE_COLUMNS
-from monthloom.sources.scratch import materialize, temporary_folder
-from monthloom.sources.table import Table, in_periods
+from monthloom.sources.scratch import materialize, new_folder, temporary_folder
+from monthloom.sources.table import in_periods
 
 DEFAULT_MONTHS = MonthRange.parse("2025-01", "2026-08")
 
 
-class Progress(NamedTuple):
-    """A point at which a load has just stored something: a batch's ``rows`` or its ``log``."""
-
-    stored: str
-    batches_left: int
-
-
 def plan_files(
     listing: DataFrame, audit: DataFrame, months: MonthRange = DEFAULT_MONTHS, force: bool = False
 ) -> DataFrame:
@@ -68,12 +61,12 @@ def schema_drift(listing: DataFrame) -> DataFrame:
     unexpected = "array_except(column_names, expected)"
     is_declared = "exists(expected, e -> lower(e) = lower(c))"
     findings = f"""
-        stack(4,
+        explode(map(
             'unreadable', IF(column_names IS NULL, array(''), NULL),
             'missing', {missing},
             'respelled', filter({unexpected}, c -> {is_declared}),
             'undeclared', filter({unexpected}, c -> NOT {is_declared})
-        ) AS (finding, names)"""
+        )) AS (finding, names)"""
     file = ("source_file", "source_period")
     return (
         column_names(listing.select(*file, "file_bytes"))
@@ -83,6 +76,19 @@ def schema_drift(listing: DataFrame) -> DataFrame:
     )
 
 
+def preview(
+    listing: DataFrame, raw: DataFrame, audit: DataFrame, months: MonthRange = DEFAULT_MONTHS
+) -> DataFrame:
+    """For each file that ``ingest`` would load: how many raw rows it would keep, add and remove."""
+    due = materialize(plan_files(listing, audit, months).where("decision = 'loaded'"))
+    landed = _land(listing, due, new_folder(listing.sparkSession, "trip-preview"))
+    files = landed.files.where("readable").select("source_file", "source_period")
+    stored = raw.select(file_name("_source_file").alias("source_file"), *TRIP_SOURCE_COLUMNS)
+    before = stored.join(broadcast_if_small(files), "source_file", "left_semi")
+    changes = compare_versions(["source_file"], before, landed.rows("source_file"))
+    return files.join(changes, "source_file", "left").fillna(0)
+
+
 def ingest(
     listing: DataFrame,
     warehouse: TripWarehouse,
@@ -107,33 +113,29 @@ def ingest_stepwise(
     months: MonthRange = DEFAULT_MONTHS,
     force: bool = False,
     batches: int = 1,
-) -> Iterator[Progress]:
-    """Do the work of ``ingest``, pausing whenever something has been stored.
+) -> Iterator[None]:
+    """Do the work of ``ingest``, pausing when a batch's rows are stored but not yet logged.
 
-    A batch's rows are stored before its audit rows. Stopping in between leaves its files due,
-    and loading them again replaces their rows, so every file ends up loaded and logged once.
+    That is the only moment at which raw table and audit log disagree. Every run therefore starts
+    by logging what an earlier one left there, and goes on with the files that are still due.
     """
+    raw, audit = warehouse.raw, warehouse.audit
+    log_stored_load(raw, audit)
     with temporary_folder(warehouse.spark, "trip-load") as folder:
-        plan = plan_files(listing, warehouse.audit.read(), months, force)
-        plan = materialize(plan, f"{folder}/plan")
+        plan = materialize(plan_files(listing, audit.read(), months, force), f"{folder}/plan")
         due = plan.where("decision = 'loaded'")
         periods = sorted(distinct_periods(due, "source_period"))
-        pending = list(batched(periods, math.ceil(len(periods) / batches) or 1))
         loaded = due.selectExpr("source_file", "0L AS rows_loaded").limit(0)
 
-        while pending:
-            in_batch = in_periods("source_period", pending.pop(0))
-            contents = listing.where(in_batch).select("source_file", "file_bytes")
-            fetched = contents.join(broadcast_if_small(due), "source_file")
-            landed = land_parquet(fetched, TRIP_FILE_COLUMNS, f"{folder}/landed-{len(pending)}")
-            if not landed.layouts:
-                continue
-            stamp = LoadStamp.after(warehouse.audit.read())
-            loads = _store_rows(landed, warehouse.raw, stamp)
-            yield Progress("rows", len(pending))
-            warehouse.audit.append(stamp.on_audit(loads))
-            loaded = loaded.union(loads.select("source_file", "rows_loaded"))
-            yield Progress("log", len(pending))
+        for batch in batched(periods, math.ceil(len(periods) / batches) or 1):
+            in_batch = listing.where(in_periods("source_period", batch))
+            landed = _land(in_batch, due, f"{folder}/from-{batch[0]}")
+            if landed.layouts:
+                load = _load_of(landed, raw.read())
+                load.store(raw, audit)
+                yield
+                log_stored_load(raw, audit)
+                loaded = loaded.union(load.files.select("source_file", "rows_loaded"))
 
         outcome = "IF(decision = 'loaded' AND rows_loaded IS NULL, 'unreadable', decision)"
         report = plan.join(loaded, "source_file", "left").selectExpr(
@@ -144,18 +146,22 @@ def ingest_stepwise(
         raise NotPublishedError(f"no trip file of {months} is published")
 
 
-def _store_rows(landed: LandedParquet, raw: Table, stamp: LoadStamp) -> DataFrame:
-    """Replace the raw rows of the readable files; return what to log for each."""
-    loads = landed.files.where("readable").selectExpr(
+def _land(listing: DataFrame, due: DataFrame, folder: str) -> LandedParquet:
+    contents = listing.select("source_file", "file_bytes")
+    fetched = contents.join(broadcast_if_small(due), "source_file")
+    return land_parquet(fetched, TRIP_FILE_COLUMNS, folder)
+
+
+def _load_of(landed: LandedParquet, raw: DataFrame) -> Load:
+    """The readable files, which replace all raw rows that bear their names."""
+    files = landed.files.where("readable").selectExpr(
         "source_file", "source_period", "version AS etag", "n_rows AS rows_loaded"
     )
-
-    # Earlier loads may have stored a file under some folder, or even under another period.
     lineage = ["source_file AS _source_file", "source_period AS _source_period"]
-    stored = raw.read().select("_source_file", "_source_period").distinct()
-    earlier = stored.join(loads, file_name("_source_file") == loads.source_file, "left_semi")
-    replaced = materialize(earlier.union(loads.selectExpr(*lineage)), f"{landed.folder}/replaced")
-
     rows = landed.rows("source_file", "source_period").selectExpr(*TRIP_SOURCE_COLUMNS, *lineage)
-    replace_groups(raw, stamp.on_raw(rows), replaced)
-    return loads
+
+    # Earlier loads may have stored a file under some folder, or even under another period.
+    stored = raw.select("_source_file", "_source_period").distinct()
+    earlier = stored.join(files, file_name("_source_file") == files.source_file, "left_semi")
+    replaced = materialize(earlier.union(files.selectExpr(*lineage)), f"{landed.folder}/replaced")
+    return Load(rows, replaced, files)

@@ -22,7 +22,7 @@ from monthloom.operators.incremental import (
     refresh_table,
     stale_periods,
 )
-from monthloom.plans.bookkeeping import check_and_log, require_passed, require_reconciled
+from monthloom.plans.gates import check_and_log, require_passed, require_reconciled
 from monthloom.plans.trips import star
 from monthloom.plans.trips.cleaning import (
     QUARANTINE_COLUMNS,

@@ -9,7 +9,7 @@ from monthloom.functions.dates import seconds_between
 from monthloom.functions.numbers import percent
 from monthloom.functions.text import file_name
 from monthloom.operators.counts import count_matches
-from monthloom.plans.bookkeeping import latest_loads
+from monthloom.plans.loads import latest_loads
 from monthloom.plans.trips.cleaning import ATTRIBUTES, CODE_COLUMNS, TripLimits, with_trip_key
 from monthloom.sources.schemas import TRIP_SOURCE_COLUMNS
 
@@ -128,10 +128,11 @@ def reversal_matching(typed: DataFrame) -> DataFrame:
 def rejection_breakdown(outcomes: DataFrame) -> DataFrame:
     """Each reason's share of the rejected and of all raw rows, from one row per outcome."""
     rejected = "sum(IF(rejection_reason IS NULL, 0, n_rows)) OVER ()"
-    return outcomes.withColumns({
+    shares = outcomes.withColumns({
         "pct_rejected": percent("n_rows", rejected, 2),
         "pct_raw": percent("n_rows", "sum(n_rows) OVER ()", 3),
-    }).where("rejection_reason IS NOT NULL")
+    })
+    return shares.where("rejection_reason IS NOT NULL").orderBy(F.desc("n_rows"))
 
 
 def approx_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:

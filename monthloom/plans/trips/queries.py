@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from monthloom.functions.text import file_name
 from monthloom.operators.checks import run_checks
 from monthloom.operators.counts import count_side_by_side
-from monthloom.plans.bookkeeping import check_and_log
+from monthloom.plans.gates import check_and_log
 from monthloom.plans.trips import ingest, job, profile, quality, reports, star
 from monthloom.plans.trips.cleaning import TripCleaner
 from monthloom.plans.trips.warehouse import TripWarehouse
@@ -47,14 +47,12 @@ def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load at its worst moment, start it again, and account for every listed file.
 
-    At the stop, the first batch is stored and logged, while the last is stored but not logged.
+    At the stop, half of the months are stored but not logged, and the others are untouched.
     """
     inputs = Inputs(spark, data_dir)
     listing, stopped = inputs["trip_files"], TripWarehouse(spark).start_from(inputs)
     with closing(ingest.ingest_stepwise(listing, stopped, batches=2)) as steps:
-        for progress in steps:
-            if progress == ingest.Progress("rows", batches_left=0):
-                break
+        next(steps, None)
 
     warehouse = TripWarehouse(spark, stopped.folder)
     ingest.ingest(listing, warehouse)
@@ -79,6 +77,12 @@ def trips_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trips_ingest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that each due file would keep, add and remove, without loading anything."""
+    inputs = Inputs(spark, data_dir)
+    return ingest.preview(inputs["trip_files"], inputs["trips_raw"], inputs["trip_load_audit"])
+
+
 def trip_files_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed file is unpublished, unchanged or due for loading."""
     inputs = Inputs(spark, data_dir)

@@ -58,7 +58,7 @@ class LandedCsv:
 
     def only(self, wanted: DataFrame) -> LandedCsv:
         """The files whose key is in ``wanted``: once for each such row, and with its columns."""
-        path = f"{self.folder}/_chosen-{uuid4().hex}"
+        path = f"{self.folder}/chosen-{uuid4().hex}"
         return replace(self, pieces=materialize(self.pieces.join(wanted, self.key), path))
 
     def records(self, columns: Sequence[str], *lineage: str) -> DataFrame:
@@ -94,12 +94,12 @@ def land_csv(files: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> L
     def land(name: str, content: pa.Buffer) -> Iterator[dict]:
         for number, piece in enumerate(cut_between_records(content.to_pybytes(), piece_bytes)):
             landed_as = f"{safe_name(name)}-{number}.csv"
-            write_file(folder, landed_as, piece)
+            write_file(f"{folder}/pieces", landed_as, piece)
             yield {"n_bytes": content.size, "piece": number, "landed_as": landed_as}
 
     landed = for_each_file(files, land, "n_bytes bigint, piece int, landed_as string")
-    pieces = _read_pieces(materialize(landed, f"{folder}/_landed"), folder)
-    return LandedCsv(materialize(_measure(pieces, key), f"{folder}/_measured"), key, folder)
+    pieces = _read_pieces(materialize(landed, f"{folder}/landed"), folder)
+    return LandedCsv(materialize(_measure(pieces, key), f"{folder}/measured"), key, folder)
 
 
 def cut_between_records(content: bytes, piece_bytes: int) -> Iterator[memoryview]:
@@ -120,13 +120,14 @@ def cut_between_records(content: bytes, piece_bytes: int) -> Iterator[memoryview
 
 def _read_pieces(pieces: DataFrame, folder: str) -> DataFrame:
     """Add each piece's bytes as ``content``."""
-    stored = pieces.sparkSession.read.format("binaryFile").load(folder)
+    spark = pieces.sparkSession
+    stored = spark.read.format("binaryFile").load(Location(spark, f"{folder}/pieces").make().uri)
     named = stored.selectExpr("_metadata.file_name AS landed_as", "content")
     return named.join(broadcast_if_small(pieces), "landed_as")
 
 
 def _measure(pieces: DataFrame, key: str) -> DataFrame:
-    """Judge each file on all its pieces, and count the records that precede every piece."""
+    """Describe each file from all its pieces, and count the records that precede every piece."""
     latin = F.decode("content", "ISO-8859-1")
     measured = pieces.withColumns({
         "is_utf8": F.expr("is_valid_utf8(string(content))"),

@@ -46,11 +46,21 @@ class Location:
         if target.exists() or not self._files.rename(draft._path, target._path):
             raise FileExistsError(f"{target.uri} was written by another job")
 
+    def make(self) -> Location:
+        """Create this folder if it is missing."""
+        self._files.mkdirs(self._path)
+        return self
+
+    def session_subfolder(self, purpose: str) -> Location:
+        """Make a new, uniquely named folder in here, which is removed when Spark's JVM ends."""
+        made = (self / f"{purpose}-{uuid4().hex}").make()
+        self._files.deleteOnExit(made._path)
+        return made
+
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[Location]:
-        """Make a new, uniquely named folder in here, and remove just that folder afterwards."""
-        made = self / f"{purpose}-{uuid4().hex}"
-        self._files.mkdirs(made._path)
+        """Make a new, uniquely named folder in here, which is removed when the block ends."""
+        made = (self / f"{purpose}-{uuid4().hex}").make()
         try:
             yield made
         finally:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthloom.sources.downloads import LISTINGS
 from monthloom.sources.filesystem import Location
 from monthloom.sources.schemas import INPUT_SCHEMAS
 
@@ -26,7 +27,8 @@ class Inputs:
 
     Declared columns that the stored data lack come back as nulls, so a schema can grow without
     rewriting history. A hand-kept catalogue may be ``<name>.csv`` instead, with its columns in
-    the declared order; codes declared as text keep their leading zeros.
+    the declared order; codes declared as text keep their leading zeros. A listing may be a folder
+    ``<name>`` of downloaded files.
     """
 
     spark: SparkSession
@@ -41,8 +43,11 @@ class Inputs:
         return Location(self.spark, self.path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(INPUT_SCHEMAS[name])
-        seed = f"{self.folder}/{name}.csv"
-        if not self.has(name) and Location(self.spark, seed).exists():
-            return reader.options(**CSV_READ_OPTIONS).csv(seed)
-        return reader.parquet(self.path(name))
+        reader, stem = self.spark.read.schema(INPUT_SCHEMAS[name]), f"{self.folder}/{name}"
+        if self.has(name):
+            return reader.parquet(self.path(name))
+        if Location(self.spark, f"{stem}.csv").exists():
+            return reader.options(**CSV_READ_OPTIONS).csv(f"{stem}.csv")
+        if name in LISTINGS and Location(self.spark, stem).exists():
+            return LISTINGS[name](self.spark, stem)
+        raise FileNotFoundError(f"{self.folder} has no input table {name}")

@@ -8,7 +8,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,13 +40,13 @@ def _local_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the shared folder, for data that a returned frame goes on reading."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A fresh folder that lasts as long as the application, for data that frames go on reading."""
+    return Location(spark, shared_folder(spark)).session_subfolder(purpose).uri
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A fresh folder in the shared folder, removed when the block ends."""
+    """A fresh folder that is removed when the block ends."""
     with Location(spark, shared_folder(spark)).temporary_subfolder(purpose) as folder:
         yield folder.uri
 
@@ -65,6 +64,6 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     whether it may broadcast these rows, and doesn't shuffle the other side just in case.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "rows")
+    path = path or f"{new_folder(spark, 'materialized')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthloom.months import MonthRange
-from monthloom.plans.bookkeeping import LoadStamp
 from monthloom.plans.incidents import cleaning, ingest
 from monthloom.plans.incidents.ingest import DATASET_MONTH
 from monthloom.sources.csv_files import land_csv
@@ -38,33 +37,32 @@ def load_files(
     is held, so a batch that is repeated after a stop makes the same choices again.
     """
     log = warehouse.incident_file_log
-    version = [*DATASET_MONTH, "resource_id", "version"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if has_batch(log, batch_id):
             return
         with temporary_folder(warehouse.spark, "incident-stream") as folder:
             landed = land_csv(ingest.fetched_csv_files(batch), f"{folder}/landed")
-            inspected = ingest.candidates(batch, months).join(landed.files, "resource_id", "left")
-
-            contenders = inspected.where("complete").select(*version)
-            if log.exists():
-                contenders = contenders.union(held_versions(warehouse).select(*version))
-            winners = ingest.newest(contenders).withColumn("wins", F.lit(True))
-            outcome = "IF(complete, IF(wins, 'loaded', 'superseded'), 'refused') AS outcome"
-            judged = inspected.join(winners, version, "left").selectExpr(
-                *inspected.columns, outcome
-            )
-            judged = materialize(judged, f"{folder}/judged")
-
-            ingest.store_files(
-                landed, judged.where("outcome = 'loaded'"), warehouse.incidents_raw, LoadStamp.now()
-            )
-            append_once(log, judged.withColumn("logged_at", F.current_timestamp()), batch_id)
+            offered = ingest.candidates(batch, months).join(landed.files, "resource_id", "left")
+            decided = materialize(_with_outcome(offered, warehouse), f"{folder}/decided")
+            load = ingest.load_of(landed, decided.where("outcome = 'loaded'"))
+            load.store(warehouse.incidents_raw)
+            append_once(log, decided.withColumn("logged_at", F.current_timestamp()), batch_id)
 
     return to_table(listing, log, write)
 
 
+def _with_outcome(offered: DataFrame, warehouse: StreamWarehouse) -> DataFrame:
+    """Let the complete files on offer compete with each other and with those held."""
+    version = [*DATASET_MONTH, "resource_id", "version"]
+    contenders = offered.where("complete").select(*version)
+    if warehouse.incident_file_log.exists():
+        contenders = contenders.union(held_versions(warehouse).select(*version))
+    winners = ingest.newest(contenders).withColumn("wins", F.lit(True))
+    outcome = "IF(complete, IF(wins, 'loaded', 'superseded'), 'refused') AS outcome"
+    return offered.join(winners, version, "left").selectExpr(*offered.columns, outcome)
+
+
 def held_versions(warehouse: StreamWarehouse) -> DataFrame:
     """The log row of the file that each dataset's month now holds."""
     return ingest.newest(warehouse.incident_file_log.read().where("outcome = 'loaded'"))

@@ -28,7 +28,7 @@ def replay(inputs: Inputs, name: str, batches: int = 3) -> DataFrame:
     """
     spark, rows, folder = inputs.spark, inputs[name], inputs.path(name)
     if len(rows.inputFiles()) < max(batches, 2):
-        folder = new_folder(spark, "replay")
+        folder = f"{new_folder(spark, 'replay')}/{name}"
         per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
         rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)

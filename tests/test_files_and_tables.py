@@ -12,11 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from monthloom.plans.incidents.ingest import candidates
 from monthloom.session import literal_rows
 from monthloom.sources.csv_files import cut_between_records, land_csv
 from monthloom.sources.filesystem import Location
 from monthloom.sources.inputs import Inputs
 from monthloom.sources.parquet_files import land_parquet
+from monthloom.sources.schemas import INPUT_SCHEMAS
 from monthloom.sources.scratch import shared_folder, temporary_folder
 from monthloom.sources.table import Table
 from tests.brute_force import read_csv_file
@@ -121,6 +123,19 @@ def test_a_csv_catalogue_keeps_leading_zeros(spark, tmp_path):
     assert_rows(catalogue, [("0101", 'Río, "Alto"', 2025, None)])
 
 
+def test_folders_of_downloads_serve_as_listings(spark, tmp_path):
+    for name in ("trip_files/a_2025-02.parquet", "trip_files/a.txt", "incident_files/a_202501.csv"):
+        Path(tmp_path, name).parent.mkdir(exist_ok=True)
+        Path(tmp_path, name).write_bytes(b"content")
+    inputs = Inputs(spark, str(tmp_path))
+    for name in ("trip_files", "incident_files"):
+        assert inputs[name].dtypes == literal_rows(spark, [], INPUT_SCHEMAS[name]).dtypes
+    assert_rows(inputs["trip_files"].select("source_period", "file_bytes"), [(FEB, b"content")])
+    assert_rows(candidates(inputs["incident_files"]).select("source_period"), [[JAN]])
+    with pytest.raises(FileNotFoundError, match="taxi_zones"):
+        inputs["taxi_zones"]
+
+
 def _csv_text(records, ending):
     """Records as the standard library writes them, quoting any line break."""
     lines = []

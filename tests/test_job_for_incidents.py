@@ -74,8 +74,8 @@ def test_coverage_flags_low_totals_and_collapsed_services(spark, make_inputs):
         (months[5], 20_309, 0.923, 0.0, "Atención Médica, Vías", True),
         (months[6], 17_607, 0.8, 0.78, None, True),
     ])
-    unjudged = monthly_coverage(count_by, services, CoverageLimits(min_service_median=50_000))
-    assert_rows(unjudged.select("cobertura_sospechosa"), [[None]] * 6 + [[True]])
+    by_total_alone = monthly_coverage(count_by, services, CoverageLimits(min_service_median=50_000))
+    assert_rows(by_total_alone.select("cobertura_sospechosa"), [[None]] * 6 + [[True]])
 
 
 def test_incidents_outside_the_calendar_or_catalogue_make_the_panel_fall_short(spark, make_inputs):

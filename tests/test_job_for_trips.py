@@ -120,6 +120,25 @@ def test_force_reloads_within_the_range_without_doubling(spark, make_inputs):
     assert warehouse.audit.read().count() == 2
 
 
+def test_a_stored_but_unlogged_load_is_undone_if_the_publisher_goes_back(spark, make_inputs):
+    def listing(version):
+        return [trip_file(JAN, [trip(vendorid=version)], etag=f"v{version}")]
+
+    history = {
+        "trips_raw": [trip(vendorid=1)],
+        "trip_load_audit": [("2025-01.parquet", JAN, "v1", 1, "first", EARLY, "LOADED")],
+    }
+    inputs = make_inputs(trip_files=listing(2), **history)
+    warehouse = TripWarehouse(spark).start_from(inputs)
+    with pytest.raises(Interrupted), interrupted_before(warehouse.audit):
+        ingest.ingest(inputs["trip_files"], warehouse)
+
+    ingest.ingest(make_inputs(trip_files=listing(1))["trip_files"], warehouse)
+    assert_rows(warehouse.raw.read().select("vendorid"), [[1]])
+    logged = warehouse.audit.read().orderBy("loaded_at").collect()
+    assert [row.etag for row in logged] == ["v1", "v2", "v1"]
+
+
 def test_a_range_without_any_published_file_fails(spark, make_inputs):
     inputs = make_inputs(trip_files=[trip_file(JAN, http_status=403), trip_file(MAR)])
     warehouse = TripWarehouse(spark).start_from(inputs)

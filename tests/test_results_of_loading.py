@@ -73,6 +73,40 @@ def test_trips_ingest(result, data_dir):
     assert_rows(result, expected)
 
 
+def _changes(before, after, columns):
+    """Rows before, after, kept, added and removed. Values compare as in SQL grouping."""
+
+    def contents(rows):
+        values = ([row[column] for column in columns] for row in rows)
+        return Counter(str([v + 0.0 if isinstance(v, float) else v for v in row]) for row in values)
+
+    old, new = contents(before), contents(after)
+    return old.total(), new.total(), (old & new).total(), (new - old).total(), (old - new).total()
+
+
+@runs("trips_ingest_preview")
+def test_trips_ingest_preview(result, data_dir):
+    before, (after, loaded) = stored(data_dir, "trips_raw"), brute_force.load_trips(data_dir)
+    expected = []
+    for name in loaded:
+        versions = ([row for row in rows if _name(row) == name] for rows in (before, after))
+        expected.append((name, *_changes(*versions, TRIP_SOURCE_COLUMNS)))
+    assert_rows(result.drop_columns("source_period"), expected)
+
+
+@runs("incidents_backfill_preview")
+def test_incidents_backfill_preview(result, data_dir):
+    after, loaded = brute_force.load_incidents(data_dir)
+    before, expected = stored(data_dir, "incidents_raw"), []
+    for month in loaded:
+        versions = (
+            [row for row in rows if (row["_dataset_id"], row["_source_period"]) == month]
+            for rows in (before, after)
+        )
+        expected.append((*month, *_changes(*versions, INCIDENT_SOURCE_COLUMNS)))
+    assert_rows(result, expected)
+
+
 @runs("trips_ingest_restart")
 def test_trips_ingest_restart(result, data_dir):
     raw, versions = brute_force.load_trips(data_dir)
