@@ -147,31 +147,26 @@ def _demand_inputs(
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files that have arrived since its last run."""
-    writers = _stream_writers(spark, args)
-    if not args.follow:
-        drain(*writers)
-        return
-    for writer in writers:
-        writer.start()
-    spark.streams.awaitAnyTermination()
+    writer = _stream_writer(spark, args)
+    if args.follow:
+        writer.start().awaitTermination()
+    else:
+        drain(writer)
 
 
-def _stream_writers(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
+def _stream_writer(spark: SparkSession, args: Namespace) -> DataStreamWriter:
     inputs, warehouse = Inputs(spark, args.inputs), StreamWarehouse(spark, args.warehouse)
     rows = watch(spark, STREAM_INPUTS[args.job], args.arrivals, args.files_per_batch)
     if args.job == "trips-silver":
-        return [trip_streams.clean_trips(rows, TripCleaner.from_inputs(inputs), warehouse)]
+        return trip_streams.clean_trips(rows, TripCleaner.from_inputs(inputs), warehouse)
     if args.job == "zone-windows":
-        return [trip_streams.count_zone_windows(rows, warehouse)]
+        return trip_streams.count_zone_windows(rows, warehouse)
     if args.job == "incident-files":
-        return [incident_streams.load_files(rows, warehouse, args.months)]
+        return incident_streams.load_files(rows, warehouse, args.months)
     services = inputs["incident_services"]
-    if args.job == "spike-alerts":
-        return [incident_streams.alert_on_spikes(rows, services, warehouse, args.limits)]
-    return [
-        incident_streams.count_daily(rows, services, warehouse),
-        incident_streams.quarantine_incidents(rows, services, warehouse),
-    ]
+    if args.job == "daily-counts":
+        return incident_streams.count_daily(rows, services, warehouse)
+    return incident_streams.alert_on_spikes(rows, services, warehouse, args.limits)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -75,24 +75,15 @@ def distinct_periods(rows: DataFrame, column: str) -> set[date]:
     return {period for (period,) in rows.select(column).distinct().collect()}
 
 
-def replace_groups(
-    table: Table,
-    rows: DataFrame,
-    groups: DataFrame,
-    cluster_by: str | None = None,
-    **properties: Any,
-) -> None:
+def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, **properties: Any) -> None:
     """In one step, remove the stored rows that match a row of ``groups`` and add ``rows``.
 
     ``groups`` holds key columns of the table, its period among them. A group may be replaced by
-    no rows. Only the periods named in ``groups`` are read and rewritten. Rows that come from a
-    shuffle mix all periods in every task; ``cluster_by`` a date column keeps their files few.
+    no rows. Only the periods named in ``groups`` are read and rewritten.
     """
     periods = distinct_periods(groups, table.period_column)
     if table.exists():
         stored = table.read(periods)
         others = stored.join(broadcast_if_small(groups), groups.columns, "left_anti")
         rows = rows.unionByName(others, allowMissingColumns=True)
-    if cluster_by:
-        rows = rows.repartitionByRange(cluster_by)
     table.replace_periods(rows, periods, **properties)

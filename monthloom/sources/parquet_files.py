@@ -35,6 +35,8 @@ _READ_AS = {
     **dict.fromkeys(["string", "large_string"], "string"),
     **dict.fromkeys(["timestamp[ms]", "timestamp[us]"], "timestamp_ntz"),
 }
+# Compression and encodings that Arrow reads and Spark doesn't.
+_FOREIGN_STORAGE = {"BROTLI", "BYTE_STREAM_SPLIT"}
 _UNREADABLE = (pa.ArrowException, OSError, ValueError)
 
 
@@ -90,7 +92,7 @@ def land_parquet(files: DataFrame, declared: Mapping[str, str], folder: str) ->
     def land(name: str, content: pa.Buffer) -> Iterator[dict]:
         try:
             file = _open_verified(content)
-            stored = _directly_readable(file.schema_arrow, declared)
+            stored = _directly_readable(file, declared)
             if stored is None:
                 content, stored = _rewrite_plainly(file, declared)
         except _UNREADABLE:
@@ -138,16 +140,24 @@ def _declared_positions(schema: pa.Schema, declared: Mapping[str, str]) -> list[
 
 
 def _directly_readable(
-    schema: pa.Schema, declared: Mapping[str, str]
+    file: pq.ParquetFile, declared: Mapping[str, str]
 ) -> list[_StoredColumn] | None:
-    """The file's declared columns, unless Spark can't tell them apart or read their types."""
+    """The file's declared columns, unless Spark can't tell them apart or decode them."""
+    schema = file.schema_arrow
     fields = [schema.field(position) for position in _declared_positions(schema, declared)]
     ambiguous = len({field.name.lower() for field in fields}) < len(fields)
-    if ambiguous or any(str(field.type) not in _READ_AS for field in fields):
+    foreign_type = any(str(field.type) not in _READ_AS for field in fields)
+    if ambiguous or foreign_type or not _FOREIGN_STORAGE.isdisjoint(_storage_methods(file)):
         return None
     return [_StoredColumn(f.name.lower(), f.name, _READ_AS[str(f.type)]) for f in fields]
 
 
+def _storage_methods(file: pq.ParquetFile) -> Iterator[str]:
+    for group in map(file.metadata.row_group, range(file.num_row_groups)):
+        for chunk in map(group.column, range(group.num_columns)):
+            yield from (chunk.compression, *chunk.encodings)
+
+
 def _rewrite_plainly(
     file: pq.ParquetFile, declared: Mapping[str, str]
 ) -> tuple[pa.Buffer, list[_StoredColumn]]:

@@ -1,4 +1,6 @@
 """Structured Streaming forms of the jobs, for sources that deliver rows as they happen.
 
-No job uses a watermark: sources correct months long past, and a late row must still count.
+Sources correct months long past, and a late row must still count. No watermark can be set, so
+Spark's state store would grow without end and merely mirror the result. Each job therefore uses
+its result table as its state, and a batch reads only the months that it touches.
 """

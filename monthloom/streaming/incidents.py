@@ -13,7 +13,7 @@ from monthloom.plans.incidents import cleaning, ingest
 from monthloom.plans.incidents.ingest import DATASET_MONTH
 from monthloom.sources.csv_files import land_csv
 from monthloom.sources.scratch import materialize, temporary_folder
-from monthloom.streaming.sinks import append_once, has_batch, to_table, upsert
+from monthloom.streaming.sinks import append_once, to_table, upsert_counts_once
 from monthloom.streaming.warehouse import StreamWarehouse
 
 BASELINE_DAYS = 28
@@ -39,8 +39,6 @@ def load_files(
     log = warehouse.incident_file_log
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(log, batch_id):
-            return
         with temporary_folder(warehouse.spark, "incident-stream") as folder:
             landed = land_csv(ingest.fetched_csv_files(batch), f"{folder}/landed")
             offered = ingest.candidates(batch, months).join(landed.files, "resource_id", "left")
@@ -71,23 +69,17 @@ def held_versions(warehouse: StreamWarehouse) -> DataFrame:
 def count_daily(
     raw: DataFrame, services: DataFrame, warehouse: StreamWarehouse
 ) -> DataStreamWriter:
-    """Keep the valid incidents per canton, day and service."""
-    table, keys = warehouse.daily_counts, ["canton_codigo", "fecha", "servicio_id"]
-    counts = cleaning.counts_from_silver(cleaning.silver(raw, services))(*keys)
-    return to_table(counts, table, lambda changed, _: upsert(table, changed, keys, "fecha"))
+    """Keep the valid incidents per canton, day and service, and quarantine the rejected rows."""
+    table, keys = warehouse.daily_counts, ["canton_codigo", "servicio_id"]
 
-
-def quarantine_incidents(
-    raw: DataFrame, services: DataFrame, warehouse: StreamWarehouse
-) -> DataStreamWriter:
-    """Append each rejected row, with its reason, to the quarantine table."""
-    table = warehouse.incidents_quarantine
-
-    def write(rejected: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rejected = cleaning.quarantine(batch, services)
         stamped = rejected.withColumn("silver_processed_at", F.current_timestamp())
-        append_once(table, stamped, batch_id)
+        append_once(warehouse.incidents_quarantine, stamped, batch_id)
+        counts = cleaning.counts_from_raw(batch, services)("canton_codigo", "fecha", "servicio_id")
+        upsert_counts_once(table, counts, "fecha", keys, batch_id)
 
-    return to_table(cleaning.quarantine(raw, services), table, write)
+    return to_table(raw, table, write)
 
 
 def alert_on_spikes(
@@ -98,14 +90,14 @@ def alert_on_spikes(
     After each batch the alerts are derived anew from the stored daily totals, whose size depends
     on the number of cantons and days and not on the number of incidents.
     """
-    totals, keys = warehouse.daily_totals, ["canton_codigo", "fecha"]
+    totals, alerts = warehouse.daily_totals, warehouse.spike_alerts
 
-    def write(changed: DataFrame, _: int) -> None:
-        upsert(totals, changed, keys, "fecha")
-        warehouse.spike_alerts.overwrite(spikes(totals.read(), rule))
+    def write(valid: DataFrame, batch_id: int) -> None:
+        counts = valid.groupBy(*valid.columns).agg(F.expr("count(*) AS n_emergencias"))
+        upsert_counts_once(totals, counts, "fecha", ["canton_codigo"], batch_id)
+        alerts.overwrite(spikes(totals.read(), rule), last_batch=batch_id)
 
-    counts = cleaning.counts_from_silver(cleaning.silver(raw, services))(*keys)
-    return to_table(counts, totals, write)
+    return to_table(cleaning.silver(raw, services).select("canton_codigo", "fecha"), alerts, write)
 
 
 def spikes(totals: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:

@@ -51,10 +51,7 @@ def incidents_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Valid incidents per canton, day and service; rejected rows go to a quarantine table."""
     inputs, warehouse = Inputs(spark, data_dir), StreamWarehouse(spark)
     raw, services = replay(inputs, "incidents_raw"), inputs["incident_services"]
-    drain(
-        incidents.count_daily(raw, services, warehouse),
-        incidents.quarantine_incidents(raw, services, warehouse),
-    )
+    drain(incidents.count_daily(raw, services, warehouse))
     return warehouse.daily_counts.read().drop("month")
 
 

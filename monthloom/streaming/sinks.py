@@ -1,7 +1,7 @@
 """Writing micro-batches to stored tables exactly once.
 
-After a stop, Spark offers the unfinished batch again under the same id. Upserts are simply
-repeated; appends note the id in the table, in the same step as the rows, and are skipped.
+After a stop, Spark offers the unfinished batch again under the same id. Every table notes the id
+of its last batch in the step that stores the rows, and skips a batch that it already has.
 """
 
 from __future__ import annotations
@@ -12,48 +12,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from monthloom.operators.incremental import replace_groups
+from monthloom.operators.counts import add_up
+from monthloom.operators.incremental import distinct_periods
+from monthloom.sources.scratch import materialize, temporary_folder
 from monthloom.sources.table import Draft, Table
 
 
 def to_table(
     stream: DataFrame, table: Table, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to ``write``.
+    """A writer that hands each batch to ``write``, whose last step must store it in ``table``.
 
-    Its checkpoint lies in the folder of ``table``, so the two can only be moved or lost together.
+    The checkpoint lies in that table's folder, so the two can only be moved or lost together.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
-    return writer.option("checkpointLocation", f"{table.folder}/stream")
 
+    def write_if_new(batch: DataFrame, batch_id: int) -> None:
+        if not _has_batch(table, batch_id):
+            write(batch, batch_id)
 
-def drain(*writers: DataStreamWriter) -> None:
-    """Run the writers side by side until they have processed all that is available now."""
-    queries = []
-    try:
-        queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    writer = stream.writeStream.foreachBatch(write_if_new)
+    return writer.option("checkpointLocation", f"{table.folder}/stream")
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether ``append_once`` has already stored this batch."""
-    return table.properties().get("last_batch", -1) >= batch_id
+def drain(writer: DataStreamWriter) -> None:
+    """Run a writer until it has processed all that is available now."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def append_once(table: Table, rows: DataFrame | Draft, batch_id: int) -> None:
     """Append a batch's rows unless an earlier attempt did."""
-    if not has_batch(table, batch_id):
+    if not _has_batch(table, batch_id):
         table.append(rows, last_batch=batch_id)
 
 
-def upsert(table: Table, changed: DataFrame, keys: Sequence[str], day: str) -> None:
-    """Insert or replace rows by key, rewriting only the months in which their ``day`` lies."""
-    changed = changed.withColumn(table.period_column, F.trunc(day, "month")).persist()
-    try:
-        replace_groups(table, changed, changed.select(table.period_column, *keys), cluster_by=day)
-    finally:
-        changed.unpersist()
+def upsert_counts_once(
+    table: Table, counts: DataFrame, time: str, keys: Sequence[str], batch_id: int
+) -> None:
+    """Add a batch's counts by ``time`` and ``keys`` to the stored ones, inserting new groups.
+
+    Only the months of the batch's times are read and rewritten. Merging them in ranges of time
+    also leaves their files few and sorted.
+    """
+    if _has_batch(table, batch_id):
+        return
+    month = table.period_column
+    with temporary_folder(table.spark, "batch-counts") as folder:
+        rows = materialize(counts.withColumn(month, F.trunc(time, "month")), f"{folder}/rows")
+        months = distinct_periods(rows, month)
+        if table.exists():
+            rows = rows.unionByName(table.read(months))
+        merged = add_up([month, time, *keys], rows.repartitionByRange(time, *keys))
+        clustered = merged.sortWithinPartitions(month, time).select(rows.columns)
+        table.replace_periods(clustered, months, last_batch=batch_id)
+
+
+def _has_batch(table: Table, batch_id: int) -> bool:
+    return table.properties().get("last_batch", -1) >= batch_id

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from monthloom.operators.incremental import distinct_periods
 from monthloom.plans.trips.cleaning import DUPLICATE, ZONES, TripCleaner
 from monthloom.plans.trips.job import split_classified
-from monthloom.streaming.sinks import append_once, has_batch, to_table, upsert
+from monthloom.streaming.sinks import append_once, to_table, upsert_counts_once
 from monthloom.streaming.warehouse import StreamWarehouse
 
 
@@ -19,13 +19,11 @@ def clean_trips(
     """Append each arriving trip to silver or, with its reason, to quarantine.
 
     Silver itself remembers which trips have been seen: a batch is checked against the keys of the
-    months it touches. Copies are thus caught however late, with no state that grows without end.
+    months it touches, so copies are caught however late they come.
     """
     silver, quarantine = warehouse.trips_silver, warehouse.trips_quarantine
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(silver, batch_id):
-            return
         classified = cleaner.classify(batch)
         if silver.exists():
             earlier = silver.read(distinct_periods(batch, "_source_period"))
@@ -55,20 +53,22 @@ def count_zone_windows(
 ) -> DataStreamWriter:
     """Keep the pickups per zone in sliding windows of local time.
 
-    Reversals and misdated rows don't count. The state is one number per zone and window,
-    whatever the number of trips.
+    Reversals and misdated rows don't count.
     """
-    counts = (
+    table = warehouse.zone_windows
+    pickups = (
         raw.where("trunc(tpep_pickup_datetime, 'month') = _source_period")
         .where("(total_amount < 0) IS NOT TRUE")
-        .groupBy(
-            F.expr(f"coalesce(pulocationid, {ZONES.unknown_member}) AS location_id"),
-            F.window("tpep_pickup_datetime", length, slide),
-        )
-        .agg(F.expr("count(*) AS n_trips"))
+        .withColumn("window", F.window("tpep_pickup_datetime", length, slide))
         .selectExpr(
-            "location_id", "window.start AS window_start", "window.end AS window_end", "n_trips"
+            f"coalesce(pulocationid, {ZONES.unknown_member}) AS location_id",
+            "window.start AS window_start",
+            "window.end AS window_end",
         )
     )
-    table, keys = warehouse.zone_windows, ["location_id", "window_start"]
-    return to_table(counts, table, lambda changed, _: upsert(table, changed, keys, "window_start"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n_trips"))
+        upsert_counts_once(table, counts, "window_start", ["location_id", "window_end"], batch_id)
+
+    return to_table(pickups, table, write)

@@ -53,6 +53,12 @@ _PICKUPS = [
     datetime(2025, 2, 1), datetime(2025, 2, 14, 17, 30),
 ]
 _SECONDS = [0, 0.2, -0.2, 59, 600, 601, 1800, 7200, 86400, 86400.5, 86401, -3600]
+_STORAGE_OPTIONS = [
+    {"compression": "brotli"},
+    {"compression": "lz4", "data_page_version": "2.0"},
+    {"use_dictionary": False, "use_byte_stream_split": ["total_amount"]},
+    {"use_deprecated_int96_timestamps": True},
+]
 
 _LONG_LABEL = "AVISO MUY LARGO " * 50 + "FIN"
 _INCIDENT_ODDITIES = {
@@ -182,6 +188,7 @@ def _trip_files() -> list[dict]:
         "fare_amount": [3, 4],
         "tpep_pickup_datetime": pickups[:2].cast(pa.timestamp("ms")),
         "a.b `c`": [[1], [2]],
+        "exported_at": pickups[:2].cast(pa.timestamp("ns")),
     })
     whole = parquet_bytes(plain, row_group_size=2)
     return [
@@ -196,6 +203,10 @@ def _trip_files() -> list[dict]:
         trip_file(date(2026, 9, 1), [trip()]),
         trip_file(MAY, source_file="stray.parquet", file_bytes=parquet_bytes(drifted)),
         trip_file(MAY, source_file="_año 100%*.pq", file_bytes=parquet_bytes(narrow)),
+        *(
+            trip_file(MAY, source_file=f"stored-{n}", file_bytes=parquet_bytes(plain, **options))
+            for n, options in enumerate(_STORAGE_OPTIONS)
+        ),
         trip_file(MAY, source_file="torn.parquet", file_bytes=whole[:8] + bytes(200) + whole[208:]),
         trip_file(MAY, source_file="alien.parquet", file_bytes=parquet_bytes(pa.table({"x": [1]}))),
     ]

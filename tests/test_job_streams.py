@@ -85,14 +85,22 @@ def test_only_a_newer_complete_file_replaces_a_month(arrive, warehouse):
     ])
 
 
+def test_daily_counts_and_quarantine_take_a_stopped_batch_once(arrive, warehouse, make_inputs):
+    raw = arrive("incidents_raw", incident(JAN), incident(JAN), incident(JAN, fecha="?"))
+    writer = incidents.count_daily(raw, make_inputs()["incident_services"], warehouse)
+    _drain_with_a_stop(writer, warehouse.daily_counts)
+    assert_rows(warehouse.daily_counts.read().drop("month"), [("0101", JAN, 1, 2)])
+    assert warehouse.incidents_quarantine.read().count() == 1
+
+
 def test_late_rows_raise_and_withdraw_alerts(arrive, warehouse, make_inputs):
     services, spike = make_inputs()["incident_services"], date(2025, 3, 10)
+    rule = SpikeRule(min_count=3, factor=28)
 
     def alerts_after(day, n_incidents):
         raw = arrive("incidents_raw", *(incident(day) for _ in range(n_incidents)))
-        drain(
-            incidents.alert_on_spikes(raw, services, warehouse, SpikeRule(min_count=3, factor=28))
-        )
+        writer = incidents.alert_on_spikes(raw, services, warehouse, rule)
+        _drain_with_a_stop(writer, warehouse.spike_alerts)
         return warehouse.spike_alerts.read().drop("canton_codigo")
 
     assert_rows(alerts_after(spike, 3), [])
