@@ -71,7 +71,8 @@ def holiday_effect(volumes: DataFrame, days: DataFrame, coverage: DataFrame) ->
         .join(coverage.selectExpr("source_period AS inicio_mes"), "inicio_mes", "left_semi")
         .selectExpr("fecha", kind)
     )
-    kinds = volumes.join(usable, "fecha").groupBy("canton_codigo", "day_kind").agg(
+    # One row per day of the calendar, so this side is small whatever the number of incidents.
+    kinds = volumes.join(F.broadcast(usable), "fecha").groupBy("canton_codigo", "day_kind").agg(
         F.expr("count(*) AS n_days"),
         F.expr("sum(n_emergencias) AS n_emergencias"),
         F.expr("sum(n_emergencias) / count(*) AS daily_mean"),

@@ -32,18 +32,23 @@ CODE_COLUMNS = {
     "dolocationid": ZONES,
 }
 
+AMOUNTS = (
+    "fare_amount", "extra_amount", "mta_tax_amount", "tip_amount", "tolls_amount",
+    "improvement_surcharge_amount", "congestion_surcharge_amount", "airport_fee_amount",
+    "cbd_congestion_fee_amount", "total_amount",
+)
 # The source has no trip id: rows that agree in all of these are the same trip.
 ATTRIBUTES = (
     "pickup_datetime", "dropoff_datetime", "vendor_id", "passenger_count", "trip_distance_miles",
     "rate_code_id", "is_store_and_forward", "pickup_location_id", "dropoff_location_id",
-    "payment_type_id", "fare_amount", "extra_amount", "mta_tax_amount", "tip_amount",
-    "tolls_amount", "improvement_surcharge_amount", "congestion_surcharge_amount",
-    "airport_fee_amount", "cbd_congestion_fee_amount", "total_amount", "request_source",
+    "payment_type_id", *AMOUNTS, "request_source",
 )
 LINEAGE = ("source_file", "source_period", "bronze_loaded_at")
 SILVER_COLUMNS = (
     "trip_key", "vendor_id", "pickup_datetime", "dropoff_datetime", "trip_duration_minutes",
-    *ATTRIBUTES[3:], *LINEAGE,
+    "passenger_count", "trip_distance_miles", "rate_code_id", "is_store_and_forward",
+    "pickup_location_id", "dropoff_location_id", "payment_type_id", *AMOUNTS, "request_source",
+    *LINEAGE,
 )
 QUARANTINE_COLUMNS = (
     "trip_key", "rejection_reason", "vendor_id", "pickup_datetime", "dropoff_datetime",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from monthloom.functions.dates import date_key
 from monthloom.operators.calendar import DaySpan, calendar
-from monthloom.plans.trips.cleaning import PAYMENTS, RATES, VENDORS
+from monthloom.plans.trips.cleaning import AMOUNTS, PAYMENTS, RATES, VENDORS
 
 CALENDAR = DaySpan(date(2024, 12, 1), date(2027, 12, 31))
 
@@ -23,10 +23,7 @@ FACT_COLUMNS = (
     "trip_key", "pickup_date_key", "dropoff_date_key", "pickup_hour_key", "pickup_location_id",
     "dropoff_location_id", "vendor_id", "payment_type_id", "rate_code_id", "pickup_datetime",
     "dropoff_datetime", "is_store_and_forward", "request_source", "source_period",
-    "passenger_count", "trip_distance_miles", "trip_duration_minutes", "fare_amount",
-    "extra_amount", "mta_tax_amount", "tip_amount", "tolls_amount",
-    "improvement_surcharge_amount", "congestion_surcharge_amount", "airport_fee_amount",
-    "cbd_congestion_fee_amount", "total_amount",
+    "passenger_count", "trip_distance_miles", "trip_duration_minutes", *AMOUNTS,
 )
 
 
@@ -79,8 +76,8 @@ def dim_location(zones: DataFrame) -> DataFrame:
 def dim_trip_codes(codes: DataFrame) -> DataFrame:
     """The vendor, rate and payment codes with their flags; a flag is null for other code types."""
     unknown = " OR ".join(
-        f"code_type = '{codes.code_type}' AND code_id = {codes.unknown_member}"
-        for codes in (VENDORS, RATES, PAYMENTS)
+        f"(code_type = '{code_list.code_type}' AND code_id = {code_list.unknown_member})"
+        for code_list in (VENDORS, RATES, PAYMENTS)
     )
     return codes.selectExpr(
         "code_type",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from decimal import Decimal
@@ -51,12 +52,12 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """The rows must be equal as multisets; floating-point numbers may differ in the last digits."""
-    found = sorted(tuples(actual), key=_sort_key)
-    wanted = sorted(map(tuple, expected), key=_sort_key)
-    for one, other in zip(found, wanted):
-        if one != other:
-            assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
-    assert len(found) == len(wanted)
+    found, wanted = Counter(tuples(actual)), Counter(map(tuple, expected))
+    surplus = sorted((found - wanted).elements(), key=_sort_key)
+    missing = sorted((wanted - found).elements(), key=_sort_key)
+    assert len(surplus) == len(missing), f"surplus: {surplus[:3]}, missing: {missing[:3]}"
+    for one, other in zip(surplus, missing):
+        assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
