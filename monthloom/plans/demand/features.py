@@ -1,4 +1,4 @@
-"""Model inputs. They use the day's own counts, trailing means, the calendar and fitted profiles.
+"""Model inputs: the day's count and earlier means, the thresholds, and the target day's calendar.
 
 No feature sees a count dated after the row's day, nor the coverage flag, which is itself
 computed from whole months.
@@ -13,13 +13,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthloom.plans.demand.labels import horizon_rows, weekday_statistics, with_label
+from monthloom.plans.demand.labels import horizon_rows, with_label
 from monthloom.plans.incidents.star import holiday_flags
 
-# How many days of the fitted level a trailing mean is blended with, to calm it in quiet cantons.
+# How many days of the long-run level a trailing mean is blended with, to calm it in quiet cantons.
 _PRIOR_DAYS = 28
 
+# How the target day differs from an ordinary Monday.
 _CALENDAR = {
+    **{f"weekday_{number}": f"int(dia_semana = {number})" for number in range(2, 8)},
     "holiday": "int(es_feriado IS TRUE)",
     "eve": "int(es_vispera_feriado IS TRUE)",
     "day_after": "int(es_post_feriado IS TRUE)",
@@ -32,7 +34,8 @@ def _tail_score(mean: str) -> str:
     """SQL for the normal score of a Poisson count with this mean exceeding ``p90``.
 
     This is the Wilson-Hilferty approximation, which holds even for means far below 1. It puts
-    cantons of all sizes on one scale, so that they can share a model.
+    cantons of all sizes on one scale, so that they can share a model. A canton without a
+    threshold is scored as if it had been silent in training.
     """
     needed = "double(floor(coalesce(double(p90), 0)) + 1)"
     return f"3 * sqrt({needed}) * (cbrt(({mean}) / {needed}) - 1 + 1 / (9 * {needed}))"
@@ -44,58 +47,35 @@ def _recent_level(days: int) -> str:
 
 
 HIGH_DEMAND_FEATURES = {
-    "usual_tail": _tail_score("level * weekday_factor"),
-    "month_tail": _tail_score(f"{_recent_level(28)} * weekday_factor"),
-    "week_tail": _tail_score(f"{_recent_level(7)} * weekday_factor"),
+    "usual_tail": _tail_score("level"),
+    "month_tail": _tail_score(_recent_level(28)),
     "quietness": "least(ln(level + 0.001D), 0)",
-    **_CALENDAR,
     # A given relative rise is more standard deviations in a busier canton.
-    **{f"{name}_by_size": f"{value} * sqrt(level)" for name, value in _CALENDAR.items()},
+    **{name: f"{value} * sqrt(level)" for name, value in _CALENDAR.items()},
 }
 
 VOLUME_FEATURES = {
-    "usual": "level * weekday_factor",
-    "last_month": "coalesce(n_media_28d, level) * weekday_factor",
-    "last_week": "coalesce(n_media_7d, level) * weekday_factor",
+    "usual": "level",
+    "last_month": "coalesce(n_media_28d, level)",
+    "last_week": "coalesce(n_media_7d, level)",
     "today": "n_today",
-    **{name: f"{value} * level * weekday_factor" for name, value in _CALENDAR.items()},
+    **{name: f"{value} * level" for name, value in _CALENDAR.items()},
 }
 
 
-def fit_profiles(panel: DataFrame, train_end: date) -> DataFrame:
-    """Per canton and weekday, from training days: threshold, mean level and weekday factor.
-
-    The factor is the whole country's, since most cantons are too quiet to show their own. The
-    windows hold seven rows per canton code.
-    """
-
-    def daily_mean(window: str) -> str:
-        return f"sum(incidents) OVER ({window}) / sum(n_days) OVER ({window})"
-
-    factor = f"try_divide({daily_mean('PARTITION BY dia_semana')}, {daily_mean('')})"
-    return weekday_statistics(panel, train_end).withColumns({
-        "level": F.expr(daily_mean("PARTITION BY canton_codigo")),
-        "weekday_factor": F.expr(f"coalesce({factor}, 1)"),
-    })
-
-
 def examples(
     panel: DataFrame,
-    profiles: DataFrame,
+    thresholds: DataFrame,
     holidays: DataFrame,
     train_end: date,
     features: Mapping[str, str],
 ) -> DataFrame:
-    """Every canton, day and horizon with its split, its targets and its vector of ``features``.
-
-    A canton or weekday that training never saw is treated as silent.
-    """
+    """Every canton, day and horizon with its split, its targets and its vector of ``features``."""
     calendar = holiday_flags(holidays).withColumnRenamed("fecha", "target_date")
     values = ", ".join(f"double({value})" for value in features.values())
     return (
-        with_label(horizon_rows(panel, train_end), profiles)
+        with_label(horizon_rows(panel, train_end), thresholds)
         .join(calendar, "target_date", "left")
-        .fillna({"level": 0, "weekday_factor": 1})
         .select(
             "canton_codigo", "fecha", "horizon", "target_date", "split", "n_today", "n_media_28d",
             "n_target", "p90", "label",

@@ -20,8 +20,8 @@ HORIZONS = HISTORY.leads
 CANTON_WEEKDAY = ["canton_codigo", "dia_semana"]
 
 
-def weekday_statistics(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
-    """Days, incidents and their exact 90th percentile per canton and weekday, in training only.
+def thresholds(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
+    """The exact 90th percentile of daily incidents per canton and weekday, in training only.
 
     A group has one value per week. Interpolating between whole numbers at nine tenths of a whole
     number gives a multiple of 0.1, so the decimal is exact.
@@ -29,23 +29,19 @@ def weekday_statistics(panel: DataFrame, train_end: date = TRAIN_END) -> DataFra
     training = panel.where(f"fecha <= DATE'{train_end}'")
     return training.groupBy("canton_codigo", iso_weekday("fecha").alias("dia_semana")).agg(
         F.expr("count(*) AS n_days"),
-        F.expr("sum(n_emergencias) AS incidents"),
         F.expr("CAST(percentile(n_emergencias, 0.9) AS decimal(20,1)) AS p90"),
     )
 
 
-def thresholds(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
-    """The count ``p90`` above which a canton's demand on a weekday is unusually high."""
-    return weekday_statistics(panel, train_end).drop("incidents")
-
-
 def horizon_rows(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
     """One row per canton, day and horizon: what is known that day, and what follows.
 
-    ``n_target`` is null where ``target_date`` lies beyond the panel, and ``dia_semana`` is the
-    target's weekday. A row that starts in training but ends after it belongs to neither split.
+    ``level`` is the canton's daily mean so far. ``n_target`` is null where ``target_date`` lies
+    beyond the panel, and ``dia_semana`` is the target's weekday. A row that starts in training
+    but ends after it belongs to neither split.
     """
-    counts = panel.select("canton_codigo", "fecha", "n_emergencias")
+    level = "avg(n_emergencias) OVER (PARTITION BY canton_codigo ORDER BY fecha) AS level"
+    counts = panel.selectExpr("canton_codigo", "fecha", "n_emergencias", level)
     targets = ", ".join(f"{days}, {HISTORY.lead_name.format(days)}" for days in HORIZONS)
     split = f"""
         CASE WHEN target_date <= DATE'{train_end}' THEN 'train'
@@ -54,7 +50,7 @@ def horizon_rows(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
         with_history(counts, "canton_codigo", "fecha", "n_emergencias", HISTORY)
         .selectExpr(
             "canton_codigo", "fecha", "n_emergencias AS n_today", "n_media_7d", "n_media_28d",
-            f"stack({len(HORIZONS)}, {targets}) AS (horizon, n_target)",
+            "level", f"stack({len(HORIZONS)}, {targets}) AS (horizon, n_target)",
         )
         .withColumn("target_date", F.date_add("fecha", "horizon"))
         .withColumns({"dia_semana": iso_weekday("target_date"), "split": F.expr(split)})

@@ -16,15 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthloom.operators.calendar import DaySpan
-from monthloom.plans.demand import metrics
-from monthloom.plans.demand.features import (
-    HIGH_DEMAND_FEATURES,
-    VOLUME_FEATURES,
-    examples,
-    fit_profiles,
-)
+from monthloom.plans.demand import labels, metrics
+from monthloom.plans.demand.features import HIGH_DEMAND_FEATURES, VOLUME_FEATURES, examples
 from monthloom.plans.demand.labels import HORIZONS, TRAIN_END
-from monthloom.plans.incidents.panel import HISTORY
 from monthloom.session import run_together
 from monthloom.sources.scratch import checkpoint, materialize
 from monthloom.sources.table import Table
@@ -60,13 +54,13 @@ class HighDemandModel:
     """
 
     train_end: date
-    profiles: DataFrame
+    thresholds: DataFrame
     base_rates: Mapping[int, float]
     regressions: Mapping[int, LogisticRegressionModel]
 
     @classmethod
-    def fit(cls, rows: DataFrame, profiles: DataFrame, train_end: date) -> HighDemandModel:
-        """Learn from the training split of ``rows``, the examples built with ``profiles``."""
+    def fit(cls, rows: DataFrame, thresholds: DataFrame, train_end: date) -> HighDemandModel:
+        """Learn from the training split of ``rows``, the examples built with ``thresholds``."""
         train = rows.where("split = 'train' AND label IS NOT NULL")
         seen = dict(train.groupBy("horizon").avg("label").collect())
         learnable = [horizon for horizon, rate in seen.items() if 0 < rate < 1]
@@ -77,7 +71,7 @@ class HighDemandModel:
 
         fitted = run_together(rows.sparkSession, *(partial(fit_one, h) for h in learnable))
         base_rates = dict.fromkeys(HORIZONS, UNINFORMED_RATE) | seen
-        return cls(train_end, profiles, base_rates, dict(zip(learnable, fitted)))
+        return cls(train_end, thresholds, base_rates, dict(zip(learnable, fitted)))
 
     def save(self, warehouse: DemandWarehouse) -> None:
         """Write the regressions to a new folder, then switch to them with the thresholds."""
@@ -88,7 +82,7 @@ class HighDemandModel:
         )
         run_together(warehouse.spark, *saves)
         warehouse.thresholds.overwrite(
-            self.profiles,
+            self.thresholds,
             train_end=str(self.train_end),
             features=list(HIGH_DEMAND_FEATURES),
             base_rates=self.base_rates,
@@ -128,9 +122,9 @@ def train_classifier(
     panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehouse, train_end: date = TRAIN_END
 ) -> DataFrame:
     """Fit and save thresholds and models, log their quality, and return the scored test rows."""
-    profiles = materialize(fit_profiles(panel, train_end))
-    rows = checkpoint(examples(panel, profiles, holidays, train_end, HIGH_DEMAND_FEATURES))
-    model = HighDemandModel.fit(rows, profiles, train_end)
+    thresholds = materialize(labels.thresholds(panel, train_end))
+    rows = checkpoint(examples(panel, thresholds, holidays, train_end, HIGH_DEMAND_FEATURES))
+    model = HighDemandModel.fit(rows, thresholds, train_end)
     scored = model.predict(rows.where("split = 'test' AND label IS NOT NULL"))
     run_together(
         warehouse.spark,
@@ -143,15 +137,13 @@ def train_classifier(
 def score_latest(panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehouse) -> DataFrame:
     """Rank cantons by their risk as of the panel's last day, replacing that day's stored scores.
 
-    Uses the saved model, training one first if there is none. Only the days that the trailing
-    means reach are read.
+    Uses the saved model, training one first if there is none.
     """
     if not warehouse.thresholds.exists():
         train_classifier(panel, holidays, warehouse)
     model = HighDemandModel.load(warehouse)
     today = DaySpan.of(panel, "fecha").last
-    recent = panel.where(f"fecha >= date_sub(DATE'{today}', {max(HISTORY.means)})")
-    rows = examples(recent, model.profiles, holidays, model.train_end, HIGH_DEMAND_FEATURES)
+    rows = examples(panel, model.thresholds, holidays, model.train_end, HIGH_DEMAND_FEATURES)
     riskiest_first = "PARTITION BY horizon ORDER BY probability DESC, canton_codigo"
     scores = model.predict(checkpoint(rows.where(f"fecha = DATE'{today}'"))).selectExpr(
         "canton_codigo", "horizon", "fecha", "target_date", "p90", "probability",
@@ -168,8 +160,8 @@ def forecast_volumes(
 
     A horizon without training rows is answered with the last four weeks' mean.
     """
-    profiles = materialize(fit_profiles(panel, train_end))
-    rows = checkpoint(examples(panel, profiles, holidays, train_end, VOLUME_FEATURES))
+    thresholds = labels.thresholds(panel, train_end)
+    rows = checkpoint(examples(panel, thresholds, holidays, train_end, VOLUME_FEATURES))
 
     def forecast(horizon: int) -> DataFrame:
         known = rows.where(f"horizon = {horizon} AND n_target IS NOT NULL")

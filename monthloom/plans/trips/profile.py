@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthloom.functions.dates import seconds_between
@@ -89,15 +89,19 @@ def unknown_codes(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(typed: DataFrame) -> DataFrame:
-    """The trips delivered more than once, and across how many files, periods and loads."""
-    deliveries = typed.groupBy(*typed.columns).agg(F.expr("count(*) AS copies"))
-    groups = deliveries.groupBy(*ATTRIBUTES).agg(
-        F.expr("sum(copies) AS copies"),
-        F.expr("bigint(size(collect_set(source_file))) AS n_files"),
-        F.expr("bigint(size(collect_set(source_period))) AS n_periods"),
-        F.expr("bigint(size(collect_set(bronze_loaded_at))) AS n_loads"),
+    """The trips delivered more than once, and across how many files, periods and loads.
+
+    Identical rows are counted first, and single trips dropped before the three distinct counts.
+    """
+    deliveries = typed.groupBy(*typed.columns).count()
+    copies = F.sum("count").over(Window.partitionBy(*ATTRIBUTES))
+    repeated = deliveries.withColumn("copies", copies).where("copies > 1")
+    groups = repeated.groupBy(*ATTRIBUTES, "copies").agg(
+        F.expr("count(DISTINCT source_file) AS n_files"),
+        F.expr("count(DISTINCT source_period) AS n_periods"),
+        F.expr("count(DISTINCT bronze_loaded_at) AS n_loads"),
     )
-    return with_trip_key(groups.where("copies > 1")).select(
+    return with_trip_key(groups).select(
         "trip_key", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
         "dropoff_location_id", "total_amount", "copies", "n_files", "n_periods", "n_loads",
     )

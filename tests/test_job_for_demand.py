@@ -5,13 +5,8 @@ from datetime import date
 import pytest
 
 from monthloom.plans.demand import metrics, models
-from monthloom.plans.demand.features import (
-    HIGH_DEMAND_FEATURES,
-    VOLUME_FEATURES,
-    examples,
-    fit_profiles,
-)
-from monthloom.plans.demand.labels import TRAIN_END
+from monthloom.plans.demand.features import HIGH_DEMAND_FEATURES, VOLUME_FEATURES, examples
+from monthloom.plans.demand.labels import TRAIN_END, thresholds
 from monthloom.plans.demand.models import DemandWarehouse
 from monthloom.session import literal_rows
 from tests.support import assert_rows, tuples
@@ -35,7 +30,7 @@ def holidays(spark):
 def test_later_counts_change_no_feature_or_threshold(panel, holidays):
     def known_by_mid_july(counts):
         features = HIGH_DEMAND_FEATURES | {f"volume_{k}": v for k, v in VOLUME_FEATURES.items()}
-        rows = examples(counts, fit_profiles(counts, TRAIN_END), holidays, TRAIN_END, features)
+        rows = examples(counts, thresholds(counts, TRAIN_END), holidays, TRAIN_END, features)
         known = rows.where("fecha <= DATE'2025-07-15'").drop("n_target", "label")
         return known.orderBy("canton_codigo", "fecha", "horizon").collect()
 
