@@ -105,7 +105,7 @@ def backfill(
         outcomes = report_outcomes(warehouse.load_report, report)
 
     if strict and outcomes["failed"]:
-        raise LoadError(f"{outcomes['failed']} files of {months} are missing or incomplete")
+        raise LoadError(f"unfetched or incomplete files in {months}: {outcomes['failed']}")
     if strict and (outcomes["not_published"] or not outcomes):
         raise NotPublishedError(f"{months} is not published for every dataset")
     return warehouse.load_report.read()

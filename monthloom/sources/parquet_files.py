@@ -108,7 +108,7 @@ def land_parquet(files: DataFrame, declared: Mapping[str, str], folder: str) ->
     summary = landed.groupBy("layout").agg(F.count("*"), F.min(files.columns[0])).collect()
     for layout, n_files, example in summary:
         if layout is None:
-            logger.warning("%d files are not readable Parquet, among them %s", n_files, example)
+            logger.warning("unreadable Parquet files: %d, the first being %s", n_files, example)
     layouts = sorted(layout for layout, *_ in summary if layout is not None)
     return LandedParquet(landed, layouts, folder, declared)
 

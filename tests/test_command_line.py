@@ -1,4 +1,4 @@
-"""The command line, from an empty warehouse to published scores."""
+"""The command line, starting from an empty warehouse."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -8,7 +8,8 @@ import pytest
 
 from monthloom.cli import main, parse_arguments
 from monthloom.plans.trips.cleaning import TripLimits
-from tests.builders import JAN, incident, resource
+from monthloom.streaming.warehouse import StreamWarehouse
+from tests.builders import JAN, arrow_table, incident, resource, trip, trip_file
 from tests.support import assert_rows
 
 FOLDERS = ["--inputs", "in", "--warehouse", "out"]
@@ -53,3 +54,24 @@ def test_from_published_files_to_a_published_panel(spark, make_inputs, tmp_path)
     assert warned["canton_codigo"].to_pylist() == ["0202"]
     busy = "SELECT canton_codigo, tasa_100k FROM canton_day_panel WHERE n_patrullaje > 0"
     assert_rows(output_of("sql", *warehouse, busy), [("0101", 25.0), ("0202", None)])
+
+
+def test_a_forced_reload_leaves_the_old_folder_to_be_removed(spark, make_inputs, tmp_path, capsys):
+    inputs = make_inputs(trip_files=[trip_file(JAN, [trip()])])
+    load = ["trips-ingest", "--inputs", inputs.folder, "--warehouse", str(tmp_path)]
+    assert main(load, spark) == main([*load, "--force"], spark) == 0
+    capsys.readouterr()
+    assert main(["unused-folders", "--warehouse", str(tmp_path)], spark) == 0
+    tables = [folder.split("/")[-3] for folder in capsys.readouterr().out.split()]
+    assert tables == ["trips_raw", "trip_load_report"]
+
+
+def test_a_stream_takes_each_arrived_file_once(spark, make_inputs, tmp_path):
+    arrivals, warehouse = tmp_path / "arrivals", str(tmp_path / "warehouse")
+    arrivals.mkdir()
+    pq.write_table(arrow_table("incidents_raw", [incident()]), arrivals / "first.parquet")
+    folders = ["--inputs", make_inputs().folder, "--warehouse", warehouse]
+    for _ in range(2):
+        assert main(["stream", "daily-counts", *folders, "--arrivals", str(arrivals)], spark) == 0
+    counts = StreamWarehouse(spark, warehouse).daily_counts.read()
+    assert_rows(counts.select("n_emergencias"), [[1]])
