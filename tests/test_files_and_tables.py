@@ -98,10 +98,10 @@ def test_a_temporary_folder_goes_and_its_parent_stays(spark):
     assert Location(spark, shared_folder(spark)).exists()
 
 
-def _cluster_session(settings):
+def _session_on(master, settings):
     chosen = []
     context = SimpleNamespace(
-        master="yarn",
+        master=master,
         setCheckpointDir=chosen.append,
         getCheckpointDir=lambda: next(iter(chosen), None),
     )
@@ -109,10 +109,14 @@ def _cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    named = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    named = _session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(_cluster_session({}))
+        shared_folder(_session_on("yarn", {}))
+
+
+def test_one_machine_gets_a_folder_of_its_own():
+    assert Path(shared_folder(_session_on("local[2]", {}))).is_dir()
 
 
 def test_a_csv_catalogue_keeps_leading_zeros(spark, tmp_path):
