@@ -38,11 +38,11 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Add a file to this folder. It appears whole or not at all and never replaces another."""
         draft, target = self / f".{name}.{uuid4().hex}", self / name
         with closing(self._files.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if target.exists() or not self._files.rename(draft._path, target._path):
             raise FileExistsError(f"{target.uri} was written by another job")
 
