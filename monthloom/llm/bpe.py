@@ -10,10 +10,9 @@ repeated, keeps other columns unless they have the name of a result, and gives n
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Mapping
 from functools import cached_property
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from itertools import accumulate
 from pathlib import Path
 
@@ -32,7 +31,7 @@ from monthloom.llm.vocabulary import read_ranks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID_BYTES = 4
-_NO_PAIR = -1
+_NO_PART = -1
 
 
 class Codec:
@@ -46,7 +45,16 @@ class Codec:
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
         by_id = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+        ids = range(max(by_id) + 1)
+        self._tokens = pa.array(map(by_id.get, ids), pa.binary())
+        self._byte_ranks = [ranks[bytes([byte])] for byte in range(256)]
+        # Both tables are indexed by id, and end with an empty entry that _NO_PART selects.
+        self._packed = [*(rank.to_bytes(_ID_BYTES, "little") for rank in ids), b""]
+        self._joins: list[dict[int, int]] = [{} for _ in self._packed]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._joins[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Codec:
@@ -57,7 +65,7 @@ class Codec:
         """The ids of a UTF-8 text as little-endian 32-bit integers; bad bytes read as U+FFFD."""
         characters = text.decode(errors="replace")
         if len(text) <= PIECE_BYTES:
-            pre_tokens = self._pattern.findall(characters)
+            pre_tokens = self._pattern.findall(characters, concurrent=False)
         else:
             pre_tokens = (match[0] for match in self._pattern.finditer(characters))
         packed = bytearray()
@@ -91,40 +99,33 @@ class Codec:
     def _pack_pre_token(self, pre_token: str) -> bytes:
         data = pre_token.encode()
         rank = self._ranks.get(data)
-        return rank.to_bytes(_ID_BYTES, "little") if rank >= 0 else self._merge(data)
+        return self._packed[rank] if rank >= 0 else self._merge(data)
 
     def _merge(self, data: bytes) -> bytes:
         """Join the adjacent parts of lowest rank, the leftmost first, until no pair is a token."""
-        rank_of, size = self._ranks.get, len(data)
-        # A part is known by the position of its first byte.
-        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
-        pair_ranks, heap = array("i", [_NO_PAIR]) * size, []
-
-        def offer(start: int) -> None:
-            second = following[start]
-            rank = rank_of(data[start : following[second]]) if second < size else _NO_PAIR
-            pair_ranks[start] = rank
-            if rank != _NO_PAIR:
-                heappush(heap, rank * size + start)
-
-        for start in range(size - 1):
-            offer(start)
+        # A part is known by the position of its first byte. The extra one ends the list both ways.
+        joins, size = self._joins, len(data)
+        parts = [*map(self._byte_ranks.__getitem__, data), _NO_PART]
+        following, preceding = list(range(1, size + 2)), list(range(-1, size))
+        heap = [
+            rank * size + start
+            for start in range(size - 1)
+            if (rank := joins[parts[start]].get(parts[start + 1])) is not None
+        ]
+        heapify(heap)
         while heap:
             rank, start = divmod(heappop(heap), size)
-            if pair_ranks[start] != rank:
-                continue
             absorbed = following[start]
-            pair_ranks[absorbed] = _NO_PAIR
-            following[start] = following[absorbed]
-            preceding[following[start]] = start
-            offer(start)
-            if start:
-                offer(preceding[start])
-        packed, start = bytearray(), 0
-        while start < size:
-            packed += rank_of(data[start : following[start]]).to_bytes(_ID_BYTES, "little")
-            start = following[start]
-        return bytes(packed)
+            if joins[parts[start]].get(parts[absorbed]) != rank:
+                continue
+            parts[start], parts[absorbed] = rank, _NO_PART
+            before, after = preceding[start], following[absorbed]
+            following[start], preceding[after] = after, start
+            if (joined := joins[rank].get(parts[after])) is not None:
+                heappush(heap, joined * size + start)
+            if (joined := joins[parts[before]].get(rank)) is not None:
+                heappush(heap, joined * size + before)
+        return b"".join(map(self._packed.__getitem__, parts))
 
 
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:

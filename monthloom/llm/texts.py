@@ -58,9 +58,12 @@ def pieces(text: bytes) -> Iterator[bytes]:
 
 
 class Memo(dict):
-    """Remembers what ``compute`` gave for short words, and starts afresh when it is full."""
+    """Remembers what ``compute`` gave for short words, in about 100 MB at most.
 
-    CAPACITY = 1 << 19
+    When it is full it forgets the newer half, because frequent words tend to have come first.
+    """
+
+    CAPACITY = 650_000
     LONGEST_WORD = 40
 
     def __init__(self, compute: Callable) -> None:
@@ -71,6 +74,7 @@ class Memo(dict):
         value = self._compute(word)
         if len(word) <= self.LONGEST_WORD:
             if len(self) >= self.CAPACITY:
-                self.clear()
+                for _ in range(self.CAPACITY // 2):
+                    self.popitem()
             self[word] = value
         return value
