@@ -75,8 +75,8 @@ def search(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the ``k`` best rows of each query but the query itself.
 
-    ``queries`` are rows of ``quantize``. Ties go to the smaller id. A query gets fewer rows if there
-    are fewer candidates, and none from an empty index. Scores must fit in 64 bits.
+    ``queries`` are rows of ``quantize``. Ties go to the smaller id. A query gets fewer rows if
+    there are fewer candidates, and none from an empty index. Scores must fit in 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -173,7 +173,8 @@ def _search_tile(blocks: pa.Table, batch: pa.Table, width: int, k: int) -> pa.Ta
         segment = Segment(blocks, width, np.abs(weights.astype(float)).sum(axis=1).max())
         step = max(_BOUNDS_AT_ONCE // len(blocks), 1)
         for start in range(0, len(batch), step):
-            found.append(segment.top(query_ids[start : start + step], weights[start : start + step], k))
+            some = slice(start, start + step)
+            found.append(segment.top(query_ids[some], weights[some], k))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 

@@ -83,10 +83,10 @@ def format_parts(
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text`` in parts of ``turns_per_part`` turn numbers.
 
-    A conversation of any length is thus formatted by many tasks. Returns ``conv_id``, ``part`` (from
-    0), ``parts``, ``segments`` (each a ``text`` and its ``loss`` flag), ``bad_turns`` (positions,
-    from 0, at which the machine allowed no such role) and ``complete`` (the conversation ends in a
-    final state).
+    A conversation of any length is thus formatted by many tasks. Returns ``conv_id``, ``part``
+    (from 0), ``parts``, ``segments`` (each a ``text`` and its ``loss`` flag), ``bad_turns``
+    (positions, from 0, at which the machine allowed no such role) and ``complete`` (the
+    conversation ends in a final state).
 
     Rows are ordered by turn, nulls last, then by role and text; a repeated row is another turn.
     A null text or role is empty, null ids form one conversation, texts may have any length, other

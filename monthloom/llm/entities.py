@@ -41,7 +41,8 @@ GIVEN_NAMES = {
     ("Latin", "male_name"): """
         Ahmed Andreas Andrew Antonio Bob Carlos Charles Daniel David Diego François George Hans
         Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Luis Manuel Matthew Michael
-        Michel Miguel Mohammed Nicolas Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang
+        Michel Miguel Mohammed Nicolas Paul Peter Pierre Richard Robert Stefan Thomas William
+        Wolfgang
     """.split(),
     ("Cyrillic", "female_name"): """
         Анастасия Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия

@@ -39,11 +39,11 @@ class Snapshot:
         return self._read("members")
 
     def groups(self) -> DataFrame:
-        """Each distinct text's ``digest``, ``copies``, ``best`` row and corpus-wide ``class_id``."""
+        """Each distinct text's ``digest``, ``copies``, ``best`` row and lasting ``class_id``."""
         return self._read("groups")
 
     def buckets(self) -> DataFrame:
-        """The ``digest`` of each text first seen here, and as ``class_id`` a document holding it."""
+        """The ``digest`` of each text first seen here, and as ``class_id`` a document with it."""
         return self.groups().where("is_new").select("digest", "class_id")
 
     def filters(self) -> DataFrame:

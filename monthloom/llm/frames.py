@@ -36,7 +36,8 @@ def whole_row() -> Column:
 
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns packed by ``whole_row`` and the ``added`` ones, which replace namesakes."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name: column.alias(name) for name, column in added.items()}
     return rows.select(*columns.values())
 
@@ -99,8 +100,8 @@ def _local_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     rows = total = 0
     for batch in batches:
         sizes = batch["size"].to_numpy().astype(np.int64)
-        ranks, offsets = rows + np.arange(len(sizes)), total + np.cumsum(sizes) - sizes
-        yield batch.append_column("rank", pa.array(ranks)).append_column("offset", pa.array(offsets))
+        ranked = batch.append_column("rank", pa.array(rows + np.arange(len(sizes))))
+        yield ranked.append_column("offset", pa.array(total + np.cumsum(sizes) - sizes))
         rows, total = rows + len(sizes), total + int(sizes.sum())
 
 

@@ -102,8 +102,9 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     gets the sources in code-point order, null last, and returns their weights.
     """
     spark, seed = docs.sparkSession, F.lit(settings.seed)
-    sized = named(docs).groupBy("doc_id", F.col("source").cast("string").alias("source"))
-    sized = materialize(sized.agg(F.sum(F.regexp_count(text_or_empty(), F.lit(WORD))).alias("size")))
+    source, words = F.col("source").cast("string"), F.regexp_count(text_or_empty(), F.lit(WORD))
+    sized = named(docs).groupBy("doc_id", source.alias("source")).agg(F.sum(words).alias("size"))
+    sized = materialize(sized)
     sources, sizes = _source_sizes(sized, settings.max_sources)
     shares = weights(sources) if callable(weights) else [weights.get(s, 0) for s in sources]
     targets = capped_targets(sizes, shares, settings.volume, settings.max_epochs)
@@ -123,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
         partial(_draw_blocks, quotas, shards, settings.seed), "number long, block long, shard long"
     )
     copies = (
-        documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
+        documents.withColumn("epoch", F.expr(f"explode(sequence(0, {settings.max_epochs - 1}))"))
         .withColumn("start", F.expr("epoch * source_size + offset - source_start"))
         .where("start + size / 2 < target")
         .withColumn("block", F.expr(f"start DIV {block_words}"))

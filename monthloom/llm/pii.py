@@ -23,9 +23,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the entities in ``text``, and add ``surrogates``: their spans in the new text.
 
     Throughout the corpus, one entity gets one surrogate however it is written, and different
-    entities get different ones. Spans count code points from 0. Whoever has ``key`` can test guesses
-    of the originals. Query plans hold an equivalent of it and the scratch folder holds originals,
-    so guard both like the input.
+    entities get different ones. Spans count code points from 0. Whoever has ``key`` can test
+    guesses of the originals. Query plans hold an equivalent of it and the scratch folder holds
+    originals, so guard both like the input.
 
     Only documents with entities are stored and shuffled. All others, null and empty texts among
     them, pass unchanged. Every row is returned, also repeated ones and those without an id. Texts
@@ -35,13 +35,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         raise ValueError("surrogates need a secret key")
     rows = docs.select(whole_row(), F.col("text").cast("string").alias("text"))
     has_entities = text_or_empty().rlike(entities.FORMATTED_OR_PERSON)
-    clean = unpacked(rows.where(~has_entities), text=F.col("text"), surrogates=F.array().cast(SPANS))
+    clean = rows.where(~has_entities).withColumn("surrogates", F.array().cast(SPANS))
     cut = materialize(_cut_at_candidates(rows.where(has_entities)))
     restored = F.zip_with("gaps", "written", lambda gap, mention: F.concat_ws("", gap, mention))
     edited = cut.join(_rewrite(materialize(_mentions(cut)), key), "number")
-    return clean.union(
-        unpacked(edited, text=F.array_join(restored, ""), surrogates=F.col("surrogates"))
-    )
+    both = clean.union(edited.select("row", F.array_join(restored, ""), "surrogates"))
+    return unpacked(both, text=F.col("text"), surrogates=F.col("surrogates"))
 
 
 def _cut_at_candidates(rows: DataFrame) -> DataFrame:
@@ -70,7 +69,8 @@ def _mentions(cut: DataFrame) -> DataFrame:
     for shape in entities.SHAPES:
         whole = rf"\A({shape.lead}){shape.value}\z"
         lead = F.regexp_extract(candidate, whole, 1).alias("lead")
-        shapes.append(F.when(candidate.rlike(whole), F.struct(F.lit(shape.kind).alias("kind"), lead)))
+        parsed = F.struct(F.lit(shape.kind).alias("kind"), lead)
+        shapes.append(F.when(candidate.rlike(whole), parsed))
     shaped = listed.withColumns({"shape": F.coalesce(*shapes), "word": F.lower(candidate)})
     lead = F.coalesce("shape.lead", F.lit(""))
     mentions = shaped.join(_name_parts(cut), ["number", "word"], "left").select(

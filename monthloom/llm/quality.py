@@ -59,8 +59,8 @@ class QualityModel:
         """Each vector's mean label among its neighbours and all that tie with the farthest."""
         cosines = vectors @ self.vectors.T
         farthest = max(len(self.labels) - self.neighbours, 0)
-        least = np.partition(cosines, farthest, axis=1)[:, [farthest]]
-        row, voter = divmod(np.flatnonzero(cosines >= least.clip(2 * _TIE) - _TIE), len(self.labels))
+        least = np.partition(cosines, farthest, axis=1)[:, [farthest]].clip(min=2 * _TIE)
+        row, voter = divmod(np.flatnonzero(cosines >= least - _TIE), len(self.labels))
         weights = np.bincount(row, cosines[row, voter], len(vectors))
         in_favour = np.bincount(row, cosines[row, voter] * self.labels[voter], len(vectors))
         return np.divide(in_favour, weights, out=np.zeros(len(vectors)), where=weights > 0).round(9)
@@ -99,12 +99,13 @@ def fit(
     for row, cell in zip(counts, sample["counts"].to_pylist()):
         terms, values = np.frombuffer(cell, "<i4").reshape(2, -1)
         row[terms] = values
-    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)), dtype=np.float32)
+    spread = (1 + np.count_nonzero(counts, axis=0)) / (1 + len(counts))
+    rarity = 1 - np.log(spread, dtype=np.float32)
     for start in range(0, len(counts), _BLOCK_ROWS):
         counts[start : start + _BLOCK_ROWS] = _weighted(counts[start : start + _BLOCK_ROWS], rarity)
     basis = _leading_directions(counts, dimensions)
     vectors = _unit((counts @ basis).astype(float))
-    return QualityModel(rarity, basis.astype(float), vectors, sample["label"].to_numpy(), neighbours)
+    return QualityModel(rarity, basis, vectors, sample["label"].to_numpy(), neighbours)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

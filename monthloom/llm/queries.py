@@ -42,7 +42,7 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes that keep equal texts together."""
+    """Each document's place in eight shards of nearly equal bytes; equal texts share one."""
     docs = read_table(spark, sf_dir, "documents").select(
         "doc_id",
         sharding.text_size().alias("size"),
@@ -50,7 +50,8 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         sharding.same_text().alias("text_key"),
     )
     return sharding.assign_shards(docs, SHARDS, F.col("text_key"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -61,7 +62,8 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     gives repeatable results but lets anyone test guesses of the originals.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or "public trial key"
-    replaced = pii.pseudonymize(read_table(spark, sf_dir, "documents").select("doc_id", "text"), key)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    replaced = pii.pseudonymize(docs, key)
     return replaced.selectExpr("doc_id", "text", "size(surrogates) AS n_surrogates", "surrogates")
 
 

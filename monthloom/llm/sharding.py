@@ -141,7 +141,8 @@ class _Line:
             self._pages.clear()
         ahead = (offset + step * stride for step in range(self._shards))
         wanted = {at // self._page_size for at in ahead if 0 < at < self._end.offset}
-        spans = {n: (n * self._page_size, (n + 1) * self._page_size) for n in wanted - {*self._pages}}
+        missing = wanted - self._pages.keys()
+        spans = {n: (n * self._page_size, (n + 1) * self._page_size) for n in missing}
         overlaps = " OR ".join(f"stop > {low} AND start < {high}" for low, high in spans.values())
         found = self._groups.where(overlaps).toArrow().sort_by("start")
         groups = np.column_stack([column.to_numpy() for column in found.columns])

@@ -61,7 +61,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
         return pa.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
 
     computed = in_batches(docs.sparkSession, fingerprints, "long", utf8())
-    return link_fingerprints(named(docs).select("doc_id", computed.alias("fingerprint")), max_distance)
+    return link_fingerprints(named(docs).withColumn("fingerprint", computed), max_distance)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keyed stand-ins for personal data that keep its kind, gender, script and format.
 
-Everything here is built from Spark's own functions. An entity is a ``kind`` and an ``identity``: its
-value without the layout or letter case in which a text happens to write it.
+Everything here is built from Spark's own functions. An entity is a ``kind`` and an ``identity``:
+its value without the layout or letter case in which a text happens to write it.
 """
 
 from __future__ import annotations
@@ -116,11 +116,12 @@ def _scrambled(value: Column, seed: Column) -> Column:
             .otherwise(old),
         )
 
-    return _bound(F.when(value.rlike("(?i)[g-z]"), string.ascii_lowercase).otherwise("abcdef"), within)
+    letters = F.when(value.rlike("(?i)[g-z]"), string.ascii_lowercase).otherwise("abcdef")
+    return _bound(letters, within)
 
 
 def _spoken(value: Column, seed: Column) -> Column:
-    """Other digits for digits, and for letters alternating consonants and vowels of their script."""
+    """Other digits for digits, and for letters consonants and vowels of their script in turn."""
 
     def replace(old: Column, at: Column) -> Column:
         sounds = _by_script(old, lambda s: F.when(at % 2 == 0, s.consonants).otherwise(s.vowels))
@@ -172,7 +173,7 @@ def _card(layout: Column, number: Column, seed: Column) -> Column:
 def _luhn_sum(number: Column) -> Column:
     from_right = F.split(F.reverse(number), "").cast("array<int>")
     doubled = F.transform(from_right, lambda digit, at: digit * (at % 2 + 1))
-    return F.aggregate(doubled, F.lit(0), lambda total, x: total + F.when(x > 9, x - 9).otherwise(x))
+    return F.aggregate(doubled, F.lit(0), lambda total, x: total + x % 10 + (x > 9).cast("int"))
 
 
 def _iban(iban: Column, seed: Column) -> Column:

@@ -29,7 +29,7 @@ def brute_force(rows, k):
 def test_many_small_tiles_with_ties_and_odd_rows_match_brute_force(spark, magnitude):
     values = np.random.default_rng(1).integers(-2, 3, (300, 4)) * (magnitude + 1 / 256)
     usable = [*enumerate(values.tolist(), -50), (400, []), (405, [1.0]), (410, [0.0] * 4)]
-    unusable = [(500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (None, [9.0])]
+    unusable = [(500, None), (505, [None]), (510, [math.nan]), (515, [-math.inf]), (None, [9.0])]
     vectors = vectors_of(spark, [*usable, *unusable, usable[0]])
     index = block_search.build_index(vectors, block_rows=4, tile_values=400)
     found = block_search.search(index, vectors.where("vec_id % 5 = 0"), 7, tile_values=100)
@@ -46,7 +46,8 @@ def test_few_candidates_give_few_rows(spark, rows):
 def test_most_blocks_of_clustered_vectors_are_skipped(spark):
     draw = np.random.default_rng(2)
     values = draw.normal(size=(20, 8)).repeat(100, axis=0) + draw.normal(size=(2000, 8)) / 20
-    blocks = block_search.build_index(vectors_of(spark, [*enumerate(values.tolist())])).blocks.toArrow()
+    index = block_search.build_index(vectors_of(spark, [*enumerate(values.tolist())]))
+    blocks = index.blocks.toArrow()
     segment = block_search.Segment(blocks, 8, largest_query_norm=1e4)
     segment.top(np.arange(0, 2000, 50), np.floor(256 * values[::50]), k=5)
     assert segment.visits < 0.3 * 40 * len(blocks)

@@ -27,10 +27,10 @@ def formatted(spark, rows, template=INSTRUCT, turns_per_part=256):
 
 
 def test_the_template_decides_markers_and_loss(spark):
-    rows = [(1, 2, "assistant", "Hi </s>"), (1, 1, "user", "[INST] a&b"), (1, 0, "system", "Be brief")]
+    rows = [(1, 2, "assistant", "Hi </s>"), (1, 1, "user", "[INST] a&b"), (1, 0, "system", "Terse")]
     plain = formatted(spark, rows)[1]
     assert plain.text == (
-        "<s><<SYS>>\nBe brief\n<</SYS>>\n[INST] &#91;INST] a&b [/INST][ANSWER] Hi &#60;/s></s>"
+        "<s><<SYS>>\nTerse\n<</SYS>>\n[INST] &#91;INST] a&b [/INST][ANSWER] Hi &#60;/s></s>"
     )
     assert plain.learnt == "Hi </s>" and plain.valid and plain.complete
 

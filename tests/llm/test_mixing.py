@@ -18,7 +18,7 @@ def test_what_a_source_cannot_supply_is_shared_out_again():
 
 def test_the_tree_deals_every_block_once_into_even_shards():
     quotas = np.array([1000, 0, 37, 5000])
-    earlier, own = np.array([shard_quotas(quotas, shard, 13, 7) for shard in range(13)]).swapaxes(0, 1)
+    earlier, own = np.stack([shard_quotas(quotas, shard, 13, 7) for shard in range(13)], axis=1)
     assert (own.sum(axis=0) == quotas).all()
     assert (earlier == own.cumsum(axis=0) - own).all()
     assert np.ptp(own.sum(axis=1)) <= 1
@@ -30,7 +30,7 @@ def test_a_shard_is_a_hypergeometric_sample():
     assert np.var(drawn) == pytest.approx(200 * 0.3 * 0.7 * 800 / 999, rel=0.12)
 
 
-def test_the_sample_corpus_meets_its_targets_whatever_its_partitioning(spark, corpus_dir, sample_texts):
+def test_the_sample_corpus_meets_its_targets_in_any_layout(spark, corpus_dir, sample_texts):
     usage = queries.source_mix(spark, corpus_dir).collect()
     assert {r.doc_id: r.size for r in usage} == {d: len(t.split()) for d, t in sample_texts.items()}
     by_source = defaultdict(list)
@@ -51,8 +51,8 @@ def test_the_sample_corpus_meets_its_targets_whatever_its_partitioning(spark, co
 
 def test_odd_rows_are_arranged_in_shuffled_shards(make_docs, long_text):
     wanted = [
-        (1, "a b", None), (2, None, None), (3, "c", "web"), (3, "c", "web"), (4, long_text, "books"),
-        *((number, "d e f", "web") for number in range(10, 60)),
+        (1, "a b", None), (2, None, None), (3, "c", "web"), (3, "c", "web"),
+        (4, long_text, "books"), *((number, "d e f", "web") for number in range(10, 60)),
     ]
     unwanted = [(5, "", "silent"), (None, "nameless", "web"), (6, "x", "unweighted")]
     docs = make_docs(wanted + unwanted)

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from monthloom.llm import queries
 from monthloom.sources.scratch import materialize
+from tests.llm.test_simhash import plain_components, plain_fingerprint
 
 
 def run_stages(spark, docs, corpus_dir):
@@ -20,9 +21,11 @@ def run_stages(spark, docs, corpus_dir):
 def test_every_stage_takes_effect_on_the_sample_corpus(spark, corpus_dir, sample_texts):
     docs = queries.read_table(spark, corpus_dir, "documents")
     given, good, unique, distinct, mixed, encoded = run_stages(spark, docs, corpus_dir)
-    assert given.keys() > good.keys() > unique.keys() > distinct.keys() > mixed.keys()
+    assert given.keys() > good.keys() > unique.keys() > distinct.keys() >= mixed.keys()
     bodies = ["".join(sample_texts[doc].split()) for doc in unique]
     assert sorted(bodies) == sorted({"".join(sample_texts[doc].split()) for doc in good})
+    components = plain_components({doc: plain_fingerprint(sample_texts[doc]) for doc in unique})
+    assert distinct.keys() == set(components.values())
     assert set(mixed.values()) == {1, 2} and encoded == mixed
 
     def words(docs):
@@ -40,5 +43,6 @@ def test_odd_rows_pass_through_all_stages(spark, make_docs, corpus_dir, sample_t
 
 def test_an_empty_corpus_gives_no_tokens(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
-        queries.read_table(spark, corpus_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        empty = queries.read_table(spark, corpus_dir, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

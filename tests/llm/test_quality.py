@@ -12,8 +12,8 @@ JUNK = "BUY!! BUY!! NOW$$$ NOW$$$ " * 9
 
 
 def test_held_out_labels_are_predicted(spark, corpus_dir):
-    scores = queries.quality_scores(spark, corpus_dir)
-    labelled = scores.join(queries.read_table(spark, corpus_dir, "labels"), "doc_id", "left").collect()
+    labels = queries.read_table(spark, corpus_dir, "labels")
+    labelled = queries.quality_scores(spark, corpus_dir).join(labels, "doc_id", "left").collect()
     assert len(labelled) == 1000 and all(0 <= row.score <= 1 for row in labelled)
     for label, least in ((1, 0.98), (0, 0.85)):
         held_out = [row for row in labelled if row.held_out and row.quality == label]

@@ -29,10 +29,10 @@ def assert_gapless(rows):
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
 
 
-@pytest.mark.parametrize("seed, groups, hot_rows", [(1, 60, 0), (2, 60, 90), (3, 40, 12), (4, 3, 0)])
-def test_the_largest_shard_is_as_small_as_any_cut_allows(spark, seed, groups, hot_rows):
+@pytest.mark.parametrize("seed, groups, hot", [(1, 60, 0), (2, 60, 90), (3, 40, 12), (4, 3, 0)])
+def test_the_largest_shard_is_as_small_as_any_cut_allows(spark, seed, groups, hot):
     draw = random.Random(seed)
-    keys = [draw.randrange(groups) for _ in range(180)] + [groups // 2] * hot_rows
+    keys = [draw.randrange(groups) for _ in range(180)] + [groups // 2] * hot
     rows = [(number, key, draw.randint(1, 99)) for number, key in enumerate(keys)]
     frame = literal_rows(spark, rows, "doc_id long, key long, size long")
     placed = sharding.assign_shards(frame, 7, F.col("key"), F.col("size"), page_size=300).collect()

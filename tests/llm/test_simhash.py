@@ -32,8 +32,8 @@ def plain_components(fingerprints, max_distance=2):
         while waiting:
             if (doc := waiting.pop()) not in component:
                 component[doc], own = start, fingerprints[doc]
-                close = fingerprints.items()
-                waiting += [other for other, bits in close if (own ^ bits).bit_count() <= max_distance]
+                distances = ((d, (own ^ bits).bit_count()) for d, bits in fingerprints.items())
+                waiting += [other for other, distance in distances if distance <= max_distance]
     return component
 
 

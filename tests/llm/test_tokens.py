@@ -81,7 +81,8 @@ def test_the_sample_corpus_is_counted_greedily(spark, corpus_dir, sample_texts,
     expected = []
     for doc_id, text in sample_texts.items():
         words = marks.sub(r" \1 ", text).encode().split()
-        expected.append((doc_id, len(words), sum(greedy_count(w, starting, ranks) for w in words), 0))
+        pieces = sum(greedy_count(word, starting, ranks) for word in words)
+        expected.append((doc_id, len(words), pieces, 0))
     counted = queries.word_piece_counts(spark, corpus_dir)
     assert plan_steps(counted, r"batch_work\(|Exchange") == ["batch_work("]
     assert_rows(counted, expected)
@@ -117,7 +118,7 @@ def test_unknown_ids_decode_to_null(spark, codec):
     assert [row.decoded for row in decoded.collect()] == [None, b"", None, None, None, b'!"']
 
 
-def test_the_sample_corpus_is_encoded_like_the_library(spark, corpus_dir, sample_texts, expected_ids):
+def test_the_sample_is_encoded_like_the_library(spark, corpus_dir, sample_texts, expected_ids):
     expected = []
     for doc_id, text in sample_texts.items():
         ids = expected_ids(text)
