@@ -11,7 +11,7 @@ repeated, keeps other columns unless they have the name of a result, and gives n
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import accumulate
 from pathlib import Path
@@ -64,10 +64,12 @@ class Codec:
     def pack(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian 32-bit integers; bad bytes read as U+FFFD."""
         characters = text.decode(errors="replace")
-        if len(text) <= PIECE_BYTES:
+        too_new = [] if text.isascii() else list(filter(_is_too_new, set(characters)))
+        if len(text) <= PIECE_BYTES and not too_new:
             pre_tokens = self._pattern.findall(characters, concurrent=False)
         else:
-            pre_tokens = (match[0] for match in self._pattern.finditer(characters))
+            as_symbols = characters.translate(dict.fromkeys(map(ord, too_new), "\N{BLACK SQUARE}"))
+            pre_tokens = (characters[slice(*m.span())] for m in self._pattern.finditer(as_symbols))
         packed = bytearray()
         for ids in map(self._memo.__getitem__, pre_tokens):
             packed += ids
@@ -163,6 +165,17 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
     })
 
 
+@cache
+def _is_too_new(character: str) -> bool:
+    """Whether only the ``regex`` module knows a letter or number yet.
+
+    Its tables run ahead of the Unicode release that Arrow and the usual tokenizers have, and those
+    split such a character like a symbol.
+    """
+    is_known = pc.utf8_is_alnum(character).as_py()
+    return not is_known and regex.match(r"[\p{L}\p{N}]", character) is not None
+
+
 def _id_lists(packed: list[bytes]) -> pa.ListArray:
     offsets = accumulate((len(ids) // _ID_BYTES for ids in packed), initial=0)
     ids = np.frombuffer(b"".join(packed), "<i4")

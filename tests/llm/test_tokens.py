@@ -22,7 +22,7 @@ from tests.support import assert_rows
 
 ODD_TEXTS = [
     None, "", " ", "it's  we'LL\n\n x \x1c\x85y  ", "<|endoftext|>", "日本語 😀 ٣٤ é",
-    "a" * 20_001, "ab" * 3000 + " " * 999, "\0﻿",
+    "\u0558's \U00011de0'd", "a" * 20_001, "ab" * 3000 + " " * 999, "\0﻿",
 ]
 PIECES = st.sets(st.text("abc", min_size=1, max_size=4).map(str.encode), max_size=12)
 
