@@ -22,46 +22,10 @@ def _usual_name(level: str) -> str:
         GROUP BY 1"""
 
 
-_DAY = """
-    CASE
-        WHEN regexp_matches(fecha, '0000') THEN NULL
-        WHEN regexp_full_match(fecha, ' *[0-9][0-9]?/[0-9][0-9]?/[0-9]{4} *')
-            THEN try_strptime(trim(fecha, ' '), '%d/%m/%Y')::DATE
-        WHEN regexp_full_match(fecha, ' *[0-9]{4}(-[0-9][0-9]){2} *') THEN TRY_CAST(fecha AS DATE)
-    END"""
-
-LAYERS = f"""
-    parsed AS (
-        SELECT *, {_DAY} AS parsed_day,
-            regexp_replace(ifnull(cod_parroquia, ''), '[^0-9]', '', 'g') AS digits,
-            if(digits LIKE '_____', '0', '') || digits AS code,
-            {_normalized("servicio")} AS service_key
-        FROM incidents_raw),
-    standardized AS (
-        SELECT md5(concat_ws('|', _source_period, _dataset_id, _source_row_number))
-            AS emergencia_key,
-            parsed_day AS fecha,
-            code[:2] AS provincia_codigo, {_normalized("provincia")} AS provincia_nombre,
-            code[:4] AS canton_codigo, {_normalized("canton")} AS canton_nombre,
-            code AS parroquia_codigo, {_normalized("parroquia")} AS parroquia_nombre,
-            (SELECT ifnull(min(servicio_id), 0) FROM incident_services
-                WHERE servicio_clave = service_key) AS servicio_id,
-            trim(servicio, ' ') AS servicio_original,
-            ifnull({_normalized("subtipo")}, 'NO ESPECIFICADO') AS subtipo,
-            _dataset_id AS dataset_id, _source_file AS source_file, _source_period AS source_period,
-            _source_row_number AS source_row_number, _source_encoding AS source_encoding,
-            _loaded_at AS bronze_loaded_at
-        FROM parsed),
-    classified AS (
-        SELECT *, CASE
-            WHEN fecha IS NULL THEN 'fecha_invalida'
-            WHEN make_date(year(fecha), month(fecha), 1) <> source_period
-                THEN 'fecha_fuera_de_periodo'
-            WHEN parroquia_codigo NOT LIKE '______' THEN 'ubicacion_faltante'
-        END AS rejection_reason
-        FROM standardized),
+LAYERS = """
     silver AS (
-        SELECT * EXCLUDE (rejection_reason) FROM classified WHERE rejection_reason IS NULL)"""
+        SELECT * EXCLUDE (fecha_as_written, rejection_reason) FROM cleaned_incidents
+        WHERE rejection_reason IS NULL)"""
 
 _COVERAGE = f"""
     service_months AS (
@@ -153,16 +117,16 @@ PANEL_LAYERS = f"""
             LEFT JOIN figures USING (canton_codigo, anio)
         WINDOW series AS (PARTITION BY canton_codigo ORDER BY fecha))"""
 
-INCIDENTS_STANDARDIZE = f"WITH {LAYERS} SELECT * FROM standardized"
+INCIDENTS_STANDARDIZE = """
+    SELECT * EXCLUDE (fecha_as_written, rejection_reason) FROM cleaned_incidents"""
 
 INCIDENTS_SILVER = f"WITH {LAYERS} SELECT * FROM silver"
 
-INCIDENTS_QUARANTINE = f"""
-    WITH {LAYERS}
+INCIDENTS_QUARANTINE = """
     SELECT emergencia_key, rejection_reason, fecha, parroquia_codigo, provincia_nombre,
         canton_nombre, servicio_original, subtipo, dataset_id, source_file, source_period,
         source_row_number, bronze_loaded_at
-    FROM classified WHERE rejection_reason IS NOT NULL"""
+    FROM cleaned_incidents WHERE rejection_reason IS NOT NULL"""
 
 INCIDENTS_STAR_BUILD = f"""
     WITH {LAYERS}
@@ -194,6 +158,11 @@ DIM_TIPO_EMERGENCIA = f"""
 
 CANTON_DAY_PANEL = f"WITH {PANEL_LAYERS} SELECT * FROM panel"
 
+PANEL_VALIDATION_HISTORY = """
+    SELECT run_at, dense_rank() OVER (ORDER BY run_at DESC)::INT AS run_rank, check_name, esperado,
+        obtenido, ok, NOT bool_and(ok) OVER (PARTITION BY run_at) AS refused
+    FROM panel_validation_log"""
+
 INCIDENT_RESOURCES_RESOLVE = f"""
     WITH months AS (
         SELECT DISTINCT dataset_id,
@@ -278,19 +247,18 @@ INCIDENTS_LAYER_VOLUMES = f"""
     SELECT count(*) AS bronze, count(*) - count(rejection_reason) AS silver,
         count(rejection_reason) AS rechazadas, count(*) - count(rejection_reason) AS hechos,
         (SELECT count(*) FROM panel) AS obt
-    FROM classified"""
+    FROM cleaned_incidents"""
 
 INCIDENTS_REJECTION_BREAKDOWN = f"""
-    WITH {LAYERS}
     SELECT rejection_reason, count(*) AS filas,
         {half_up("100 * count(*)", "SELECT count(*) FROM incidents_raw", 3)} AS pct_bronze
-    FROM classified WHERE rejection_reason IS NOT NULL GROUP BY 1"""
+    FROM cleaned_incidents WHERE rejection_reason IS NOT NULL GROUP BY 1"""
 
 INCIDENTS_RECOVERABLE_LOCATIONS = f"""
     WITH {LAYERS},
     lost AS (
         SELECT provincia_nombre, canton_nombre, parroquia_nombre, count(*) AS rejected_rows
-        FROM classified WHERE rejection_reason = 'ubicacion_faltante' GROUP BY ALL),
+        FROM cleaned_incidents WHERE rejection_reason = 'ubicacion_faltante' GROUP BY ALL),
     usual AS (
         SELECT provincia_nombre, canton_nombre, parroquia_nombre,
             parroquia_codigo AS suggested_codigo, count(*) / sum(count(*)) OVER place AS agreement
@@ -328,16 +296,16 @@ INCIDENTS_ENCODING_MONTHS = """
         count(DISTINCT (_dataset_id, _source_period)) AS archivos, count(*) AS filas
     FROM incidents_raw GROUP BY 1"""
 
-INCIDENTS_DATE_FORMATS = f"""
+INCIDENTS_DATE_FORMATS = """
     WITH shapes AS (
-        SELECT _source_period, {_DAY} AS parsed_day,
-            regexp_replace(trim(ifnull(fecha, ''), ' '), '[0-9]', '9', 'g') AS shape
-        FROM incidents_raw)
-    SELECT _source_period AS source_period,
+        SELECT source_period, fecha,
+            regexp_replace(trim(ifnull(fecha_as_written, ''), ' '), '[0-9]', '9', 'g') AS shape
+        FROM cleaned_incidents)
+    SELECT source_period,
         CASE WHEN shape = '' THEN 'missing' WHEN shape = '99/99/9999' THEN 'padded'
             WHEN shape IN ('9/9/9999', '9/99/9999', '99/9/9999') THEN 'unpadded'
             WHEN shape = '9999-99-99' THEN 'iso' ELSE 'other' END AS date_shape,
-        count(*) AS n_rows, count(*) - count(parsed_day) AS unreadable_rows
+        count(*) AS n_rows, count(*) - count(fecha) AS unreadable_rows
     FROM shapes GROUP BY 1, 2"""
 
 CANTON_SPELLING_VARIANTS = f"""

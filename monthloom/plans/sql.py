@@ -1,7 +1,8 @@
 """Fragments shared by the ``sql`` modules.
 
-Those modules state each query's result a second time, as plain DuckDB SQL over the input
-tables. They document the results, and the tests compare the Spark jobs with them.
+Those modules state each query's result a second time, as plain DuckDB SQL that the tests compare
+the Spark jobs with. Besides the input tables they use ``cleaned_trips`` and ``cleaned_incidents``:
+every raw row with its silver columns and ``rejection_reason``, which the tests compute in Python.
 """
 
 

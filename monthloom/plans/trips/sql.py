@@ -1,26 +1,9 @@
 """The results of the trip queries as DuckDB SQL; each constant is named after its query."""
 
+from monthloom.functions.dates import DAY_NAMES, MONTH_NAMES
 from monthloom.plans.sql import half_up, time_features, total
 from monthloom.sources.schemas import TRIP_SOURCE_COLUMNS
 
-
-def _as_printed(number: str) -> str:
-    return f"TRY_CAST(({number})::VARCHAR AS DECIMAL(10,2))"
-
-
-def _known(column: str, code_type: str, unknown: int) -> str:
-    listed = f"SELECT code_id FROM trip_codes WHERE code_type = '{code_type}'"
-    return f"CASE WHEN {column} IN ({listed}) THEN {column} ELSE {unknown} END"
-
-
-def _known_zone(column: str) -> str:
-    return f"CASE WHEN {column} IN (SELECT locationid FROM taxi_zones) THEN {column} ELSE 264 END"
-
-
-_SECONDS = """
-    (epoch(date_trunc('second', tpep_dropoff_datetime))
-        - epoch(date_trunc('second', tpep_pickup_datetime)))"""
-
 _ATTRIBUTES = """
     vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance_miles,
     rate_code_id, is_store_and_forward, pickup_location_id, dropoff_location_id, payment_type_id,
@@ -28,60 +11,6 @@ _ATTRIBUTES = """
     improvement_surcharge_amount, congestion_surcharge_amount, airport_fee_amount,
     cbd_congestion_fee_amount, total_amount, request_source"""
 
-
-def layers_over(raw: str) -> str:
-    """The common table expressions ``standardized``, ``classified``, ``silver`` and ``zones``."""
-    return f"""
-    standardized AS (
-        SELECT {_known("vendorid", "vendor", -1)} AS vendor_id,
-            tpep_pickup_datetime AS pickup_datetime,
-            tpep_dropoff_datetime AS dropoff_datetime,
-            {_as_printed(f"{_SECONDS} / 60")} AS trip_duration_minutes,
-            (CASE WHEN passenger_count BETWEEN 1 AND 6 THEN passenger_count END)::INT
-                AS passenger_count,
-            {_as_printed("trip_distance")} AS trip_distance_miles,
-            {_known("ratecodeid", "rate", 99)} AS rate_code_id,
-            MAP {{'Y': true, 'N': false}}[upper(trim(store_and_fwd_flag, ' '))]
-                AS is_store_and_forward,
-            {_known_zone("pulocationid")} AS pickup_location_id,
-            {_known_zone("dolocationid")} AS dropoff_location_id,
-            {_known("payment_type", "payment", 5)} AS payment_type_id,
-            {_as_printed("fare_amount")} AS fare_amount,
-            {_as_printed("extra")} AS extra_amount,
-            {_as_printed("mta_tax")} AS mta_tax_amount,
-            {_as_printed("tip_amount")} AS tip_amount,
-            {_as_printed("tolls_amount")} AS tolls_amount,
-            {_as_printed("improvement_surcharge")} AS improvement_surcharge_amount,
-            {_as_printed("ifnull(congestion_surcharge, 0)")} AS congestion_surcharge_amount,
-            {_as_printed("ifnull(airport_fee, 0)")} AS airport_fee_amount,
-            {_as_printed("ifnull(cbd_congestion_fee, 0)")} AS cbd_congestion_fee_amount,
-            {_as_printed("total_amount")} AS total_amount,
-            if(trim(request_source, ' ') <> '', upper(trim(request_source, ' ')), 'NOT_REPORTED')
-                AS request_source,
-            split_part(_source_file, '/', -1) AS source_file,
-            _source_period AS source_period,
-            _loaded_at AS bronze_loaded_at
-        FROM {raw}),
-    classified AS (
-        SELECT *, CASE
-            WHEN dropoff_datetime - pickup_datetime IS NULL THEN 'missing_timestamp'
-            WHEN make_date(year(pickup_datetime), month(pickup_datetime), 1) <> source_period
-                THEN 'pickup_outside_file_period'
-            WHEN dropoff_datetime < pickup_datetime THEN 'negative_duration'
-            WHEN date_trunc('second', dropoff_datetime) > pickup_datetime + INTERVAL 1 DAY
-                THEN 'duration_too_long'
-            WHEN trip_distance_miles NOT BETWEEN 0 AND 500 THEN 'invalid_distance'
-            WHEN least(fare_amount, total_amount) < 0 THEN 'negative_amount'
-            WHEN total_amount > 1000 THEN 'amount_outlier'
-            WHEN row_number() OVER copies > 1 THEN 'duplicate'
-        END AS rejection_reason
-        FROM standardized
-        WINDOW copies AS (
-            PARTITION BY source_period, {_ATTRIBUTES} ORDER BY bronze_loaded_at DESC, source_file)),
-    silver AS (SELECT * EXCLUDE (rejection_reason) FROM classified WHERE rejection_reason IS NULL),
-    zones AS ({DIM_LOCATION})"""
-
-
 DIM_LOCATION = """
     SELECT locationid AS location_id,
         if(borough NOT IN ('N/A', 'Unknown'), borough, 'Desconocido') AS borough,
@@ -98,18 +27,30 @@ DIM_TRIP_CODES = """
         CASE code_type WHEN 'rate' THEN code_id IN (2, 3) END AS is_airport_rate
     FROM trip_codes"""
 
-LAYERS = layers_over("trips_raw")
+LAYERS = f"""
+    silver AS (
+        SELECT * EXCLUDE (rejection_reason) FROM cleaned_trips WHERE rejection_reason IS NULL),
+    zones AS ({DIM_LOCATION})"""
+
+DIM_DATE = f"""
+    WITH {LAYERS}
+    SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, year(d) AS "year",
+        quarter(d) AS "quarter", month(d) AS "month", {list(MONTH_NAMES)}[month(d)] AS month_name,
+        strftime(d, '%Y-%m') AS year_month, day(d) AS day_of_month, isodow(d) AS day_of_week,
+        {list(DAY_NAMES)}[isodow(d)] AS day_name, week(d) AS week_of_year,
+        isodow(d) > 5 AS is_weekend,
+        (SELECT count(*) FROM silver WHERE pickup_datetime::DATE = d) AS n_trips
+    FROM (SELECT DATE '2024-12-01' + n::INT AS d FROM range(1126) t(n))"""
 
 # The value of trip_key is arbitrary, so these five statements leave that column out.
-TRIPS_STANDARDIZE_WITHOUT_KEY = f"WITH {LAYERS} SELECT * FROM standardized"
+TRIPS_STANDARDIZE_WITHOUT_KEY = "SELECT * EXCLUDE (rejection_reason) FROM cleaned_trips"
 
 TRIPS_SILVER_WITHOUT_KEY = f"WITH {LAYERS} SELECT * FROM silver"
 
-TRIPS_QUARANTINE_WITHOUT_KEY = f"""
-    WITH {LAYERS}
+TRIPS_QUARANTINE_WITHOUT_KEY = """
     SELECT rejection_reason, vendor_id, pickup_datetime, dropoff_datetime, trip_distance_miles,
         fare_amount, total_amount, source_file, source_period, bronze_loaded_at
-    FROM classified WHERE rejection_reason IS NOT NULL"""
+    FROM cleaned_trips WHERE rejection_reason IS NOT NULL"""
 
 TRIPS_STAR_BUILD_WITHOUT_KEY = f"""
     WITH {LAYERS}
@@ -122,11 +63,10 @@ TRIPS_STAR_BUILD_WITHOUT_KEY = f"""
     FROM silver"""
 
 TRIPS_DUPLICATE_GROUPS_WITHOUT_KEY = f"""
-    WITH {LAYERS}
     SELECT pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
         total_amount, count(*) AS copies, count(DISTINCT source_file) AS n_files,
         count(DISTINCT source_period) AS n_periods, count(DISTINCT bronze_loaded_at) AS n_loads
-    FROM standardized GROUP BY {_ATTRIBUTES} HAVING copies > 1"""
+    FROM cleaned_trips GROUP BY {_ATTRIBUTES} HAVING copies > 1"""
 
 TRIP_FILES_PLAN = """
     WITH listed AS (
@@ -196,23 +136,21 @@ TRIPS_UNKNOWN_CODES = " UNION ALL ".join(
     }.items()
 )
 
-TRIPS_REVERSAL_MATCHING = f"""
-    WITH {LAYERS}
+TRIPS_REVERSAL_MATCHING = """
     SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
         abs(total_amount) AS amount, count(*) FILTER (total_amount < 0) AS reversals,
         count(*) - reversals AS charges, least(reversals, charges) AS matched,
         reversals - least(reversals, charges) AS unmatched
-    FROM standardized
+    FROM cleaned_trips
     WHERE total_amount <> 0 AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5, 6 HAVING reversals > 0"""
 
 TRIPS_REJECTION_BREAKDOWN = f"""
-    WITH {LAYERS}
     SELECT rejection_reason, count(*) AS n_rows,
-        {half_up("100 * count(*)", "SELECT count(rejection_reason) FROM classified", 2)}
+        {half_up("100 * count(*)", "SELECT count(rejection_reason) FROM cleaned_trips", 2)}
             AS pct_rejected,
         {half_up("100 * count(*)", "SELECT count(*) FROM trips_raw", 3)} AS pct_raw
-    FROM classified WHERE rejection_reason IS NOT NULL GROUP BY 1"""
+    FROM cleaned_trips WHERE rejection_reason IS NOT NULL GROUP BY 1"""
 
 _OUTSIDE_CALENDAR = "::DATE NOT BETWEEN '2024-12-01' AND '2027-12-31'"
 _UNLISTED = "NOT IN (SELECT code_id FROM trip_codes WHERE code_type = '{}')"
@@ -227,8 +165,10 @@ _ROW_CHECKS = [
     ("silver", "accepted_values", "passenger_count", "passenger_count NOT BETWEEN 1 AND 6"),
     ("silver", "accepted_values", "rate_code_id", "rate_code_id NOT IN (1, 2, 3, 4, 5, 6, 99)"),
     ("silver", "accepted_values", "payment_type_id", "payment_type_id NOT BETWEEN 0 AND 6"),
-    ("silver", "accepted_range", "trip_duration_minutes", "abs(trip_duration_minutes - 720) > 720"),
-    ("silver", "accepted_range", "trip_distance_miles", "abs(trip_distance_miles - 250) > 250"),
+    ("silver", "accepted_range", "trip_duration_minutes",
+     "trip_duration_minutes NOT BETWEEN 0 AND 1440"),
+    ("silver", "accepted_range", "trip_distance_miles",
+     "trip_distance_miles NOT BETWEEN 0 AND 500"),
     ("silver", "accepted_range", "fare_amount", "fare_amount < 0"),
     ("silver", "accepted_range", "total_amount", "total_amount NOT BETWEEN 0 AND 1000"),
     ("fact", "relationships", "pickup_date_key", f"pickup_datetime{_OUTSIDE_CALENDAR}"),

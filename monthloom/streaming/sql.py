@@ -2,13 +2,11 @@
 
 from monthloom.plans.incidents.sql import LAYERS as INCIDENT_LAYERS
 from monthloom.plans.sql import total
-from monthloom.plans.trips.sql import LAYERS as TRIP_LAYERS
 
 TRIPS_STREAM_SILVER = f"""
-    WITH {TRIP_LAYERS}
     SELECT source_period, ifnull(rejection_reason, 'valid') AS outcome, count(*) AS n_rows,
         {total("total_amount")} AS total_amount
-    FROM classified GROUP BY 1, 2"""
+    FROM cleaned_trips GROUP BY 1, 2"""
 
 TRIPS_STREAM_ZONE_WINDOWS = """
     SELECT ifnull(pulocationid, 264) AS location_id,

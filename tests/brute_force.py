@@ -15,16 +15,11 @@ from monthloom.plans.incidents.sql import INCIDENT_RESOURCES_RESOLVE
 from monthloom.plans.trips.sql import TRIP_FILES_PLAN
 from monthloom.sources.schemas import INCIDENT_SOURCE_COLUMNS, TRIP_SOURCE_COLUMNS
 from tests.builders import LATE
-from tests.support import run_sql
+from tests.support import run_sql, stored
 
 NEW_LOAD = {"_loaded_at": LATE, "_ingestion_id": "this load"}
 
 
-def stored(data_dir: str, name: str) -> list[dict]:
-    """The rows of an input table."""
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-
-
 def open_parquet(content: bytes | None) -> pa.Table | None:
     """The file's table, or None if there is none to read."""
     try:

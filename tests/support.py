@@ -7,16 +7,19 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from monthloom.sources.schemas import INPUT_SCHEMAS
 from monthloom.sources.table import Table
+from tests.plain_cleaning import clean_incidents, clean_trips
 
 
 class Interrupted(Exception):
@@ -25,7 +28,7 @@ class Interrupted(Exception):
 
 def interrupted_before(table: Table) -> AbstractContextManager:
     """Let a job write files for ``table`` but stop it before they become visible."""
-    return patch.object(table, "_store", side_effect=Interrupted)
+    return patch.object(table, "_swap", side_effect=Interrupted)
 
 
 def runs(*queries: str) -> pytest.MarkDecorator:
@@ -33,14 +36,35 @@ def runs(*queries: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("query", queries)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the input tables of ``data_dir`` as views."""
+def stored(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+@cache
+def cleaned_trips(data_dir: str) -> pa.Table:
+    """The folder's raw trips as plain Python cleans them."""
+    return clean_trips(*(stored(data_dir, n) for n in ("trips_raw", "trip_codes", "taxi_zones")))
+
+
+@cache
+def cleaned_incidents(data_dir: str) -> pa.Table:
+    """The folder's raw incidents as plain Python cleans them."""
+    return clean_incidents(stored(data_dir, "incidents_raw"), stored(data_dir, "incident_services"))
+
+
+def run_sql(sql: str, data_dir: str, **views: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over the input tables of ``data_dir``, their cleaned rows and ``views``."""
+    cleaned = {"cleaned_trips": cleaned_trips, "cleaned_incidents": cleaned_incidents}
+    views |= {name: clean(data_dir) for name, clean in cleaned.items() if name in sql}
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for name, rows in views.items():
+            connection.register(name, rows)
         return pa.table(connection.sql(sql))
 
 
@@ -60,9 +84,11 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
 
 
-def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    actual: DataFrame | pa.Table, sql: str, data_dir: str, **views: pa.Table
+) -> None:
     """The result must have the columns and rows of the SQL statement."""
-    expected = run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir, **views)
     assert actual.schema.names == expected.column_names
     assert_rows(actual, tuples(expected))
 
