@@ -117,22 +117,24 @@ def _successions(months: DataFrame, min_confidence: float) -> DataFrame:
     )
     # With ids in this order, the smallest id in a chain of successions is that of its last label.
     labels = with_ordered_ids(lives, [F.desc("since"), *LABEL], "id")
-    packed = labels.selectExpr("servicio_id", "struct(id, subtipo, since, until, n) AS label")
+    packed = labels.selectExpr(*LABEL, "struct(id, since, until, n) AS label")
     needed = -math.log(1 - min_confidence)
 
     reworded = _handovers_by_wording(packed).where(f"evidence >= {needed}")
-    best_first = [F.desc("evidence"), "new.since", F.desc("new.n"), "new.subtipo"]
+    best_first = [F.desc("evidence"), "new.since", F.desc("new.n"), "new.id"]
     reworded = checkpoint(first_per_group(reworded, ["old.id"], best_first))
     replaced = _handovers_by_timing(packed, reworded, months, needed)
     handovers = checkpoint(reworded.unionByName(replaced))
 
     links = handovers.selectExpr("old.id AS old_id", "new.id AS new_id")
     chained = with_component(handovers.withColumn("id", F.expr("old.id")), links)
-    current = labels.selectExpr("id AS component", "subtipo AS current_subtipo")
-    return chained.join(current, "component").selectExpr(
+    for role, key in {"retired": "old.id", "successor": "new.id", "current": "component"}.items():
+        texts = labels.selectExpr("id", f"subtipo AS {role}_subtipo")
+        chained = chained.withColumn("id", F.expr(key)).join(texts, "id")
+    return chained.selectExpr(
         "servicio_id",
-        "old.subtipo AS retired_subtipo",
-        "new.subtipo AS successor_subtipo",
+        "retired_subtipo",
+        "successor_subtipo",
         "current_subtipo",
         "old.until AS retired_last_period",
         "new.since AS successor_first_period",
@@ -156,21 +158,22 @@ def _evidence(one: str, other: str) -> str:
 def _handovers_by_wording(labels: DataFrame) -> DataFrame:
     """Join each label's leading and trailing runs of words to the label that consists of them.
 
-    A run equals at most one label, so there are no more pairs than words.
+    A run equals at most one label, so there are no more pairs than words. Only ids and hashes are
+    shuffled, whatever the length of a label.
     """
     cuts = (
-        labels.selectExpr("servicio_id", "label AS longer", "split(label.subtipo, ' ') AS words")
-        .where("size(words) > 1")
-        .selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut")
+        labels.selectExpr(*LABEL, "label AS longer", "size(split(subtipo, ' ')) AS words")
+        .where("words > 1")
+        .selectExpr("*", "explode(sequence(1, words - 1)) AS cut")
         .selectExpr(
             "servicio_id",
             "longer",
-            "md5(substring_index(longer.subtipo, ' ', cut)) AS front",
-            "md5(substring_index(longer.subtipo, ' ', cut - size(words))) AS back",
+            "md5(substring_index(subtipo, ' ', cut)) AS front",
+            "md5(substring_index(subtipo, ' ', cut - words)) AS back",
         )
         .selectExpr("*", "stack(2, front, '+' || back, back, front || '+') AS (kept, change)")
     )
-    whole = labels.selectExpr("servicio_id", "label AS shorter", "md5(label.subtipo) AS kept")
+    whole = labels.selectExpr("servicio_id", "label AS shorter", "md5(subtipo) AS kept")
     pairs = cuts.join(whole, ["servicio_id", "kept"]).selectExpr(
         "servicio_id",
         f"{_evidence('shorter', 'longer')} AS evidence",

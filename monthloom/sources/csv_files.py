@@ -2,8 +2,8 @@
 
 Spark's CSV source cannot choose an encoding per file, number records, or split a file whose
 quoted fields hold line breaks. So files are landed as pieces of a few megabytes that end
-between records. Spark then measures, decodes and parses the pieces independently, and a large
-file occupies as many tasks as it has pieces.
+between records. Spark then measures and decodes the pieces independently, numbers their records and
+parses each with ``from_csv``, so a large file occupies as many tasks as it has pieces.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from monthloom.sizing import broadcast_if_small
 from monthloom.sources.filesystem import Location
 from monthloom.sources.landing import for_each_file, safe_name, write_file
+from monthloom.sources.schemas import ddl
 from monthloom.sources.scratch import materialize
 
 # The encodings a file may have, in the order in which they are tried.
 ENCODINGS = ("utf-8-sig", "cp1252", "latin-1")
 PIECE_BYTES = 4 * 1024 * 1024
 
+_DIALECT = {"sep": ";", "escape": '"'}
+
 # CP1252 is Latin-1 with other characters for most of the bytes 80 to 9F and none for the rest.
 _CP1252 = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
 _CP1252_DEFINED = {latin: char for latin, char in _CP1252.items() if char}
@@ -38,7 +41,6 @@ _QUOTED = r'(?<![^;\n])"(?:[^"]++|"")*+"'
 _FILLED_LINE_START = r"(?<![^\n])(?![ \t]*+(?:\r?\n|\z))"
 _LINE = _FILLED_LINE_START + r"[^\n]++"
 _RECORD = _FILLED_LINE_START + rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED})?+[^;]*+);"
 _ENDED_RECORDS = rf'(?:(?:[^"\n]++|{_QUOTED}|(?<=[^;\n])")*+\n)*+'
 
 
@@ -71,19 +73,15 @@ class LandedCsv:
             "IF(source_encoding = 'utf-8-sig', string(content), decode(content, 'ISO-8859-1'))"
         )
         records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        fields = F.from_csv("record", ddl(dict.fromkeys(columns, "string")), _DIALECT)
         return (
             _read_pieces(self.pieces, self.folder)
             .select(*lineage, "source_encoding", "records_before", records.alias("place", "record"))
             .withColumn("source_row_number", F.expr("records_before + place"))
             .where("source_row_number > 0")
             .withColumn("record", _with_cp1252_characters("record"))
-            .withColumn("fields", _split_fields("record"))
-            .selectExpr(
-                *lineage,
-                "source_row_number",
-                "source_encoding",
-                *(f"{_unquoted(f'get(fields, {n})')} AS {name}" for n, name in enumerate(columns)),
-            )
+            .withColumn("fields", fields)
+            .select(*lineage, "source_row_number", "source_encoding", "fields.*")
         )
 
 
@@ -153,14 +151,3 @@ def _with_cp1252_characters(record: str) -> Column:
     differs = F.expr(rf"source_encoding = 'cp1252' AND {record} RLIKE r'[\x80-\x9F]'")
     repaired = F.translate(record, "".join(_CP1252_DEFINED), "".join(_CP1252_DEFINED.values()))
     return F.coalesce(F.when(differs, repaired), record)
-
-
-def _split_fields(record: str) -> Column:
-    """A record's fields, still quoted. Most records have no quotes and take the cheap branch."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(F.contains(record, F.lit('"')), quoted_fields).otherwise(F.split(record, ";"))
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(IF({field} LIKE '"%"', {inner}, {field}), '')"""

@@ -1,23 +1,23 @@
 """Putting fetched files where Spark's file readers can split and scan them.
 
-The bytes go straight from the task that scans the listing to the shared folder.
+Files are dealt out to all cores by name, since a few splits of a listing may hold all its bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from monthloom.shipping import ship_library
+
 FileVisitor = Callable[[str, pa.Buffer], Iterable[dict]]
 
 
@@ -26,11 +26,10 @@ def for_each_file(files: DataFrame, visit: FileVisitor, ddl: str) -> DataFrame:
 
     The first column of ``files`` is the key, a text that is unique to the file. The result has a
     row for each dict that ``visit`` yields: the columns of ``files`` other than the bytes, and
-    those in ``ddl``. The code is shipped with the tasks, so executors needn't have this package.
+    those in ``ddl``.
     """
-    for module in (__name__, visit.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
-    key = files.columns[0]
+    spark, key = files.sparkSession, files.columns[0]
+    ship_library(spark)
     schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(ddl)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -44,7 +43,9 @@ def for_each_file(files: DataFrame, visit: FileVisitor, ddl: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.where("file_bytes IS NOT NULL").mapInArrow(visit_all, schema)
+    fetched = files.where("file_bytes IS NOT NULL")
+    dealt = fetched.repartition(spark.sparkContext.defaultParallelism, key)
+    return dealt.mapInArrow(visit_all, schema)
 
 
 def safe_name(key: str) -> str:

@@ -161,15 +161,19 @@ def _storage_methods(file: pq.ParquetFile) -> Iterator[str]:
 def _rewrite_plainly(
     file: pq.ParquetFile, declared: Mapping[str, str]
 ) -> tuple[pa.Buffer, list[_StoredColumn]]:
-    """A copy of the file with its declared columns numbered and in ordinary storage types."""
-    table, stored, columns = file.read(), [], []
-    for position in _declared_positions(table.schema, declared):
-        feeds, values = table.field(position).name.lower(), _plain(table.column(position))
-        number = sum(column.feeds == feeds for column in stored)
-        stored.append(_StoredColumn(feeds, f"{feeds}_{number:04d}", _READ_AS[str(values.type)]))
-        columns.append(values)
+    """Copy the declared columns, numbered and in ordinary types, one row group at a time."""
+    schema, stored, fields = file.schema_arrow, [], []
+    positions = _declared_positions(schema, declared)
+    for field in map(schema.field, positions):
+        feeds, kind = field.name.lower(), _plain(pa.chunked_array([], field.type)).type
+        name = f"{feeds}_{sum(column.feeds == feeds for column in stored):04d}"
+        stored.append(_StoredColumn(feeds, name, _READ_AS[str(kind)]))
+        fields.append((name, kind))
     rewritten = pa.BufferOutputStream()
-    pq.write_table(pa.table(columns, names=[column.name for column in stored]), rewritten)
+    with pq.ParquetWriter(rewritten, pa.schema(fields)) as writer:
+        for group in map(file.read_row_group, range(file.num_row_groups)):
+            columns = [_plain(group.column(position)) for position in positions]
+            writer.write_table(pa.table(columns, schema=writer.schema))
     return rewritten.getvalue(), stored
 
 
