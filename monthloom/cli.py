@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthloom import commands
 from monthloom.errors import JobError
-from monthloom.months import MonthRange, parse_month
+from monthloom.months import ALL_MONTHS, MonthRange, parse_month
+from monthloom.operators.calendar import DaySpan
 from monthloom.plans.demand.labels import TRAIN_END
 from monthloom.plans.incidents.coverage import CoverageLimits
 from monthloom.plans.incidents.ingest import DEFAULT_MONTHS as INCIDENT_MONTHS
+from monthloom.plans.incidents.star import CALENDAR as INCIDENT_CALENDAR
+from monthloom.plans.incidents.star import MAX_SERVICES
+from monthloom.plans.population.sheets import POPULATION_YEARS
 from monthloom.plans.trips.cleaning import TripLimits
 from monthloom.plans.trips.ingest import DEFAULT_MONTHS as TRIP_MONTHS
+from monthloom.plans.trips.star import CALENDAR as TRIP_CALENDAR
 from monthloom.session import build_session
 from monthloom.streaming.incidents import SpikeRule
 
@@ -56,6 +61,14 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
         if args.start > args.end:
             parser.error("--start must not be after --end")
         args.months = MonthRange(args.start, args.end)
+    if "first_day" in args:
+        args.calendar = DaySpan(args.first_day, args.last_day)
+        if not args.calendar:
+            parser.error("--first-day must not be after --last-day")
+    if "first_year" in args:
+        args.years = range(args.first_year, args.last_year + 1)
+        if not args.years:
+            parser.error("--first-year must not be after --last-year")
     if "batches" in args and args.batches < 1:
         parser.error("--batches must be at least 1")
     if "limits" in args:
@@ -77,34 +90,42 @@ def _build_parser() -> ArgumentParser:
         command.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
         return command
 
-    trips_run, incidents_run = add(commands.trips_run), add(commands.incidents_run)
-    for command in (trips_run, add(commands.trips_ingest)):
+    trips_run, trips_ingest = add(commands.trips_run), add(commands.trips_ingest)
+    incidents_run, demand_month = add(commands.incidents_run), add(commands.demand_month)
+    for command in (trips_run, trips_ingest):
         _add_months(command, TRIP_MONTHS)
-        command.add_argument("--force", action="store_true", help="reload unchanged files too")
         command.add_argument("--batches", type=int, default=1, help="store in this many steps")
     for command in (incidents_run, add(commands.incidents_backfill)):
         _add_months(command, INCIDENT_MONTHS)
-    for command, limits in ((trips_run, TripLimits), (incidents_run, CoverageLimits)):
+    for command in (trips_run, trips_ingest, incidents_run):
+        command.add_argument("--force", action="store_true", help="reload unchanged files too")
+    for command in (trips_run, incidents_run):
         command.add_argument("--full-refresh", action="store_true", help="rebuild every period")
-        command.add_argument("--stop-on-failure", action=BooleanOptionalAction, default=True)
-        _add_limits(command, limits)
+    _add_build_options(trips_run, TRIP_CALENDAR, TripLimits)
+    for command in (incidents_run, demand_month):
+        _add_build_options(command, INCIDENT_CALENDAR, CoverageLimits)
+        _add_years(command)
+        command.add_argument("--max-services", type=int, default=MAX_SERVICES, help="in the panel")
     incidents_run.add_argument("--transform-only", action="store_true", help="load nothing")
 
-    add(commands.incidents_month).add_argument("--period", type=parse_month, metavar="YYYY-MM")
+    for command in (add(commands.incidents_month), demand_month):
+        command.add_argument("--period", type=parse_month, metavar="YYYY-MM")
     add(commands.incidents_panel, ["warehouse"]).add_argument(
         "--build-checks", action=BooleanOptionalAction, default=True, help="check the star first"
     )
-    add(commands.population_build)
+    add(commands.panel_history, ["warehouse"])
+    _add_years(add(commands.population_build))
     for command in (add(commands.demand_train), add(commands.demand_forecast)):
         command.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
     add(commands.demand_score)
+    add(commands.demand_report)
 
     stream = add(commands.stream)
     stream.add_argument("job", choices=commands.STREAM_INPUTS)
     stream.add_argument("--arrivals", required=True, metavar="FOLDER", help="where files arrive")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--follow", action="store_true", help="keep waiting for more files")
-    _add_months(stream, INCIDENT_MONTHS)
+    _add_months(stream, ALL_MONTHS)
     _add_limits(stream, SpikeRule)
 
     add(commands.query, ["inputs"]).add_argument("name", choices=commands.QUERIES, metavar="name")
@@ -122,6 +143,24 @@ def _add_months(command: ArgumentParser, default: MonthRange) -> None:
     command.add_argument("--end", type=parse_month, default=default.last, metavar="YYYY-MM")
 
 
+def _add_build_options(command: ArgumentParser, calendar: DaySpan, limits: Any) -> None:
+    command.add_argument("--stop-on-failure", action=BooleanOptionalAction, default=True)
+    command.add_argument(
+        "--warn-only", nargs="+", default=(), metavar="PATTERN", help="checks, such as 'raw.*'"
+    )
+    for option, day in (("--first-day", calendar.first), ("--last-day", calendar.last)):
+        command.add_argument(
+            option, type=date.fromisoformat, default=day, help="of the calendar: %(default)s"
+        )
+    _add_limits(command, limits)
+
+
+def _add_years(command: ArgumentParser) -> None:
+    first, *_, last = POPULATION_YEARS
+    for option, year in (("--first-year", first), ("--last-year", last)):
+        command.add_argument(option, type=int, default=year, help="of population: %(default)s")
+
+
 def _add_limits(command: ArgumentParser, limits: Any) -> None:
     """Offer each field of a dataclass of limits as an option."""
     command.set_defaults(limits=limits)

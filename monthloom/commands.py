@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthloom.errors import JobError
-from monthloom.plans.demand import models
+from monthloom.plans.demand import cycle, models
 from monthloom.plans.demand import queries as demand_queries
 from monthloom.plans.demand.models import DemandWarehouse
 from monthloom.plans.incidents import ingest as incident_ingest
 from monthloom.plans.incidents import job as incident_job
 from monthloom.plans.incidents import queries as incident_queries
-from monthloom.plans.incidents.panel import build_panel, publish
+from monthloom.plans.incidents.panel import build_panel, publish, validation_history
 from monthloom.plans.incidents.quality import ALL_CHECKS
+from monthloom.plans.incidents.star import StarSettings
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
 from monthloom.plans.population import queries as population_queries
 from monthloom.plans.population import sheets
@@ -57,7 +58,7 @@ STREAM_INPUTS = {
 
 
 def trips_run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load trip files, refresh silver, quarantine and the star, and check them."""
+    """Load trip files, then build silver and the star, testing each layer before the next."""
     return trip_job.run(
         Inputs(spark, args.inputs),
         TripWarehouse(spark, args.warehouse),
@@ -66,7 +67,9 @@ def trips_run(spark: SparkSession, args: Namespace) -> DataFrame:
         batches=args.batches,
         full_refresh=args.full_refresh,
         stop_on_failure=args.stop_on_failure,
+        warn_only=args.warn_only,
         limits=args.limits,
+        calendar=args.calendar,
     ).orderBy("source_period")
 
 
@@ -75,7 +78,9 @@ def trips_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     inputs, warehouse = Inputs(spark, args.inputs), TripWarehouse(spark, args.warehouse)
     warehouse.start_from(inputs)
     listing = inputs["trip_files"]
-    return trip_ingest.ingest(listing, warehouse, args.months, args.force, args.batches)
+    report = trip_ingest.ingest(listing, warehouse, args.months, args.force, args.batches)
+    trip_ingest.require_answered(report)
+    return report
 
 
 def incidents_run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -85,12 +90,18 @@ def incidents_run(spark: SparkSession, args: Namespace) -> DataFrame:
         IncidentWarehouse(spark, args.warehouse),
         args.months,
         transform_only=args.transform_only,
+        force=args.force,
         full_refresh=args.full_refresh,
         stop_on_failure=args.stop_on_failure,
-        limits=args.limits,
+        warn_only=args.warn_only,
+        settings=_star_settings(args),
     ).orderBy("source_period")
 
 
+def _star_settings(args: Namespace) -> StarSettings:
+    return StarSettings(args.calendar, args.years, args.limits, args.max_services)
+
+
 def incidents_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Only load the published incident files of a range of months."""
     inputs, warehouse = Inputs(spark, args.inputs), IncidentWarehouse(spark, args.warehouse)
@@ -116,10 +127,16 @@ def incidents_panel(spark: SparkSession, args: Namespace) -> DataFrame:
     return publication.checks
 
 
+def panel_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the stored validations of the panel, newest first."""
+    return validation_history(IncidentWarehouse(spark, args.warehouse).panel_log.read())
+
+
 def population_build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the canton population table if its sheets are sound."""
     warehouse = PopulationWarehouse(spark, args.warehouse)
-    return sheets.build(Inputs(spark, args.inputs)["population_sheets"], warehouse)
+    revision = Inputs(spark, args.inputs)["population_sheets"]
+    return sheets.build(revision, warehouse, years=args.years)
 
 
 def demand_train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,6 +149,23 @@ def demand_score(spark: SparkSession, args: Namespace) -> DataFrame:
     return models.score_latest(*_demand_inputs(spark, args)).orderBy("risk_rank", "horizon")
 
 
+def demand_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the saved models with the baseline rule on the held-out days."""
+    return models.model_report(*_demand_inputs(spark, args)).orderBy("horizon")
+
+
+def demand_month(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one month, refresh the panel, grade the earlier scores and score the newest day."""
+    return cycle.monthly_run(
+        Inputs(spark, args.inputs),
+        IncidentWarehouse(spark, args.warehouse),
+        f"{args.period:%Y-%m}" if args.period else None,
+        _star_settings(args),
+        args.stop_on_failure,
+        args.warn_only,
+    ).orderBy("fecha", "risk_rank", "horizon", ascending=[False, True, True])
+
+
 def demand_forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit volume forecasts on the published panel and apply them to the held-out days."""
     return models.forecast_volumes(*_demand_inputs(spark, args), args.train_end)
@@ -194,7 +228,7 @@ def violations(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """Print the data folders that no current table version reads."""
+    """Print the folders of replaced rows and abandoned drafts, which no table reads."""
     for warehouse in WAREHOUSES:
         for table in warehouse(spark, args.warehouse).tables.values():
             for folder in table.unused_folders():

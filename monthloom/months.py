@@ -50,3 +50,6 @@ class MonthRange:
     def as_array(self) -> Column:
         """The first day of every month, as an array."""
         return F.expr(f"sequence(DATE'{self.first}', DATE'{self.last}', INTERVAL 1 MONTH)")
+
+
+ALL_MONTHS = MonthRange(date.min, date(9999, 1, 1))

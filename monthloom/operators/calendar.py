@@ -31,6 +31,13 @@ class DaySpan:
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
+    def covers(self, day: str) -> Column:
+        """Whether the SQL expression ``day`` lies in the span."""
+        return F.expr(f"{day} BETWEEN DATE'{self.first}' AND DATE'{self.last}'")
+
     def within(self, other: DaySpan) -> DaySpan:
         """The days that lie in both spans."""
         return DaySpan(max(self.first, other.first), min(self.last, other.last))

@@ -6,29 +6,21 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthloom.operators.counts import count_side_by_side
-from monthloom.session import literal_rows
+from monthloom.session import literal_rows, run_together
+from monthloom.sizing import broadcast_if_small
 
 ERROR, WARN = "error", "warn"
 Tables = Mapping[str, DataFrame]
 
-
-class Probe(NamedTuple):
-    """A value that a check needs from each row of a table; rows where it is null say nothing.
-
-    ``role`` tells what the value is: a ``claim`` is a violation unless some row offers the same
-    value as an ``excuse``, and a ``key`` is a violation if it occurs twice.
-    """
-
-    table: str
-    value: str
-    role: str
+_RESULT_COLUMNS = """
+    test_order int, layer string, test_name string, column_name string, severity string,
+    violations bigint"""
 
 
 @dataclass(frozen=True)
@@ -47,9 +39,9 @@ class Check(ABC):
     def violating_rows(self, tables: Tables) -> DataFrame:
         """The rows that break the expectation."""
 
-    def probes(self) -> list[Probe]:
-        """What the check contributes to the scan that all checks of a table share."""
-        return []
+    def violations(self, tables: Tables) -> DataFrame:
+        """One row with the number of violations, which may be null if there are none."""
+        return self.violating_rows(tables).selectExpr("count(*)")
 
 
 @dataclass(frozen=True)
@@ -61,9 +53,6 @@ class RowCheck(Check):
     def violating_rows(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.violated_when)
 
-    def probes(self) -> list[Probe]:
-        return [Probe(self.table, f"IF({self.violated_when}, '', NULL)", "claim")]
-
 
 @dataclass(frozen=True)
 class UniqueCheck(Check):
@@ -73,9 +62,6 @@ class UniqueCheck(Check):
         values = tables[self.table].select(self.column).dropna()
         return values.groupBy(self.column).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
 
-    def probes(self) -> list[Probe]:
-        return [Probe(self.table, self.column, "key")]
-
 
 @dataclass(frozen=True)
 class ForeignKeyCheck(Check):
@@ -85,14 +71,16 @@ class ForeignKeyCheck(Check):
     parent_column: str
 
     def violating_rows(self, tables: Tables) -> DataFrame:
-        keys = tables[self.parent].selectExpr(f"{self.parent_column} AS {self.column}")
-        return tables[self.table].dropna(subset=self.column).join(keys, self.column, "left_anti")
+        return self._orphans(tables[self.table], tables)
 
-    def probes(self) -> list[Probe]:
-        return [
-            Probe(self.table, self.column, "claim"),
-            Probe(self.parent, self.parent_column, "excuse"),
-        ]
+    def violations(self, tables: Tables) -> DataFrame:
+        per_value = tables[self.table].groupBy(self.column).count()
+        return self._orphans(per_value, tables).agg(F.sum("count"))
+
+    def _orphans(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        keys = tables[self.parent].selectExpr(f"{self.parent_column} AS {self.column}")
+        filled = rows.where(f"{self.column} IS NOT NULL")
+        return filled.join(broadcast_if_small(keys), self.column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -105,6 +93,9 @@ class QueryCheck(Check):
     def violating_rows(self, tables: Tables) -> DataFrame:
         return self.query(tables)
 
+    def violations(self, tables: Tables) -> DataFrame:
+        return self.query(tables).selectExpr(f"sum({self.weight})")
+
 
 def not_null(table: str, *columns: str) -> list[Check]:
     """Each column must be filled. No other kind of check objects to nulls."""
@@ -154,28 +145,45 @@ def same_row_count(table: str, other: str, name: str) -> Check:
     return QueryCheck(table, name, "*", differing_counts, "abs(n_rows - expected_rows)")
 
 
-def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Count the violations of all checks; one row per check, numbered by ``test_order``.
+def count_violations(
+    spark: SparkSession, checks: Sequence[Check], tables: Tables
+) -> dict[Check, int]:
+    """Count the violations of all checks side by side, each from the columns it needs.
 
-    Row, uniqueness and foreign-key checks together read each table once and join nothing: their
-    probes meet in one aggregation, whose map-side combine also flattens hot keys.
+    The row checks of a table share one scan without a shuffle. A foreign key is counted by value
+    inside the scan, so that at most its distinct values are shuffled to the parent table.
     """
-    declared = literal_rows(
-        spark,
-        [(n, c.table, c.name, c.column, c.severity) for n, c in enumerate(checks, 1)],
-        "test_order int, layer string, test_name string, column_name string, severity string",
-    )
-    counts = [
-        check.query(tables).selectExpr(f"{n} AS test_order", f"bigint({check.weight}) AS found")
-        for n, check in enumerate(checks, 1)
-        if isinstance(check, QueryCheck)
+    scans = defaultdict(list)
+    for check in checks:
+        scans[check.table if isinstance(check, RowCheck) else check].append(check)
+
+    def count(first: Check, *others: Check) -> dict[Check, int]:
+        if isinstance(first, RowCheck):
+            matches = (f"count_if({check.violated_when})" for check in (first, *others))
+            counted = tables[first.table].selectExpr(*matches)
+        else:
+            counted = first.violations(tables)
+        return {check: n or 0 for check, n in zip((first, *others), counted.collect()[0])}
+
+    counts = run_together(spark, *(partial(count, *scan) for scan in scans.values()))
+    return {check: n for scan in counts for check, n in scan.items()}
+
+
+def results_table(
+    spark: SparkSession, checks: Sequence[Check], violations: Mapping[Check, int]
+) -> DataFrame:
+    """One row for each of the checks that ran, numbered by its ``test_order`` among all."""
+    rows = [
+        (order, c.table, c.name, c.column, c.severity, violations[c], not violations[c])
+        for order, c in enumerate(checks, 1)
+        if c in violations
     ]
-    if any(check.probes() for check in checks):
-        counts.append(_count_probed(checks, tables))
-    found = reduce(DataFrame.union, counts).groupBy("test_order").agg(F.expr("sum(found) AS found"))
-    return declared.join(found, "test_order", "left").selectExpr(
-        *declared.columns, "coalesce(found, 0) AS violations", "coalesce(found, 0) = 0 AS passed"
-    )
+    return literal_rows(spark, rows, f"{_RESULT_COLUMNS}, passed boolean")
+
+
+def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """The ``results_table`` of all checks. The tables are read repeatedly and should be stored."""
+    return results_table(spark, checks, count_violations(spark, checks, tables))
 
 
 def run_until_error(spark: SparkSession, checks: Sequence[Check], tables: Tables) -> DataFrame:
@@ -187,40 +195,10 @@ def run_until_error(spark: SparkSession, checks: Sequence[Check], tables: Tables
     for order, check in enumerate(checks, 1):
         status, violations = "skipped", None
         if not failed:
-            weight = check.weight if isinstance(check, QueryCheck) else "1"
-            violations = check.violating_rows(tables).selectExpr(f"sum({weight})").first()[0] or 0
+            violations = check.violations(tables).first()[0] or 0
             failed = violations > 0 and check.severity == ERROR
             status = "fail" if failed else "warn" if violations else "pass"
         results.append(
             (order, check.table, check.name, check.column, check.severity, violations, status)
         )
-    columns = """
-        test_order int, layer string, test_name string, column_name string, severity string,
-        violations bigint, status string"""
-    return literal_rows(spark, results, columns)
-
-
-def _count_probed(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    by_table = defaultdict(list)
-    for order, check in enumerate(checks, 1):
-        for probe in check.probes():
-            by_table[probe.table].append((order, probe))
-    probed = reduce(DataFrame.union, (_probe(tables[t], probes) for t, probes in by_table.items()))
-    found = """
-        IF(count_if(role = 'excuse') = 0, count_if(role = 'claim'), 0)
-        + int(count_if(role = 'key') > 1) AS found"""
-    return probed.groupBy("test_order", "value").agg(F.expr(found)).drop("value")
-
-
-def _probe(rows: DataFrame, probes: Sequence[tuple[int, Probe]]) -> DataFrame:
-    """One row of (``test_order``, ``role``, ``value``) per input row and non-null probe."""
-    values = ", ".join(f"string({probe.value})" for _, probe in probes)
-    orders = ", ".join(str(order) for order, _ in probes)
-    roles = ", ".join(f"'{probe.role}'" for _, probe in probes)
-    return (
-        rows.selectExpr(f"posexplode(array({values})) AS (probe, value)")
-        .where("value IS NOT NULL")
-        .selectExpr(
-            f"array({orders})[probe] AS test_order", f"array({roles})[probe] AS role", "value"
-        )
-    )
+    return literal_rows(spark, results, f"{_RESULT_COLUMNS}, status string")

@@ -7,52 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_COPIES_IN_PLACE = 4
 COPIES_PER_SHARE = 10_000
+HOT_VALUES = 1_000
+
+
+def count_hot_rows(rows: DataFrame, marker: str, share: int = COPIES_PER_SHARE) -> DataFrame:
+    """Add ``copies``, the number of identical input rows that an output row stands for.
+
+    Counting every row would cost a shuffle of them all. So one column, in which copies agree, is
+    counted first. Only rows with one of its ``HOT_VALUES`` commonest values, if it occurs over
+    ``share`` times, are combined before they move. All other rows pass as one copy each.
+    """
+    value = F.xxhash64(marker)
+    counts = rows.groupBy(value.alias("value")).count().where(F.col("count") > share)
+    is_hot = value.isin([row.value for row in counts.orderBy(F.desc("count")).take(HOT_VALUES)])
+    counted = rows.where(is_hot).groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    return rows.where(~is_hot).selectExpr("*", "1L AS copies").union(counted)
 
 
 def mark_first_copies(
-    rows: DataFrame, identity: Sequence[str], preference: Sequence[Column]
+    counted: DataFrame, identity: Sequence[str], preference: Sequence[Column]
 ) -> DataFrame:
-    """Among rows equal in ``identity``, mark the one that sorts first by ``preference``.
+    """Among counted rows equal in ``identity``, mark the one that sorts first by ``preference``.
 
-    Adds ``is_first_copy`` and ``copies``, the number of input rows that an output row stands
-    for; a first copy stands for one. Fully identical rows are counted before any shuffle, so the
-    ranking sees one row per delivery even if a single row makes up a third of the table.
-
-    The result is range-partitioned and sorted by ``identity``. Lead it with the column by which
-    the rows should be clustered, and writing them needs no further shuffle.
+    Adds ``is_first_copy``. A first copy stands for one row, and its repeats get a row of their own.
     """
-    ranking = Window.partitionBy(*identity).orderBy(*preference)
-    deliveries = (
-        rows.groupBy(*rows.columns).count()
-        .repartitionByRange(*identity)
-        .withColumn("place", F.row_number().over(ranking))
-    )
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy(*preference))
     first_and_rest = """
-        stack(2, true, bigint(place = 1), false, `count` - bigint(place = 1))
+        stack(2, true, bigint(place = 1), false, delivered - bigint(place = 1))
         AS (is_first_copy, copies)"""
-    return deliveries.selectExpr(*rows.columns, first_and_rest).where("copies > 0")
+    ranked = counted.withColumn("place", place).withColumnRenamed("copies", "delivered")
+    return ranked.selectExpr("*", first_and_rest).where("copies > 0").drop("place", "delivered")
 
 
 def repeat_rows(rows: DataFrame, share: int = COPIES_PER_SHARE) -> DataFrame:
     """Turn each row into ``copies`` rows, and drop that column.
 
-    A row with a few copies is repeated where it lies. Any other is first dealt out to all cores
-    in shares, so that no task's output dwarfs its input. ``rows`` is scanned twice and should be
-    stored data.
+    A row with several copies is first dealt out to all cores in shares, so that no task's output
+    dwarfs its input. ``rows`` is scanned twice and should be stored data.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shares = (
-        rows.where(f"copies > {MAX_COPIES_IN_PLACE}")
+        rows.where("copies > 1")
         .withColumn("dealt", F.expr(f"explode(sequence(0L, copies - 1, {share}L))"))
         .withColumn("copies", F.expr(f"least(copies - dealt, {share})"))
         .drop("dealt")
         .repartition(cores)
+        .withColumn("copies", F.expr("explode(array_repeat(1L, int(copies)))"))
     )
-    return (
-        rows.where(f"copies <= {MAX_COPIES_IN_PLACE}")
-        .unionByName(shares)
-        .withColumn("copies", F.expr("explode(array_repeat(true, int(copies)))"))
-        .drop("copies")
-    )
+    return rows.where("copies = 1").unionByName(shares).drop("copies")

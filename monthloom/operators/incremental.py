@@ -1,14 +1,15 @@
 """Deciding which periods to rebuild, and replacing groups of rows inside periods.
 
-Each derived table remembers the state of the raw periods it was built from. Comparing that
-with the present state finds new, reloaded, shrunken and vanished periods alike, for each table
-on its own, so a run that stopped between two tables is completed by the next one.
+Each derived table remembers the state of the periods it was built from, and the settings it was
+built with. Comparing that with the present finds new, reloaded, shrunken and vanished periods, for
+each table on its own, so a run that stopped between two tables is completed by the next one.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
@@ -23,53 +24,55 @@ logger = logging.getLogger(__name__)
 PeriodStates = Mapping[str, str]
 
 
-def period_states(raw: DataFrame, loads: DataFrame | None = None) -> PeriodStates:
-    """Summarise each raw period in a short text that changes whenever the period is loaded.
+@dataclass(frozen=True)
+class RawPeriods:
+    """Raw rows, and for each period a short text that changes whenever the period is loaded."""
 
-    The text counts the rows and digests their load times. Audit rows in ``loads`` count too,
-    which reveals a loaded file without rows. Two columns are read and one row per month returns.
-    """
-    events = raw.selectExpr("_source_period AS period", "_loaded_at AS loaded_at")
-    if loads is not None:
-        events = events.union(loads.select("source_period", "loaded_at"))
-    digest = "sum(pmod(xxhash64(loaded_at), 1000003))"
-    state = F.expr(f"concat_ws('/', count(*), unix_micros(max(loaded_at)), {digest})")
-    return {str(period): text for period, text in events.groupBy("period").agg(state).collect()}
+    rows: DataFrame
+    states: PeriodStates
+
+    @classmethod
+    def stored(cls, table: Table) -> RawPeriods:
+        """A raw table of the warehouse. Its loads recorded the states, so nothing is scanned."""
+        return cls(table.read(), table.revisions())
+
+    @classmethod
+    def scanned(cls, rows: DataFrame) -> RawPeriods:
+        """Raw rows kept elsewhere. Each period's rows are counted and their load times digested."""
+        digest = "sum(pmod(xxhash64(_loaded_at), 1000003))"
+        state = F.expr(f"concat_ws('/', count(*), unix_micros(max(_loaded_at)), {digest})")
+        summaries = rows.groupBy("_source_period").agg(state).collect()
+        return cls(rows, {str(period): text for period, text in summaries})
 
 
-def built_from(table: Table) -> PeriodStates:
-    """The states that were stored with the table's last refresh."""
-    return table.properties().get("built_from", {})
+def settings_digest(catalogue: DataFrame, *limits: float) -> str:
+    """A short text that changes with the rows of a catalogue and with the limits."""
+    total = catalogue.selectExpr("sum(CAST(xxhash64(*) AS decimal(20)))").first()[0]
+    return "/".join(map(str, [total, *map(float, limits)]))
 
 
-def stale_periods(states: PeriodStates, *tables: Table) -> set[date]:
-    """The periods in which any of the tables lags behind ``states``."""
+def stale_periods(states: PeriodStates, *tables: Table, everything: bool = False) -> set[date]:
+    """The periods in which any of the tables lags behind ``states``, or else all of them."""
     return {
         date.fromisoformat(period)
-        for stored in map(built_from, tables)
+        for stored in (table.properties().get("built_from", {}) for table in tables)
         for period in {*stored, *states}
-        if stored.get(period) != states.get(period)
+        if everything or stored.get(period) != states.get(period)
     }
 
 
 def refresh_table(
-    table: Table, states: PeriodStates, build: Callable[[set[date]], DataFrame]
+    table: Table, source: Table, build: Callable[[DataFrame], DataFrame]
 ) -> set[date]:
-    """Replace the table's stale periods by ``build(periods)``, and return those periods."""
+    """Rebuild the periods in which ``table`` lags behind ``source``, and return them."""
+    states = source.revisions()
     periods = stale_periods(states, table)
     logger.info("refreshing %d periods of %s", len(periods), table.folder)
     if periods or not table.exists():
-        table.replace_periods(build(periods), periods, built_from=states)
+        table.replace_periods(build(source.read(periods)), periods, built_from=states)
     return periods
 
 
-def invalidate(*tables: Table) -> None:
-    """Mark every period as stale. Being stored, a full refresh thus survives an interruption."""
-    for table in tables:
-        if table.exists():
-            table.set_properties(built_from=dict.fromkeys(built_from(table), "invalidated"))
-
-
 def distinct_periods(rows: DataFrame, column: str) -> set[date]:
     """The periods that occur in a column; the calendar bounds their number."""
     return {period for (period,) in rows.select(column).distinct().collect()}
@@ -79,11 +82,10 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, **propertie
     """In one step, remove the stored rows that match a row of ``groups`` and add ``rows``.
 
     ``groups`` holds key columns of the table, its period among them. A group may be replaced by
-    no rows. Only the periods named in ``groups`` are read and rewritten.
+    no rows. Only the Parquet files that hold rows of those groups are rewritten.
     """
-    periods = distinct_periods(groups, table.period_column)
-    if table.exists():
-        stored = table.read(periods)
-        others = stored.join(broadcast_if_small(groups), groups.columns, "left_anti")
-        rows = rows.unionByName(others, allowMissingColumns=True)
-    table.replace_periods(rows, periods, **properties)
+    periods, groups = distinct_periods(groups, table.period_column), broadcast_if_small(groups)
+    if files := table.files_holding(groups, periods):
+        neighbours = table.read_files(files).join(groups, groups.columns, "left_anti")
+        rows = rows.unionByName(neighbours, allowMissingColumns=True)
+    table.replace_files(rows, files, periods, **properties)

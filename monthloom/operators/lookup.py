@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINED_CODES = 10_000
+from monthloom.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -20,38 +20,16 @@ class CodeList:
 
 
 def replace_unknown_codes(
-    rows: DataFrame,
-    catalogue: DataFrame,
-    lists: Mapping[str, CodeList],
-    max_inlined: int = MAX_INLINED_CODES,
+    rows: DataFrame, catalogue: DataFrame, lists: Mapping[str, CodeList]
 ) -> DataFrame:
     """In each column of ``lists``, replace null and unlisted codes by the unknown member.
 
-    ``catalogue`` has the columns ``code_type`` and ``code_id``. Up to ``max_inlined`` codes become
-    set tests inside the scan, which need no join at all. A larger catalogue is joined.
+    ``catalogue`` has the columns ``code_type`` and ``code_id``. Each column takes one existence
+    join, in which a code that is listed twice cannot double a row.
     """
-    codes = catalogue.select("code_type", "code_id").dropna()
-    listed = codes.coalesce(1).limit(max_inlined + 1).collect()
-    if len(listed) > max_inlined:
-        return _replace_by_joining(rows, codes, lists)
-
-    replaced = {}
+    codes, replaced = broadcast_if_small(catalogue), {}
     for column, code_list in lists.items():
-        known = {code for code_type, code in listed if code_type == code_list.code_type}
-        literals = ", ".join(f"{code}L" for code in sorted(known | {code_list.unknown_member}))
-        unknown = code_list.unknown_member
-        replaced[column] = F.expr(f"IF({column} IN ({literals}), {column}, {unknown}L)")
+        known = codes.where(F.col("code_type") == code_list.code_type).select("code_id")
+        code = F.col(column)
+        replaced[column] = F.when(code.isin(known), code).otherwise(code_list.unknown_member)
     return rows.withColumns(replaced)
-
-
-def _replace_by_joining(
-    rows: DataFrame, codes: DataFrame, lists: Mapping[str, CodeList]
-) -> DataFrame:
-    for column, code_list in lists.items():
-        known = codes.where(F.col("code_type") == code_list.code_type).select("code_id").distinct()
-        rows = (
-            rows.join(known.toDF("listed_code"), F.expr(f"{column} = listed_code"), "left")
-            .withColumn(column, F.coalesce("listed_code", F.lit(code_list.unknown_member)))
-            .drop("listed_code")
-        )
-    return rows

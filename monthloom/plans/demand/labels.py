@@ -18,6 +18,7 @@ from monthloom.plans.incidents.panel import HISTORY
 TRAIN_END = date(2025, 6, 30)
 HORIZONS = HISTORY.leads
 CANTON_WEEKDAY = ["canton_codigo", "dia_semana"]
+TEST_ROWS = "split = 'test' AND label IS NOT NULL"
 
 
 def thresholds(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
@@ -71,16 +72,22 @@ def labels(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
     )
 
 
+def with_baseline(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add ``predicted``: whether the row's own day exceeds the threshold of its weekday."""
+    today = limits.selectExpr("canton_codigo", "dia_semana", "p90 AS p90_today")
+    return (
+        rows.withColumn("dia_semana", iso_weekday("fecha"))
+        .join(today, CANTON_WEEKDAY, "left")
+        .withColumn("predicted", F.expr("(n_today > p90_today) IS TRUE"))
+    )
+
+
 def baseline_backtest(panel: DataFrame, train_end: date = TRAIN_END) -> DataFrame:
     """Score, on the test rows, the rule that a high day today means a high day ahead."""
     limits = thresholds(panel, train_end)
-    today = limits.selectExpr("canton_codigo", "dia_semana", "p90 AS p90_today")
+    labelled = with_label(horizon_rows(panel, train_end), limits)
     outcomes = (
-        with_label(horizon_rows(panel, train_end), limits)
-        .where("split = 'test' AND label IS NOT NULL")
-        .withColumn("dia_semana", iso_weekday("fecha"))
-        .join(today, CANTON_WEEKDAY, "left")
-        .withColumn("predicted", F.expr("(n_today > p90_today) IS TRUE"))
+        with_baseline(labelled.where(TEST_ROWS), limits)
         .groupBy("canton_codigo", "horizon")
         .agg(
             F.expr("count_if(predicted AND label = 1) AS true_positives"),

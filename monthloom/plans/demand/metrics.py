@@ -5,28 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE_BINS = 10_000
+from monthloom.operators.ranking import with_global_rank
 
 
 def classifier_quality(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve and Brier score, beside that of always answering ``base_rate``.
+    """Exact area under the ROC curve and Brier score, beside that of answering ``base_rate``."""
+    ranked = _ranked(scored.select("horizon", "probability", "label", "base_rate"))
+    totals = ranked.groupBy("horizon").agg(
+        F.expr("count(*) AS test_rows"),
+        F.expr("sum(label) AS high_days"),
+        F.expr("avg(pow(probability - label, 2)) AS brier"),
+        F.expr("avg(pow(base_rate - label, 2)) AS baseline_brier"),
+    )
+    return totals.join(_areas(ranked), "horizon").select(
+        "horizon", "test_rows", "high_days", "auc", "brier", "baseline_brier"
+    )
 
-    Probabilities that fall in the same one of ``SCORE_BINS`` bins count as tied, so only a
-    bounded histogram is ever sorted.
+
+def compare_with_baseline(scored: DataFrame) -> DataFrame:
+    """Hold the model's ``probability`` against the rule's ``predicted``.
+
+    The model may raise as many alerts as the rule does. It should be used if it ranks the days
+    better and its alerts hit at least as often.
     """
-    bins = scored.groupBy("horizon", F.expr(f"floor(probability * {SCORE_BINS}) AS bin")).agg(
-        F.expr("count_if(label = 1) AS ones"),
-        F.expr("count_if(label = 0) AS zeros"),
-        F.expr("sum(pow(probability - label, 2)) AS loss"),
-        F.expr("sum(pow(base_rate - label, 2)) AS baseline_loss"),
+    days = ["fecha", "canton_codigo"]
+    ranked = _ranked(scored.select("horizon", "probability", "label", "predicted", *days), *days)
+    totals = ranked.groupBy("horizon").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(label) AS positives"),
+        F.expr("count_if(predicted) AS alerts"),
+        F.expr("count_if(predicted AND label = 1) AS baseline_hits"),
+        F.expr("avg(pow(int(predicted) - label, 2)) AS baseline_brier"),
+        F.expr("avg(pow(probability - label, 2)) AS model_brier"),
+        F.expr("min(place) AS first_place"),
+    )
+    # The totals have one row per horizon.
+    hits = ranked.join(F.broadcast(totals), "horizon").groupBy("horizon").agg(
+        F.expr("count_if(label = 1 AND place < first_place + alerts) AS model_hits")
     )
-    outranked = "sum(zeros) OVER (PARTITION BY horizon ORDER BY bin) - zeros / 2 AS outranked"
-    return bins.selectExpr("*", outranked).groupBy("horizon").agg(
-        F.expr("sum(ones + zeros) AS test_rows"),
-        F.expr("sum(ones) AS high_days"),
-        F.expr("try_divide(sum(ones * outranked), double(sum(ones)) * sum(zeros)) AS auc"),
-        F.expr("sum(loss) / sum(ones + zeros) AS brier"),
-        F.expr("sum(baseline_loss) / sum(ones + zeros) AS baseline_brier"),
+    recall = "try_divide(baseline_hits, positives)"
+    false_alarms = "try_divide(alerts - baseline_hits, n_rows - positives)"
+    return totals.join(hits, "horizon").join(_areas(ranked), "horizon").selectExpr(
+        "horizon", "n_rows", "positives", "alerts", "baseline_hits", "model_hits",
+        f"(1 + {recall} - {false_alarms}) / 2 AS baseline_auc",
+        "auc AS model_auc",
+        "baseline_brier",
+        "model_brier",
+        "(auc > baseline_auc AND model_hits >= baseline_hits) IS TRUE AS use_model",
     )
 
 
@@ -39,3 +64,21 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
         F.expr("avg(abs(forecast - n_target)) AS mae"),
         F.expr("avg(abs(n_today - n_target)) AS baseline_mae"),
     )
+
+
+def _ranked(scored: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Number the rows by a distributed sort, each horizon's likeliest first."""
+    return with_global_rank(scored, ["horizon", F.desc("probability"), *tie_breakers], "place")
+
+
+def _areas(ranked: DataFrame) -> DataFrame:
+    """The share of pairs in which the positive scores higher, from rank sums; ties count half."""
+    ties = ranked.groupBy("horizon", "probability").agg(
+        F.expr("double(sum(label)) AS ones"),
+        F.expr("sum(1 - label) AS zeros"),
+        F.expr("avg(place) AS middle"),
+        F.expr("max(place) AS last"),
+    )
+    outranked = "sum(ones) * max(last) - sum(ones * middle) - sum(ones) * (sum(ones) - 1) / 2"
+    auc = F.expr(f"try_divide({outranked}, sum(ones) * sum(zeros)) AS auc")
+    return ties.groupBy("horizon").agg(auc)

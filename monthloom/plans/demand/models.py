@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from monthloom.operators.calendar import DaySpan
 from monthloom.plans.demand import labels, metrics
 from monthloom.plans.demand.features import HIGH_DEMAND_FEATURES, VOLUME_FEATURES, examples
-from monthloom.plans.demand.labels import HORIZONS, TRAIN_END
+from monthloom.plans.demand.labels import HORIZONS, TEST_ROWS, TRAIN_END
 from monthloom.session import run_together
 from monthloom.sources.scratch import checkpoint, materialize
 from monthloom.sources.table import Table
@@ -105,6 +105,10 @@ class HighDemandModel:
             dict(zip(saved["horizons"], run_together(warehouse.spark, *loads))),
         )
 
+    def examples(self, panel: DataFrame, holidays: DataFrame) -> DataFrame:
+        """The panel's rows with the features, thresholds and split that this model was fit with."""
+        return examples(panel, self.thresholds, holidays, self.train_end, HIGH_DEMAND_FEATURES)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and the horizon's ``base_rate`` to examples."""
         return reduce(DataFrame.union, (self._predict(rows, horizon) for horizon in HORIZONS))
@@ -125,7 +129,7 @@ def train_classifier(
     thresholds = materialize(labels.thresholds(panel, train_end))
     rows = checkpoint(examples(panel, thresholds, holidays, train_end, HIGH_DEMAND_FEATURES))
     model = HighDemandModel.fit(rows, thresholds, train_end)
-    scored = model.predict(rows.where("split = 'test' AND label IS NOT NULL"))
+    scored = model.predict(rows.where(TEST_ROWS))
     run_together(
         warehouse.spark,
         lambda: model.save(warehouse),
@@ -134,23 +138,46 @@ def train_classifier(
     return scored.select("canton_codigo", "fecha", "horizon", "target_date", "label", "probability")
 
 
+def saved_model(
+    panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehouse
+) -> HighDemandModel:
+    """The warehouse's model, which is first trained on ``panel`` if there is none."""
+    if not warehouse.thresholds.exists():
+        train_classifier(panel, holidays, warehouse)
+    return HighDemandModel.load(warehouse)
+
+
 def score_latest(panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehouse) -> DataFrame:
     """Rank cantons by their risk as of the panel's last day, replacing that day's stored scores.
 
-    Uses the saved model, training one first if there is none.
+    Their outcomes, ``n_target`` and ``label``, stay null until ``grade_scores`` knows them.
     """
-    if not warehouse.thresholds.exists():
-        train_classifier(panel, holidays, warehouse)
-    model = HighDemandModel.load(warehouse)
-    today = DaySpan.of(panel, "fecha").last
-    rows = examples(panel, model.thresholds, holidays, model.train_end, HIGH_DEMAND_FEATURES)
+    model, today = saved_model(panel, holidays, warehouse), DaySpan.of(panel, "fecha").last
+    rows = model.examples(panel, holidays)
     riskiest_first = "PARTITION BY horizon ORDER BY probability DESC, canton_codigo"
     scores = model.predict(checkpoint(rows.where(f"fecha = DATE'{today}'"))).selectExpr(
         "canton_codigo", "horizon", "fecha", "target_date", "p90", "probability",
-        f"row_number() OVER ({riskiest_first}) AS risk_rank",
+        f"row_number() OVER ({riskiest_first}) AS risk_rank", "n_target", "label",
     )
     warehouse.scores.replace_periods(scores, [today])
-    return warehouse.scores.read([today])
+    return warehouse.scores.read([today]).drop("n_target", "label")
+
+
+def grade_scores(panel: DataFrame, warehouse: DemandWarehouse) -> DataFrame:
+    """Note in all stored scores what the panel says of their target days, and return them."""
+    scores = warehouse.scores.read()
+    known = panel.selectExpr("canton_codigo", "fecha AS target_date", "n_emergencias AS n_target")
+    graded = scores.drop("n_target").join(known, ["canton_codigo", "target_date"], "left")
+    graded = graded.withColumn("label", F.expr("int(n_target > p90)"))
+    warehouse.scores.overwrite(graded.select(scores.columns))
+    return warehouse.scores.read()
+
+
+def model_report(panel: DataFrame, holidays: DataFrame, warehouse: DemandWarehouse) -> DataFrame:
+    """Compare the saved model with the baseline rule on the days held out from its training."""
+    model = saved_model(panel, holidays, warehouse)
+    rows = labels.with_baseline(model.examples(panel, holidays).where(TEST_ROWS), model.thresholds)
+    return metrics.compare_with_baseline(model.predict(checkpoint(rows)))
 
 
 def forecast_volumes(
@@ -185,6 +212,6 @@ def forecast_volumes(
 
 def _log(measures: DataFrame, table: Table) -> None:
     draft = table.stage(measures.withColumn("run_at", F.current_timestamp()))
-    table.append(draft)
     for horizon in table.read_draft(draft).drop("run_at").collect():
         logger.info("on held-out days: %s", horizon.asDict())
+    table.append(draft)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthloom.plans.demand import labels, models
+from monthloom.plans.demand import cycle, labels, models
 from monthloom.plans.demand.models import DemandWarehouse
+from monthloom.plans.incidents.ingest import DEFAULT_MONTHS
 from monthloom.plans.incidents.views import IncidentViews
+from monthloom.plans.incidents.warehouse import IncidentWarehouse
 from monthloom.sources.inputs import Inputs
 
 
@@ -37,6 +39,21 @@ def high_demand_score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_latest(_panel(spark, data_dir), holidays, DemandWarehouse(spark))
 
 
+def high_demand_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier against the baseline rule on held-out days, and whether to use it."""
+    holidays = Inputs(spark, data_dir)["public_holidays"]
+    return models.model_report(_panel(spark, data_dir), holidays, DemandWarehouse(spark))
+
+
+def high_demand_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the raw table as it is, then load the new month, grade those scores and score again."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = IncidentWarehouse(spark).start_from(inputs)
+    cycle.refresh_and_score(inputs, warehouse, stop_on_failure=False)
+    period = f"{DEFAULT_MONTHS.last:%Y-%m}"
+    return cycle.monthly_run(inputs, warehouse, period, stop_on_failure=False)
+
+
 def canton_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each canton's incidents three and seven days ahead, for the test days."""
     holidays = Inputs(spark, data_dir)["public_holidays"]

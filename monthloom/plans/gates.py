@@ -1,45 +1,93 @@
-"""Running checks inside a job: logging their results, and stopping the job if they fail."""
+"""Testing each layer of a job before the next is built on it."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from fnmatch import fnmatchcase
+from typing import Self
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthloom.errors import QualityError
-from monthloom.operators.checks import ERROR, Check, Tables, run_checks
+from monthloom.operators.checks import (
+    ERROR,
+    WARN,
+    Check,
+    QueryCheck,
+    Tables,
+    count_violations,
+    results_table,
+)
 from monthloom.operators.counts import unreconciled_periods
 from monthloom.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+LAYERS = RAW, SILVER, FACT = "raw", "silver", "fact"
 
-def require_reconciled(raw: DataFrame, silver: DataFrame, quarantine: DataFrame) -> None:
-    """Raise unless every period's raw rows are all in silver or in quarantine."""
-    periods = unreconciled_periods(raw, silver, quarantine).collect()
-    if periods:
-        raise QualityError(f"raw rows differ from silver plus quarantine: {periods}")
-
-
-def check_and_log(checks: Sequence[Check], tables: Tables, log: Table) -> list[Check]:
-    """Run all checks, append their results to ``log``, and return the failed errors."""
-    results = log.stage(
-        run_checks(log.spark, checks, tables).withColumn("run_at", F.current_timestamp())
-    )
-    log.append(results)
-    violated = log.read_draft(results).where("NOT passed").select("test_order", "violations")
-    failed = []
-    for order, violations in sorted(violated.collect()):
-        check = checks[order - 1]
-        logger.warning("%s check %s has %d violations", check.severity, check, violations)
-        if check.severity == ERROR:
-            failed.append(check)
-    return failed
-
-
-def require_passed(failed: Sequence[Check]) -> None:
-    """Raise if any check failed."""
-    if failed:
-        raise QualityError(f"failed checks: {', '.join(map(str, failed))}")
+LAYERS_RECONCILE = QueryCheck(
+    "raw",
+    "layers_reconcile",
+    "_source_period",
+    lambda tables: unreconciled_periods(tables["raw"], tables["silver"], tables["quarantine"]),
+)
+
+
+class Gate:
+    """Runs a job's checks layer by layer and, if ``strict``, stops it after a layer with an error.
+
+    Checks whose names match a pattern of ``warn_only``, such as ``raw.*``, only warn. The results
+    are appended to ``log`` when the ``with`` block ends, however it ends.
+    """
+
+    def __init__(
+        self,
+        checks: Sequence[Check],
+        log: Table,
+        strict: bool = True,
+        warn_only: Sequence[str] = (),
+    ) -> None:
+        def softened(check: Check) -> Check:
+            warns = any(fnmatchcase(str(check), pattern) for pattern in warn_only)
+            return replace(check, severity=WARN) if warns else check
+
+        self._checks, self._log, self._strict = list(map(softened, checks)), log, strict
+        self.violations: dict[Check, int] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self.violations:
+            results = results_table(self._log.spark, self._checks, self.violations)
+            self._log.append(results.coalesce(1).withColumn("run_at", F.current_timestamp()))
+
+    def test(self, layer: str, tables: Tables) -> None:
+        """Run all checks of one of the ``LAYERS``. To stop the job, raise ``QualityError``."""
+        checks = [check for check in self._checks if _layer_of(check) == layer]
+        found = count_violations(self._log.spark, checks, tables)
+        self.violations |= found
+        violated = [check for check in checks if found[check]]
+        for check in violated:
+            logger.warning("%s: %s has %d violations", check.severity, check, found[check])
+        failed = [str(check) for check in violated if check.severity == ERROR]
+        if failed and self._strict:
+            raise QualityError(f"failed checks: {', '.join(failed)}")
+
+    def outcome(self, layer: str) -> tuple[str, int | None]:
+        """The layer's status (pass, warn, fail or skipped) and, unless skipped, its violations."""
+        found = {check: n for check, n in self.violations.items() if _layer_of(check) == layer}
+        if not found:
+            return "skipped", None
+        severities = {check.severity for check, n in found.items() if n}
+        status = "fail" if ERROR in severities else "warn" if severities else "pass"
+        return status, sum(found.values())
+
+
+def _layer_of(check: Check) -> str:
+    """The layer after which all that a check reads is built."""
+    if check.table in ("silver", "quarantine", "coverage") or check.name == LAYERS_RECONCILE.name:
+        return SILVER
+    return RAW if check.table == "raw" else FACT

@@ -7,6 +7,7 @@ rows are distinct incidents, and a row's key is its position in its file.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from monthloom.functions.dates import parse_day
 from monthloom.functions.keys import md5_key
 from monthloom.functions.text import digits_only, normalize_name
-from monthloom.operators.rules import Rule, rejected_rows, valid_rows
+from monthloom.operators.incremental import settings_digest
+from monthloom.operators.rules import Rule, classify, rejected_rows, valid_rows
 from monthloom.sizing import broadcast_if_small
+from monthloom.sources.table import Draft, Table
 
 # What stands in for a service that the catalogue doesn't list, and for a missing subtype.
 UNSPECIFIED_SERVICE = 0
@@ -54,6 +57,29 @@ _TEXT_SOURCES = {
 CountBy = Callable[..., DataFrame]
 
 
+@dataclass(frozen=True)
+class IncidentCleaner:
+    """The service catalogue by which raw incidents are cleaned."""
+
+    services: DataFrame
+
+    def digest(self) -> str:
+        """A text that changes with the names and ids of the services."""
+        return settings_digest(self.services.select("servicio_clave", "servicio_id"))
+
+    def split(self, raw: DataFrame, silver: Table) -> tuple[Draft, DataFrame]:
+        """Parse raw rows once; return the staged silver rows and the quarantine rows."""
+        stamp = "silver_processed_at"
+        rows = classify(standardize(raw, self.services), RULES).selectExpr(
+            *SILVER_COLUMNS,
+            f"current_timestamp() AS {stamp}",
+            "int(rejection_reason IS NOT NULL) AS rejections",
+        )
+        valid, rejected = silver.stage_accepted(rows, "rejections")
+        # Only silver's own columns are staged, so the few rejected rows get their reason anew.
+        return valid, classify(rejected, RULES).selectExpr(*QUARANTINE_COLUMNS, stamp)
+
+
 def locate(raw: DataFrame) -> DataFrame:
     """Place raw rows in time and space and key them. This is all that the rules need."""
     renamed = raw.withColumnsRenamed({

@@ -22,6 +22,8 @@ from monthloom.sources.scratch import materialize, new_folder, temporary_folder
 DEFAULT_MONTHS = MonthRange.parse("2023-01", "2026-03")
 DATASET_MONTH = ["dataset_id", "source_period"]
 
+_VERSION = [*DATASET_MONTH, "resource_id", "version"]
+
 # The portal's format labels are unreliable, so the URL decides.
 _IS_CSV = "endswith(lower(resource_url), '.csv')"
 
@@ -57,14 +59,14 @@ def newest(resources: DataFrame) -> DataFrame:
 
 
 def resolve_resources(listing: DataFrame, months: MonthRange = DEFAULT_MONTHS) -> DataFrame:
-    """For every dataset and month: how many CSVs there are, and the newest, if any."""
+    """For every dataset and month: how many CSVs there are, and the newest with its version."""
     offered = candidates(listing, months)
     counts = offered.groupBy(*DATASET_MONTH).agg(F.expr("count(*) AS candidates"))
     datasets = listing.select("dataset_id").distinct()
     return (
         datasets.withColumn("source_period", F.explode(months.as_array()))
         .join(counts, DATASET_MONTH, "left")
-        .join(newest(offered).drop("version"), DATASET_MONTH, "left")
+        .join(newest(offered), DATASET_MONTH, "left")
         .fillna({"candidates": 0})
     )
 
@@ -86,19 +88,27 @@ def backfill(
     warehouse: IncidentWarehouse,
     months: MonthRange = DEFAULT_MONTHS,
     strict: bool = False,
+    skip_held: bool = False,
 ) -> DataFrame:
     """Load each dataset's newest file of each month; return every month's ``outcome``.
 
     A month is ``not_published`` without a file, and ``failed`` if its file wasn't fetched or has
     fewer records than lines. Such months keep their rows and don't hold up the others. With
-    ``strict``, they raise ``NotPublishedError`` or ``LoadError`` once the others are stored.
+    ``strict``, they raise ``NotPublishedError`` or ``LoadError`` once the others are stored. With
+    ``skip_held``, a month that holds its newest version already is ``skipped_unchanged``.
     """
-    raw, audit = warehouse.raw, warehouse.audit
+    raw, audit, held = warehouse.raw, warehouse.audit, _held_versions(warehouse)
     log_stored_load(raw, audit)
     with temporary_folder(warehouse.spark, "incident-load") as folder:
-        landed, offered = _land_newest(listing, months, folder)
-        load_of(landed, offered.where("complete")).store(raw, audit)
-        log_stored_load(raw, audit)
+        landed, offered = _land_newest(listing, months, folder, held if skip_held else None)
+        loaded = offered.where("complete")
+        if not landed.files.where("complete").isEmpty():
+            load_of(landed, loaded).store(raw, audit)
+            log_stored_load(raw, audit)
+            versions = loaded.select(*_VERSION)
+            if held is not None:
+                versions = versions.unionByName(held.join(loaded, DATASET_MONTH, "left_anti"))
+            warehouse.held_versions.overwrite(versions, last_load=raw.properties()["last_load"])
         report = offered.select(
             *DATASET_MONTH, "resource_id", "outcome", "source_encoding", "rows_in_file"
         )
@@ -126,17 +136,27 @@ def preview(listing: DataFrame, raw: DataFrame, months: MonthRange = DEFAULT_MON
     return every_month.withColumnsRenamed(dict(zip(keys, DATASET_MONTH)))
 
 
+def _held_versions(warehouse: IncidentWarehouse) -> DataFrame | None:
+    """The version that each month holds, unless a load was stopped before it could note that."""
+    last_load = warehouse.raw.properties().get("last_load")
+    is_current = last_load and last_load == warehouse.held_versions.properties().get("last_load")
+    return warehouse.held_versions.read() if is_current else None
+
+
 def _land_newest(
-    listing: DataFrame, months: MonthRange, folder: str
+    listing: DataFrame, months: MonthRange, folder: str, held: DataFrame | None = None
 ) -> tuple[LandedCsv, DataFrame]:
-    """Land each month's newest file; also return every month with its file and ``outcome``."""
-    chosen = materialize(resolve_resources(listing, months), f"{folder}/chosen")
-    wanted = broadcast_if_small(chosen.select("resource_id"))
+    """Land each month's newest file unless it is ``held``; also return every month's outcome."""
+    chosen = resolve_resources(listing, months)
+    held = chosen.select(*_VERSION).limit(0) if held is None else held
+    chosen = chosen.join(held.withColumn("is_held", F.lit(True)), _VERSION, "left")
+    chosen = materialize(chosen, f"{folder}/chosen")
+    wanted = broadcast_if_small(chosen.where("is_held IS NULL").select("resource_id"))
     fetched = fetched_csv_files(listing).join(wanted, "resource_id", "left_semi")
     landed = land_csv(fetched, f"{folder}/landed")
     outcome = """
-        CASE WHEN resource_id IS NULL THEN 'not_published' WHEN complete THEN 'loaded'
-        ELSE 'failed' END AS outcome"""
+        CASE WHEN resource_id IS NULL THEN 'not_published' WHEN is_held THEN 'skipped_unchanged'
+        WHEN complete THEN 'loaded' ELSE 'failed' END AS outcome"""
     return landed, chosen.join(landed.files, "resource_id", "left").selectExpr("*", outcome)
 
 

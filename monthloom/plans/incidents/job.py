@@ -1,10 +1,12 @@
-"""The incident job: load files, refresh the cleaned layers and the star, check, publish the panel.
+"""The incident job: load files, build silver and the star, testing each, and publish the panel.
 
-Every step can be run again, also after a stop at any point, without doubling anything.
+Every step can be run again, also after a stop at any point, and then does only what is left.
 """
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,17 +16,19 @@ from monthloom.errors import QualityError
 from monthloom.months import MonthRange
 from monthloom.operators.checks import Tables, run_until_error
 from monthloom.operators.counts import add_up
-from monthloom.operators.incremental import built_from, invalidate, period_states, refresh_table
-from monthloom.plans.gates import check_and_log, require_passed, require_reconciled
-from monthloom.plans.incidents import cleaning, star
-from monthloom.plans.incidents.coverage import CoverageLimits, monthly_coverage
+from monthloom.operators.incremental import RawPeriods, refresh_table
+from monthloom.plans.gates import FACT, RAW, SILVER, Gate
+from monthloom.plans.incidents import star
+from monthloom.plans.incidents.cleaning import IncidentCleaner, counts_from_silver
+from monthloom.plans.incidents.coverage import monthly_coverage
 from monthloom.plans.incidents.ingest import DEFAULT_MONTHS, backfill
-from monthloom.plans.incidents.panel import build_panel, publish
+from monthloom.plans.incidents.panel import Publication, build_panel, publish
 from monthloom.plans.incidents.quality import ALL_CHECKS, BUILD_CHECKS
+from monthloom.plans.incidents.star import StarSettings
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
-from monthloom.plans.loads import successful_loads
+from monthloom.plans.population.sheets import PopulationWarehouse
+from monthloom.plans.silver import refresh_cleaned
 from monthloom.session import run_together
-from monthloom.sizing import spread
 from monthloom.sources.inputs import Inputs
 
 
@@ -34,116 +38,117 @@ def run(
     months: MonthRange = DEFAULT_MONTHS,
     *,
     transform_only: bool = False,
+    force: bool = False,
     full_refresh: bool = False,
     stop_on_failure: bool = True,
-    limits: CoverageLimits = CoverageLimits(),
+    warn_only: Sequence[str] = (),
+    settings: StarSettings = StarSettings(),
 ) -> DataFrame:
     """Run the whole job and return the resulting ``layer_summary``.
 
-    ``transform_only`` skips loading. ``full_refresh`` rebuilds every period, which is needed after
-    the service catalogue changes. With ``stop_on_failure``, a failed check raises ``QualityError``
-    before the panel is built; the panel's own checks guard its publication either way.
+    ``transform_only`` skips loading, ``force`` reloads the versions already held, and
+    ``full_refresh`` rebuilds unchanged periods. ``transform`` explains the other options.
     """
     warehouse.start_from(inputs)
     if not transform_only:
-        backfill(inputs["incident_files"], warehouse, months)
-    refresh_star(inputs, warehouse, full_refresh, limits)
+        backfill(inputs["incident_files"], warehouse, months, skip_held=not force)
+    publication = transform(inputs, warehouse, settings, stop_on_failure, warn_only, full_refresh)
+    return layer_summary(warehouse.layers(), publication.rows)
 
-    layers = warehouse.layers()
-    failed = check_and_log(ALL_CHECKS, layers, warehouse.check_log)
-    if stop_on_failure:
-        require_passed(failed)
-    publication = publish(build_panel(layers), warehouse)
-    if stop_on_failure:
-        publication.require_published()
-    return layer_summary(layers, publication.rows)
 
+def transform(
+    inputs: Inputs,
+    warehouse: IncidentWarehouse,
+    settings: StarSettings = StarSettings(),
+    stop_on_failure: bool = True,
+    warn_only: Sequence[str] = (),
+    full_refresh: bool = False,
+) -> Publication:
+    """Build all layers from the stored raw table and offer the panel for publication.
 
-def refresh(
-    services: DataFrame, warehouse: IncidentWarehouse, full_refresh: bool = False
-) -> set[date]:
-    """Bring silver, quarantine and fact in line with the raw table; return the periods replaced."""
-    return refresh_silver(services, warehouse, full_refresh) | refresh_fact(warehouse)
+    With ``stop_on_failure``, a refused panel or a failed check that matches no pattern of
+    ``warn_only`` raises ``QualityError`` and leaves the later layers as they were. The panel's own
+    checks guard its publication either way.
+    """
+    with Gate(ALL_CHECKS, warehouse.check_log, stop_on_failure, warn_only) as gate:
+        build(RawPeriods.stored(warehouse.raw), inputs, warehouse, gate, settings, full_refresh)
+    publication = publish(build_panel(warehouse.layers(), settings.max_services), warehouse)
+    if stop_on_failure:
+        publication.require_published()
+    return publication
 
 
-def refresh_star(
+def build(
+    raw: RawPeriods,
     inputs: Inputs,
     warehouse: IncidentWarehouse,
+    gate: Gate,
+    settings: StarSettings = StarSettings(),
     full_refresh: bool = False,
-    limits: CoverageLimits = CoverageLimits(),
 ) -> None:
-    """Refresh silver and quarantine; then the fact, the coverage table and the five dimensions."""
-    services = inputs["incident_services"]
-    refresh_silver(services, warehouse, full_refresh)
-    count_by = cleaning.counts_from_silver(warehouse.silver.read())
-    dimensions = warehouse.dimensions
+    """Test the raw rows, refresh and test silver and its coverage, then refresh and test the star.
+
+    A population table published in the warehouse takes the place of the one in ``inputs``.
+    Incidents outside the calendar stay in the fact, where the checks of its keys report them.
+    """
+    services, dimensions = inputs["incident_services"], warehouse.dimensions
+    tables = ChainMap({"raw": raw.rows}, warehouse.layers())
+    gate.test(RAW, tables)
 
-    def rebuild_days() -> None:
-        warehouse.coverage.overwrite(monthly_coverage(count_by, services, limits))
-        days = star.dim_fecha(inputs["public_holidays"], warehouse.coverage.read())
-        dimensions["dim_fecha"].overwrite(days)
+    refresh_silver(raw, services, warehouse, full_refresh)
+    count_by = counts_from_silver(warehouse.silver.read())
+    warehouse.coverage.overwrite(monthly_coverage(count_by, services, settings.coverage))
+    gate.test(SILVER, tables.new_child({"dim_servicio": star.dim_servicio(services)}))
 
     def rebuild_places() -> None:
+        published = PopulationWarehouse(warehouse.spark, warehouse.folder).population
+        population = published.read() if published.exists() else inputs["canton_population"]
         places = star.place_counts(count_by, *star.PARISH)
-        dimensions["dim_canton"].overwrite(star.dim_canton(places, inputs["canton_population"]))
-        parishes = star.dim_parroquia(places, dimensions["dim_canton"].read())
-        dimensions["dim_parroquia"].overwrite(parishes)
-
-    def rebuild_types() -> None:
-        dimensions["dim_servicio"].overwrite(star.dim_servicio(services))
-        dimensions["dim_tipo_emergencia"].overwrite(star.dim_tipo_emergencia(count_by, services))
-
-    run_together(
-        warehouse.spark,
-        rebuild_days,
-        rebuild_places,
-        rebuild_types,
-        lambda: refresh_fact(warehouse),
-    )
+        cantons = dimensions["dim_canton"]
+        cantons.overwrite(star.dim_canton(places, population, settings.population_years))
+        dimensions["dim_parroquia"].overwrite(star.dim_parroquia(places, cantons.read()))
 
+    def rebuild_others() -> None:
+        holidays, coverage = inputs["public_holidays"], warehouse.coverage.read()
+        warehouse.overwrite_all({
+            "dim_fecha": star.dim_fecha(holidays, coverage, settings.calendar),
+            "dim_servicio": star.dim_servicio(services),
+            "dim_tipo_emergencia": star.dim_tipo_emergencia(count_by, services),
+        })
 
-def refresh_silver(
-    services: DataFrame, warehouse: IncidentWarehouse, full_refresh: bool = False
-) -> set[date]:
-    """Replace the periods of silver and quarantine that were loaded anew, and return them.
+    run_together(warehouse.spark, rebuild_places, rebuild_others, lambda: refresh_fact(warehouse))
+    gate.test(FACT, tables)
 
-    Validity depends on the row alone, so both tables are written straight from a scan.
-    """
-    raw, silver, quarantine = warehouse.raw, warehouse.silver, warehouse.quarantine
-    states = period_states(raw.read(), successful_loads(warehouse.audit.read()))
-    if full_refresh:
-        invalidate(silver, quarantine, warehouse.fact)
 
-    def valid(periods: set[date]) -> DataFrame:
-        rows = spread(raw.read(periods), "_source_period", "_dataset_id", "_source_row_number")
-        return _stamped(cleaning.silver(rows, services), "silver_processed_at")
+def refresh(services: DataFrame, warehouse: IncidentWarehouse) -> set[date]:
+    """Bring silver, quarantine and fact in line with the raw table; return the periods replaced."""
+    raw = RawPeriods.stored(warehouse.raw)
+    return refresh_silver(raw, services, warehouse) | refresh_fact(warehouse)
 
-    def rejected(periods: set[date]) -> DataFrame:
-        return _stamped(cleaning.quarantine(raw.read(periods), services), "silver_processed_at")
 
-    replaced = set.union(*run_together(
-        warehouse.spark,
-        lambda: refresh_table(silver, states, valid),
-        lambda: refresh_table(quarantine, states, rejected),
-    ))
-    if replaced:
-        require_reconciled(raw.read(replaced), silver.read(replaced), quarantine.read(replaced))
-    return replaced
+def refresh_silver(
+    raw: RawPeriods, services: DataFrame, warehouse: IncidentWarehouse, full_refresh: bool = False
+) -> set[date]:
+    """Replace the stale periods of silver and quarantine, and return them."""
+    cleaner = IncidentCleaner(services)
+    return refresh_cleaned(raw, cleaner, warehouse.silver, warehouse.quarantine, full_refresh)
 
 
 def refresh_fact(warehouse: IncidentWarehouse) -> set[date]:
-    """Replace the periods in which the fact lags behind silver, and return them."""
+    """Replace the periods in which the fact lags behind silver, and return them.
 
-    def fact(periods: set[date]) -> DataFrame:
-        rows = star.incident_fact(warehouse.silver.read(periods), "silver_processed_at")
-        clustered = rows.sortWithinPartitions("source_period", "fecha_key")
-        return _stamped(clustered, "gold_processed_at")
-
-    return refresh_table(warehouse.fact, built_from(warehouse.silver), fact)
+    Each file covers its own range of days. The incident's key splits a day that is too large.
+    """
 
+    def fact(silver: DataFrame) -> DataFrame:
+        return (
+            star.incident_fact(silver, "silver_processed_at")
+            .repartitionByRange("fecha_key", "emergencia_key")
+            .withColumn("gold_processed_at", F.current_timestamp())
+            .sortWithinPartitions("source_period", "fecha_key")
+        )
 
-def _stamped(rows: DataFrame, column: str) -> DataFrame:
-    return rows.withColumn(column, F.current_timestamp())
+    return refresh_table(warehouse.fact, warehouse.silver, fact)
 
 
 def publish_if_sound(
@@ -181,3 +186,30 @@ def layer_summary(layers: Tables, panel: DataFrame) -> DataFrame:
     )
     flags = layers["coverage"].select("source_period", "cobertura_sospechosa")
     return counts.where("raw_rows > 0").join(flags, "source_period", "left")
+
+
+def year_summary(warehouse: IncidentWarehouse) -> DataFrame:
+    """Per canton and year of the calendar or of a fact: what the star and the stored panel hold."""
+    layers, keys = warehouse.layers(), ["canton_codigo", "anio"]
+    cantons, days = layers["dim_canton"], layers["dim_fecha"]
+    daily = layers["fact"].groupBy("canton_codigo", "fecha").agg(F.expr("count(*) AS n"))
+    dated = daily.join(days.selectExpr("fecha", "true AS listed"), "fecha", "left")
+    figures = dated.groupBy("canton_codigo", F.expr("year(fecha) AS anio")).agg(
+        F.expr("sum(n) AS fact_rows"), F.expr("sum(IF(listed, 0, n)) AS outside_calendar")
+    )
+    years = figures.select("anio").union(days.select("anio")).agg(F.collect_set("anio")).scalar()
+    no_panel = figures.selectExpr(*keys, "0L AS n_emergencias", "0D AS tasa_100k").limit(0)
+    panel = warehouse.panel.read() if warehouse.panel.exists() else no_panel
+    in_panel = panel.groupBy(*keys).agg(
+        F.expr("count(*) AS panel_rows"),
+        F.expr("sum(n_emergencias) AS panel_incidents"),
+        F.expr("max(tasa_100k) AS max_tasa_100k"),
+    )
+    return (
+        cantons.withColumn("anio", years)
+        .withColumn("anio", F.explode("anio"))
+        .select(*keys, star.population_in("anio", cantons).alias("poblacion"))
+        .join(figures, keys, "left")
+        .join(in_panel, keys, "left")
+        .fillna(0, ["fact_rows", "outside_calendar", "panel_rows", "panel_incidents"])
+    )

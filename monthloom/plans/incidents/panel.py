@@ -18,6 +18,7 @@ from monthloom.functions.numbers import rate_per_100k
 from monthloom.operators.calendar import DaySpan
 from monthloom.operators.checks import Tables
 from monthloom.operators.panel import History, densify, with_history
+from monthloom.operators.ranking import with_global_rank
 from monthloom.plans.incidents import star
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
 from monthloom.session import literal_rows, run_together
@@ -25,7 +26,6 @@ from monthloom.session import literal_rows, run_together
 logger = logging.getLogger(__name__)
 
 HISTORY = History(mean_name="n_media_{}d", lead_name="n_t_mas_{}")
-MAX_SERVICE_COLUMNS = 1_000
 
 _CALENDAR_COLUMNS = (
     "anio", "mes", "dia_semana", "nombre_dia", "semana_iso", "es_fin_de_semana", "es_feriado",
@@ -57,18 +57,34 @@ class Publication:
 
 
 def daily_volumes(
-    fact: DataFrame, cantons: DataFrame, services: DataFrame, calendar: DaySpan = star.CALENDAR
+    fact: DataFrame,
+    cantons: DataFrame,
+    services: DataFrame,
+    calendar: DaySpan = star.CALENDAR,
+    max_services: int = star.MAX_SERVICES,
 ) -> Panel:
     """Incidents per service and in total, for every canton and day between the first and last one.
 
-    ``fact`` may be pre-aggregated, as only its additive ``cantidad`` is used.
+    ``fact`` may be pre-aggregated, as only its additive ``cantidad`` is used. Incidents outside
+    ``calendar`` are reported, and still count towards the total that the panel must reach.
     """
-    slugs, (first, last, total), n_cantons = run_together(
+    extent = fact.agg(
+        F.min("fecha"),
+        F.max("fecha"),
+        F.expr("coalesce(sum(cantidad), 0)"),
+        F.sum(F.when(~calendar.covers("fecha"), F.col("cantidad"))),
+    )
+    slugs, (first, last, total, outside), n_cantons = run_together(
         fact.sparkSession,
-        lambda: _service_ids_by_slug(services),
-        fact.selectExpr("min(fecha)", "max(fecha)", "coalesce(sum(cantidad), 0)").first,
+        lambda: _service_ids_by_slug(services, max_services),
+        extent.first,
         cantons.count,
     )
+    if outside:
+        logger.warning(
+            "%d incidents lie outside the calendar %s; extend it to cover %s..%s",
+            outside, calendar, first, last,
+        )
     span = DaySpan.between(first, last).within(calendar)
     columns = {f"n_{slug}": ", ".join(ids) for slug, ids in slugs.items()}
     columns["n_emergencias"] = ", ".join(columns.values()) or "NULL"
@@ -80,14 +96,14 @@ def daily_volumes(
     return Panel(rows, n_cantons * len(span), total)
 
 
-def build_panel(tables: Tables) -> Panel:
+def build_panel(tables: Tables, max_services: int = star.MAX_SERVICES) -> Panel:
     """Build the panel from the star's fact and its canton, date and service dimensions."""
-    cantons = tables["dim_canton"]
-    volumes = daily_volumes(tables["fact"], cantons, tables["dim_servicio"])
+    cantons, calendar = tables["dim_canton"], DaySpan.of(tables["dim_fecha"], "fecha")
+    volumes = daily_volumes(tables["fact"], cantons, tables["dim_servicio"], calendar, max_services)
     counts = [f"`{c}`" for c in volumes.rows.columns if c not in (*cantons.columns, "fecha")]
     described = (
         volumes.rows.join(tables["dim_fecha"], "fecha", "left")
-        .withColumn("poblacion", star.population_in("anio"))
+        .withColumn("poblacion", star.population_in("anio", cantons))
         .withColumn("tasa_100k", rate_per_100k("n_emergencias", "poblacion"))
         .selectExpr(
             "canton_codigo", "fecha", "fecha_key", "canton_nombre", "provincia_codigo",
@@ -128,15 +144,25 @@ def publish(panel: Panel, warehouse: IncidentWarehouse) -> Publication:
     published = n_rows > 0 and all(passed.values())
     if published:
         warehouse.panel.overwrite(draft)
+        offered = warehouse.panel.read().drop("obt_construida_en")
     else:
         logger.error("the panel was not published; expected and found: %s", measured)
     return Publication(offered, checks, published)
 
 
-def _service_ids_by_slug(services: DataFrame) -> dict[str, list[str]]:
-    listed = services.select("servicio_id", "servicio_slug").take(MAX_SERVICE_COLUMNS + 1)
-    if len(listed) > MAX_SERVICE_COLUMNS:
-        raise ValueError(f"a panel can have columns for {MAX_SERVICE_COLUMNS} services at most")
+def validation_history(log: DataFrame) -> DataFrame:
+    """The logged checks, newest run first, with each run's rank and whether it was refused."""
+    runs = log.groupBy("run_at").agg(F.expr("NOT bool_and(ok) AS refused"))
+    ranked = log.join(with_global_rank(runs, [F.desc("run_at")], "run_rank"), "run_at")
+    return ranked.selectExpr(
+        "run_at", "int(run_rank) AS run_rank", "check_name", "esperado", "obtenido", "ok", "refused"
+    ).orderBy("run_rank", "check_name")
+
+
+def _service_ids_by_slug(services: DataFrame, max_services: int) -> dict[str, list[str]]:
+    listed = services.select("servicio_id", "servicio_slug").take(max_services + 1)
+    if len(listed) > max_services:
+        raise ValueError(f"there are over {max_services} services; raise max_services to allow it")
     ids = defaultdict(list)
     for service_id, slug in sorted(listed):
         ids[slug].append(str(service_id))

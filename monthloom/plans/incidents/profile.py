@@ -19,7 +19,7 @@ from monthloom.plans.incidents.cleaning import (
     locate,
 )
 from monthloom.plans.incidents.ingest import DATASET_MONTH
-from monthloom.plans.incidents.star import POPULATION_COLUMNS
+from monthloom.plans.incidents.star import population_in
 from monthloom.plans.loads import latest_loads
 from monthloom.sources.schemas import INCIDENT_SOURCE_COLUMNS
 
@@ -180,6 +180,5 @@ def cantons_without_population(cantons: DataFrame, year: int = 2025) -> DataFram
 
     Undelimited territories have no official figures and aren't expected to.
     """
-    return cantons.where(
-        f"tiene_emergencias AND NOT es_zona_no_delimitada AND {POPULATION_COLUMNS[year]} IS NULL"
-    )
+    delimited = cantons.where("tiene_emergencias AND NOT es_zona_no_delimitada")
+    return delimited.where(population_in(str(year), cantons).isNull())

@@ -19,9 +19,10 @@ from monthloom.operators.checks import (
     primary_key,
     same_row_count,
 )
-from monthloom.operators.counts import unreconciled_periods
+from monthloom.plans.gates import LAYERS_RECONCILE
 from monthloom.plans.incidents.cleaning import RULES
 from monthloom.plans.incidents.profile import audit_reconcile, cantons_without_population
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.csv_files import ENCODINGS
 
 # Each key of the fact, and the dimension whose primary key bears the same name.
@@ -34,18 +35,17 @@ FACT_REFERENCES = {
 }
 
 
-def _unreconciled_periods(tables: Tables) -> DataFrame:
-    return unreconciled_periods(tables["raw"], tables["silver"], tables["quarantine"])
-
-
 def _orphaned_facts(tables: Tables) -> DataFrame:
-    """The fact rows with any key that is null or missing from its dimension, each once."""
-    rows = tables["fact"]
+    """The combinations of fact keys of which any is null or missing, with their ``n_rows``.
+
+    The fact is counted inside its scan, so no key's rows ever meet in a join.
+    """
+    counts = tables["fact"].groupBy(*FACT_REFERENCES).agg(F.expr("count(*) AS n_rows"))
     for key, dimension in FACT_REFERENCES.items():
         members = tables[dimension].select(key).distinct().withColumn(f"has_{key}", F.lit(True))
-        rows = rows.join(members, key, "left")
-    orphaned = rows.where(" OR ".join(f"has_{key} IS NULL" for key in FACT_REFERENCES))
-    return orphaned.selectExpr(*tables["fact"].columns)
+        counts = counts.join(broadcast_if_small(members), key, "left")
+    orphaned = counts.where(" OR ".join(f"has_{key} IS NULL" for key in FACT_REFERENCES))
+    return orphaned.select(*FACT_REFERENCES, "n_rows")
 
 
 def _cantons_without_population(tables: Tables) -> DataFrame:
@@ -68,10 +68,10 @@ _PARISH_IN_CANTON = r"""
 # What must hold before a panel is built, from the raw table onwards.
 BUILD_CHECKS = [
     accepted_values("raw", "_source_encoding", ENCODINGS, name="encoding_accepted"),
-    QueryCheck("raw", "layers_reconcile", "_source_period", _unreconciled_periods),
+    LAYERS_RECONCILE,
     _FACT_MATCHES_SILVER,
     _FACT_KEY_UNIQUE,
-    QueryCheck("fact", "fact_relationships", "*", _orphaned_facts),
+    QueryCheck("fact", "fact_relationships", "*", _orphaned_facts, weight="n_rows"),
     RowCheck("fact", "date_in_period", "fecha", "trunc(fecha, 'month') != source_period"),
     RowCheck("fact", "parish_in_canton", "parroquia_codigo", f"({_PARISH_IN_CANTON}) IS NOT TRUE"),
     RowCheck("dim_canton", "canton_name_not_null", "canton_nombre", "canton_nombre IS NULL"),

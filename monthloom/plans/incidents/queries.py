@@ -5,15 +5,17 @@ Those that write do so in a fresh scratch warehouse and never change the inputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthloom.operators.calendar import missing_months
-from monthloom.operators.checks import run_checks
-from monthloom.operators.counts import count_side_by_side
-from monthloom.plans.gates import check_and_log
+from monthloom.operators.calendar import DaySpan, missing_months
+from monthloom.operators.checks import Check, run_checks
+from monthloom.operators.counts import add_up, count_side_by_side
+from monthloom.operators.incremental import RawPeriods
+from monthloom.plans.gates import Gate
 from monthloom.plans.incidents import (
     cleaning,
     coverage,
@@ -27,14 +29,16 @@ from monthloom.plans.incidents import (
     subtypes,
 )
 from monthloom.plans.incidents.ingest import DATASET_MONTH
+from monthloom.plans.incidents.star import StarSettings
 from monthloom.plans.incidents.views import IncidentViews
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
+from monthloom.plans.population import sheets
 from monthloom.session import literal_rows
-from monthloom.sizing import broadcast_if_small, spread
+from monthloom.sizing import broadcast_if_small
 from monthloom.sources.csv_files import LandedCsv, land_csv
 from monthloom.sources.inputs import Inputs
 from monthloom.sources.schemas import INCIDENT_SOURCE_COLUMNS
-from monthloom.sources.scratch import new_folder
+from monthloom.sources.scratch import materialize, new_folder
 
 # The day of the monthly run that loads the last month of the default range.
 LAST_SCHEDULED_RUN = date(2026, 4, 20)
@@ -89,7 +93,7 @@ def incidents_backfill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_resources_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest CSV of each dataset and month, and the months that have none."""
-    return ingest.resolve_resources(Inputs(spark, data_dir)["incident_files"])
+    return ingest.resolve_resources(Inputs(spark, data_dir)["incident_files"]).drop("version")
 
 
 def incident_files_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def incident_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw incident with a parsed date, repaired codes, normalised names and its key."""
     inputs = Inputs(spark, data_dir)
-    return cleaning.standardize(spread(inputs["incidents_raw"]), inputs["incident_services"])
+    return cleaning.standardize(inputs["incidents_raw"], inputs["incident_services"])
 
 
 def incidents_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,28 +125,51 @@ def incidents_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidents_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, log the checks of its keys, and return the fact."""
-    warehouse = _with_star(Inputs(spark, data_dir))
-    check_and_log(quality.STAR_CHECKS, warehouse.layers(), warehouse.check_log)
+    warehouse = IncidentWarehouse(spark)
+    _build_star(Inputs(spark, data_dir), warehouse, quality.STAR_CHECKS)
     return warehouse.fact.read().selectExpr(*star.FACT_COLUMNS)
 
 
+def incidents_year_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build up to 2025, then up to 2027 with revised population; sum up each canton and year."""
+    inputs, warehouse = Inputs(spark, data_dir), IncidentWarehouse(spark)
+    stored_population = sheets.PopulationWarehouse(spark, warehouse.folder).population
+
+    def run(number: int, last_year: int, population: DataFrame, years: range) -> DataFrame:
+        stored_population.overwrite(population)
+        settings = StarSettings(DaySpan(star.CALENDAR.first, date(last_year, 12, 31)), years)
+        _build_star(inputs, warehouse, quality.STAR_CHECKS, settings)
+        published = panel.publish(panel.build_panel(warehouse.layers()), warehouse).published
+        summary = job.year_summary(warehouse)
+        return materialize(summary.selectExpr(f"{number} AS run", "*", f"{published} AS published"))
+
+    first = run(1, 2025, inputs["canton_population"], sheets.POPULATION_YEARS)
+    years = range(sheets.POPULATION_YEARS.start, 2028)
+    revision = sheets.population_table(inputs["population_sheets"], years)
+    return first.union(run(2, 2027, revision, years))
+
+
 def incidents_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, load the republished months, refresh again; return each period's counts."""
     inputs = Inputs(spark, data_dir)
     services, warehouse = inputs["incident_services"], IncidentWarehouse(spark).start_from(inputs)
     job.refresh(services, warehouse)
-    silver_before, quarantine_before = warehouse.silver.read(), warehouse.quarantine.read()
+    before = materialize(count_side_by_side(
+        ["source_period"],
+        silver_rows_before=warehouse.silver.read(),
+        rejected_rows_before=warehouse.quarantine.read(),
+    ))
     ingest.backfill(inputs["incident_files"], warehouse)
     reprocessed = job.refresh(services, warehouse)
-    counts = count_side_by_side(
+    after = count_side_by_side(
         ["source_period"],
-        reprocessed=literal_rows(spark, [[period] for period in reprocessed], "source_period date"),
-        silver_rows_before=silver_before,
-        rejected_rows_before=quarantine_before,
         silver_rows=warehouse.silver.read(),
         rejected_rows=warehouse.quarantine.read(),
         fact_rows=warehouse.fact.read(),
     )
+    ones = [(period, 1) for period in reprocessed]
+    marks = literal_rows(spark, ones, "source_period date, reprocessed int")
+    counts = add_up(["source_period"], marks, before, after)
     return counts.withColumn("reprocessed", F.expr("reprocessed > 0"))
 
 
@@ -152,6 +179,11 @@ def canton_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.publish(built, IncidentWarehouse(spark)).rows
 
 
+def panel_validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's logged validations, newest first, and which runs were refused."""
+    return panel.validation_history(Inputs(spark, data_dir)["panel_validation_log"])
+
+
 def incidents_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the table that flags incompletely published months."""
     views, table = _views(spark, data_dir), IncidentWarehouse(spark).coverage
@@ -176,6 +208,11 @@ def dim_parroquia(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_parroquia(count_by, cantons)
 
 
+def dim_servicio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service dimension."""
+    return star.dim_servicio(Inputs(spark, data_dir)["incident_services"])
+
+
 def dim_tipo_emergencia(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incident type dimension."""
     views = _views(spark, data_dir)
@@ -204,7 +241,10 @@ def incidents_build_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidents_warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star and report every check of a full run, on all stored tables."""
-    return run_checks(spark, quality.ALL_CHECKS, _with_star(Inputs(spark, data_dir)).layers())
+    inputs, warehouse = Inputs(spark, data_dir), IncidentWarehouse(spark)
+    warehouse.audit.overwrite(inputs["incident_load_audit"])
+    _build_star(inputs, warehouse, quality.ALL_CHECKS)
+    return warehouse.check_log.read().drop("run_at")
 
 
 def incidents_audit_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,12 +381,16 @@ def _land_all_files(spark: SparkSession, data_dir: str) -> LandedCsv:
 
 
 def _cleaned(inputs: Inputs) -> IncidentWarehouse:
-    warehouse = IncidentWarehouse(inputs.spark).start_from(inputs)
-    job.refresh_silver(inputs["incident_services"], warehouse)
+    warehouse, raw = IncidentWarehouse(inputs.spark), RawPeriods.scanned(inputs["incidents_raw"])
+    job.refresh_silver(raw, inputs["incident_services"], warehouse)
     return warehouse
 
 
-def _with_star(inputs: Inputs) -> IncidentWarehouse:
-    warehouse = IncidentWarehouse(inputs.spark).start_from(inputs)
-    job.refresh_star(inputs, warehouse)
-    return warehouse
+def _build_star(
+    inputs: Inputs,
+    warehouse: IncidentWarehouse,
+    checks: Sequence[Check],
+    settings: StarSettings = StarSettings(),
+) -> None:
+    with Gate(checks, warehouse.check_log, strict=False) as gate:
+        job.build(RawPeriods.scanned(inputs["incidents_raw"]), inputs, warehouse, gate, settings)

@@ -9,7 +9,7 @@ from monthloom.functions.numbers import rate_per_100k
 from monthloom.operators.counts import add_up
 from monthloom.operators.ranking import top_per_group
 from monthloom.plans.incidents.cleaning import CountBy
-from monthloom.plans.incidents.star import POPULATION_COLUMNS, population_in
+from monthloom.plans.incidents.star import population_columns, population_in
 
 
 def geo_rollup(count_by: CountBy) -> DataFrame:
@@ -31,13 +31,13 @@ def geo_rollup(count_by: CountBy) -> DataFrame:
 def province_service_rates(count_by: CountBy, cantons: DataFrame) -> DataFrame:
     """Monthly incidents per 100,000 inhabitants for each province and service."""
     provinces = cantons.groupBy("provincia_codigo", "provincia_nombre").agg(
-        *(F.expr(f"sum({column}) AS {column}") for column in POPULATION_COLUMNS.values())
+        *(F.expr(f"sum({column}) AS {column}") for column in population_columns(cantons))
     )
     keys = ("source_period", "provincia_codigo", "servicio_id")
     return (
         count_by(*keys)
         .join(provinces, "provincia_codigo", "left")
-        .withColumn("poblacion", population_in("year(source_period)"))
+        .withColumn("poblacion", population_in("year(source_period)", provinces))
         .select(*keys, "provincia_nombre", "n_emergencias", "poblacion")
         .withColumn("tasa_100k", rate_per_100k("n_emergencias", "poblacion"))
     )

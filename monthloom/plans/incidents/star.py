@@ -6,6 +6,7 @@ code, which starts with its two-digit province code.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,12 @@ from monthloom.functions.text import join_sorted, normalize_name
 from monthloom.operators.calendar import DaySpan, calendar
 from monthloom.operators.ranking import most_frequent
 from monthloom.plans.incidents.cleaning import CountBy, counts_from_totals
+from monthloom.plans.incidents.coverage import CoverageLimits
 from monthloom.plans.population.sheets import POPULATION_YEARS
 from monthloom.sources.scratch import materialize
 
 CALENDAR = DaySpan(date(2023, 1, 1), date(2026, 12, 31))
+MAX_SERVICES = 1_000
 
 # The province code of territories outside any canton, and the words that mark a canton's seat.
 UNDELIMITED_PROVINCE = "90"
@@ -29,13 +32,24 @@ CANTON_SEAT = "CABECERA CANTONAL"
 PROVINCE = ("provincia_codigo", "provincia_nombre")
 CANTON = ("canton_codigo", "canton_nombre")
 PARISH = ("parroquia_codigo", "parroquia_nombre")
-POPULATION_COLUMNS = {year: f"poblacion_{year}" for year in POPULATION_YEARS}
+POPULATION_PREFIX = "poblacion_"
 FACT_COLUMNS = (
     "emergencia_key", "fecha_key", "parroquia_codigo", "canton_codigo", "servicio_id",
     "tipo_emergencia_key", "fecha", "dataset_id", "source_period", "source_row_number", "cantidad",
 )
 
 
+@dataclass(frozen=True)
+class StarSettings:
+    """What the star and the panel cover. Changing any of it reprocesses no incident."""
+
+    calendar: DaySpan = CALENDAR
+    population_years: range = POPULATION_YEARS
+    coverage: CoverageLimits = CoverageLimits()
+    # Each service is a column of the panel. A larger catalogue is refused, never cut.
+    max_services: int = MAX_SERVICES
+
+
 def incident_fact(silver: DataFrame, *also: str) -> DataFrame:
     """The fact rows of silver incidents, keeping the columns in ``also``.
 
@@ -95,7 +109,7 @@ def dim_fecha(holidays: DataFrame, coverage: DataFrame, span: DaySpan = CALENDAR
         "week_of_year AS semana_iso",
         "is_weekend AS es_fin_de_semana",
     )
-    flags = holiday_flags(holidays.where(F.col("fecha").between(span.first, span.last)))
+    flags = holiday_flags(holidays.where(span.covers("fecha")))
     months = coverage.selectExpr(
         "source_period AS inicio_mes", "cobertura_sospechosa AS mes_cobertura_sospechosa"
     )
@@ -112,18 +126,21 @@ def place_counts(count_by: CountBy, *also: str) -> CountBy:
     return counts_from_totals(materialize(count_by(*dict.fromkeys([*CANTON, *PROVINCE, *also]))))
 
 
-def dim_canton(count_by: CountBy, population: DataFrame) -> DataFrame:
+def dim_canton(
+    count_by: CountBy, population: DataFrame, years: range = POPULATION_YEARS
+) -> DataFrame:
     """Every canton with incidents or official figures: usual names, flags and yearly population.
 
     Codes are trusted and names are not, so each code takes the spelling most incidents use.
     """
     cantons = most_frequent(count_by(*CANTON), *CANTON, "n_emergencias")
     provinces = most_frequent(count_by(*PROVINCE), *PROVINCE, "n_emergencias")
+    columns = {year: f"{POPULATION_PREFIX}{year}" for year in years}
     official = population.groupBy("canton_codigo").agg(
         F.expr("max(canton_nombre_oficial) AS canton_nombre_oficial"),
         *(
             F.expr(f"max(poblacion) FILTER (WHERE anio = {year}) AS {column}")
-            for year, column in POPULATION_COLUMNS.items()
+            for year, column in columns.items()
         ),
     )
     return (
@@ -142,14 +159,20 @@ def dim_canton(count_by: CountBy, population: DataFrame) -> DataFrame:
             "provincia_nombre",
             f"provincia_codigo = '{UNDELIMITED_PROVINCE}' AS es_zona_no_delimitada",
             "observed IS NOT NULL AS tiene_emergencias",
-            *POPULATION_COLUMNS.values(),
+            *columns.values(),
         )
     )
 
 
-def population_in(year: str) -> Column:
-    """Pick the population column for the SQL expression ``year``; null for other years."""
-    cases = " ".join(f"WHEN {known} THEN {column}" for known, column in POPULATION_COLUMNS.items())
+def population_columns(places: DataFrame) -> list[str]:
+    """The columns with one year's population each."""
+    return [column for column in places.columns if column.startswith(POPULATION_PREFIX)]
+
+
+def population_in(year: str, places: DataFrame) -> Column:
+    """The population column of ``places`` for the SQL expression ``year``; null for other years."""
+    columns = population_columns(places)
+    cases = " ".join(f"WHEN {name.removeprefix(POPULATION_PREFIX)} THEN {name}" for name in columns)
     return F.expr(f"CASE {year} {cases} END")
 
 

@@ -11,17 +11,19 @@ from monthloom.plans.incidents import cleaning, star
 from monthloom.plans.incidents.cleaning import CountBy
 from monthloom.plans.incidents.coverage import monthly_coverage
 from monthloom.plans.incidents.panel import daily_volumes
+from monthloom.plans.incidents.star import StarSettings
 from monthloom.session import run_together
-from monthloom.sizing import spread
 from monthloom.sources.inputs import Inputs
 from monthloom.sources.scratch import materialize
 
+_DAILY = ("source_period", "fecha", "canton_codigo", "servicio_id")
+
 
 class IncidentViews:
     """Each layer is derived when asked for; one that feeds several others is computed once."""
 
-    def __init__(self, inputs: Inputs) -> None:
-        self.inputs = inputs
+    def __init__(self, inputs: Inputs, settings: StarSettings = StarSettings()) -> None:
+        self.inputs, self.settings = inputs, settings
         self.raw = inputs["incidents_raw"]
         self.services = inputs["incident_services"]
         self.count_by = cleaning.counts_from_raw(self.raw, self.services)
@@ -29,23 +31,24 @@ class IncidentViews:
     @cached_property
     def daily_fact(self) -> DataFrame:
         """The fact summed by canton, day and service, which is all that the panel needs of it."""
-        counts = self.count_by("source_period", "fecha", "canton_codigo", "servicio_id")
+        counts = self.count_by(*_DAILY)
         return materialize(counts.withColumnRenamed("n_emergencias", "cantidad"))
 
     @cached_property
     def coverage(self) -> DataFrame:
         """The monthly coverage, from the daily fact rather than another scan of the raw rows."""
         count_by = cleaning.counts_from_totals(self.daily_fact, "cantidad")
-        return materialize(monthly_coverage(count_by, self.services))
+        return materialize(self._coverage(count_by))
 
     def dim_fecha(self) -> DataFrame:
         """The date dimension."""
-        return star.dim_fecha(self.inputs["public_holidays"], self.coverage)
+        return self._days(self.coverage)
 
     def places(self, *also: str) -> tuple[CountBy, DataFrame]:
         """From one scan: counts by place and the columns in ``also``, and the canton dimension."""
         count_by = star.place_counts(self.count_by, *also)
-        return count_by, star.dim_canton(count_by, self.inputs["canton_population"])
+        population, years = self.inputs["canton_population"], self.settings.population_years
+        return count_by, star.dim_canton(count_by, population, years)
 
     def dim_canton(self) -> DataFrame:
         """The canton dimension."""
@@ -56,16 +59,20 @@ class IncidentViews:
         """The panel's keys and counts alone, which need no names, calendar or coverage."""
         official = self.inputs["canton_population"].select("canton_codigo")
         cantons = self.daily_fact.select("canton_codigo").union(official).distinct()
-        volumes = daily_volumes(self.daily_fact, cantons, self.services)
+        limits = self.settings.calendar, self.settings.max_services
+        volumes = daily_volumes(self.daily_fact, cantons, self.services, *limits)
         return volumes.rows.select("canton_codigo", "fecha", "n_emergencias")
 
     def panel_sources(self) -> Tables:
-        """The fact and the three dimensions from which the panel is built."""
+        """The fact and the three dimensions from which the panel is built, from one scan."""
+        count_by, cantons = self.places(*_DAILY)
         cantons, days = run_together(
-            self.inputs.spark, lambda: materialize(self.dim_canton()), self.dim_fecha
+            self.inputs.spark,
+            lambda: materialize(cantons),
+            lambda: materialize(self._days(self._coverage(count_by))),
         )
         return {
-            "fact": self.daily_fact,
+            "fact": count_by(*_DAILY).withColumnRenamed("n_emergencias", "cantidad"),
             "dim_canton": cantons,
             "dim_fecha": days,
             "dim_servicio": star.dim_servicio(self.services),
@@ -73,7 +80,7 @@ class IncidentViews:
 
     def layers(self) -> Tables:
         """The tables that the checks look at. Of silver, only what the fact needs is computed."""
-        valid = cleaning.silver(spread(self.raw), self.services)
+        valid = cleaning.silver(self.raw, self.services)
         needed = [column for column in valid.columns if column in (*star.FACT_COLUMNS, "subtipo")]
         (place_counts, cantons), silver = run_together(
             self.inputs.spark,
@@ -81,7 +88,7 @@ class IncidentViews:
             lambda: materialize(valid.select(*needed)),
         )
         count_by = cleaning.counts_from_silver(silver)
-        coverage = monthly_coverage(count_by, self.services)
+        coverage = self._coverage(count_by)
         return {
             "raw": self.raw,
             "audit": self.inputs["incident_load_audit"],
@@ -89,9 +96,15 @@ class IncidentViews:
             "quarantine": cleaning.quarantine(self.raw, self.services),
             "coverage": coverage,
             "fact": star.incident_fact(silver),
-            "dim_fecha": star.dim_fecha(self.inputs["public_holidays"], coverage),
+            "dim_fecha": self._days(coverage),
             "dim_canton": cantons,
             "dim_parroquia": star.dim_parroquia(place_counts, cantons),
             "dim_servicio": star.dim_servicio(self.services),
             "dim_tipo_emergencia": star.dim_tipo_emergencia(count_by, self.services),
         }
+
+    def _coverage(self, count_by: CountBy) -> DataFrame:
+        return monthly_coverage(count_by, self.services, self.settings.coverage)
+
+    def _days(self, coverage: DataFrame) -> DataFrame:
+        return star.dim_fecha(self.inputs["public_holidays"], coverage, self.settings.calendar)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from monthloom.sources.warehouse import Warehouse
+from monthloom.sources.warehouse import StoredTables, Warehouse
 
 DIMENSIONS = ("dim_fecha", "dim_canton", "dim_parroquia", "dim_servicio", "dim_tipo_emergencia")
 
@@ -19,6 +19,7 @@ class IncidentWarehouse(Warehouse):
         self.raw = self.declare("incidents_raw", "_source_period")
         self.audit = self.declare("incident_load_audit")
         self.load_report = self.declare("incident_load_report")
+        self.held_versions = self.declare("incident_held_versions")
         self.silver = self.declare("incidents_silver", "source_period")
         self.quarantine = self.declare("incidents_quarantine", "source_period")
         self.coverage = self.declare("incidents_coverage")
@@ -28,14 +29,14 @@ class IncidentWarehouse(Warehouse):
         self.panel = self.declare("canton_day_panel")
         self.panel_log = self.declare("panel_validation_log")
 
-    def layers(self) -> dict[str, DataFrame]:
+    def layers(self) -> StoredTables:
         """The stored tables under the names by which the checks and the panel know them."""
-        return self.read_all({
-            "raw": self.raw,
-            "audit": self.audit,
-            "silver": self.silver,
-            "quarantine": self.quarantine,
-            "coverage": self.coverage,
-            "fact": self.fact,
+        return StoredTables(
+            raw=self.raw,
+            audit=self.audit,
+            silver=self.silver,
+            quarantine=self.quarantine,
+            coverage=self.coverage,
+            fact=self.fact,
             **self.dimensions,
-        })
+        )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from monthloom.operators.incremental import replace_groups
 from monthloom.operators.ranking import first_per_group
-from monthloom.sources.filesystem import Location
 from monthloom.sources.table import Draft, Table
 
 logger = logging.getLogger(__name__)
@@ -40,7 +39,7 @@ class Load:
         staged = None
         if audit is not None:
             stamp = {"ingestion_id": run_id, "loaded_at": loaded_at, "status": F.lit(LOADED)}
-            staged = audit.stage(self.files.withColumns(stamp)).path
+            staged = audit.stage(self.files.withColumns(stamp)).change
         rows = self.rows.withColumns({"_loaded_at": loaded_at, "_ingestion_id": run_id})
         replace_groups(raw, rows, self.replace, last_load=staged)
 
@@ -48,9 +47,8 @@ class Load:
 def log_stored_load(raw: Table, audit: Table) -> None:
     """Append the audit rows of the load that ``raw`` stored last, unless that has been done."""
     staged = raw.properties().get("last_load")
-    is_pending = staged not in (None, audit.properties().get("last_load"))
-    if is_pending and Location(audit.spark, staged).exists():
-        audit.append(Draft(staged, audit.read().schema, None), last_load=staged)
+    if staged not in (None, audit.properties().get("last_load")):
+        audit.append(Draft(staged, audit.read().schema), last_load=staged)
 
 
 def _load_time(audit: Table | None) -> Column:

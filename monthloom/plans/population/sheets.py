@@ -30,11 +30,11 @@ class PopulationWarehouse(Warehouse):
         self.findings = self.declare("population_findings")
 
 
-def population_table(sheets: DataFrame) -> DataFrame:
+def population_table(sheets: DataFrame, years: range = POPULATION_YEARS) -> DataFrame:
     """Inhabitants of both sexes per canton and year. Sheet titles are unreliable and unused."""
     return (
         _cleaned(sheets)
-        .where(f"anio BETWEEN {POPULATION_YEARS[0]} AND {POPULATION_YEARS[-1]}")
+        .where(f"anio BETWEEN {years[0]} AND {years[-1]}")
         .groupBy(*_CANTON, "anio")
         .agg(F.expr("sum(habitantes) AS poblacion"))
     )
@@ -71,7 +71,12 @@ def missing_sheets(sheets: DataFrame) -> DataFrame:
     )
 
 
-def build(sheets: DataFrame, warehouse: PopulationWarehouse, strict: bool = True) -> DataFrame:
+def build(
+    sheets: DataFrame,
+    warehouse: PopulationWarehouse,
+    strict: bool = True,
+    years: range = POPULATION_YEARS,
+) -> DataFrame:
     """Write the population table as CSV and return it as read back with its declared types.
 
     All findings go to the table ``population_findings``. If one is an error, the CSV is not
@@ -81,7 +86,7 @@ def build(sheets: DataFrame, warehouse: PopulationWarehouse, strict: bool = True
     found = label_mismatches(sheets).unionByName(missing_sheets(sheets), allowMissingColumns=True)
     draft, _ = run_together(
         warehouse.spark,
-        lambda: table.stage(population_table(sheets).sortWithinPartitions(*_CANTON, "anio")),
+        lambda: table.stage(population_table(sheets, years).sortWithinPartitions(*_CANTON, "anio")),
         lambda: findings.overwrite(found),
     )
     severities = dict(findings.read().groupBy("severity").count().collect())
@@ -89,7 +94,8 @@ def build(sheets: DataFrame, warehouse: PopulationWarehouse, strict: bool = True
         logger.warning("sheets don't fit their cantons: %s; see %s", severities, findings.folder)
     if "error" not in severities:
         table.overwrite(draft)
-    elif strict:
+        return table.read()
+    if strict:
         raise QualityError(f"the population table was not published; see {findings.folder}")
     return table.read_draft(draft)
 

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthloom.functions.dates import seconds_between
 from monthloom.functions.keys import content_key
 from monthloom.functions.numbers import two_decimals
 from monthloom.functions.text import file_name, upper_or_null, yes_no_flag
-from monthloom.operators.copies import mark_first_copies
+from monthloom.operators.copies import count_hot_rows, mark_first_copies, repeat_rows
 from monthloom.operators.counts import add_up
+from monthloom.operators.incremental import settings_digest
 from monthloom.operators.lookup import CodeList, replace_unknown_codes
-from monthloom.operators.rules import Rule, classify, valid_rows
-from monthloom.sizing import spread
+from monthloom.operators.rules import Rule, classify
 from monthloom.sources.inputs import Inputs
+from monthloom.sources.table import Draft, Table
 
 # Each code list with its member for null and unlisted codes.
 VENDORS = CodeList("vendor", -1)
@@ -55,10 +56,8 @@ QUARANTINE_COLUMNS = (
     "trip_distance_miles", "fare_amount", "total_amount", *LINEAGE,
 )
 
-# Rules see nothing but these columns, so copies in one period break the same rule or none.
-_IDENTITY = (*ATTRIBUTES, "source_period")
-
-DUPLICATE = Rule("duplicate", "NOT is_first_copy")
+# The reason of a rejected row that breaks no rule by itself.
+DUPLICATE = "duplicate"
 
 
 @dataclass(frozen=True)
@@ -105,9 +104,13 @@ class TripCleaner:
         others = self.codes.where(f"code_type != '{ZONES.code_type}'")
         return others.select("code_type", "code_id").union(zones)
 
-    def typed(self, raw: DataFrame) -> DataFrame:
-        """The attributes and lineage of every raw row, with consistent names, types and codes."""
-        coded = replace_unknown_codes(spread(raw), self.catalogue(), CODE_COLUMNS)
+    def digest(self) -> str:
+        """A text that changes with the limits and the known codes."""
+        return settings_digest(self.catalogue(), *astuple(self.limits))
+
+    def typed(self, raw: DataFrame, *also: str) -> DataFrame:
+        """Every raw row's attributes and lineage, cleaned, and the columns in ``also``."""
+        coded = replace_unknown_codes(raw, self.catalogue(), CODE_COLUMNS)
         plausible = f"passenger_count BETWEEN 1 AND {self.limits.max_passengers}"
         cleaned = coded.withColumns({
             "passenger_count": F.expr(f"int(IF({plausible}, passenger_count, NULL))"),
@@ -138,46 +141,75 @@ class TripCleaner:
             "_source_period": "source_period",
             "_loaded_at": "bronze_loaded_at",
         })
-        return renamed.selectExpr(*ATTRIBUTES, *LINEAGE)
+        return renamed.selectExpr(*ATTRIBUTES, *LINEAGE, *also)
 
     def standardize(self, raw: DataFrame) -> DataFrame:
         """Every raw row in the shape of a silver row, whether it is valid or not."""
         return with_trip_key(_with_duration(self.typed(raw))).selectExpr(*SILVER_COLUMNS)
 
-    def classify(self, raw: DataFrame) -> DataFrame:
+    def classify(
+        self, raw: DataFrame, among: Column | None = None, clustered: bool = False
+    ) -> DataFrame:
         """Standardised rows with their ``rejection_reason``, null for valid ones.
 
         Of equal trips, the one loaded last stays valid, and then the one from the first file by
-        name. A rejected row stands for ``copies`` identical raw rows; a valid one for exactly
-        one. The rows come clustered by pickup time.
+        name. A rejected row stands for ``copies`` identical raw rows; a valid one for exactly one.
+
+        There is one shuffle, of the columns that the caller goes on to use, and only of the trips
+        whose attributes meet ``among``. If ``clustered``, that shuffle sorts the raw rows into
+        ranges of pickup time, so that writing them needs no other.
         """
+        rows, neighbourhood = count_hot_rows(raw, "tpep_pickup_datetime"), []
+        if clustered:
+            # Copies agree in this, and it splits a pickup time that many different trips share.
+            likeness = F.xxhash64("tpep_dropoff_datetime", two_decimals("total_amount"))
+            rows = rows.withColumn("likeness", likeness)
+            rows = rows.repartitionByRange("tpep_pickup_datetime", "likeness")
+            neighbourhood = ["pickup_datetime", "likeness"]
+        typed = self.typed(rows, "copies", *neighbourhood[1:])
+        trips = with_trip_key(_with_duration(typed if among is None else typed.where(among)))
         marked = mark_first_copies(
-            self.typed(raw),
-            identity=_IDENTITY,
+            classify(trips, self.limits.rules()),
+            identity=[*neighbourhood, "trip_key", "rejection_reason"],
             preference=[F.desc("bronze_loaded_at"), F.asc("source_file")],
         )
-        classified = classify(_with_duration(marked), [*self.limits.rules(), DUPLICATE])
-        return with_trip_key(classified).selectExpr(*SILVER_COLUMNS, "rejection_reason", "copies")
+        reason = f"coalesce(rejection_reason, IF(is_first_copy, NULL, '{DUPLICATE}'))"
+        return marked.selectExpr(
+            *SILVER_COLUMNS,
+            f"{reason} AS rejection_reason",
+            "copies",
+            "rejection_reason IS NULL AND is_first_copy AS is_valid",
+        )
 
     def outcomes(self, raw: DataFrame) -> DataFrame:
         """The number of raw rows, ``n_rows``, for each ``rejection_reason``; null is for valid."""
-        trips = self.typed(raw).groupBy(*_IDENTITY).agg(F.expr("count(*) AS copies"))
-        first_and_rest = f"""
-            stack(2,
-                rejection_reason, 1L,
-                coalesce(rejection_reason, '{DUPLICATE.name}'), copies - 1
-            ) AS (rejection_reason, n_rows)"""
-        counted = classify(_with_duration(trips), self.limits.rules()).selectExpr(first_and_rest)
-        return add_up(["rejection_reason"], counted.where("n_rows > 0"))
-
-    def valid_trips(self, raw: DataFrame) -> DataFrame:
-        """The silver rows without file and load time, for reports straight from raw trips.
-
-        As it doesn't matter which copy is kept, one combining aggregation does the whole job.
+        counted = self.classify(raw).selectExpr("rejection_reason", "copies AS n_rows")
+        return add_up(["rejection_reason"], counted)
+
+    def valid_trips(self, raw: DataFrame, among: Column | None = None) -> DataFrame:
+        """The silver rows, straight from raw trips. Rows that break a rule are not shuffled."""
+        return self.classify(raw, among).where("is_valid").selectExpr(*SILVER_COLUMNS)
+
+    def split(
+        self, raw: DataFrame, silver: Table, earlier: DataFrame | None = None
+    ) -> tuple[Draft, DataFrame]:
+        """Classify raw rows once; return the staged silver rows and the quarantine rows.
+
+        A trip that is among the ``earlier`` silver rows is a duplicate too.
         """
-        trips = _with_duration(self.typed(raw))
-        distinct = valid_rows(trips, self.limits.rules()).selectExpr(*_IDENTITY).distinct()
-        return with_trip_key(_with_duration(distinct))
+        trips = self.classify(raw, clustered=True)
+        if earlier is not None:
+            trips = trips.join(earlier.selectExpr("trip_key", "true AS seen"), "trip_key", "left")
+            trips = trips.withColumn("is_valid", F.expr("is_valid AND seen IS NULL"))
+        stamp = "silver_processed_at"
+        rows = trips.selectExpr(
+            *SILVER_COLUMNS, f"current_timestamp() AS {stamp}", "IF(is_valid, 0, copies) AS copies"
+        )
+        valid, rejected = silver.stage_accepted(rows, "copies")
+        # Only silver's own columns are staged, so the few rejected rows get their reason anew.
+        rules = [*self.limits.rules(), Rule(DUPLICATE, "true")]
+        explained = classify(_with_duration(rejected), rules)
+        return valid, repeat_rows(explained.selectExpr(*QUARANTINE_COLUMNS, stamp, "copies"))
 
 
 def with_trip_key(trips: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthloom.errors import NotPublishedError
+from monthloom.errors import LoadError, NotPublishedError
 from monthloom.functions.text import file_name
 from monthloom.months import MonthRange
 from monthloom.operators.counts import compare_versions
 from monthloom.operators.incremental import distinct_periods
-from monthloom.plans.loads import Load, log_stored_load, latest_loads, report_outcomes
+from monthloom.plans.loads import Load, latest_loads, log_stored_load, report_outcomes
 from monthloom.plans.trips.warehouse import TripWarehouse
 from monthloom.sizing import broadcast_if_small
 from monthloom.sources.parquet_files import LandedParquet, column_names, land_parquet
@@ -142,10 +142,18 @@ def ingest_stepwise(
             "source_file", "source_period", "version", f"{outcome} AS outcome", "rows_loaded"
         )
         outcomes = report_outcomes(warehouse.load_report, report)
-    if outcomes.keys() <= {"not_published", "error"}:
+    if outcomes.keys() <= {"not_published"}:
         raise NotPublishedError(f"no trip file of {months} is published")
 
 
+def require_answered(report: DataFrame) -> None:
+    """Raise if the publisher's server failed on any file in the report of ``ingest``."""
+    unanswered = report.where("outcome = 'error'")
+    count, example = unanswered.agg(F.count("*"), F.min("source_file")).first()
+    if count:
+        raise LoadError(f"the server failed on {count} trip files, the first being {example}")
+
+
 def _land(listing: DataFrame, due: DataFrame, folder: str) -> LandedParquet:
     contents = listing.select("source_file", "file_bytes")
     fetched = contents.join(broadcast_if_small(due), "source_file")

@@ -1,4 +1,4 @@
-"""The trip job: load files, refresh silver, quarantine and the star, and check them.
+"""The trip job: load files, then build silver and the star, testing each layer before the next.
 
 Every step can be run again, also after a stop at any point, and then does only what is left.
 """
@@ -6,6 +6,9 @@ Every step can be run again, also after a stop at any point, and then does only
 from __future__ import annotations
 
 import logging
+import time
+from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,32 +16,26 @@ from pyspark.sql import functions as F
 
 from monthloom.functions.text import file_name
 from monthloom.months import MonthRange
-from monthloom.operators.copies import repeat_rows
+from monthloom.operators.calendar import DaySpan
 from monthloom.operators.counts import add_up
-from monthloom.operators.incremental import (
-    built_from,
-    invalidate,
-    period_states,
-    refresh_table,
-    stale_periods,
-)
-from monthloom.plans.gates import check_and_log, require_passed, require_reconciled
+from monthloom.operators.incremental import RawPeriods, refresh_table
+from monthloom.plans.gates import FACT, RAW, SILVER, Gate
+from monthloom.plans.silver import refresh_cleaned
 from monthloom.plans.trips import star
-from monthloom.plans.trips.cleaning import (
-    QUARANTINE_COLUMNS,
-    SILVER_COLUMNS,
-    TripCleaner,
-    TripLimits,
-)
-from monthloom.plans.trips.ingest import DEFAULT_MONTHS, ingest
-from monthloom.plans.trips.quality import all_checks
+from monthloom.plans.trips.cleaning import TripCleaner, TripLimits
+from monthloom.plans.trips.ingest import DEFAULT_MONTHS, ingest, require_answered
+from monthloom.plans.trips.quality import all_checks, content_checks
 from monthloom.plans.trips.warehouse import TripWarehouse
-from monthloom.session import run_together
+from monthloom.session import literal_rows, run_together
 from monthloom.sources.inputs import Inputs
-from monthloom.sources.table import Draft, Table, in_periods
 
 logger = logging.getLogger(__name__)
 
+_RUN_FIGURES = """
+    files_loaded long, files_unchanged long, files_unpublished long, files_failed long,
+    periods_rebuilt long, raw_rows long, silver_rows long, rejected_rows long, fact_rows long,
+    total_amount decimal(20,2), failed_tests long"""
+
 
 def run(
     inputs: Inputs,
@@ -49,72 +46,71 @@ def run(
     batches: int = 1,
     full_refresh: bool = False,
     stop_on_failure: bool = True,
+    warn_only: Sequence[str] = (),
+    fail_on_server_error: bool = True,
     limits: TripLimits = TripLimits(),
+    calendar: DaySpan = star.CALENDAR,
 ) -> DataFrame:
     """Run the whole job and return the resulting ``layer_summary``.
 
-    ``force`` reloads unchanged files. ``full_refresh`` rebuilds every period, which is needed
-    after the catalogues or ``limits`` change. Check results are always logged; with
-    ``stop_on_failure``, a failed check then raises ``QualityError``.
+    ``force`` reloads unchanged files and ``full_refresh`` rebuilds unchanged periods. With
+    ``stop_on_failure``, a failed check that matches no pattern of ``warn_only`` raises
+    ``QualityError`` and leaves the later layers as they were. A file that the server failed to
+    answer for raises ``LoadError`` once all else is done.
     """
+    started = time.monotonic()
     warehouse.start_from(inputs)
-    ingest(inputs["trip_files"], warehouse, months, force, batches)
-    cleaner = TripCleaner.from_inputs(inputs, limits)
-    refresh_star(warehouse.raw.read(), cleaner, warehouse, full_refresh)
-    failed = check_and_log(all_checks(limits), warehouse.layers(), warehouse.check_log)
-    if stop_on_failure:
-        require_passed(failed)
+    report = ingest(inputs["trip_files"], warehouse, months, force, batches)
+    raw, cleaner = RawPeriods.stored(warehouse.raw), TripCleaner.from_inputs(inputs, limits)
+    with Gate(all_checks(limits), warehouse.check_log, stop_on_failure, warn_only) as gate:
+        build(raw, cleaner, warehouse, gate, full_refresh, calendar)
+    logger.info("the trip job took %.1f seconds", time.monotonic() - started)
+    if fail_on_server_error:
+        require_answered(report)
     return layer_summary(warehouse)
 
 
-def refresh_star(
-    raw: DataFrame, cleaner: TripCleaner, warehouse: TripWarehouse, full_refresh: bool = False
+def build(
+    raw: RawPeriods,
+    cleaner: TripCleaner,
+    warehouse: TripWarehouse,
+    gate: Gate,
+    full_refresh: bool = False,
+    calendar: DaySpan = star.CALENDAR,
 ) -> None:
-    """Refresh silver, quarantine and fact, and meanwhile rebuild the dimensions."""
+    """Test the raw rows, refresh and test silver, then refresh and test the star.
+
+    Trips outside ``calendar`` stay in the fact, where the checks of its date keys report them.
+    """
+    dimensions = star.dimensions(cleaner.codes, cleaner.zones, calendar)
+    tables = ChainMap({"raw": raw.rows}, warehouse.layers())
+    gate.test(RAW, tables)
+    refresh_silver(raw, cleaner, warehouse, full_refresh)
+    gate.test(SILVER, tables.new_child(dimensions))
     run_together(
         warehouse.spark,
-        lambda: refresh(raw, cleaner, warehouse, full_refresh),
-        lambda: warehouse.overwrite_all(star.dimensions(cleaner.codes, cleaner.zones)),
+        lambda: refresh_fact(warehouse),
+        lambda: warehouse.overwrite_all(dimensions),
     )
+    gate.test(FACT, tables)
 
 
 def refresh(
-    raw: DataFrame, cleaner: TripCleaner, warehouse: TripWarehouse, full_refresh: bool = False
+    raw: RawPeriods, cleaner: TripCleaner, warehouse: TripWarehouse, full_refresh: bool = False
 ) -> set[date]:
     """Bring silver, quarantine and fact in line with ``raw``; return the periods replaced."""
     return refresh_silver(raw, cleaner, warehouse, full_refresh) | refresh_fact(warehouse)
 
 
 def refresh_silver(
-    raw: DataFrame, cleaner: TripCleaner, warehouse: TripWarehouse, full_refresh: bool = False
+    raw: RawPeriods, cleaner: TripCleaner, warehouse: TripWarehouse, full_refresh: bool = False
 ) -> set[date]:
-    """Replace the periods of silver and quarantine whose raw rows changed, and return them.
+    """Replace the stale periods of silver and quarantine, and return them.
 
     A valid trip lies in the month of its file, so its copies never span periods and a period can
     be cleaned without looking at any other.
     """
-    silver, quarantine = warehouse.silver, warehouse.quarantine
-    states = period_states(raw)
-    if full_refresh:
-        invalidate(silver, quarantine, warehouse.fact)
-    periods = stale_periods(states, silver, quarantine)
-    logger.info("cleaning %d periods of trips", len(periods))
-    if periods or not silver.exists():
-        changed = raw.where(in_periods("_source_period", periods))
-        valid, rejected = split_classified(cleaner.classify(changed), silver)
-        quarantine.replace_periods(rejected, periods, built_from=states)
-        silver.replace_periods(valid, periods, built_from=states)
-        require_reconciled(changed, silver.read(periods), quarantine.read(periods))
-    return periods
-
-
-def split_classified(classified: DataFrame, silver: Table) -> tuple[Draft, DataFrame]:
-    """Compute classified trips once; return the staged silver rows and the quarantine rows."""
-    stamped = classified.withColumn("silver_processed_at", F.current_timestamp())
-    valid, rejected = silver.stage_where(
-        stamped, "rejection_reason IS NULL", [*SILVER_COLUMNS, "silver_processed_at"]
-    )
-    return valid, repeat_rows(rejected.select(*QUARANTINE_COLUMNS, "silver_processed_at", "copies"))
+    return refresh_cleaned(raw, cleaner, warehouse.silver, warehouse.quarantine, full_refresh)
 
 
 def refresh_fact(warehouse: TripWarehouse) -> set[date]:
@@ -123,14 +119,14 @@ def refresh_fact(warehouse: TripWarehouse) -> set[date]:
     Silver files already cover disjoint pickup times, so clustering by date needs no shuffle.
     """
 
-    def fact(periods: set[date]) -> DataFrame:
+    def fact(silver: DataFrame) -> DataFrame:
         return (
-            star.trip_fact(warehouse.silver.read(periods), "silver_processed_at")
+            star.trip_fact(silver, "silver_processed_at")
             .withColumn("gold_processed_at", F.current_timestamp())
             .sortWithinPartitions("source_period", "pickup_date_key")
         )
 
-    return refresh_table(warehouse.fact, built_from(warehouse.silver), fact)
+    return refresh_table(warehouse.fact, warehouse.silver, fact)
 
 
 def layer_summary(warehouse: TripWarehouse) -> DataFrame:
@@ -143,3 +139,32 @@ def layer_summary(warehouse: TripWarehouse) -> DataFrame:
         warehouse.quarantine.read().selectExpr("source_period", "1L AS rejected_rows"),
         warehouse.fact.read().selectExpr("source_period", "1L AS fact_rows", "total_amount"),
     )
+
+
+def accounted_run(inputs: Inputs, warehouse: TripWarehouse) -> DataFrame:
+    """Run the job to its end whatever fails; return one row of what it did and what it left."""
+    derived = (warehouse.silver, warehouse.quarantine, warehouse.fact)
+
+    def revisions() -> set[tuple[str, str]]:
+        return {revision for table in derived for revision in table.revisions().items()}
+
+    before = revisions()
+    periods = run(inputs, warehouse, stop_on_failure=False, fail_on_server_error=False).collect()
+    rebuilt = {period for period, _ in revisions() - before}
+    files = warehouse.load_report.read().selectExpr(
+        "count_if(outcome = 'loaded')",
+        "count_if(outcome = 'skipped_unchanged')",
+        "count_if(outcome = 'not_published')",
+        "count_if(outcome IN ('error', 'unreadable'))",
+    ).first()
+    log = warehouse.check_log.read()
+    failed = log.where("NOT passed").where(F.col("run_at") == log.agg(F.max("run_at")).scalar())
+    content = {(check.table, check.name, check.column) for check in content_checks()}
+    totals = ("raw_rows", "silver_rows", "rejected_rows", "fact_rows", "total_amount")
+    figures = [
+        *files,
+        sum(str(period.source_period) in rebuilt for period in periods),
+        *(sum(period[total] for period in periods) for total in totals),
+        len(content.intersection(failed.select("layer", "test_name", "column_name").collect())),
+    ]
+    return literal_rows(warehouse.spark, [figures], _RUN_FIGURES)

@@ -18,7 +18,7 @@ from monthloom.operators.checks import (
     primary_key,
     same_row_count,
 )
-from monthloom.operators.counts import unreconciled_periods
+from monthloom.plans.gates import LAYERS_RECONCILE
 from monthloom.plans.trips.cleaning import DUPLICATE, TripLimits
 
 # The codes that the publisher documents; a catalogue that strays from them should be noticed.
@@ -72,12 +72,12 @@ def content_checks(limits: TripLimits = TripLimits()) -> list[Check]:
 
 def all_checks(limits: TripLimits = TripLimits()) -> list[Check]:
     """Every check of a full run: content, star keys, lineage, quarantine and reconciliation."""
-    reasons = [rule.name for rule in (*limits.rules(), DUPLICATE)]
+    reasons = [*(rule.name for rule in limits.rules()), DUPLICATE]
     checks = [
         *content_checks(limits),
         *STAR_CHECKS,
         *not_null("raw", "_source_file", "_source_period", "_loaded_at"),
-        QueryCheck("raw", "layers_reconcile", "_source_period", _unreconciled_periods),
+        LAYERS_RECONCILE,
         *not_null("silver", "vendor_id", "rate_code_id", "payment_type_id", "source_period"),
         *not_null("silver", "pickup_location_id", "dropoff_location_id", "trip_duration_minutes"),
         foreign_key("silver", "vendor_id", "dim_vendor", "vendor_id"),
@@ -99,7 +99,3 @@ def all_checks(limits: TripLimits = TripLimits()) -> list[Check]:
 def _files_loaded_repeatedly(tables: Tables) -> DataFrame:
     loads = tables["raw"].groupBy(file_name("_source_file").alias("source_file"))
     return loads.agg(F.expr("count(DISTINCT _ingestion_id) AS ingestions")).where("ingestions > 1")
-
-
-def _unreconciled_periods(tables: Tables) -> DataFrame:
-    return unreconciled_periods(tables["raw"], tables["silver"], tables["quarantine"])

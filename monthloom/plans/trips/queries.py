@@ -5,15 +5,17 @@ Those that write do so in a fresh scratch warehouse and never change the inputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthloom.functions.text import file_name
-from monthloom.operators.checks import run_checks
+from monthloom.operators.checks import Check, run_checks
 from monthloom.operators.counts import count_side_by_side
-from monthloom.plans.gates import check_and_log
+from monthloom.operators.incremental import RawPeriods
+from monthloom.plans.gates import Gate
 from monthloom.plans.trips import ingest, job, profile, quality, reports, star
 from monthloom.plans.trips.cleaning import TripCleaner
 from monthloom.plans.trips.warehouse import TripWarehouse
@@ -21,12 +23,20 @@ from monthloom.sizing import broadcast_if_small
 from monthloom.sources.inputs import Inputs
 from monthloom.sources.parquet_files import land_parquet
 from monthloom.sources.schemas import TRIP_FILE_COLUMNS, TRIP_SOURCE_COLUMNS
-from monthloom.sources.scratch import new_folder
+from monthloom.sources.scratch import materialize, new_folder
 
 
 def trips_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole trip job, logging failed checks without stopping; summarise each period."""
-    return job.run(Inputs(spark, data_dir), TripWarehouse(spark), stop_on_failure=False)
+    inputs, warehouse = Inputs(spark, data_dir), TripWarehouse(spark)
+    return job.run(inputs, warehouse, stop_on_failure=False, fail_on_server_error=False)
+
+
+def trips_unchanged_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole trip job twice; report the files and periods that each run worked on."""
+    inputs, folder = Inputs(spark, data_dir), TripWarehouse(spark).folder
+    first, second = (job.accounted_run(inputs, TripWarehouse(spark, folder)) for _ in range(2))
+    return first.selectExpr("1 AS run", "*").union(second.selectExpr("2 AS run", "*"))
 
 
 def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +129,20 @@ def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, log the checks of its keys, and return the fact."""
-    warehouse = _with_star(Inputs(spark, data_dir))
-    check_and_log(quality.STAR_CHECKS, warehouse.layers(), warehouse.check_log)
+    warehouse = _with_star(Inputs(spark, data_dir), quality.STAR_CHECKS)
     return warehouse.fact.read().selectExpr(*star.FACT_COLUMNS)
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip calendar, with the number of trips on each day."""
+    return reports.trips_by_day(_valid_trips(Inputs(spark, data_dir)))
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour dimension, with the number of trips in each hour."""
+    return reports.trips_by_hour(_valid_trips(Inputs(spark, data_dir)))
+
+
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxi zone dimension."""
     return star.dim_location(Inputs(spark, data_dir)["taxi_zones"])
@@ -135,9 +154,9 @@ def dim_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations of each content check on raw, silver and fact, without storing a layer."""
+    """The violations of each content check on raw, silver and fact, without a warehouse."""
     inputs = Inputs(spark, data_dir)
-    silver = _valid_trips(inputs)
+    silver = materialize(_valid_trips(inputs).drop("source_file", "bronze_loaded_at"))
     layers = {"raw": inputs["trips_raw"], "silver": silver, "fact": star.trip_fact(silver)}
     layers |= star.dimensions(inputs["trip_codes"], inputs["taxi_zones"])
     return run_checks(spark, quality.content_checks(), layers).drop("test_order", "severity")
@@ -145,7 +164,7 @@ def trips_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star and report every check of a full run, on all ten stored tables."""
-    return run_checks(spark, quality.all_checks(), _with_star(Inputs(spark, data_dir)).layers())
+    return _with_star(Inputs(spark, data_dir), quality.all_checks()).check_log.read().drop("run_at")
 
 
 def trips_raw_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +235,9 @@ def trips_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic from and to each airport."""
     inputs = Inputs(spark, data_dir)
-    return reports.airport_traffic(_valid_trips(inputs), inputs["taxi_zones"])
+    zones, cleaner = inputs["taxi_zones"], TripCleaner.from_inputs(inputs)
+    trips = cleaner.valid_trips(inputs["trips_raw"], among=reports.touches_airport(zones))
+    return reports.airport_traffic(trips, zones)
 
 
 def trips_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,12 +262,13 @@ def _valid_trips(inputs: Inputs) -> DataFrame:
 
 
 def _cleaned(inputs: Inputs) -> TripWarehouse:
-    warehouse = TripWarehouse(inputs.spark)
-    job.refresh_silver(inputs["trips_raw"], TripCleaner.from_inputs(inputs), warehouse)
+    warehouse, raw = TripWarehouse(inputs.spark), RawPeriods.scanned(inputs["trips_raw"])
+    job.refresh_silver(raw, TripCleaner.from_inputs(inputs), warehouse)
     return warehouse
 
 
-def _with_star(inputs: Inputs) -> TripWarehouse:
-    warehouse = TripWarehouse(inputs.spark).start_from(inputs)
-    job.refresh_star(warehouse.raw.read(), TripCleaner.from_inputs(inputs), warehouse)
+def _with_star(inputs: Inputs, checks: Sequence[Check]) -> TripWarehouse:
+    warehouse, raw = TripWarehouse(inputs.spark), RawPeriods.scanned(inputs["trips_raw"])
+    with Gate(checks, warehouse.check_log, strict=False) as gate:
+        job.build(raw, TripCleaner.from_inputs(inputs), warehouse, gate)
     return warehouse

@@ -6,6 +6,8 @@ combined inside the scan and never weighs on a join or a window.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from monthloom.operators.panel import History, densify, with_history
 from monthloom.plans.trips import star
 from monthloom.sources.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _TOTAL = "decimal(20,2)"
 
 
@@ -95,6 +99,33 @@ def route_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def trips_by_day(trips: DataFrame, span: DaySpan = star.CALENDAR) -> DataFrame:
+    """The date dimension with each day's pickups. Trips that reach outside it are reported."""
+    inside = span.covers("date(pickup_datetime)") & span.covers("date(dropoff_datetime)")
+    daily = checkpoint(
+        trips.groupBy(F.expr("date(pickup_datetime) AS full_date")).agg(
+            F.expr("count(*) AS n_trips"), F.count_if(~inside).alias("outside")
+        )
+    )
+    if outside := daily.agg(F.sum("outside")).first()[0]:
+        logger.warning("%d valid trips start or end outside the calendar %s", outside, span)
+    days = star.dim_date(trips.sparkSession, span)
+    return days.join(daily, "full_date", "left").select(*days.columns, "n_trips").fillna(0)
+
+
+def trips_by_hour(trips: DataFrame) -> DataFrame:
+    """The hour dimension with each hour's pickups."""
+    hourly = trips.groupBy(F.expr("hour(pickup_datetime) AS hour_key"))
+    counts = hourly.agg(F.expr("count(*) AS n_trips"))
+    return star.dim_time(trips.sparkSession).join(counts, "hour_key", "left").fillna(0)
+
+
+def touches_airport(zones: DataFrame) -> Column:
+    """Whether a trip starts or ends at an airport, and so matters to ``airport_traffic``."""
+    airports = star.dim_location(zones).where("is_airport").agg(F.collect_set("location_id"))
+    return F.arrays_overlap(F.array("pickup_location_id", "dropoff_location_id"), airports.scalar())
+
+
 def airport_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly trips from and to each airport; a trip between two airports counts at both ends."""
     ends = """

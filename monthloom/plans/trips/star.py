@@ -111,11 +111,13 @@ def _code_list(codes: DataFrame, code_type: str, subject: str, *flags: str) -> D
     )
 
 
-def dimensions(codes: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+def dimensions(
+    codes: DataFrame, zones: DataFrame, span: DaySpan = CALENDAR
+) -> dict[str, DataFrame]:
     """All six dimensions by table name."""
     spark = codes.sparkSession
     return {
-        "dim_date": dim_date(spark),
+        "dim_date": dim_date(spark, span),
         "dim_time": dim_time(spark),
         "dim_location": dim_location(zones),
         "dim_vendor": dim_vendor(codes),

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from monthloom.sources.warehouse import Warehouse
+from monthloom.sources.warehouse import StoredTables, Warehouse
 
 DIMENSIONS = (
     "dim_date", "dim_time", "dim_location", "dim_vendor", "dim_payment_type", "dim_rate_code",
@@ -27,12 +27,12 @@ class TripWarehouse(Warehouse):
         self.dimensions = {name: self.declare(name) for name in DIMENSIONS}
         self.check_log = self.declare("trip_check_log")
 
-    def layers(self) -> dict[str, DataFrame]:
+    def layers(self) -> StoredTables:
         """The stored tables under the names by which the checks know them."""
-        return self.read_all({
-            "raw": self.raw,
-            "silver": self.silver,
-            "quarantine": self.quarantine,
-            "fact": self.fact,
+        return StoredTables(
+            raw=self.raw,
+            silver=self.silver,
+            quarantine=self.quarantine,
+            fact=self.fact,
             **self.dimensions,
-        })
+        )

@@ -1,4 +1,4 @@
-"""Choices that depend on the size of stored data. Asking for the size runs no Spark job."""
+"""Broadcasting behind a check of the size. Asking for the size runs no Spark job."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BELOW_BYTES = 32 * 1024 * 1024
-SPREAD_BELOW_BYTES = 16 * 1024 * 1024
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -19,20 +18,5 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _estimated_bytes(stored) < BROADCAST_BELOW_BYTES else stored
 
 
-def spread(stored: DataFrame, *unique_order: str) -> DataFrame:
-    """Give every core an equal share of a scan that is too small for Spark to split among them.
-
-    Well-compressed data pack hundreds of thousands of rows into one split, and cleaning them
-    costs far more than moving them. With ``unique_order``, each share is a range of those
-    columns. Larger scans are returned as they are.
-    """
-    if _estimated_bytes(stored) >= SPREAD_BELOW_BYTES:
-        return stored
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if unique_order:
-        return stored.repartitionByRange(cores, *unique_order)
-    return stored.repartition(cores)
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,15 +14,23 @@ class Location:
     """A file or folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = path_class(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
+        self._made_here = False
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri, child._made_here = f"{self.uri}/{name}", False
+        child._path = self._path_class(child.uri)
+        return child
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -40,28 +49,48 @@ class Location:
 
     def create_file(self, name: str, content: str | bytes) -> None:
         """Add a file to this folder. It appears whole or not at all and never replaces another."""
-        draft, target = self / f".{name}.{uuid4().hex}", self / name
+        draft = self / f".{name}.{uuid4().hex}"
         with closing(self._files.create(draft._path, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
-        if target.exists() or not self._files.rename(draft._path, target._path):
-            raise FileExistsError(f"{target.uri} was written by another job")
+        if not draft.move_to(self / name):
+            raise FileExistsError(f"{self.uri}/{name} was written by another job")
+
+    def move_to(self, target: Location) -> bool:
+        """Rename this to ``target``, whose parent must exist, unless something is there already."""
+        if target.exists():
+            return False
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"{self.uri} could not be moved to {target.uri}")
+        return True
 
     def make(self) -> Location:
         """Create this folder if it is missing."""
         self._files.mkdirs(self._path)
         return self
 
-    def session_subfolder(self, purpose: str) -> Location:
-        """Make a new, uniquely named folder in here, which is removed when Spark's JVM ends."""
+    def new_subfolder(self, purpose: str) -> Location:
+        """Make a new, uniquely named folder in here. Only such a folder can be removed."""
         made = (self / f"{purpose}-{uuid4().hex}").make()
+        made._made_here = True
+        return made
+
+    def remove(self) -> None:
+        """Delete a folder that ``new_subfolder`` returned."""
+        if not self._made_here:
+            raise PermissionError(f"{self.uri} was not made by this run")
+        self._files.delete(self._path, True)
+
+    def session_subfolder(self, purpose: str) -> Location:
+        """A new subfolder that is removed when Spark's JVM ends."""
+        made = self.new_subfolder(purpose)
         self._files.deleteOnExit(made._path)
         return made
 
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[Location]:
-        """Make a new, uniquely named folder in here, which is removed when the block ends."""
-        made = (self / f"{purpose}-{uuid4().hex}").make()
+        """A new subfolder that is removed when the block ends."""
+        made = self.new_subfolder(purpose)
         try:
             yield made
         finally:
-            self._files.delete(made._path, True)
+            made.remove()

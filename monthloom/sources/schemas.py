@@ -73,4 +73,6 @@ INPUT_SCHEMAS = {
         canton_codigo string, canton_nombre_oficial string, sheet_name string,
         sheet_title string, sexo string, anio int, habitantes bigint""",
     "public_holidays": "fecha date, nombre_feriado string",
+    "panel_validation_log": """
+        check_name string, esperado bigint, obtenido bigint, ok boolean, run_at timestamp""",
 }

@@ -1,27 +1,26 @@
-"""Stored tables whose changes are all or nothing.
+"""Plain partitioned Parquet folders that are changed by staging, checking and swapping.
 
-Overwriting Parquet in place deletes the old files before the new ones are in position, and
-cannot empty a partition. So Spark writes every change to a new folder, and one small JSON
-file, created last, says which folders now make up the table::
+Spark's own overwrite deletes the old files before the new ones can be checked, and cannot empty a
+partition. So new rows are written aside and then moved in::
 
-    <table>/data/<id>/source_period=2025-01-01/part-....parquet
-    <table>/versions/00000007.json
+    <warehouse>/<table>/source_period=2025-01-01/part-....parquet    readable by any tool
+    <warehouse>/_work/<table>/<change>/new                           staged rows
+    <warehouse>/_work/<table>/<change>/old                           the rows they replaced
 
-A job that stops before that file exists has changed nothing, and a frame that is being read
-keeps seeing its own version. Nothing is ever deleted here; ``unused_folders`` tells a
-retention job what it may remove. A table has one writer at a time.
+While files are being moved, a marker in the table's folder says which. A job that stops before the
+marker exists has changed nothing; after that, whoever opens the table next finishes the swap.
+Rows of earlier runs are set aside and never deleted. One job at a time may use a table.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property
+from threading import RLock
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,8 @@ from pyspark.sql.types import StructType
 from monthloom.sources.filesystem import Location
 from monthloom.sources.inputs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
+_STATE, _MARKER = "_state.json", "_swap.json"
+
 
 def in_periods(column: str, periods: Collection[date | str]) -> Column:
     """Whether ``column`` is one of the periods, as literals that prune partitions."""
@@ -39,47 +40,18 @@ def in_periods(column: str, periods: Collection[date | str]) -> Column:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of their table, and the periods they fall in."""
+    """Staged rows, in a ``subfolder`` of the work folder of their ``change``."""
 
-    path: str
+    change: str
     schema: StructType
-    periods: list[str] | None
-
-
-@dataclass(frozen=True)
-class _Part:
-    """A folder of rows, the periods it holds (if known) and those that later parts replaced."""
-
-    path: str
-    periods: Sequence[str] | None = None
-    replaced: Sequence[str] = ()
-
-    def without(self, periods: set[str]) -> _Part:
-        held = periods if self.periods is None else periods.intersection(self.periods)
-        return replace(self, replaced=sorted(held.union(self.replaced)))
-
-    def under(self, root: str) -> _Part:
-        return replace(self, path=f"{root}/{self.path}") if self.path.startswith("data/") else self
-
-    def is_used(self) -> bool:
-        return self.periods is None or len(self.replaced) < len(self.periods)
-
-
-@dataclass(frozen=True)
-class _Version:
-    """The content of a version file. Number 0 stands for a table that doesn't exist."""
-
-    number: int = 0
-    schema: dict[str, Any] = field(default_factory=dict)
-    parts: Sequence[_Part] = ()
-    properties: dict[str, Any] = field(default_factory=dict)
+    subfolder: str = "new"
 
 
 class Table:
     """A table in ``folder``, partitioned by the date column ``period_column`` if one is given.
 
-    Every change takes keyword ``properties``, which are stored in the same step as the rows.
-    Jobs note there how far they have come, so their progress can never disagree with the data.
+    Every change takes keyword ``properties``, which are swapped in with the rows. Jobs note there
+    how far they have come. A frame read from a table is valid until its periods are changed.
     """
 
     def __init__(
@@ -93,139 +65,193 @@ class Table:
         self.folder = folder
         self.period_column = period_column
         self._format = file_format
-        self._last_read: tuple[Any, DataFrame] | None = None
+        self._lock = RLock()
+        self._last_read: tuple[str, DataFrame] | None = None
+        # What this object has written, and so may clear away again.
+        self._own_changes: dict[str, Location] = {}
+        self._own_entries: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything, even zero rows, was ever stored."""
-        return self._current().number > 0
+        return bool(self._state())
 
     def properties(self) -> dict[str, Any]:
         """The latest value of every property stored with a change."""
-        return self._current().properties
+        return self._state().get("properties", {})
 
-    def set_properties(self, **properties: Any) -> None:
-        """Store properties without changing any row."""
-        old = self._current()
-        self._store(replace(old, number=old.number + 1, properties=old.properties | properties))
+    def revisions(self) -> dict[str, str]:
+        """For every period ever written or emptied, the name of the change that did so last."""
+        return self._state().get("revisions", {})
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
-        """The table's current rows, or only those of some periods."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been stored in {self.folder}")
-        content = (version.schema, version.parts)
-        if self._last_read is None or self._last_read[0] != content:
-            self._last_read = (content, self._scan(version))
-        rows = self._last_read[1]
-        return rows if periods is None else rows.where(in_periods(self.period_column, periods))
+        """The table's rows, or those of some periods without even listing the others."""
+        with self._lock:
+            state = self._state()
+            if not state:
+                raise FileNotFoundError(f"no table has been stored in {self.folder}")
+            if periods is not None:
+                return self.read_files(self._partitions(periods))
+            if self._last_read is None or self._last_read[0] != state["change"]:
+                schema = StructType.fromJson(state["schema"])
+                self._last_read = (state["change"], self._load(self._root, [""], schema))
+            return self._last_read[1]
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some files or partition folders, named relative to the table's folder."""
+        return self._load(self._root, paths, StructType.fromJson(self._state()["schema"]))
+
+    def files_holding(self, keys: DataFrame, periods: Collection[date]) -> list[str]:
+        """The files of ``periods`` in which some row agrees with a row of ``keys``."""
+        if not self._partitions(periods):
+            return []
+        file = F.format_string(
+            f"{self.period_column}=%s/%s",
+            F.col(self.period_column).cast("string"),
+            F.col("_metadata.file_name"),
+        )
+        stored = self.read(periods).select(*keys.columns, file.alias("file"))
+        holding = stored.join(keys, keys.columns, "left_semi").select("file").distinct()
+        return [row.file for row in holding.collect()]
 
     def overwrite(self, rows: DataFrame | Draft, **properties: Any) -> None:
         """Replace all rows."""
-        self._commit(self._current(), [], self.stage(rows), properties)
+        draft, periods = self.stage(rows), self.revisions()
+        self._swap(draft, _entries(self._root), periods, properties)
 
     def append(self, rows: DataFrame | Draft, **properties: Any) -> None:
         """Add rows."""
-        base = self._current()
-        self._commit(base, base.parts, self.stage(rows), properties)
+        self._swap(self.stage(rows), [], [], properties)
 
     def replace_periods(
         self, rows: DataFrame | Draft, periods: Collection[date], **properties: Any
     ) -> None:
         """Replace the named periods whole. One for which ``rows`` has nothing becomes empty."""
-        base, draft, named = self._current(), self.stage(rows), set(map(str, periods))
-        if not named.issuperset(draft.periods):
-            raise ValueError(f"rows of {draft.periods} can't replace the periods {sorted(named)}")
-        self._commit(base, [part.without(named) for part in base.parts], draft, properties)
-
-    def start_from(self, path: str, schema: StructType) -> None:
-        """Make the table a copy of existing files without copying, or ever changing, them."""
-        source = _Part(Location(self.spark, path).uri)
-        self._store(_Version(self._current().number + 1, schema.jsonValue(), [source]))
-
-    def stage(self, rows: DataFrame | Draft) -> Draft:
-        """Write rows without making them visible, so that they can be checked first."""
-        return rows if isinstance(rows, Draft) else self._draft(self._write(rows), rows.schema)
-
-    def stage_where(
-        self, rows: DataFrame, condition: str, columns: Sequence[str]
-    ) -> tuple[Draft, DataFrame]:
-        """Stage ``columns`` of the rows that meet ``condition``, and hand back the other rows.
-
-        One write serves both sides, so an expensive ``rows`` is computed once without caching.
+        draft = self.stage(rows)
+        if strays := sorted(self._periods_of(draft) - set(map(str, periods))):
+            raise ValueError(f"rows of {strays} lie outside the periods to be replaced")
+        self._swap(draft, self._partitions(periods), periods, properties)
+
+    def replace_files(
+        self, rows: DataFrame, files: Collection[str], periods: Collection[date], **properties: Any
+    ) -> None:
+        """Exchange some files for ``rows``. The named periods count as changed in any case."""
+        self._swap(self.stage(rows), files, periods, properties)
+
+    def stage(self, rows: DataFrame | Draft, *split_by: str) -> Draft:
+        """Write rows without making them part of the table, so that they can be checked first."""
+        if isinstance(rows, Draft):
+            return rows
+        change = self._work.new_subfolder("change")
+        self._own_changes[change.name] = change
+        partitions = [*split_by, *filter(None, [self.period_column])] or None
+        options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
+        rows.write.save(f"{change.uri}/new", self._format, partitionBy=partitions, **options)
+        return Draft(change.name, rows.schema)
+
+    def stage_accepted(self, rows: DataFrame, rejections: str) -> tuple[Draft, DataFrame]:
+        """Stage the rows whose count ``rejections`` is 0, without it, and hand back the others.
+
+        One write serves both sides. The others can be read until the draft is swapped in.
         """
-        flagged = rows.withColumn("meets", F.expr(f"coalesce({condition}, false)"))
-        path = self._write(flagged, "meets")
-        staged = self._draft(f"{path}/meets=true", StructType([rows.schema[c] for c in columns]))
-        return staged, self.read_draft(self._draft(f"{path}/meets=false", rows.schema))
+        change = self.stage(rows, rejections).change
+        others = self.read_draft(Draft(change, rows.schema)).where(f"{rejections} > 0")
+        return Draft(change, rows.drop(rejections).schema, f"new/{rejections}=0"), others
 
     def read_draft(self, draft: Draft) -> DataFrame:
-        """The staged rows."""
-        return self._load([] if draft.periods == [] else [draft.path], draft.schema)
+        """The staged rows, until they are swapped in."""
+        staged = self._staged(draft)
+        return self._load(staged, [""] if staged.exists() else [], draft.schema)
 
     def unused_folders(self) -> list[str]:
-        """Folders of old versions and abandoned drafts, which the current version doesn't read."""
-        data = Location(self.spark, f"{self.folder}/data")
-        used = [part.path for part in self._current().parts]
-        folders = (f"{data.uri}/{name}" for name in sorted(data.names()))
-        return [folder for folder in folders if not any(p.startswith(folder) for p in used)]
-
-    def _write(self, rows: DataFrame, *outer_partitions: str) -> str:
-        path = Location(self.spark, f"{self.folder}/data/{uuid4().hex}").uri
-        partitions = [*outer_partitions, *filter(None, [self.period_column])]
-        options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
-        rows.write.save(path, self._format, partitionBy=partitions or None, **options)
-        return path
+        """The folders of replaced rows and abandoned drafts, which a retention job may remove."""
+        self._state()
+        return [(self._work / name).uri for name in sorted(self._work.names())]
 
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.folder)
+
+    @cached_property
+    def _work(self) -> Location:
+        parent, _, name = self._root.uri.rpartition("/")
+        return Location(self.spark, f"{parent}/_work/{name}")
+
+    def _staged(self, draft: Draft) -> Location:
+        return self._work / f"{draft.change}/{draft.subfolder}"
+
+    def _periods_of(self, draft: Draft) -> set[str]:
+        names = _entries(self._staged(draft)) if self.period_column else []
+        return {name.partition("=")[2] for name in names}
+
+    def _partitions(self, periods: Collection[date]) -> list[str]:
+        wanted = {f"{self.period_column}={period}" for period in periods}
+        return sorted(wanted.intersection(self._root.names())) if self.exists() else []
+
+    def _load(self, base: Location, paths: Collection[str], schema: StructType) -> DataFrame:
         if not paths:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        # Without this option, one scan could not span several partitioned folders.
-        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
-        options = CSV_READ_OPTIONS if self._format == "csv" else {}
-        rows = reader.load(paths, self._format, schema, **options)
+        options = {"basePath": base.uri} | (CSV_READ_OPTIONS if self._format == "csv" else {})
+        uris = [f"{base.uri}/{path}" for path in paths]
+        rows = self.spark.read.load(uris, self._format, schema, **options)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _scan(self, version: _Version) -> DataFrame:
-        """Read with one scan for all parts that have the same layout and need the same filter."""
-        schema = StructType.fromJson(version.schema)
-        alike = defaultdict(list)
-        for part in version.parts:
-            alike[part.periods is None, tuple(part.replaced)].append(part.path)
-        scans = []
-        for (_, replaced), paths in alike.items():
-            rows = self._load(paths, schema)
-            if replaced:
-                rows = rows.where(~in_periods(self.period_column, replaced))
-            scans.append(rows)
-        return reduce(DataFrame.union, scans) if scans else self._load([], schema)
-
-    def _draft(self, path: str, schema: StructType) -> Draft:
-        if self.period_column is None:
-            return Draft(path, schema, None)
-        prefix = f"{self.period_column}="
-        names = sorted(Location(self.spark, path).names())
-        return Draft(path, schema, [n.removeprefix(prefix) for n in names if n.startswith(prefix)])
-
-    def _commit(
-        self, base: _Version, kept: Sequence[_Part], draft: Draft, properties: dict[str, Any]
+    def _state(self) -> dict[str, Any]:
+        with self._lock:
+            if (self._root / _MARKER).exists():
+                self._finish_swap(**json.loads((self._root / _MARKER).read_text()))
+            file = self._root / _STATE
+            return json.loads(file.read_text()) if file.exists() else {}
+
+    def _swap(
+        self, draft: Draft, leaving: Collection[str], periods: Collection, properties: dict
     ) -> None:
-        parts = [part for part in [*kept, _Part(draft.path, draft.periods)] if part.is_used()]
-        schema = draft.schema.jsonValue()
-        self._store(_Version(base.number + 1, schema, parts, base.properties | properties))
-
-    def _store(self, version: _Version) -> None:
-        """Write a version, with the table's own folders relative so that it can be copied."""
-        root = Location(self.spark, self.folder)
-        parts = [replace(p, path=p.path.removeprefix(f"{root.uri}/")) for p in version.parts]
-        text = json.dumps(asdict(replace(version, parts=parts)), indent=1)
-        (root / "versions").create_file(f"{version.number:08d}.json", text)
-
-    def _current(self) -> _Version:
-        root = Location(self.spark, self.folder)
-        names = [name for name in (root / "versions").names() if name.endswith(".json")]
-        if not names:
-            return _Version()
-        stored = json.loads((root / f"versions/{max(names)}").read_text())
-        parts = [_Part(**part).under(root.uri) for part in stored["parts"]]
-        return _Version(**stored | {"parts": parts})
+        with self._lock:
+            old = self._state()
+            changed = {*map(str, periods), *self._periods_of(draft)}
+            state = {
+                "change": draft.change,
+                "schema": draft.schema.jsonValue(),
+                "revisions": old.get("revisions", {}) | dict.fromkeys(changed, draft.change),
+                "properties": old.get("properties", {}) | properties,
+            }
+            leaving = [*leaving, _STATE] if old else [*leaving]
+            swap = {"state": state, "subfolder": draft.subfolder, "leaving": leaving}
+            self._root.create_file(_MARKER, json.dumps(swap))
+            entered = self._finish_swap(**swap)
+
+            all_own = self._own_entries.issuperset(leaving)
+            self._own_entries.difference_update(leaving)
+            if change := self._own_changes.pop(draft.change, None):
+                self._own_entries.update(entered, [_STATE])
+                if all_own:
+                    change.remove()
+
+    def _finish_swap(self, state: dict, subfolder: str, leaving: Collection[str]) -> list[str]:
+        """Do the moves that the marker asks for and that are still to be done."""
+        change = self._work / state["change"]
+        for parent in {f"old/{path}".rpartition("/")[0] for path in leaving}:
+            (change / parent).make()
+        for path in leaving:
+            (self._root / path).move_to(change / f"old/{path}")
+        entered = _move_entries(change / subfolder, self._root)
+        if not (self._root / _STATE).exists():
+            self._root.create_file(_STATE, json.dumps(state))
+        (self._root / _MARKER).move_to(change.make() / _MARKER)
+        return entered
+
+
+def _entries(folder: Location) -> list[str]:
+    """The data files and partition folders, by the rule with which Spark tells them from others."""
+    return [name for name in folder.names() if "=" in name or not name.startswith(("_", "."))]
+
+
+def _move_entries(source: Location, target: Location) -> list[str]:
+    """Move all data, merging partition folders; return the names that ``target`` lacked."""
+    entered = []
+    for name in _entries(source):
+        if (source / name).move_to(target / name):
+            entered.append(name)
+        elif "=" in name:
+            _move_entries(source / name, target / name)
+    return entered

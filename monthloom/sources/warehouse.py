@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from monthloom.session import literal_rows, run_together
 from monthloom.sources.inputs import Inputs
@@ -16,6 +15,22 @@ from monthloom.sources.scratch import new_folder
 from monthloom.sources.table import Table
 
 
+class StoredTables(Mapping[str, DataFrame]):
+    """The present rows of tables by name, each opened only when it is asked for."""
+
+    def __init__(self, **tables: Table) -> None:
+        self._tables = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name].read()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
 class Warehouse:
     """The tables under ``folder``. Without a folder they go to fresh scratch space.
 
@@ -39,27 +54,22 @@ class Warehouse:
 
     def start_from(self, inputs: Inputs) -> Self:
         """Create missing ``CONTINUED`` tables as copies of the same-named inputs, or else empty."""
-        for name in self.CONTINUED:
-            table = self.tables[name]
-            if table.exists():
-                continue
-            if inputs.has(name):
-                table.start_from(inputs.path(name), StructType.fromDDL(INPUT_SCHEMAS[name]))
-            else:
-                table.overwrite(literal_rows(self.spark, [], INPUT_SCHEMAS[name]))
+        self.overwrite_all({
+            name: inputs[name]
+            if inputs.has(name)
+            else literal_rows(self.spark, [], INPUT_SCHEMAS[name])
+            for name in self.CONTINUED
+            if not self.tables[name].exists()
+        })
         return self
 
-    def read_all(self, tables: Mapping[str, Table]) -> dict[str, DataFrame]:
-        """Open several tables, listing their files side by side."""
-        return dict(zip(tables, run_together(self.spark, *(t.read for t in tables.values()))))
-
     def overwrite_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Rebuild several tables side by side."""
         writes = (partial(self.tables[name].overwrite, rows) for name, rows in frames.items())
         run_together(self.spark, *writes)
 
     def register_views(self) -> list[str]:
-        """Offer the current version of every stored table to ``spark.sql`` under its name."""
+        """Offer every stored table to ``spark.sql`` under its name."""
         stored = [name for name, table in self.tables.items() if table.exists()]
         for name in stored:
             self.tables[name].read().createOrReplaceTempView(name)

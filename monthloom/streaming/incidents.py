@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from monthloom.months import MonthRange
+from monthloom.months import ALL_MONTHS, MonthRange
 from monthloom.plans.incidents import cleaning, ingest
 from monthloom.plans.incidents.ingest import DATASET_MONTH
 from monthloom.sources.csv_files import land_csv
@@ -28,21 +28,22 @@ class SpikeRule:
 
 
 def load_files(
-    listing: DataFrame, warehouse: StreamWarehouse, months: MonthRange = ingest.DEFAULT_MONTHS
+    listing: DataFrame, warehouse: StreamWarehouse, months: MonthRange = ALL_MONTHS
 ) -> DataStreamWriter:
     """Load announced files so that each dataset's month holds its newest complete version.
 
-    Every candidate is logged: as ``loaded``, as ``superseded`` by a preferred version, or as
-    ``refused`` because it is incomplete or wasn't fetched. The log is written last and says what
-    is held, so a batch that is repeated after a stop makes the same choices again.
+    Every candidate is logged: as ``loaded``, as ``superseded`` by a preferred version, as
+    ``refused`` because it is incomplete or wasn't fetched, or as ``out_of_range`` of ``months``.
+    The log is written last and says what is held, so a batch that is repeated after a stop makes
+    the same choices again.
     """
     log = warehouse.incident_file_log
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(warehouse.spark, "incident-stream") as folder:
             landed = land_csv(ingest.fetched_csv_files(batch), f"{folder}/landed")
-            offered = ingest.candidates(batch, months).join(landed.files, "resource_id", "left")
-            decided = materialize(_with_outcome(offered, warehouse), f"{folder}/decided")
+            offered = ingest.candidates(batch, ALL_MONTHS).join(landed.files, "resource_id", "left")
+            decided = materialize(_with_outcome(offered, warehouse, months), f"{folder}/decided")
             load = ingest.load_of(landed, decided.where("outcome = 'loaded'"))
             load.store(warehouse.incidents_raw)
             append_once(log, decided.withColumn("logged_at", F.current_timestamp()), batch_id)
@@ -50,15 +51,16 @@ def load_files(
     return to_table(listing, log, write)
 
 
-def _with_outcome(offered: DataFrame, warehouse: StreamWarehouse) -> DataFrame:
+def _with_outcome(offered: DataFrame, warehouse: StreamWarehouse, months: MonthRange) -> DataFrame:
     """Let the complete files on offer compete with each other and with those held."""
     version = [*DATASET_MONTH, "resource_id", "version"]
     contenders = offered.where("complete").select(*version)
     if warehouse.incident_file_log.exists():
         contenders = contenders.union(held_versions(warehouse).select(*version))
     winners = ingest.newest(contenders).withColumn("wins", F.lit(True))
-    outcome = "IF(complete, IF(wins, 'loaded', 'superseded'), 'refused') AS outcome"
-    return offered.join(winners, version, "left").selectExpr(*offered.columns, outcome)
+    decision = F.expr("IF(complete, IF(wins, 'loaded', 'superseded'), 'refused')")
+    outcome = F.when(months.covers("source_period"), decision).otherwise("out_of_range")
+    return offered.join(winners, version, "left").select(*offered.columns, outcome.alias("outcome"))
 
 
 def held_versions(warehouse: StreamWarehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthloom.operators.counts import add_up
-from monthloom.plans.incidents.ingest import DATASET_MONTH
+from monthloom.plans.incidents.ingest import DATASET_MONTH, DEFAULT_MONTHS
 from monthloom.plans.trips.cleaning import TripCleaner
 from monthloom.sources.inputs import Inputs
 from monthloom.streaming import incidents, trips
@@ -37,7 +37,7 @@ def trips_stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_files_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load incident files as they are announced; return the version and rows each month holds."""
     inputs, warehouse = Inputs(spark, data_dir), StreamWarehouse(spark)
-    drain(incidents.load_files(replay(inputs, "incident_files"), warehouse))
+    drain(incidents.load_files(replay(inputs, "incident_files"), warehouse, DEFAULT_MONTHS))
     stored = warehouse.incidents_raw.read().groupBy("_dataset_id", "_source_period").count()
     return (
         incidents.held_versions(warehouse)

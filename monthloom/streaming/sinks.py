@@ -31,7 +31,7 @@ def to_table(
             write(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(write_if_new)
-    return writer.option("checkpointLocation", f"{table.folder}/stream")
+    return writer.option("checkpointLocation", f"{table.folder}/_stream")
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthloom.operators.incremental import distinct_periods
-from monthloom.plans.trips.cleaning import DUPLICATE, ZONES, TripCleaner
-from monthloom.plans.trips.job import split_classified
+from monthloom.plans.trips.cleaning import ZONES, TripCleaner
 from monthloom.streaming.sinks import append_once, to_table, upsert_counts_once
 from monthloom.streaming.warehouse import StreamWarehouse
 
@@ -24,11 +23,9 @@ def clean_trips(
     silver, quarantine = warehouse.trips_silver, warehouse.trips_quarantine
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = cleaner.classify(batch)
-        if silver.exists():
-            earlier = silver.read(distinct_periods(batch, "_source_period"))
-            classified = _reject_seen(classified, earlier)
-        valid, rejected = split_classified(classified, silver)
+        periods = distinct_periods(batch, "_source_period")
+        earlier = silver.read(periods) if silver.exists() else None
+        valid, rejected = cleaner.split(batch, silver, earlier)
         # Silver goes last, so that a repeated batch never finds its own trips there.
         append_once(quarantine, rejected, batch_id)
         append_once(silver, valid, batch_id)
@@ -36,15 +33,6 @@ def clean_trips(
     return to_table(raw, silver, write)
 
 
-def _reject_seen(classified: DataFrame, earlier: DataFrame) -> DataFrame:
-    seen = earlier.selectExpr("trip_key", f"'{DUPLICATE.name}' AS reason_if_seen")
-    return (
-        classified.join(seen, "trip_key", "left")
-        .withColumn("rejection_reason", F.coalesce("rejection_reason", "reason_if_seen"))
-        .drop("reason_if_seen")
-    )
-
-
 def count_zone_windows(
     raw: DataFrame,
     warehouse: StreamWarehouse,
