@@ -18,6 +18,7 @@ EARLY, LATE = datetime(2025, 6, 1, tzinfo=UTC), datetime(2026, 7, 1, tzinfo=UTC)
 CSV_HEADER = ";".join(INCIDENT_SOURCE_COLUMNS)
 
 _ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),

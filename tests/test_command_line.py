@@ -1,6 +1,6 @@
 """The command line, starting from an empty warehouse."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +8,10 @@ import pytest
 
 from monthloom.cli import main, parse_arguments
 from monthloom.plans.trips.cleaning import TripLimits
+from monthloom.plans.trips.warehouse import TripWarehouse
 from monthloom.streaming.warehouse import StreamWarehouse
-from tests.builders import JAN, arrow_table, incident, resource, trip, trip_file
-from tests.support import assert_rows
+from tests.builders import FEB, JAN, arrow_table, incident, resource, trip, trip_file
+from tests.support import assert_rows, tuples
 
 FOLDERS = ["--inputs", "in", "--warehouse", "out"]
 
@@ -21,6 +22,8 @@ FOLDERS = ["--inputs", "in", "--warehouse", "out"]
         ["incidents-month", "--period", "2025-1"],
         ["incidents-backfill", "--start", "2025-02", "--end", "2025-01"],
         ["trips-ingest", "--batches", "0"],
+        ["trips-run", "--last-day", "2020-01-01"],
+        ["population-build", "--first-year", "2030"],
     ],
 )
 def test_wrong_arguments_are_refused(argv):
@@ -62,8 +65,8 @@ def test_a_forced_reload_leaves_the_old_folder_to_be_removed(spark, make_inputs,
     assert main(load, spark) == main([*load, "--force"], spark) == 0
     capsys.readouterr()
     assert main(["unused-folders", "--warehouse", str(tmp_path)], spark) == 0
-    tables = [folder.split("/")[-3] for folder in capsys.readouterr().out.split()]
-    assert tables == ["trips_raw", "trip_load_report"]
+    tables = [folder.split("/")[-2] for folder in capsys.readouterr().out.split()]
+    assert tables == ["trips_raw", "trip_load_audit", "trip_load_report"]
 
 
 def test_a_stream_takes_each_arrived_file_once(spark, make_inputs, tmp_path):
@@ -75,3 +78,44 @@ def test_a_stream_takes_each_arrived_file_once(spark, make_inputs, tmp_path):
         assert main(["stream", "daily-counts", *folders, "--arrivals", str(arrivals)], spark) == 0
     counts = StreamWarehouse(spark, warehouse).daily_counts.read()
     assert_rows(counts.select("n_emergencias"), [[1]])
+
+
+def test_the_file_stream_has_no_last_month_and_logs_what_it_skips(spark, tmp_path):
+    months = [date(2022, 12, 1), date(2026, 4, 1)]
+    files = arrow_table("incident_files", [resource(str(m), m, [incident(m)]) for m in months])
+    pq.write_to_dataset(files, tmp_path / "arrivals")
+    folders = ["--inputs", "unused", "--warehouse", str(tmp_path)]
+    folders += ["--arrivals", str(tmp_path / "arrivals")]
+    assert main(["stream", "incident-files", *folders, "--start", "2023-01"], spark) == 0
+    log = StreamWarehouse(spark, str(tmp_path)).incident_file_log.read()
+    assert_rows(log.select("source_period", "outcome"), zip(months, ["out_of_range", "loaded"]))
+
+
+def test_a_server_error_fails_the_load_after_the_other_files(spark, make_inputs, tmp_path):
+    inputs = make_inputs(trip_files=[trip_file(JAN, [trip()]), trip_file(FEB, http_status=500)])
+    folders = ["--inputs", inputs.folder, "--warehouse", str(tmp_path)]
+    assert main(["trips-ingest", *folders], spark) == 1
+    assert TripWarehouse(spark, str(tmp_path)).raw.read().count() == 1
+
+
+def test_the_monthly_cycle_grades_its_scores_in_a_later_year(spark, make_inputs, tmp_path):
+    last_day = date(2026, 12, 30)
+    history = [incident(date(2025, 6, 24)), incident(last_day)]
+    news = [incident(last_day + timedelta(days=days)) for days in (3, 3, 5)]
+    files = [resource("new year", date(2027, 1, 1), news)]
+    inputs, warehouse = make_inputs(incidents_raw=history, incident_files=files), f"{tmp_path}/all"
+    command = ["demand-month", "--inputs", inputs.folder, "--warehouse", warehouse]
+    command += ["--last-day", "2027-12-31", "--last-year", "2027", "--no-stop-on-failure"]
+    for period in ("2026-12", "2027-01"):
+        assert main([*command, "--period", period, "--output", f"{tmp_path}/{period}"], spark) == 0
+
+    before, after = (pq.read_table(tmp_path / period) for period in ("2026-12", "2027-01"))
+    assert set(tuples(before.select(range(7)))) < set(tuples(after.select(range(7))))
+    assert_rows(after.select(["fecha", "horizon", "n_target", "label"]), [
+        (last_day, 3, 2, 1),
+        (last_day, 7, None, None),
+        (date(2027, 1, 4), 3, None, None),
+        (date(2027, 1, 4), 7, None, None),
+    ])
+    assert spark.read.parquet(f"{warehouse}/canton_day_panel").where("anio = 2027").count() == 4
+    assert main(["panel-history", "--warehouse", warehouse], spark) == 0

@@ -3,6 +3,7 @@
 import csv
 import io
 import shutil
+from itertools import count
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -12,18 +13,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from monthloom.operators.incremental import replace_groups
 from monthloom.plans.incidents.ingest import candidates
+from monthloom.plans.trips.warehouse import TripWarehouse
 from monthloom.session import literal_rows
 from monthloom.sources.csv_files import cut_between_records, land_csv
 from monthloom.sources.filesystem import Location
 from monthloom.sources.inputs import Inputs
+from monthloom.sources.landing import for_each_file
 from monthloom.sources.parquet_files import land_parquet
 from monthloom.sources.schemas import INPUT_SCHEMAS
 from monthloom.sources.scratch import shared_folder, temporary_folder
 from monthloom.sources.table import Table
 from tests.brute_force import read_csv_file
-from tests.builders import FEB, JAN, MAR, parquet_bytes
-from tests.support import assert_rows
+from tests.builders import FEB, JAN, MAR, parquet_bytes, trip
+from tests.support import Interrupted, assert_rows, tuples
 
 
 @pytest.fixture
@@ -36,19 +40,64 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a table"), "period")
 
 
-def test_periods_are_replaced_whole_even_by_nothing(table, rows):
+def _reopened(table):
+    return Table(table.spark, table.folder, table.period_column)
+
+
+def test_periods_are_replaced_whole_even_by_nothing(spark, table, rows):
     table.overwrite(rows((JAN, 1), (FEB, 2), (MAR, 3)))
-    before = table.read()
     table.replace_periods(rows((JAN, 4)), [JAN, FEB])
     table.append(rows((JAN, 5)))
     assert_rows(table.read(), [(JAN, 4), (JAN, 5), (MAR, 3)])
-    assert_rows(table.read([MAR]), [(MAR, 3)])
-    assert_rows(before, [(JAN, 1), (FEB, 2), (MAR, 3)])
-    assert table.unused_folders() == []
+    assert_rows(spark.read.parquet(table.folder), [(4, JAN), (5, JAN), (3, MAR)])
+    assert_rows(table.read([FEB, MAR]), [(MAR, 3)])
 
     table.replace_periods(rows(), [JAN, MAR])
     assert table.read().isEmpty() and table.read().columns == ["period", "n"]
-    assert len(table.unused_folders()) == 4
+    assert table.unused_folders() == []
+
+
+def test_rows_of_an_earlier_run_are_set_aside_and_not_deleted(spark, table, rows):
+    table.overwrite(rows((JAN, 1)))
+    _reopened(table).overwrite(rows((FEB, 2)))
+    (unused,) = table.unused_folders()
+    assert_rows(spark.read.parquet(f"{unused}/old"), [(1, JAN)])
+    with pytest.raises(PermissionError):
+        Location(spark, unused).remove()
+
+
+@pytest.mark.parametrize("moves_done", range(8))
+def test_a_swap_that_stops_at_any_move_is_all_or_nothing(table, rows, monkeypatch, moves_done):
+    table.overwrite(rows((JAN, 1), (FEB, 2)), step=1)
+    move, moves = Location.move_to, count()
+
+    def move_or_stop(source, target):
+        if table.folder in source.uri + target.uri and next(moves) == moves_done:
+            raise Interrupted
+        return move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    with pytest.raises(Interrupted):
+        table.replace_periods(rows((JAN, 3), (MAR, 4)), [JAN, FEB, MAR], step=2)
+    restarted = _reopened(table)
+    assert restarted.properties() == {"step": 2 if moves_done else 1}
+    assert_rows(restarted.read(), [(JAN, 3), (MAR, 4)] if moves_done else [(JAN, 1), (FEB, 2)])
+
+
+def test_replacing_a_group_rewrites_only_the_files_that_hold_it(table, rows):
+    table.overwrite(rows((JAN, 1), (FEB, 2)).coalesce(1))
+    untouched = set(table.read().inputFiles())
+    table.append(rows((JAN, 2), (JAN, 2), (JAN, 3)).coalesce(1))
+    replace_groups(table, rows((JAN, 2)), rows((JAN, 2)))
+    assert_rows(table.read(), [(JAN, 1), (FEB, 2), (JAN, 2), (JAN, 3)])
+    assert untouched < set(table.read().inputFiles())
+
+
+def test_a_listing_in_one_split_is_landed_by_several_tasks(spark):
+    numbers = spark.range(40, numPartitions=1)
+    listing = numbers.selectExpr("string(id) AS name", "X'00' AS file_bytes")
+    visited = for_each_file(listing, lambda name, content: [{"size": content.size}], "size int")
+    assert len(set(tuples(visited.selectExpr("spark_partition_id()")))) > 1
 
 
 def test_rows_outside_the_replaced_periods_are_refused(table, rows):
@@ -66,14 +115,17 @@ def test_a_failed_write_changes_neither_rows_nor_properties(table, rows):
     assert table.properties() == {"step": 1}
 
 
-def test_a_table_starts_from_files_that_it_never_changes(table, rows, tmp_path):
-    source = tmp_path / "source"
-    rows((JAN, 1), (FEB, 2)).write.parquet(str(source))
-    files = {path: path.read_bytes() for path in source.iterdir()}
-    table.start_from(str(source), rows().schema)
+def test_a_warehouse_starts_from_a_copy_of_its_inputs(spark, make_inputs):
+    inputs = make_inputs(trips_raw=[trip(JAN), trip(FEB)])
+    warehouse = TripWarehouse(spark).start_from(inputs)
+    Path(inputs.path("trips_raw")).write_bytes(b"")
+    assert_rows(warehouse.raw.read().select("_source_period"), [[JAN], [FEB]])
+
+
+def test_a_column_can_be_added_without_rewriting_other_periods(table, rows):
+    table.overwrite(rows((JAN, 1), (FEB, 2)))
     table.replace_periods(rows((FEB, 3)).selectExpr("*", "'new' AS added"), [FEB])
     assert_rows(table.read(), [(JAN, 1, None), (FEB, 3, "new")])
-    assert {path: path.read_bytes() for path in source.iterdir()} == files
 
 
 def test_a_copied_table_reads_its_own_files(spark, table, rows, tmp_path):

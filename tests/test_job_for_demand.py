@@ -63,3 +63,16 @@ def test_classifier_quality_counts_ties_half(spark):
         spark, scored, "horizon int, probability double, label int, base_rate double"
     )
     assert_rows(metrics.classifier_quality(rows), [(3, 4, 2, 0.875, 0.13, 0.25)])
+
+
+def test_the_model_is_compared_with_the_rule_exactly(spark):
+    scored = [(3, 0.50002, 1, False), (3, 0.50001, 0, True), (3, 0.2, 1, True), (3, 0.2, 0, False)]
+    scored += [(3, 0.1, 0, True), (7, 0.5, 0, False)]
+    days = [(*row, date(2025, 7, 1), str(number)) for number, row in enumerate(scored)]
+    columns = "horizon int, probability double, label int, predicted boolean"
+    rows = literal_rows(spark, days, f"{columns}, fecha date, canton_codigo string")
+    brier = (0.49998**2 + 0.50001**2 + 0.64 + 0.04 + 0.01) / 5
+    assert_rows(metrics.compare_with_baseline(rows), [
+        (3, 5, 2, 3, 1, 2, 2.5 / 6, 4.5 / 6, 0.6, brier, True),
+        (7, 1, 0, 0, 0, 0, None, None, 0.0, 0.25, False),
+    ])

@@ -1,12 +1,15 @@
 """The incident job: loading, refreshing, coverage, and what guards the panel."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthloom.errors import LoadError, QualityError
+from monthloom.months import MonthRange
 from monthloom.operators.checks import run_checks
+from monthloom.operators.incremental import RawPeriods
 from monthloom.plans.incidents import ingest, job, quality
 from monthloom.plans.incidents.cleaning import counts_from_totals
 from monthloom.plans.incidents.coverage import CoverageLimits, monthly_coverage
@@ -14,6 +17,7 @@ from monthloom.plans.incidents.panel import Panel, daily_volumes, publish
 from monthloom.plans.incidents.views import IncidentViews
 from monthloom.plans.incidents.warehouse import IncidentWarehouse
 from monthloom.session import literal_rows
+from monthloom.sources.inputs import Inputs
 from tests.builders import FEB, JAN, MAR, incident, resource
 from tests.support import Interrupted, assert_rows, interrupted_before
 
@@ -55,6 +59,37 @@ def test_refresh_leaves_no_stale_rows_even_after_a_stop(spark, make_inputs):
     assert job.refresh(services, warehouse) == set()
 
 
+def test_only_versions_that_are_not_held_are_loaded_again(spark, make_inputs):
+    def outcomes(february_version):
+        files = [resource("a", JAN, [incident()]), resource("b", FEB, created=february_version)]
+        inputs = make_inputs(incident_files=files)
+        listing, months = inputs["incident_files"], MonthRange(JAN, FEB)
+        report = ingest.backfill(listing, warehouse.start_from(inputs), months, skip_held=True)
+        return [row.outcome for row in sorted(report.collect())]
+
+    warehouse = IncidentWarehouse(spark)
+    assert outcomes("1") == ["loaded", "loaded"]
+    assert outcomes("2") == ["skipped_unchanged", "loaded"]
+    assert outcomes("2") == ["skipped_unchanged", "skipped_unchanged"]
+    assert warehouse.raw.read().count() == 1 and warehouse.audit.read().count() == 3
+
+
+def test_fact_files_cover_separate_days_whatever_the_raw_files_hold(spark, make_inputs):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    month = [incident(MAR + timedelta(days=n % 31)) for n in range(310)]
+    inputs = Inputs(session, make_inputs(incidents_raw=month).folder)
+    raw, warehouse = inputs["incidents_raw"].repartition(4), IncidentWarehouse(session)
+    job.refresh_silver(RawPeriods.scanned(raw), inputs["incident_services"], warehouse)
+    job.refresh_fact(warehouse)
+    fact = warehouse.fact.read()
+    files = fact.groupBy("_metadata.file_name").agg(F.min("fecha_key"), F.max("fecha_key"))
+    ends = [day for span in sorted(row[1:] for row in files.collect()) for day in span]
+    assert len(ends) == 8 and ends == sorted(ends)
+    assert fact.where("gold_processed_at > silver_processed_at").count() == 310
+
+
 def test_coverage_flags_low_totals_and_collapsed_services(spark, make_inputs):
     months = [date(2025, month, 1) for month in range(1, 8)]
     usual = (20_000, 1000, 1000, 10)
@@ -78,7 +113,9 @@ def test_coverage_flags_low_totals_and_collapsed_services(spark, make_inputs):
     assert_rows(by_total_alone.select("cobertura_sospechosa"), [[None]] * 6 + [[True]])
 
 
-def test_incidents_outside_the_calendar_or_catalogue_make_the_panel_fall_short(spark, make_inputs):
+def test_incidents_outside_the_calendar_or_catalogue_make_the_panel_fall_short(
+    spark, make_inputs, caplog
+):
     fact = literal_rows(
         spark,
         [
@@ -92,6 +129,7 @@ def test_incidents_outside_the_calendar_or_catalogue_make_the_panel_fall_short(s
     panel = daily_volumes(fact, cantons, make_inputs()["incident_services"])
     assert (panel.expected_rows, panel.expected_incidents) == (2, 9)
     assert_rows(panel.rows.select("n_emergencias"), [[2], [0]])
+    assert "4 incidents lie outside the calendar" in caplog.text
 
 
 def test_a_faulty_or_empty_panel_leaves_the_published_one(spark):

@@ -1,15 +1,22 @@
 """The trip job's rules and its behaviour over several runs."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthloom.errors import NotPublishedError, QualityError
 from monthloom.months import MonthRange
-from monthloom.plans.trips import ingest, job, star
+from monthloom.operators.calendar import DaySpan
+from monthloom.operators.checks import count_violations
+from monthloom.operators.copies import repeat_rows
+from monthloom.operators.incremental import RawPeriods
+from monthloom.plans.gates import Gate
+from monthloom.plans.trips import ingest, job, quality, star
 from monthloom.plans.trips.cleaning import TripCleaner, TripLimits
 from monthloom.plans.trips.warehouse import TripWarehouse
+from monthloom.sources.scratch import materialize
 from tests.builders import EARLY, FEB, JAN, LATE, MAR, trip, trip_file
 from tests.support import Interrupted, assert_rows, interrupted_before
 
@@ -18,6 +25,10 @@ def _lasting(seconds):
     return {"tpep_dropoff_datetime": trip()["tpep_pickup_datetime"] + timedelta(seconds=seconds)}
 
 
+def _raw(inputs):
+    return RawPeriods.scanned(inputs["trips_raw"])
+
+
 def test_each_rule_at_its_boundary(make_inputs):
     cases = [
         ({"tpep_dropoff_datetime": None, "fare_amount": -1.0}, "missing_timestamp"),
@@ -47,8 +58,8 @@ def test_the_latest_load_and_then_the_first_file_keeps_a_trip(make_inputs):
     inputs = make_inputs(trips_raw=[trip(_source_file=f, _loaded_at=at) for f, at in deliveries])
     classified = TripCleaner.from_inputs(inputs).classify(inputs["trips_raw"])
     assert_rows(
-        classified.select("source_file", "rejection_reason", "copies"),
-        [("b", None, 1), ("b", "duplicate", 2), ("c", "duplicate", 1), ("a", "duplicate", 1)],
+        repeat_rows(classified).select("source_file", "rejection_reason"),
+        [("b", None), *((file, "duplicate") for file in "bbca")],
     )
 
 
@@ -71,9 +82,9 @@ def test_date_and_time_dimensions(spark):
 
 def test_refresh_replaces_only_changed_periods_and_survives_a_stop(spark, make_inputs):
     first = make_inputs(trips_raw=[trip(JAN), trip(FEB, total_amount=-1.0), trip(MAR)])
-    second = make_inputs(trips_raw=[trip(JAN), trip(FEB, _loaded_at=LATE)])["trips_raw"]
+    second = _raw(make_inputs(trips_raw=[trip(JAN), trip(FEB, _loaded_at=LATE)]))
     cleaner, warehouse = TripCleaner.from_inputs(first), TripWarehouse(spark)
-    assert job.refresh(first["trips_raw"], cleaner, warehouse) == {JAN, FEB, MAR}
+    assert job.refresh(_raw(first), cleaner, warehouse) == {JAN, FEB, MAR}
     january = warehouse.fact.read([JAN]).collect()
 
     with pytest.raises(Interrupted), interrupted_before(warehouse.fact):
@@ -86,8 +97,80 @@ def test_refresh_replaces_only_changed_periods_and_survives_a_stop(spark, make_i
     assert job.refresh(second, cleaner, warehouse) == set()
 
     strict = TripCleaner.from_inputs(first, TripLimits(max_total_amount=11.99))
-    assert job.refresh(second, strict, warehouse, full_refresh=True) == {JAN, FEB}
+    assert job.refresh(second, strict, warehouse) == {JAN, FEB}
     assert warehouse.fact.read().isEmpty()
+    assert job.refresh(second, strict, warehouse, full_refresh=True) == {JAN, FEB}
+    fewer_zones = TripCleaner(cleaner.codes, cleaner.zones.where("locationid > 1"))
+    assert fewer_zones.digest() != cleaner.digest()
+
+
+def test_a_hot_trip_stays_once_and_silver_holds_nothing_else(spark, make_inputs):
+    inputs, warehouse = make_inputs(trips_raw=[trip(), trip(tip_amount=1.0)]), TripWarehouse(spark)
+    flood = inputs["trips_raw"].selectExpr("*", "explode(sequence(1, 15000)) AS copy").drop("copy")
+    job.refresh_silver(RawPeriods.scanned(flood), TripCleaner.from_inputs(inputs), warehouse)
+    files = spark.read.parquet(warehouse.silver.folder)
+    assert files.count() == 2 and set(files.columns) == set(warehouse.silver.read().columns)
+    assert warehouse.quarantine.read().where("rejection_reason = 'duplicate'").count() == 29_998
+
+
+def test_layers_that_do_not_add_up_are_never_stored(spark, make_inputs):
+    class LosingCleaner(TripCleaner):
+        def split(self, raw, silver):
+            valid, rejected = super().split(raw, silver)
+            return valid, rejected.limit(0)
+
+    inputs, warehouse = make_inputs(trips_raw=[trip(), trip()]), TripWarehouse(spark)
+    with pytest.raises(QualityError, match="differ"):
+        job.refresh_silver(_raw(inputs), LosingCleaner.from_inputs(inputs), warehouse)
+    assert not warehouse.silver.exists() and not warehouse.quarantine.exists()
+
+
+def test_a_failed_silver_check_leaves_the_fact_until_a_later_run_catches_up(spark, make_inputs):
+    def build(rows, **options):
+        inputs = make_inputs(trips_raw=rows)
+        gate = Gate(quality.content_checks(), warehouse.check_log, **options)
+        job.build(_raw(inputs), TripCleaner.from_inputs(inputs), warehouse, gate, calendar=calendar)
+        return [gate.outcome(layer) for layer in ("raw", "silver", "fact")]
+
+    warehouse, calendar = TripWarehouse(spark), DaySpan(JAN, date(2030, 1, 31))
+    assert build([trip()]) == [("pass", 0)] * 3
+    fact = warehouse.fact.read().collect()
+    later = [trip(), trip(date(2030, 1, 1), fare_amount=None)]
+    with pytest.raises(QualityError, match="fare_amount"):
+        build(later)
+    assert warehouse.fact.read().collect() == fact
+    assert build(later, warn_only=["silver.fare*"]) == [("pass", 0), ("warn", 1), ("pass", 0)]
+    assert warehouse.fact.read().where("gold_processed_at > silver_processed_at").count() == 2
+
+
+def test_a_damaged_star_trips_each_kind_of_check(spark, make_inputs):
+    inputs = make_inputs(trips_raw=[trip(), trip(_ingestion_id="second")])
+    silver = materialize(TripCleaner.from_inputs(inputs).valid_trips(inputs["trips_raw"]))
+    backwards = silver.withColumns({
+        "dropoff_datetime": F.expr("TIMESTAMP_NTZ'2020-01-01 00:00:00'"),
+        "passenger_count": F.lit(9),
+        "total_amount": F.lit(-1),
+        "fare_amount": F.lit(None),
+    })
+    tables = star.dimensions(inputs["trip_codes"], inputs["taxi_zones"]) | {
+        "raw": inputs["trips_raw"],
+        "silver": silver.union(backwards),
+        "quarantine": silver.selectExpr("source_period", "'whim' AS rejection_reason"),
+        "fact": star.trip_fact(backwards),
+    }
+    found = count_violations(spark, quality.all_checks(), tables)
+    assert {str(check): n for check, n in found.items() if n} == dict.fromkeys([
+        "raw._source_file.loaded_once",
+        "raw._source_period.layers_reconcile",
+        "silver.trip_key.unique",
+        "silver.fare_amount.not_null",
+        "silver.passenger_count.accepted_values",
+        "silver.total_amount.accepted_range",
+        "quarantine.rejection_reason.accepted_values",
+        "fact.dropoff_date_key.relationships",
+        "fact.dropoff_datetime.not_before_pickup",
+        "fact.fact_matches_silver",
+    ], 1)
 
 
 def test_a_rerun_does_nothing_and_a_failed_check_stops_the_job(spark, make_inputs):

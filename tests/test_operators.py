@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from monthloom.operators import checks
 from monthloom.operators.calendar import DaySpan, missing_months
 from monthloom.operators.components import with_component
-from monthloom.operators.copies import mark_first_copies, repeat_rows
+from monthloom.operators.copies import count_hot_rows, mark_first_copies, repeat_rows
 from monthloom.operators.counts import unreconciled_periods
 from monthloom.operators.lookup import CodeList, replace_unknown_codes
 from monthloom.operators.panel import History, densify, with_history
@@ -29,25 +29,24 @@ def test_the_first_broken_rule_wins_and_null_breaks_none(spark):
     assert_rows(classify(rows, rules), [(-1, "negative"), (5, "small"), (10, None), (None, None)])
 
 
-@pytest.mark.parametrize("max_inlined", [100, 2])
-def test_unknown_codes_are_replaced_whether_inlined_or_joined(spark, max_inlined):
+def test_unknown_codes_are_replaced(spark):
     codes = [("a", 1), ("a", 1), ("a", 2), ("b", 3), ("b", None)]
     catalogue = literal_rows(spark, codes, "code_type string, code_id bigint")
     rows = literal_rows(spark, [(1, 1, 1), (3, 3, 3), (None, None, None)], "x long, y long, z long")
     lists = {"x": CodeList("a", -1), "y": CodeList("b", 99), "z": CodeList("none", 5)}
-    replaced = replace_unknown_codes(rows, catalogue, lists, max_inlined)
+    replaced = replace_unknown_codes(rows, catalogue, lists)
     assert_rows(replaced, [(1, 99, 5), (-1, 3, 5), (-1, 99, 5)])
 
 
 def test_a_hot_row_is_ranked_once_per_delivery(spark):
     rows = spark.range(100_001).selectExpr("int(id = 100000) AS content", "id % 2 AS delivery")
-    marked = mark_first_copies(rows, ["content"], [F.desc("delivery")])
+    marked = mark_first_copies(count_hot_rows(rows, "content"), ["content"], [F.desc("delivery")])
     expected = [(0, 1, True, 1), (0, 1, False, 49_999), (0, 0, False, 50_000), (1, 0, True, 1)]
     assert_rows(marked, expected)
 
 
 def test_many_copies_are_restored_by_several_tasks(spark):
-    wanted = {"one": 1, "in place": 4, "dealt": 5, "one share": 10, "just over": 11, "hot": 1005}
+    wanted = {"one": 1, "a pair": 2, "dealt": 5, "one share": 10, "just over": 11, "hot": 1005}
     rows = literal_rows(spark, list(wanted.items()), "name string, copies bigint")
     restored = tuples(repeat_rows(rows, share=10).select("name", F.spark_partition_id()))
     assert Counter(name for name, _ in restored) == wanted

@@ -6,6 +6,8 @@ import pytest
 
 from monthloom import sizing
 from monthloom.commands import QUERIES
+from monthloom.operators.checks import foreign_key
+from monthloom.plans.trips.cleaning import TripCleaner
 from monthloom.session import literal_rows
 from monthloom.sources.inputs import Inputs
 from monthloom.sources.table import Table
@@ -13,9 +15,8 @@ from tests.builders import FEB, JAN
 
 
 @pytest.fixture
-def plan_of(spark, data_dirs, capsys, monkeypatch):
-    """Explains a query as it would run on inputs too large to need spreading."""
-    monkeypatch.setattr(sizing, "SPREAD_BELOW_BYTES", 0)
+def plan_of(spark, data_dirs, capsys):
+    """Explains a query over the sample tables."""
 
     def explain(query):
         QUERIES[query](spark, data_dirs["sample"]).explain("formatted")
@@ -28,9 +29,29 @@ def _steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_standardising_trips_needs_no_shuffle_and_no_join(plan_of):
+def test_standardising_trips_needs_no_shuffle(plan_of):
     plan = plan_of("trips_standardize")
-    assert "Exchange" not in plan and "Join" not in plan
+    assert _steps(plan, "Exchange") == 0 and _steps(plan, "BroadcastHashJoin") == 5
+
+
+@pytest.mark.parametrize("clustered", [False, True])
+def test_classifying_trips_takes_one_shuffle(spark, data_dirs, capsys, clustered):
+    inputs = Inputs(spark, data_dirs["sample"])
+    cleaner = TripCleaner.from_inputs(inputs)
+    cleaner.classify(inputs["trips_raw"], clustered=clustered).explain("formatted")
+    assert _steps(capsys.readouterr().out, "Exchange") == 1
+
+
+def test_a_report_shuffles_only_the_columns_it_needs(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*trip_key.*", plan_of("trips_payment_mix"))
+    assert shuffled and not any("tolls_amount" in columns for columns in shuffled)
+
+
+def test_a_parent_too_large_to_broadcast_meets_counts_and_not_rows(spark, capsys):
+    tables = {"fact": spark.range(10**10).selectExpr("id % 3 AS k"), "parent": spark.range(10**9)}
+    foreign_key("fact", "k", "parent", "id").violations(tables).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"(?s)Join.*HashAggregate\(keys=\[k", plan) and "Generate" not in plan
 
 
 @pytest.mark.parametrize("query", ["trip_files_plan", "incident_resources_resolve"])
@@ -54,16 +75,14 @@ def test_all_time_features_share_one_window(plan_of):
     assert _steps(plan_of("zone_day_panel"), "Window") == 1
 
 
-def test_only_small_files_are_broadcast_or_spread(spark, data_dirs, monkeypatch):
+def test_only_small_files_are_broadcast(spark, data_dirs, monkeypatch):
     zones = Inputs(spark, data_dirs["sample"])["taxi_zones"]
-    assert sizing.broadcast_if_small(zones) is not zones and sizing.spread(zones) is not zones
+    assert sizing.broadcast_if_small(zones) is not zones
     monkeypatch.setattr(sizing, "BROADCAST_BELOW_BYTES", 100)
-    monkeypatch.setattr(sizing, "SPREAD_BELOW_BYTES", 100)
-    assert sizing.broadcast_if_small(zones) is zones and sizing.spread(zones) is zones
+    assert sizing.broadcast_if_small(zones) is zones
 
 
-def test_reading_periods_prunes_partitions(spark, tmp_path, capsys):
-    table = Table(spark, str(tmp_path), "period")
+def test_reading_periods_lists_no_other_partition(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), "period")
     table.overwrite(literal_rows(spark, [(JAN, 1), (FEB, 2)], "period date, n int"))
-    table.read([FEB]).explain("formatted")
-    assert re.search(r"PartitionFilters: .*2025-02-01", capsys.readouterr().out)
+    assert ["2025-02-01" in file for file in table.read([FEB]).inputFiles()] == [True]

@@ -6,8 +6,13 @@ from collections import Counter
 
 import numpy as np
 
-from monthloom.plans.demand.sql import HIGH_DEMAND_LABELS, HIGH_DEMAND_THRESHOLDS
+from monthloom.plans.demand.sql import (
+    HIGH_DEMAND_BASELINE_BACKTEST,
+    HIGH_DEMAND_LABELS,
+    HIGH_DEMAND_THRESHOLDS,
+)
 from monthloom.plans.incidents import sql as incident_sql
+from monthloom.plans.population.sql import POPULATION_TABLE_BUILD
 from monthloom.plans.trips import sql as trip_sql
 from monthloom.plans.trips.profile import PERMILLES
 from tests.support import assert_matches_sql, assert_rows, run_sql, runs, tuples
@@ -153,3 +158,33 @@ def test_stored_trip_layers_fare_like_derived_ones(result, data_dir):
 def test_stored_incident_layers_fare_like_derived_ones(result, data_dir):
     stored = set(tuples(result.drop_columns(["layer", "column_name"])))
     assert stored.issuperset(tuples(run_sql(incident_sql.INCIDENTS_QUALITY_SUITE, data_dir)))
+
+
+@runs("high_demand_model_report")
+def test_the_model_report_pools_the_backtest(result, data_dir):
+    pooled = f"""
+        SELECT horizon, sum(true_positives + false_positives + false_negatives + true_negatives),
+            sum(true_positives + false_negatives), sum(true_positives + false_positives),
+            sum(true_positives)
+        FROM ({HIGH_DEMAND_BASELINE_BACKTEST}) GROUP BY 1"""
+    assert_rows(result.select(range(5)), tuples(run_sql(pooled, data_dir)))
+
+
+@runs("incidents_year_rollover")
+def test_a_longer_calendar_lets_the_panel_hold_every_incident(result, data_dir):
+    yearly = f"""
+        WITH {incident_sql.LAYERS}
+        SELECT canton_codigo, year(fecha), count(*) FROM silver GROUP BY ALL"""
+    facts = {(canton, year): n for canton, year, n in tuples(run_sql(yearly, data_dir))}
+    revised = run_sql(POPULATION_TABLE_BUILD.replace("2026", "2027"), data_dir).to_pandas()
+    population = revised.groupby(["canton_codigo", "anio"]).poblacion.max().to_dict()
+    for run, calendar in ((1, range(2023, 2026)), (2, range(2023, 2028))):
+        rows = {(r["canton_codigo"], r["anio"]): r for r in result.to_pylist() if r["run"] == run}
+        assert rows.keys() >= facts.keys()
+        assert {year for _, year in rows} == {*calendar, *(year for _, year in facts)}
+        for key, row in rows.items():
+            assert row["fact_rows"] == facts.get(key, 0)
+            assert row["outside_calendar"] == (0 if key[1] in calendar else row["fact_rows"])
+            assert row["published"] == all(year in calendar for _, year in facts)
+            assert row["panel_incidents"] == (row["fact_rows"] if row["published"] else 0)
+            assert run == 1 or row["poblacion"] == population.get(key)

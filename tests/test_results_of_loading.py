@@ -15,9 +15,9 @@ from monthloom.sources.schemas import (
     TRIP_SOURCE_COLUMNS,
 )
 from tests import brute_force
-from tests.brute_force import NEW_LOAD, stored
+from tests.brute_force import NEW_LOAD
 from tests.builders import write_inputs
-from tests.support import assert_matches_sql, assert_rows, run_sql, runs, tuples
+from tests.support import assert_matches_sql, assert_rows, run_sql, runs, stored, tuples
 
 
 def _name(row: dict) -> str:
@@ -122,16 +122,33 @@ def test_trips_ingest_restart(result, data_dir):
 @runs("trips_elt_run")
 def test_trips_elt_run(result, data_dir, tmp_path):
     loaded_dir = _copy_with(data_dir, tmp_path, trips_raw=brute_force.load_trips(data_dir)[0])
-    summary = f"""
-        WITH {trip_sql.LAYERS}
+    summary = """
         SELECT source_period, count(DISTINCT source_file) AS n_files, count(*) AS raw_rows,
             count(*) - count(rejection_reason) AS silver_rows,
             count(rejection_reason) AS rejected_rows, silver_rows AS fact_rows,
             ifnull(sum(total_amount) FILTER (rejection_reason IS NULL), 0) AS total_amount
-        FROM classified GROUP BY 1"""
+        FROM cleaned_trips GROUP BY 1"""
     assert_matches_sql(result, summary, loaded_dir)
 
 
+@runs("trips_unchanged_rerun")
+def test_trips_unchanged_rerun(result, data_dir, tmp_path):
+    raw, loaded = brute_force.load_trips(data_dir)
+    figures = f"""
+        SELECT count(DISTINCT source_period), count(*), count(*) - count(rejection_reason) AS valid,
+            count(rejection_reason), valid, sum(total_amount) FILTER (rejection_reason IS NULL),
+            (SELECT count(*) FROM ({trip_sql.TRIPS_QUALITY_SUITE}) WHERE NOT passed)
+        FROM cleaned_trips"""
+    ((periods, *totals),) = tuples(run_sql(figures, _copy_with(data_dir, tmp_path, trips_raw=raw)))
+    plan = Counter(run_sql(trip_sql.TRIP_FILES_PLAN, data_dir)["decision"].to_pylist())
+    unchanged, due = plan["skipped_unchanged"], len(loaded)
+    lacking = (plan["not_published"], plan["error"] + plan["loaded"] - due)
+    assert_rows(result, [
+        (1, due, unchanged, *lacking, periods, *totals),
+        (2, 0, unchanged + due, *lacking, 0, *totals),
+    ])
+
+
 @runs("incident_files_inspect")
 def test_incident_files_inspect(result, data_dir):
     listing = {row["resource_id"]: row for row in stored(data_dir, "incident_files")}
@@ -187,10 +204,9 @@ def test_incidents_month_ingest(result, data_dir):
 @runs("incidents_incremental_refresh")
 def test_incidents_incremental_refresh(result, data_dir, tmp_path):
     raw, loaded = brute_force.load_incidents(data_dir)
-    counts = f"""
-        WITH {incident_sql.LAYERS}
+    counts = """
         SELECT source_period, [count(*) - count(rejection_reason), count(rejection_reason)]
-        FROM classified GROUP BY 1"""
+        FROM cleaned_incidents GROUP BY 1"""
     before = dict(tuples(run_sql(counts, data_dir)))
     after = dict(tuples(run_sql(counts, _copy_with(data_dir, tmp_path, incidents_raw=raw))))
     reprocessed = {period for _, period in loaded}
@@ -215,7 +231,7 @@ def test_incidents_elt_run(result, data_dir, tmp_path):
             (SELECT count(*) {in_month}) AS panel_rows,
             (SELECT ifnull(sum(n_emergencias), 0) {in_month}) AS panel_incidents,
             cobertura_sospechosa
-        FROM classified LEFT JOIN coverage USING (source_period)
+        FROM cleaned_incidents LEFT JOIN coverage USING (source_period)
         GROUP BY source_period, cobertura_sospechosa"""
     assert_matches_sql(result, summary, loaded_dir)
 
