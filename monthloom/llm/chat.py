@@ -88,9 +88,9 @@ def format_parts(
     (positions, from 0, at which the machine allowed no such role) and ``complete`` (the
     conversation ends in a final state).
 
-    Rows are ordered by turn, nulls last, then by role and text; a repeated row is another turn.
-    A null text or role is empty, null ids form one conversation, texts may have any length, other
-    columns are ignored, and no rows give no rows.
+    Rows are ordered by turn, nulls last. Those that share a number share a part and are ordered by
+    role and text; a repeated row is another turn. A null text or role is empty, null ids form one
+    conversation, texts may have any length, other columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
