@@ -93,10 +93,10 @@ def _build_parser() -> ArgumentParser:
     trips_run, trips_ingest = add(commands.trips_run), add(commands.trips_ingest)
     incidents_run, demand_month = add(commands.incidents_run), add(commands.demand_month)
     for command in (trips_run, trips_ingest):
-        _add_months(command, TRIP_MONTHS)
+        _add_months(command, TRIP_MONTHS.up_to_now())
         command.add_argument("--batches", type=int, default=1, help="store in this many steps")
     for command in (incidents_run, add(commands.incidents_backfill)):
-        _add_months(command, INCIDENT_MONTHS)
+        _add_months(command, INCIDENT_MONTHS.up_to_now())
     for command in (trips_run, trips_ingest, incidents_run):
         command.add_argument("--force", action="store_true", help="reload unchanged files too")
     for command in (trips_run, incidents_run):

@@ -42,6 +42,10 @@ class MonthRange:
     def __str__(self) -> str:
         return f"{self.first:%Y-%m}..{self.last:%Y-%m}"
 
+    def up_to_now(self) -> MonthRange:
+        """The range extended to the present month, so that a scheduled job misses no new file."""
+        return MonthRange(self.first, max(self.last, date.today().replace(day=1)))
+
     def covers(self, day_column: str) -> Column:
         """Whether the day lies in one of the months; the test is pushed down to scans."""
         end = add_months(self.last, 1)
