@@ -64,7 +64,7 @@ def assign_shards(
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     """Write documents by bytes to new Parquet folders ``shard=N``, keeping equal texts together.
 
-    A large shard consists of many files, each of which holds one range of its slots, in order.
+    A large shard is written by many tasks, as files that are each sorted by ``slot``.
     """
     placed = assign_shards(docs, shards, same_text(), text_size())
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
