@@ -18,7 +18,13 @@ from monthloom.functions.text import file_name
 from monthloom.months import MonthRange
 from monthloom.operators.counts import compare_versions
 from monthloom.operators.incremental import distinct_periods
-from monthloom.plans.loads import Load, latest_loads, log_stored_load, report_outcomes
+from monthloom.plans.loads import (
+    Load,
+    latest_loads,
+    log_stored_load,
+    report_outcomes,
+    successful_loads,
+)
 from monthloom.plans.trips.warehouse import TripWarehouse
 from monthloom.sizing import broadcast_if_small
 from monthloom.sources.parquet_files import LandedParquet, column_names, land_parquet
@@ -131,7 +137,7 @@ def ingest_stepwise(
             in_batch = listing.where(in_periods("source_period", batch))
             landed = _land(in_batch, due, f"{folder}/from-{batch[0]}")
             if landed.layouts:
-                load = _load_of(landed, raw.read())
+                load = _load_of(landed, _stored_files(warehouse))
                 load.store(raw, audit)
                 yield
                 log_stored_load(raw, audit)
@@ -160,7 +166,20 @@ def _land(listing: DataFrame, due: DataFrame, folder: str) -> LandedParquet:
     return land_parquet(fetched, TRIP_FILE_COLUMNS, folder)
 
 
-def _load_of(landed: LandedParquet, raw: DataFrame) -> Load:
+def _stored_files(warehouse: TripWarehouse) -> DataFrame:
+    """Every file name and period under which the raw table may have rows.
+
+    The history that the warehouse started from is scanned once. All later loads are in the log.
+    """
+    inherited = warehouse.inherited_files
+    if not inherited.exists():
+        names = warehouse.raw.read().select("_source_file", "_source_period")
+        inherited.overwrite(names.distinct())
+    logged = successful_loads(warehouse.audit.read()).select("source_file", "source_period")
+    return inherited.read().union(logged)
+
+
+def _load_of(landed: LandedParquet, stored: DataFrame) -> Load:
     """The readable files, which replace all raw rows that bear their names."""
     files = landed.files.where("readable").selectExpr(
         "source_file", "source_period", "version AS etag", "n_rows AS rows_loaded"
@@ -169,7 +188,6 @@ def _load_of(landed: LandedParquet, raw: DataFrame) -> Load:
     rows = landed.rows("source_file", "source_period").selectExpr(*TRIP_SOURCE_COLUMNS, *lineage)
 
     # Earlier loads may have stored a file under some folder, or even under another period.
-    stored = raw.select("_source_file", "_source_period").distinct()
     earlier = stored.join(files, file_name("_source_file") == files.source_file, "left_semi")
     replaced = materialize(earlier.union(files.selectExpr(*lineage)), f"{landed.folder}/replaced")
     return Load(rows, replaced, files)

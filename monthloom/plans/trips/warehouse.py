@@ -21,6 +21,7 @@ class TripWarehouse(Warehouse):
         self.raw = self.declare("trips_raw", "_source_period")
         self.audit = self.declare("trip_load_audit")
         self.load_report = self.declare("trip_load_report")
+        self.inherited_files = self.declare("trip_inherited_files")
         self.silver = self.declare("trips_silver", "source_period")
         self.quarantine = self.declare("trips_quarantine", "source_period")
         self.fact = self.declare("trips_fact", "source_period")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthloom.months import ALL_MONTHS, MonthRange
+from monthloom.operators.incremental import distinct_periods
 from monthloom.plans.incidents import cleaning, ingest
 from monthloom.plans.incidents.ingest import DATASET_MONTH
 from monthloom.sources.csv_files import land_csv
@@ -56,16 +58,17 @@ def _with_outcome(offered: DataFrame, warehouse: StreamWarehouse, months: MonthR
     version = [*DATASET_MONTH, "resource_id", "version"]
     contenders = offered.where("complete").select(*version)
     if warehouse.incident_file_log.exists():
-        contenders = contenders.union(held_versions(warehouse).select(*version))
+        held = held_versions(warehouse, distinct_periods(contenders, "source_period"))
+        contenders = contenders.union(held.select(*version))
     winners = ingest.newest(contenders).withColumn("wins", F.lit(True))
     decision = F.expr("IF(complete, IF(wins, 'loaded', 'superseded'), 'refused')")
     outcome = F.when(months.covers("source_period"), decision).otherwise("out_of_range")
     return offered.join(winners, version, "left").select(*offered.columns, outcome.alias("outcome"))
 
 
-def held_versions(warehouse: StreamWarehouse) -> DataFrame:
-    """The log row of the file that each dataset's month now holds."""
-    return ingest.newest(warehouse.incident_file_log.read().where("outcome = 'loaded'"))
+def held_versions(warehouse: StreamWarehouse, periods: set[date] | None = None) -> DataFrame:
+    """The log row of the file that each dataset now holds, for all months or only ``periods``."""
+    return ingest.newest(warehouse.incident_file_log.read(periods).where("outcome = 'loaded'"))
 
 
 def count_daily(

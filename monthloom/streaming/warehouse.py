@@ -16,7 +16,7 @@ class StreamWarehouse(Warehouse):
         self.trips_quarantine = self.declare("live_trips_quarantine", "source_period")
         self.zone_windows = self.declare("live_zone_windows", "month")
         self.incidents_raw = self.declare("live_incidents_raw", "_source_period")
-        self.incident_file_log = self.declare("live_incident_file_log")
+        self.incident_file_log = self.declare("live_incident_file_log", "source_period")
         self.incidents_quarantine = self.declare("live_incidents_quarantine", "source_period")
         self.daily_counts = self.declare("live_daily_counts", "month")
         self.daily_totals = self.declare("live_daily_totals", "month")
