@@ -18,10 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthloom.llm.frames import join_groups, named, union_all, without_documents
+from monthloom.llm.frames import broadcast_if_few, join_groups, named, union_all, without_documents
 from monthloom.llm.fuse_filter import build_filters, screen
 from monthloom.llm.texts import text_or_empty
-from monthloom.sizing import broadcast_if_small
 from monthloom.sources.scratch import materialize, new_folder
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -139,7 +138,7 @@ def _seen_before(batch: DataFrame, groups: DataFrame, earlier: Sequence[Snapshot
     digests = groups.select("sha", "first_id", "digest")
     positives = (screen(digests, s.filters()).join(s.buckets(), "digest") for s in earlier)
     candidates = materialize(union_all(positives).drop("digest"))
-    pairs = broadcast_if_small(candidates).select("first_id", "class_id")
+    pairs = broadcast_if_few(candidates).select("first_id", "class_id")
     incoming = batch.select(F.col("doc_id").alias("first_id"), "text").join(pairs, "first_id")
     held = union_all(s.documents.select(F.col("doc_id").alias("class_id"), "text") for s in earlier)
     held = held.join(pairs, "class_id", "left_semi").select("class_id", _body())

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from monthloom.llm.texts import prepare_workers
 from monthloom.session import literal_rows
-from monthloom.sizing import broadcast_if_small
 from monthloom.sources.scratch import materialize
 
 HOT_GROUPS = 4096
+BROADCAST_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +42,14 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Broadcast up to ``BROADCAST_ROWS`` narrow rows, and leave more of them to be shuffled.
+
+    They are counted because ids compress so well that their files understate their size.
+    """
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def join_groups(members: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give every stored member the columns of its group; ``groups`` has one row per key.
 
@@ -66,9 +74,9 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     repeated = docs.groupBy("doc_id").count().where("count > 1")
     marks = dropped.select("doc_id", F.lit(True).alias("goes"))
     marks = marks.unionByName(repeated.select("doc_id", F.lit(False).alias("goes")))
-    marks = materialize(marks.groupBy("doc_id").agg(F.max("goes").alias("goes")))
-    single = docs.join(broadcast_if_small(marks), "doc_id", "left_anti")
-    several = docs.join(broadcast_if_small(marks.where("NOT goes")), "doc_id", "left_semi")
+    marks = broadcast_if_few(materialize(marks.groupBy("doc_id").agg(F.max("goes").alias("goes"))))
+    single = docs.join(marks, "doc_id", "left_anti")
+    several = docs.join(marks.where("NOT goes"), "doc_id", "left_semi")
     merged = several.select("doc_id", whole_row()).groupBy("doc_id").agg(F.max("row").alias("row"))
     return single.union(merged.select("row.*")).select(*map(_quoted, docs.columns))
 

@@ -7,9 +7,10 @@ hypergeometric distribution, as if all blocks had been shuffled together. Nodes
 place in the tree, so each task finds the blocks of its own shards without hearing from any other.
 
 Documents stay whole, so a source misses its target by at most half its longest document. A null
-source is a source like any other. Null and empty texts have no words, and a source without words is
-left out. Rows that share ``doc_id`` and source are one document of their summed size and are drawn
-together. A row without ``doc_id`` takes no part, other columns play none, and no rows give no rows.
+source is a source like any other. Null, empty and blank texts have size 0 and are never drawn;
+others may have any length. Rows that share ``doc_id`` and source are one document of their summed
+size and are drawn together. A row without ``doc_id`` takes no part, other columns play none, and no
+rows give no rows.
 """
 
 from __future__ import annotations
@@ -26,10 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthloom.llm.frames import named, unpacked, whole_row, with_running_totals
+from monthloom.llm.frames import broadcast_if_few, named, unpacked, whole_row, with_running_totals
 from monthloom.llm.texts import text_or_empty
 from monthloom.session import literal_rows
-from monthloom.sizing import broadcast_if_small
 from monthloom.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -88,7 +88,7 @@ class Mix:
         places = by_document.agg(F.collect_list(F.struct("shard", "position")).alias("places"))
         document = F.struct("doc_id", F.col("source").cast("string").alias("source"))
         drawn = docs.select(document.alias("document"), whole_row()).join(
-            broadcast_if_small(materialize(places)), "document"
+            broadcast_if_few(materialize(places)), "document"
         )
         shards = drawn.select("row", F.inline("places")).repartition("shard")
         shuffled = shards.sortWithinPartitions("shard", "position")
@@ -126,7 +126,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     copies = (
         documents.withColumn("epoch", F.expr(f"explode(sequence(0, {settings.max_epochs - 1}))"))
         .withColumn("start", F.expr("epoch * source_size + offset - source_start"))
-        .where("start + size / 2 < target")
+        .where("size > 0 AND start + size / 2 < target")
         .withColumn("block", F.expr(f"start DIV {block_words}"))
     )
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "epoch"), "rank", "epoch")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from monthloom.llm import golay
-from monthloom.llm.frames import join_groups, named, without_documents
+from monthloom.llm.frames import broadcast_if_few, join_groups, named, without_documents
 from monthloom.llm.texts import in_batches, pieces, utf8
 from monthloom.operators.components import with_component
-from monthloom.sizing import broadcast_if_small
 from monthloom.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -103,7 +102,7 @@ def _bounded_buckets(nodes: DataFrame, bucket_limit: int) -> DataFrame:
     """
     keyed = nodes.select(F.explode("keys").alias("key"), "fingerprint", "id")
     crowded = keyed.groupBy("key").count().where(F.col("count") > bucket_limit).select("key")
-    crowded = broadcast_if_small(materialize(crowded))
+    crowded = broadcast_if_few(materialize(crowded))
     digit_pairs = combinations(range(0, 64, 4), 2)
     blanks = ", ".join(f"shiftleft(15L, {a}) | shiftleft(15L, {b})" for a, b in digit_pairs)
     dense = keyed.join(crowded, "key", "left_semi").drop("key").distinct()

@@ -59,7 +59,7 @@ def test_odd_rows_are_arranged_in_shuffled_shards(make_docs, long_text):
     settings = MixSettings(volume=9, max_epochs=2, block_words=4, min_shards=3)
     mix = mix_sources(docs, {None: 1, "web": 2, "books": 1, "silent": 5}, settings)
     rows = mix.arrange(docs).collect()
-    found = Counter((row.doc_id, row.text, row.source) for row in rows if row.text)
+    found = Counter((row.doc_id, row.text, row.source) for row in rows)
     assert found == Counter(row for row in wanted * 2 if row[1])
     assert {row.size for row in rows} == {"extra"}
     for shard in range(3):

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from monthloom.llm import queries
+from monthloom.llm import frames, queries
 from monthloom.sources.scratch import materialize
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 
@@ -46,3 +46,12 @@ def test_an_empty_corpus_gives_no_tokens(spark, corpus_dir, tmp_path):
         empty = queries.read_table(spark, corpus_dir, name).limit(0)
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_lists_too_long_to_broadcast_give_the_same_documents(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
+    docs = make_docs([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, "d")])
+    dropped = spark.range(3, 5).toDF("doc_id")
+    assert frames.broadcast_if_few(dropped) is dropped
+    kept = frames.without_documents(docs, dropped).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(1, "a"), (2, "c")]
