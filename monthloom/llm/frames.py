@@ -67,7 +67,7 @@ def join_groups(members: DataFrame, groups: DataFrame, key: Sequence[str]) -> Da
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` that is not in ``dropped``.
 
-    Of rows that share an id, the greatest stays. Only they are aggregated, so all other texts
+    Of rows that share an id, the greatest text stays. Only they are aggregated, so all other texts
     pass without a shuffle as long as the list of ids is small enough to broadcast.
     """
     docs = named(docs)
@@ -77,7 +77,8 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     marks = broadcast_if_few(materialize(marks.groupBy("doc_id").agg(F.max("goes").alias("goes"))))
     single = docs.join(marks, "doc_id", "left_anti")
     several = docs.join(marks.where("NOT goes"), "doc_id", "left_semi")
-    merged = several.select("doc_id", whole_row()).groupBy("doc_id").agg(F.max("row").alias("row"))
+    greatest = F.max_by(whole_row(), F.struct("text", F.to_json(whole_row())))
+    merged = several.groupBy("doc_id").agg(greatest.alias("row"))
     return single.union(merged.select("row.*")).select(*map(_quoted, docs.columns))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from monthloom.llm.frames import whole_row
 from monthloom.llm.texts import in_batches, pieces, utf8
 
 _WORD_TERMS, _SHAPE_TERMS, _GAP_CLASSES = 1024, 8**3, 24
@@ -123,7 +124,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def drop_rejected(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The rows that score at least ``threshold``, with all their columns as they were."""
-    scored = score_documents(docs.select(F.struct("*").alias("row"), "text"), model)
+    scored = score_documents(docs.select(whole_row(), "text"), model)
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 

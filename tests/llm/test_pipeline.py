@@ -53,5 +53,5 @@ def test_lists_too_long_to_broadcast_give_the_same_documents(spark, make_docs, m
     docs = make_docs([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, "d")])
     dropped = spark.range(3, 5).toDF("doc_id")
     assert frames.broadcast_if_few(dropped) is dropped
-    kept = frames.without_documents(docs, dropped).select("doc_id", "text")
-    assert sorted(kept.collect()) == [(1, "a"), (2, "c")]
+    kept = frames.without_documents(docs.selectExpr("*", "map('a', 1) AS tags"), dropped)
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, "a"), (2, "c")]
