@@ -89,6 +89,8 @@ SHAPES = (
 
 _START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
 _FORMATTED = "|".join(shape.lead + shape.value for shape in SHAPES)
+# No entity starts with a lower-case word that another word follows, so most words skip the shapes.
+_PLAIN_WORD = r"\p{Ll}++[,.]?[ \n](?=\p{L})"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{LC}{1,40}+(?:-\p{Lu}\p{LC}{1,40}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
@@ -100,6 +102,7 @@ _PERSON = (
 
 PERSON = f"{_START}{_PERSON}{_END}"
 LEADING_TITLES = rf"^(?:(?:{_TITLE})\.? )+"
-FORMATTED = f"{_START}(?:{_FORMATTED}){_END}"
-FORMATTED_OR_PERSON = f"{_START}(?:{_FORMATTED}|{_PERSON}){_END}"
-FORMATTED_OR_CAPITALISED = f"{_START}(?:{_FORMATTED}|{_CAPITALISED}){_END}"
+FORMATTED = f"{_START}(?!{_PLAIN_WORD})(?:{_FORMATTED}){_END}"
+FORMATTED_OR_CAPITALISED = f"{_START}(?!{_PLAIN_WORD})(?:{_FORMATTED}|{_CAPITALISED}){_END}"
+# Walks from word to word, and has a character left over only if it stopped at an entity.
+HAS_ENTITY = rf"(?s)\A(?:{_PLAIN_WORD}|(?!(?:{_FORMATTED}|{_PERSON}){_END})[\p{{LC}}\d]*+.?)*+."

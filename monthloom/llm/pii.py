@@ -34,7 +34,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a secret key")
     rows = docs.select(whole_row(), F.col("text").cast("string").alias("text"))
-    has_entities = text_or_empty().rlike(entities.FORMATTED_OR_PERSON)
+    has_entities = text_or_empty().rlike(entities.HAS_ENTITY)
     clean = rows.where(~has_entities).withColumn("surrogates", F.array().cast(SPANS))
     cut = materialize(_cut_at_candidates(rows.where(has_entities)))
     restored = F.zip_with("gaps", "written", lambda gap, mention: F.concat_ws("", gap, mention))
