@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from fnmatch import fnmatchcase
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from monthloom.errors import QualityError
@@ -38,8 +40,9 @@ LAYERS_RECONCILE = QueryCheck(
 class Gate:
     """Runs a job's checks layer by layer and, if ``strict``, stops it after a layer with an error.
 
-    Checks whose names match a pattern of ``warn_only``, such as ``raw.*``, only warn. The results
-    are appended to ``log`` when the ``with`` block ends, however it ends.
+    Checks whose names match a pattern of ``warn_only``, such as ``raw.*``, only warn. A gate that
+    is not strict lets the job go on while they run. The results are appended to ``log`` when the
+    ``with`` block ends, however it ends.
     """
 
     def __init__(
@@ -54,37 +57,44 @@ class Gate:
             return replace(check, severity=WARN) if warns else check
 
         self._checks, self._log, self._strict = list(map(softened, checks)), log, strict
-        self.violations: dict[Check, int] = {}
+        self._pool = ThreadPoolExecutor(len(LAYERS))
+        self._tested: dict[str, Future[dict[Check, int]]] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self.violations:
-            results = results_table(self._log.spark, self._checks, self.violations)
+        self._pool.shutdown()
+        found = {c: n for layer in self._tested.values() for c, n in layer.result().items()}
+        if found:
+            results = results_table(self._log.spark, self._checks, found)
             self._log.append(results.coalesce(1).withColumn("run_at", F.current_timestamp()))
 
     def test(self, layer: str, tables: Tables) -> None:
         """Run all checks of one of the ``LAYERS``. To stop the job, raise ``QualityError``."""
-        checks = [check for check in self._checks if _layer_of(check) == layer]
-        found = count_violations(self._log.spark, checks, tables)
-        self.violations |= found
-        violated = [check for check in checks if found[check]]
-        for check in violated:
-            logger.warning("%s: %s has %d violations", check.severity, check, found[check])
-        failed = [str(check) for check in violated if check.severity == ERROR]
-        if failed and self._strict:
-            raise QualityError(f"failed checks: {', '.join(failed)}")
+        count = inheritable_thread_target(self._log.spark)(self._count)
+        self._tested[layer] = self._pool.submit(count, layer, tables)
+        if self._strict:
+            found = self._tested[layer].result()
+            if failed := [str(c) for c in self._checks if found.get(c) and c.severity == ERROR]:
+                raise QualityError(f"failed checks: {', '.join(failed)}")
 
     def outcome(self, layer: str) -> tuple[str, int | None]:
         """The layer's status (pass, warn, fail or skipped) and, unless skipped, its violations."""
-        found = {check: n for check, n in self.violations.items() if _layer_of(check) == layer}
-        if not found:
+        if layer not in self._tested:
             return "skipped", None
+        found = self._tested[layer].result()
         severities = {check.severity for check, n in found.items() if n}
         status = "fail" if ERROR in severities else "warn" if severities else "pass"
         return status, sum(found.values())
 
+    def _count(self, layer: str, tables: Tables) -> dict[Check, int]:
+        checks = [check for check in self._checks if _layer_of(check) == layer]
+        found = count_violations(self._log.spark, checks, tables)
+        for check in filter(found.get, checks):
+            logger.warning("%s check %s has %d violations", check.severity, check, found[check])
+        return found
+
 
 def _layer_of(check: Check) -> str:
     """The layer after which all that a check reads is built."""

@@ -22,6 +22,10 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the INT96 default, this encoding keeps statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A megabyte of these tables holds some 100,000 rows, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Up to five years of monthly folders are listed sooner than a job for that could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from datetime import date
 
+from monthloom.plans.demand.sql import HIGH_DEMAND_THRESHOLDS
 from monthloom.plans.incidents import sql as incident_sql
 from monthloom.plans.trips import sql as trip_sql
 from monthloom.sources.schemas import (
@@ -236,6 +237,35 @@ def test_incidents_elt_run(result, data_dir, tmp_path):
     assert_matches_sql(result, summary, loaded_dir)
 
 
+@runs("high_demand_monthly_run")
+def test_high_demand_monthly_run(result, data_dir, tmp_path):
+    def is_new(row):
+        return row["_source_period"] == date(2026, 3, 1)
+
+    raw = [row for row in stored(data_dir, "incidents_raw") if not is_new(row)]
+    raw += filter(is_new, brute_force.load_incidents(data_dir)[0])
+    panels = {
+        "earlier": run_sql(incident_sql.CANTON_DAY_PANEL, data_dir),
+        "later": run_sql(
+            incident_sql.CANTON_DAY_PANEL, _copy_with(data_dir, tmp_path, incidents_raw=raw)
+        ),
+    }
+    last_days = " UNION ".join(
+        f"SELECT canton_codigo, fecha FROM {name} WHERE fecha = (SELECT max(fecha) FROM {name})"
+        for name in panels
+    )
+    graded = f"""
+        SELECT s.*, s.fecha + horizon AS target_date, p90, later.n_emergencias AS n_target,
+            (n_target > p90)::INT AS label
+        FROM (SELECT *, unnest([3, 7]) AS horizon FROM ({last_days})) s
+            LEFT JOIN ({HIGH_DEMAND_THRESHOLDS}) t
+                ON t.canton_codigo = s.canton_codigo AND t.dia_semana = isodow(s.fecha + horizon)
+            LEFT JOIN later
+                ON later.canton_codigo = s.canton_codigo AND later.fecha = s.fecha + horizon"""
+    known = result.drop_columns(["probability", "risk_rank"])
+    assert_matches_sql(known, graded, data_dir, **panels)
+
+
 @runs("incident_files_stream_load")
 def test_incident_files_stream_load(result, data_dir):
     files = brute_force.csv_files(data_dir)
