@@ -50,8 +50,8 @@ class MixSettings:
     max_epochs: int = 1
     seed: int = 0
     block_words: int = 2048
-    shard_words: int = 1 << 24
-    min_shards: int = 32
+    shard_words: int = 1 << 22
+    min_shards: int = 8
     # One total per source is collected and broadcast. More sources than this are refused.
     max_sources: int = 100_000
 
@@ -62,6 +62,7 @@ class Mix:
 
     documents: DataFrame
     places: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """For each document, the words ``taken`` of it, its ``copies`` and its first place."""
@@ -83,14 +84,15 @@ class Mix:
         )
 
     def arrange(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, once per draw, sorted by the added ``shard`` and ``position``."""
+        """``docs``, once per draw: a partition per ``shard``, sorted by ``position``."""
         by_document = self.places.groupBy(F.struct("doc_id", "source").alias("document"))
         places = by_document.agg(F.collect_list(F.struct("shard", "position")).alias("places"))
         document = F.struct("doc_id", F.col("source").cast("string").alias("source"))
         drawn = docs.select(document.alias("document"), whole_row()).join(
             broadcast_if_few(materialize(places)), "document"
         )
-        shards = drawn.select("row", F.inline("places")).repartition("shard")
+        copies = drawn.select("row", F.inline("places"))
+        shards = copies.repartitionById(self.shards, F.col("shard").cast("int"))
         shuffled = shards.sortWithinPartitions("shard", "position")
         return unpacked(shuffled, shard=F.col("shard"), position=F.col("position"))
 
@@ -131,8 +133,9 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     )
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "epoch"), "rank", "epoch")
     position = (F.row_number().over(local_order) - 1).alias("position")
-    places = copies.join(draws, ["number", "block"])
-    return Mix(documents, places.select("rank", "doc_id", "source", "size", "shard", position))
+    drawn = copies.join(draws, ["number", "block"])
+    places = drawn.select("rank", "doc_id", "source", "size", "shard", position)
+    return Mix(documents, places, shards)
 
 
 def capped_targets(
