@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from weakref import WeakMethod
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -58,7 +59,7 @@ def pieces(text: bytes) -> Iterator[bytes]:
 
 
 class Memo(dict):
-    """Remembers what ``compute`` gave for short words, in about 100 MB at most.
+    """Remembers what a method of its owner gave for short words, in about 100 MB at most.
 
     When it is full it forgets the newer half, because frequent words tend to have come first.
     """
@@ -68,10 +69,15 @@ class Memo(dict):
 
     def __init__(self, compute: Callable) -> None:
         super().__init__()
-        self._compute = compute
+        # Without a cycle through its owner, the memory is free as soon as a worker drops the owner.
+        self._compute = WeakMethod(compute)
+
+    def __reduce__(self) -> tuple:
+        """A copy that is sent to executors starts empty."""
+        return Memo, (self._compute(),)
 
     def __missing__(self, word: str | bytes) -> bytes:
-        value = self._compute(word)
+        value = self._compute()(word)
         if len(word) <= self.LONGEST_WORD:
             if len(self) >= self.CAPACITY:
                 for _ in range(self.CAPACITY // 2):

@@ -4,6 +4,7 @@ import hashlib
 import re
 import string
 import struct
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -131,6 +132,7 @@ def test_the_sample_is_encoded_like_the_library(spark, corpus_dir, sample_texts,
 
 def test_a_full_memo_forgets_but_stays_right(monkeypatch):
     monkeypatch.setattr(Memo, "CAPACITY", 10)
-    memo, words = Memo(str.upper), [f"w{number % 37}" for number in range(200)]
-    assert [memo[word] for word in words] == [word.upper() for word in words]
+    wrapper, words = textwrap.TextWrapper(2), [f"w{number % 37}" for number in range(200)]
+    memo = Memo(wrapper.fill)
+    assert [memo[word] for word in words] == [wrapper.fill(word) for word in words]
     assert len(memo) <= 10
