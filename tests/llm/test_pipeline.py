@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from monthloom.llm import frames, queries
@@ -19,7 +20,11 @@ def run_stages(spark, docs, corpus_dir):
 
 
 def test_every_stage_takes_effect_on_the_sample_corpus(spark, corpus_dir, sample_texts):
+    # The sample's near copies are all over two bits apart, so one in lower case is added.
     docs = queries.read_table(spark, corpus_dir, "documents")
+    sample_texts = sample_texts | {5000: sample_texts[0].encode().lower().decode()}
+    changes = {"doc_id": F.lit(5000), "text": F.lit(sample_texts[5000])}
+    docs = docs.union(docs.where("doc_id = 0").withColumns(changes))
     given, good, unique, distinct, mixed, encoded = run_stages(spark, docs, corpus_dir)
     assert given.keys() > good.keys() > unique.keys() > distinct.keys() >= mixed.keys()
     bodies = ["".join(sample_texts[doc].split()) for doc in unique]
