@@ -7,19 +7,22 @@ line of groups stays in a distributed table, and the search reads only the pages
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthloom.llm.frames import unpacked, whole_row, with_running_totals
-from monthloom.llm.texts import utf8
+from monthloom.llm.texts import in_batches, utf8
 from monthloom.sources.scratch import materialize
 
 PAGE_SIZE = 1 << 22
-CACHED_PAGES_PER_SHARD = 4
+GROUPS_PER_PAGE = 2048
+PAGES_PER_READ = 128
+CACHED_PAGES = 1024
 
 
 class _Border(NamedTuple):
@@ -57,8 +60,9 @@ def assign_shards(
     ordered = with_running_totals(materialize(sized), ["key", "doc_id"])
     line = _Line(ordered, shards, page_size)
     starts = line.even_starts(line.smallest_capacity())
-    place = _place(list(enumerate(starts)))
-    return unpacked(ordered, shard=place["shard"], slot=F.col("rank") - place["first_rank"])
+    locate = partial(_places, np.array([start.rank for start in starts]))
+    place = in_batches(rows.sparkSession, locate, "shard int, slot long", F.col("rank"))
+    return unpacked(ordered, shard=place["shard"], slot=place["slot"])
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
@@ -71,7 +75,11 @@ def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
 
 
 class _Line:
-    """The groups end to end. A page spans ``page_size`` units, and so at most that many groups."""
+    """The groups end to end, of which at most ``CACHED_PAGES`` pages are in memory at a time.
+
+    A page spans ``GROUPS_PER_PAGE`` groups of the mean size, whatever the unit of sizes, but never
+    more than ``page_size`` units.
+    """
 
     def __init__(self, ordered: DataFrame, shards: int, page_size: int) -> None:
         groups = ordered.groupBy("key").agg(
@@ -81,10 +89,12 @@ class _Line:
             (F.max("rank") + 1).alias("stop_rank"),
         )
         self._groups = materialize(groups.drop("key").orderBy("start"))
-        extent = self._groups.selectExpr("max(stop)", "max(stop_rank)", "max(stop - start)").first()
-        total, rows, self._largest = (value or 0 for value in extent)
-        self._end = _Border(total, rows)
-        self._shards, self._page_size = shards, page_size
+        extent = self._groups.selectExpr(
+            "count(*)", "max(stop)", "max(stop_rank)", "max(stop - start)"
+        ).first()
+        count, total, rows, self._largest = (value or 0 for value in extent)
+        self._end, self._shards = _Border(total, rows), shards
+        self._page_size = min(page_size, GROUPS_PER_PAGE * total // max(count, 1))
         self._pages: dict[int, np.ndarray] = {}
 
     def smallest_capacity(self) -> int:
@@ -137,9 +147,9 @@ class _Line:
 
     def _read_ahead(self, offset: int, stride: int) -> None:
         """Read the page at ``offset`` and those where the following cuts are likely to fall."""
-        if len(self._pages) > (CACHED_PAGES_PER_SHARD - 1) * self._shards:
+        if len(self._pages) > CACHED_PAGES - PAGES_PER_READ:
             self._pages.clear()
-        ahead = (offset + step * stride for step in range(self._shards))
+        ahead = (offset + step * stride for step in range(PAGES_PER_READ))
         wanted = {at // self._page_size for at in ahead if 0 < at < self._end.offset}
         missing = wanted - self._pages.keys()
         spans = {n: (n * self._page_size, (n + 1) * self._page_size) for n in missing}
@@ -150,12 +160,8 @@ class _Line:
             self._pages[number] = groups[(groups[:, 2] > low) & (groups[:, 0] < high)]
 
 
-def _place(starts: Sequence[tuple[int, _Border]]) -> Column:
-    """The shard that a row's offset lies in, and the rank of that shard's first row."""
-    if len(starts) == 1:
-        shard, start = starts[0]
-        first_rank = F.lit(start.rank).cast("long")
-        return F.struct(F.lit(shard).alias("shard"), first_rank.alias("first_rank"))
-    half = len(starts) // 2
-    in_first_half = F.col("offset") < starts[half][1].offset
-    return F.when(in_first_half, _place(starts[:half])).otherwise(_place(starts[half:]))
+def _places(first_ranks: np.ndarray, ranks: pa.Array) -> pa.StructArray:
+    """The shard and slot of each rank, given the rank of every shard's first row."""
+    ranks = ranks.to_numpy()
+    shards = (np.searchsorted(first_ranks, ranks, "right") - 1).astype(np.int32)
+    return pa.StructArray.from_arrays([shards, ranks - first_ranks[shards]], ["shard", "slot"])

@@ -50,6 +50,25 @@ def test_the_largest_shard_is_as_small_as_any_cut_allows(spark, seed, groups, ho
     assert_gapless(placed)
 
 
+def test_thousands_of_shards_can_be_cut_by_rows(spark):
+    rows = spark.range(100_003).toDF("doc_id")
+    placed = sharding.assign_shards(rows, 5000, F.col("doc_id"), F.lit(1))
+    shards = placed.groupBy("shard").agg(F.count_distinct("slot"), F.max("slot")).collect()
+    assert Counter(shard[1:] for shard in shards) == {(20, 19): 4997, (21, 20): 3}
+
+
+def test_forgetting_pages_changes_no_cut(spark, monkeypatch):
+    def placed(page_size):
+        rows = spark.range(400).selectExpr("id AS doc_id", "1 + id * id % 7 AS size")
+        shards = sharding.assign_shards(rows, 5, F.col("doc_id"), F.col("size"), page_size)
+        return sorted(shards.collect())
+
+    in_one_page = placed(10_000)
+    monkeypatch.setattr(sharding, "PAGES_PER_READ", 2)
+    monkeypatch.setattr(sharding, "CACHED_PAGES", 2)
+    assert placed(50) == in_one_page
+
+
 def test_the_sample_corpus_is_cut_evenly(spark, corpus_dir, sample_texts):
     placed = queries.balanced_shards(spark, corpus_dir).collect()
     assert {r.doc_id: r.size - 1 for r in placed} == {
