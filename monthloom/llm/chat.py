@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthloom.llm.frames import broadcast_if_few
 from monthloom.llm.texts import text_or_empty
+from monthloom.sources.scratch import materialize
 
 START = None
 TURNS_PER_PART = 256
@@ -88,9 +90,10 @@ def format_parts(
     (positions, from 0, at which the machine allowed no such role) and ``complete`` (the
     conversation ends in a final state).
 
-    Rows are ordered by turn, nulls last. Those that share a number share a part and are ordered by
-    role and text; a repeated row is another turn. A null text or role is empty, null ids form one
-    conversation, texts may have any length, other columns are ignored, and no rows give no rows.
+    Rows are ordered by turn, nulls last, then by role and text; a repeated row is another turn.
+    Ties that would double a part's length are first dealt to further parts by a hash of their
+    content. A null text or role is empty, null ids form one conversation, texts may have any
+    length, other columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -100,7 +103,7 @@ def format_parts(
         ).alias("place"),
         text_or_empty().alias("text"),
     )
-    by_part = rows.groupBy("conversation", "range")
+    by_part = _split_crowded(rows, turns_per_part).groupBy("conversation", "range")
     contents = by_part.agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("turns"))
 
     # Parts learn from each other only how many turns came before and who spoke last.
@@ -192,6 +195,28 @@ def unescape(text: Column, template: Template = INSTRUCT) -> Column:
     return text
 
 
+def _split_crowded(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Make ``range`` an array, which in a range crowded by ties goes on with a turn and a piece.
+
+    Identical rows are counted before they move, and dealt out a part's worth at a time.
+    """
+    key = ["conversation", "range"]
+    sizes = rows.groupBy(*key).agg(F.expr(f"count(*) DIV {turns_per_part} AS pieces"))
+    crowded = broadcast_if_few(materialize(sizes.where("pieces > 1")))
+    piece = F.pmod(F.xxhash64("place.role", "text", "dealt"), "pieces")
+    split = (
+        rows.join(crowded, key)
+        .groupBy(*rows.columns, "pieces")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("dealt", F.expr(f"explode(sequence(0L, copies - 1, {turns_per_part}L))"))
+        .withColumn("range", F.array("range", "place.turn", piece))
+        .repartition(*key)
+        .selectExpr("*", f"explode(sequence(1, least(copies - dealt, {turns_per_part})))")
+    )
+    whole = rows.join(crowded, key, "left_anti").withColumn("range", F.array("range"))
+    return whole.unionByName(split.select(*rows.columns))
+
+
 def _escaped_starts(template: Template) -> dict[str, list[str]]:
     starts = {"&": ["#"]}
     for control in template.control_strings:

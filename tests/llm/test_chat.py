@@ -1,6 +1,7 @@
 """Formatting, validation and reading back. All conversations are made up for the tests."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -80,6 +81,21 @@ def test_odd_rows_have_a_defined_order(spark, long_text):
     assert formatted(spark, []) == {}
 
 
+def test_a_crowd_of_ties_is_formatted_in_small_parts(spark):
+    rows = [
+        (None, 0, "system", "first"), (None, 2, "assistant", "after"),
+        *[(None, 1, "user", "again")] * 300, *((None, None, "tool", str(n)) for n in range(300)),
+    ]
+    parts = chat.format_parts(turns_of(spark, rows), turns_per_part=8).collect()
+    assert max(len(part.segments) // 3 for part in parts) <= 5 * 8
+
+    whole = formatted(spark, rows[::-1], turns_per_part=8)[None]
+    assert Counter(map(tuple, whole.turns)) == Counter(row[2:] for row in rows)
+    assert whole.bad_turns == list(range(2, 301)) and whole.turns[301].text == "after"
+    in_order = sorted(parts, key=lambda part: part.part)
+    assert whole.segments == [segment for part in in_order for segment in part.segments]
+
+
 def test_a_marker_that_a_text_could_forge_is_refused():
     with pytest.raises(ValueError, match="forge"):
         replace(INSTRUCT, roles={"user": Role("User: ", "\n")})
