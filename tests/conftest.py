@@ -20,7 +20,10 @@ from tests.builders import write_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a time zone with daylight saving, on which no result may depend."""
+    """A local session in a time zone with daylight saving, on which no result may depend.
+
+    As on a cluster, a failed task is tried again.
+    """
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
@@ -28,7 +31,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
