@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from monthloom.llm import exact_dedup, mixing, quality, queries, simhash
 from monthloom.llm.frames import whole_row
 from monthloom.sources.scratch import materialize
+from monthloom.sources.table import Table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +69,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result as ``<folder>/<stage>`` and skip those present.
+
+    A result appears whole or not at all, so an application that stopped at any point goes on with
+    the stage it was in. A folder serves one corpus, which must not change between the attempts.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = Table(spark, f"{folder}/{name}")
+        if not result.exists():
+            result.overwrite(stage(spark, docs, sf_dir), corpus=sf_dir)
+        elif (corpus := result.properties().get("corpus")) != sf_dir:
+            raise ValueError(f"{result.folder} was made from {corpus}, not from {sf_dir}")
+        docs = result.read()
+    return docs
