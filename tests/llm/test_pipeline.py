@@ -60,3 +60,29 @@ def test_lists_too_long_to_broadcast_give_the_same_documents(spark, make_docs, m
     assert frames.broadcast_if_few(dropped) is dropped
     kept = frames.without_documents(docs.selectExpr("*", "map('a', 1) AS tags"), dropped)
     assert sorted(kept.select("doc_id", "text").collect()) == [(1, "a"), (2, "c")]
+
+
+def test_a_stopped_run_goes_on_with_the_stage_it_was_in(spark, corpus_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    even, folder = stage("even", "doc_id % 2 = 0"), str(tmp_path)
+    stopping = stage("long", "assert_true(doc_id < 500, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, stopping])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, corpus_dir, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, stage("long", "n_chars > 999")])
+    resumed = corpus_pipeline.run_resumably(spark, corpus_dir, folder)
+    assert started == ["even", "long", "long"]
+    assert sorted(resumed.collect()) == sorted(corpus_pipeline.run(spark, corpus_dir).collect())
+
+    resumed.write.parquet(f"{folder}/other/documents.parquet")
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run_resumably(spark, f"{folder}/other", folder)
