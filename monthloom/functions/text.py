@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 MARKED_VOWELS = "áéíóúüÁÉÍÓÚÜ"
 PLAIN_VOWELS = "aeiouuAEIOUU"
 
+# The ASCII white space other than the space itself.
+BREAKS = "\t\n\v\f\r"
+
 # Every Unicode white-space character; the last one is the ideographic space, U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -24,9 +27,13 @@ def upper_or_null(text: Column | str) -> Column:
 
 
 def normalize_name(text: Column | str) -> Column:
-    """Make spellings that differ only in case, vowel marks or ASCII white space equal."""
-    unmarked = F.translate(text, MARKED_VOWELS, PLAIN_VOWELS)
-    return upper_or_null(F.regexp_replace(unmarked, r"\s+", " "))
+    """Make spellings that differ only in case, vowel marks or ASCII white space equal.
+
+    The pattern costs as much as all other steps together, so only texts that need it meet it.
+    """
+    plain = F.translate(text, MARKED_VOWELS + BREAKS, PLAIN_VOWELS + " " * len(BREAKS))
+    squeezed = F.when(plain.contains("  "), F.regexp_replace(plain, "  +", " ")).otherwise(plain)
+    return upper_or_null(squeezed)
 
 
 def strip_white_space(text: Column | str) -> Column:

@@ -1,8 +1,10 @@
 """Column expressions and month ranges, on hand-picked values."""
 
 import math
+import string
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -67,6 +69,11 @@ def test_names_lose_vowel_marks_but_keep_their_letters(check):
     check(normalize_name("x"), "x string", cases)
 
 
+def test_any_run_of_ascii_white_space_in_a_name_becomes_one_space(check):
+    runs = ["".join(run) for n in (1, 2, 3) for run in product(string.whitespace, repeat=n)]
+    check(normalize_name("x"), "x string", {f"{run}río{run}alto{run}": "RIO ALTO" for run in runs})
+
+
 def test_other_text_cleaning(check):
     check(strip_white_space("x"), "x string", {"\t a b\xa0\n": "a b"})
     check(fold_to_ascii("x"), "x string", {"Ñan-dú ²ﬁ": "nandu2fi", None: None})
