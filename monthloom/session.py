@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -28,6 +30,10 @@ _SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }
 
+# For each overridden setting, the value that every open block found, oldest first.
+_found_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +43,29 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Change a setting on which no result depends while the block runs.
+
+    Blocks may overlap in several threads. The last one to end puts the session's own value back.
+    """
+    with _overriding:
+        found = _found_values.setdefault((spark, setting), [])
+        found.append(spark.conf.get(setting, None))
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overriding:
+            own = found.pop()
+            if not found:
+                del _found_values[spark, setting]
+                if own is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, own)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

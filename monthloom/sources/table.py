@@ -26,11 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from monthloom.session import overridden
 from monthloom.sources.filesystem import Location
 from monthloom.sources.inputs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 _STATE, _MARKER = "_state.json", "_swap.json"
 
+# The files that one task may hold open: five years of months, each accepted and rejected.
+OPEN_FILES = 128
+# An open file buffers one compressed row group.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 def in_periods(column: str, periods: Collection[date | str]) -> Column:
     """Whether ``column`` is one of the periods, as literals that prune partitions."""
@@ -138,14 +144,20 @@ class Table:
         self._swap(self.stage(rows), files, periods, properties)
 
     def stage(self, rows: DataFrame | Draft, *split_by: str) -> Draft:
-        """Write rows without making them part of the table, so that they can be checked first."""
+        """Write rows without making them part of the table, so that they can be checked first.
+
+        Each row goes straight to the open file of its partition. By default Spark would first sort
+        a task's whole input, uncompressed; here it sorts only what is left after ``OPEN_FILES``.
+        """
         if isinstance(rows, Draft):
             return rows
         change = self._work.new_subfolder("change")
         self._own_changes[change.name] = change
         partitions = [*split_by, *filter(None, [self.period_column])] or None
-        options = CSV_WRITE_OPTIONS if self._format == "csv" else {}
-        rows.write.save(f"{change.uri}/new", self._format, partitionBy=partitions, **options)
+        is_csv = self._format == "csv"
+        options = CSV_WRITE_OPTIONS if is_csv else {"parquet.block.size": ROW_GROUP_BYTES}
+        with overridden(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+            rows.write.save(f"{change.uri}/new", self._format, partitionBy=partitions, **options)
         return Draft(change.name, rows.schema)
 
     def stage_accepted(self, rows: DataFrame, rejections: str) -> tuple[Draft, DataFrame]:
