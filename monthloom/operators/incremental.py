@@ -83,7 +83,11 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, **propertie
 
     ``groups`` holds key columns of the table, its period among them. A group may be replaced by
     no rows. Only the Parquet files that hold rows of those groups are rewritten.
+
+    The new rows are gathered by period, large periods in several parts. Otherwise each task that
+    read a few source files would leave a tiny file in every period, for all later scans to open.
     """
+    rows = rows.hint("rebalance", table.period_column)
     periods, groups = distinct_periods(groups, table.period_column), broadcast_if_small(groups)
     if files := table.files_holding(groups, periods):
         neighbours = table.read_files(files).join(groups, groups.columns, "left_anti")

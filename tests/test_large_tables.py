@@ -8,8 +8,10 @@ from functools import cache
 import pytest
 
 from monthloom import session
+from monthloom.commands import QUERIES
+from monthloom.operators.incremental import replace_groups
 from monthloom.sources.table import Table
-from tests.builders import JAN
+from tests.builders import FEB, JAN, trip, trip_file
 from tests.support import assert_rows
 
 
@@ -81,3 +83,18 @@ def test_the_last_of_overlapping_blocks_puts_a_setting_back(spark, own):
         assert other.conf.get(setting) == "9"
         raise KeyError
     assert other.conf.get(setting, None) == own
+
+
+def test_loading_trips_sorts_no_raw_rows(spark, make_inputs, sorts_before_writing):
+    inputs = make_inputs(
+        trips_raw=[trip(JAN), trip(FEB)], trip_files=[trip_file(FEB, [trip(FEB), trip(FEB)])]
+    )
+    raw = QUERIES["trips_ingest"](spark, inputs.folder)
+    assert_rows(raw.select("source_period", "loaded_now"), [(JAN, False), (FEB, True), (FEB, True)])
+    assert sorts_before_writing("trips_raw") == [False, False]
+
+
+def test_a_small_load_by_many_tasks_leaves_one_file_per_period(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path / "raw"), "period"), _in_turn(spark, 60, 3, n_tasks=10)
+    replace_groups(table, rows, rows)
+    assert table.read().count() == 60 and len(table.read().inputFiles()) == 3
