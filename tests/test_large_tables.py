@@ -11,7 +11,7 @@ from monthloom import session
 from monthloom.commands import QUERIES
 from monthloom.operators.incremental import replace_groups
 from monthloom.sources.table import Table
-from tests.builders import FEB, JAN, trip, trip_file
+from tests.builders import FEB, JAN, incident, resource, trip, trip_file
 from tests.support import assert_rows
 
 
@@ -98,3 +98,14 @@ def test_a_small_load_by_many_tasks_leaves_one_file_per_period(spark, tmp_path):
     table, rows = Table(spark, str(tmp_path / "raw"), "period"), _in_turn(spark, 60, 3, n_tasks=10)
     replace_groups(table, rows, rows)
     assert table.read().count() == 60 and len(table.read().inputFiles()) == 3
+
+
+def test_the_monthly_incident_load_sorts_no_raw_rows(spark, make_inputs, sorts_before_writing):
+    month = date(2026, 3, 1)
+    inputs = make_inputs(
+        incidents_raw=[incident(JAN), incident(month)],
+        incident_files=[resource("new", month, [incident(month), incident(month)])],
+    )
+    report = QUERIES["incidents_month_ingest"](spark, inputs.folder)
+    assert_rows(report.select("outcome", "rows_replaced", "rows_after"), [("loaded", 1, 2)])
+    assert sorts_before_writing("incidents_raw") == [False, False]
