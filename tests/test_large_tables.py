@@ -85,6 +85,18 @@ def test_the_last_of_overlapping_blocks_puts_a_setting_back(spark, own):
     assert other.conf.get(setting, None) == own
 
 
+def test_refreshing_incidents_sorts_only_the_fact(spark, make_inputs, sorts_before_writing):
+    inputs = make_inputs(
+        incidents_raw=[incident(JAN), incident(FEB)],
+        incident_files=[resource("again", FEB, [incident(FEB), incident(FEB), incident(JAN)])],
+    )
+    counts = QUERIES["incidents_incremental_refresh"](spark, inputs.folder)
+    assert_rows(counts, [(JAN, False, 1, 0, 1, 0, 1), (FEB, True, 1, 0, 2, 1, 2)])
+    for table in ("incidents_raw", "incidents_silver", "incidents_quarantine"):
+        assert sorts_before_writing(table) == [False, False]
+    assert sorts_before_writing("incidents_fact") == [True, True]
+
+
 def test_loading_trips_sorts_no_raw_rows(spark, make_inputs, sorts_before_writing):
     inputs = make_inputs(
         trips_raw=[trip(JAN), trip(FEB)], trip_files=[trip_file(FEB, [trip(FEB), trip(FEB)])]
