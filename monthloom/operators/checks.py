@@ -62,6 +62,13 @@ class UniqueCheck(Check):
         values = tables[self.table].select(self.column).dropna()
         return values.groupBy(self.column).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
 
+    def violations(self, tables: Tables) -> DataFrame:
+        """Equal values have equal hashes, so the values are shuffled only if some hash repeats."""
+        values = tables[self.table].select(self.column).dropna()
+        repeated_hashes = values.groupBy(F.xxhash64(self.column)).count().where("`count` > 1")
+        suspects = values if repeated_hashes.count() else values.limit(0)
+        return super().violations({self.table: suspects})
+
 
 @dataclass(frozen=True)
 class ForeignKeyCheck(Check):

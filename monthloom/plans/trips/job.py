@@ -26,11 +26,14 @@ from monthloom.plans.trips.cleaning import TripCleaner, TripLimits
 from monthloom.plans.trips.ingest import DEFAULT_MONTHS, ingest, require_answered
 from monthloom.plans.trips.quality import all_checks, content_checks
 from monthloom.plans.trips.warehouse import TripWarehouse
-from monthloom.session import literal_rows, run_together
+from monthloom.session import literal_rows, overridden, run_together
 from monthloom.sources.inputs import Inputs
 
 logger = logging.getLogger(__name__)
 
+# The silver that one task sorts into fact rows: about half a million trips.
+FACT_SPLIT_BYTES = 32 * 1024 * 1024
+
 _RUN_FIGURES = """
     files_loaded long, files_unchanged long, files_unpublished long, files_failed long,
     periods_rebuilt long, raw_rows long, silver_rows long, rejected_rows long, fact_rows long,
@@ -117,16 +120,18 @@ def refresh_fact(warehouse: TripWarehouse) -> set[date]:
     """Replace the periods in which the fact lags behind silver, and return them.
 
     Silver files already cover disjoint pickup times, so clustering by date needs no shuffle.
+    A valid trip's date decides its period, so that one number orders the rows.
     """
 
     def fact(silver: DataFrame) -> DataFrame:
         return (
             star.trip_fact(silver, "silver_processed_at")
             .withColumn("gold_processed_at", F.current_timestamp())
-            .sortWithinPartitions("source_period", "pickup_date_key")
+            .sortWithinPartitions("pickup_date_key")
         )
 
-    return refresh_table(warehouse.fact, warehouse.silver, fact)
+    with overridden(warehouse.spark, "spark.sql.files.maxPartitionBytes", FACT_SPLIT_BYTES):
+        return refresh_table(warehouse.fact, warehouse.silver, fact)
 
 
 def layer_summary(warehouse: TripWarehouse) -> DataFrame:

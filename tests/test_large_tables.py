@@ -9,7 +9,11 @@ import pytest
 
 from monthloom import session
 from monthloom.commands import QUERIES
+from monthloom.operators.checks import unique
 from monthloom.operators.incremental import replace_groups
+from monthloom.plans.trips import job
+from monthloom.plans.trips.cleaning import TripCleaner
+from monthloom.plans.trips.warehouse import TripWarehouse
 from monthloom.sources.table import Table
 from tests.builders import FEB, JAN, incident, resource, trip, trip_file
 from tests.support import assert_rows
@@ -112,6 +116,25 @@ def test_a_small_load_by_many_tasks_leaves_one_file_per_period(spark, tmp_path):
     assert table.read().count() == 60 and len(table.read().inputFiles()) == 3
 
 
+@pytest.mark.parametrize(("keys", "repeated"), [("abc", 0), ("aaabcc", 2)])
+def test_keys_are_shuffled_only_if_some_repeat(spark, capsys, keys, repeated):
+    rows = session.literal_rows(spark, [[key] for key in (*keys, None, None)], "k string")
+    violations = unique("fact", "k").violations({"fact": rows})
+    violations.explain()
+    assert ("hashpartitioning(k#" in capsys.readouterr().out) == bool(repeated)
+    assert_rows(violations, [[repeated]])
+
+
+def test_the_trip_fact_is_sorted_in_splits_of_its_own_size(spark, make_inputs, monkeypatch):
+    inputs, warehouse = make_inputs(trips_raw=[trip(JAN)]), TripWarehouse(spark)
+    silver = TripCleaner.from_inputs(inputs).standardize(inputs["trips_raw"])
+    for _ in range(4):
+        warehouse.silver.append(silver.selectExpr("*", "now() AS silver_processed_at"))
+    monkeypatch.setattr(job, "FACT_SPLIT_BYTES", 100_000)
+    job.refresh_fact(warehouse)
+    assert warehouse.fact.read().count() == len(warehouse.fact.read().inputFiles()) == 4
+
+
 def test_the_monthly_incident_load_sorts_no_raw_rows(spark, make_inputs, sorts_before_writing):
     month = date(2026, 3, 1)
     inputs = make_inputs(
