@@ -116,6 +116,15 @@ def test_a_small_load_by_many_tasks_leaves_one_file_per_period(spark, tmp_path):
     assert table.read().count() == 60 and len(table.read().inputFiles()) == 3
 
 
+def test_a_restarted_trip_load_sorts_no_raw_rows(spark, make_inputs, sorts_before_writing):
+    files = [trip_file(period, [trip(period), trip(period)]) for period in (JAN, FEB)]
+    inputs = make_inputs(trips_raw=[trip(JAN)], trip_files=files)
+    accounts = QUERIES["trips_ingest_restart"](spark, inputs.folder)
+    counts = accounts.select("source_period", "rows_before", "rows_after", "loads_logged")
+    assert_rows(counts, [(JAN, 1, 2, 1), (FEB, 0, 2, 1)])
+    assert sorts_before_writing("trips_raw") == [False, False, False]
+
+
 @pytest.mark.parametrize(("keys", "repeated"), [("abc", 0), ("aaabcc", 2)])
 def test_keys_are_shuffled_only_if_some_repeat(spark, capsys, keys, repeated):
     rows = session.literal_rows(spark, [[key] for key in (*keys, None, None)], "k string")
