@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +38,17 @@ def most_frequent(counted: DataFrame, key: str, value: str, count: str) -> DataF
     return counted.groupBy(key).agg(F.expr(winner))
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], range_rows: int) -> DataFrame:
+    """Count the rows and split them by ``order``, into at least one range per ``range_rows``.
+
+    Where the session's shuffle partitions suffice, no number is given, so Spark merges small ones.
+    """
+    needed = math.ceil(rows.count() / range_rows)
+    if needed <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(*order)
+    return rows.repartitionByRange(needed, *order)
+
+
 def with_ordered_ids(rows: DataFrame, order: Sequence[Column | str], id_column: str) -> DataFrame:
     """Add unique ids that rise with ``order``, with gaps. A checkpoint keeps them stable."""
     return checkpoint(rows.orderBy(*order).withColumn(id_column, F.monotonically_increasing_id()))

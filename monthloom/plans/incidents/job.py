@@ -17,6 +17,7 @@ from monthloom.months import MonthRange
 from monthloom.operators.checks import Tables, run_until_error
 from monthloom.operators.counts import add_up
 from monthloom.operators.incremental import RawPeriods, refresh_table
+from monthloom.operators.ranking import in_ranges
 from monthloom.plans.gates import FACT, RAW, SILVER, Gate
 from monthloom.plans.incidents import star
 from monthloom.plans.incidents.cleaning import IncidentCleaner, counts_from_silver
@@ -31,6 +32,9 @@ from monthloom.plans.silver import refresh_cleaned
 from monthloom.session import run_together
 from monthloom.sources.inputs import Inputs
 
+# The fact rows that one task of a large refresh sorts, in about 150 MB.
+FACT_RANGE_ROWS = 500_000
+
 
 def run(
     inputs: Inputs,
@@ -138,12 +142,13 @@ def refresh_fact(warehouse: IncidentWarehouse) -> set[date]:
     """Replace the periods in which the fact lags behind silver, and return them.
 
     Each file covers its own range of days. The incident's key splits a day that is too large.
+    A larger refresh takes more ranges, so the rows that one task sorts don't grow with it.
     """
 
     def fact(silver: DataFrame) -> DataFrame:
+        rows = star.incident_fact(silver, "silver_processed_at")
         return (
-            star.incident_fact(silver, "silver_processed_at")
-            .repartitionByRange("fecha_key", "emergencia_key")
+            in_ranges(rows, ["fecha_key", "emergencia_key"], FACT_RANGE_ROWS)
             .withColumn("gold_processed_at", F.current_timestamp())
             .sortWithinPartitions("source_period", "fecha_key")
         )

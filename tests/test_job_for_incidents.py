@@ -90,6 +90,19 @@ def test_fact_files_cover_separate_days_whatever_the_raw_files_hold(spark, make_
     assert fact.where("gold_processed_at > silver_processed_at").count() == 310
 
 
+@pytest.mark.parametrize("n_rows", [300, 900])
+def test_a_larger_day_is_sorted_in_more_ranges_of_the_same_size(
+    spark, make_inputs, monkeypatch, n_rows
+):
+    monkeypatch.setattr(job, "FACT_RANGE_ROWS", 50)
+    inputs = make_inputs(incidents_raw=[incident(MAR) for _ in range(n_rows)])
+    warehouse = IncidentWarehouse(spark).start_from(inputs)
+    job.refresh(inputs["incident_services"], warehouse)
+    files = warehouse.fact.read().groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == n_rows and max(sizes) <= 100
+
+
 def test_coverage_flags_low_totals_and_collapsed_services(spark, make_inputs):
     months = [date(2025, month, 1) for month in range(1, 8)]
     usual = (20_000, 1000, 1000, 10)
